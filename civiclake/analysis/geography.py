@@ -8,6 +8,7 @@ from civiclake.functions.parsing import normal_form
 from civiclake.functions.places import is_residential_board
 from civiclake.operators import distribution
 from civiclake.operators.graphs import connected_components
+from civiclake.operators.grids import spread_to_neighbours
 from civiclake.operators.joins import join_null_safe
 from civiclake.operators.ranking import best_by, top_per_group
 from civiclake.plans.marts import measures
@@ -15,7 +16,6 @@ from civiclake.plans.staging import valid_minutes
 from civiclake.storage import materialize
 
 CELL = ("cell_row", "cell_col")
-_STEPS = [-1, 0, 1]
 
 
 def drill_down(requests: DataFrame) -> DataFrame:
@@ -49,12 +49,10 @@ def top_complaints(requests: DataFrame, size: int = 5) -> DataFrame:
 
 def busiest_addresses(requests: DataFrame, size: int = 20) -> DataFrame:
     """Each borough's addresses with the most requests, how persistently they call, and about what."""
-    place = ["borough", "address"]
-    activity = materialize(
-        requests.groupBy(
-            "borough", normal_form("incident_address").alias("address"), day_of("created_date").alias("day"), "complaint_type"
-        ).count()
-    ).where(F.col("address") != "")
+    place = ["address", "borough"]
+    address, day = normal_form("incident_address").alias("address"), day_of("created_date").alias("day")
+    counts = materialize(requests.groupBy(address, "borough", day, "complaint_type").count())
+    activity = counts.where(F.col("address") != "")
     per_address = activity.groupBy(*place).agg(F.sum("count").alias("requests"))
     per_borough = activity.groupBy("borough").agg(F.sum("count").alias("borough_requests"))
     busiest = top_per_group(per_address, ["borough"], [F.desc("requests"), "address"], size)
@@ -67,9 +65,8 @@ def busiest_addresses(requests: DataFrame, size: int = 20) -> DataFrame:
         .withColumn("day_number", F.dense_rank().over(in_order))
         .withColumn("streak", F.datediff("day", F.min("day").over(streak)) + 1)
         .withColumn("type_requests", F.sum("count").over(Window.partitionBy(*place, "complaint_type")))
-        .groupBy(
-            "borough", "position", "address", "requests", (F.col("requests") / F.col("borough_requests")).alias("borough_share")
-        )
+        .withColumn("borough_share", F.col("requests") / F.col("borough_requests"))
+        .groupBy("borough", "position", "address", "requests", "borough_share")
         .agg(
             F.max("day_number").cast("long").alias("active_days"),
             F.max("streak").cast("long").alias("longest_streak"),
@@ -89,12 +86,7 @@ def density_grid(located: DataFrame, hotspot_factor: int = 2) -> DataFrame:
         .agg(distribution.count_all().alias("requests"), distribution.median().alias("median_response_time"))
     )
     threshold = cells.agg(F.try_divide(9 * hotspot_factor * F.sum("requests"), F.count("*"))).scalar()
-    around = (
-        cells.withColumn("north", F.explode(F.lit(_STEPS)))
-        .withColumn("east", F.explode(F.lit(_STEPS)))
-        .groupBy((F.col("cell_row") + F.col("north")).alias("cell_row"), (F.col("cell_col") + F.col("east")).alias("cell_col"))
-        .agg(F.sum("requests").alias("neighborhood_requests"))
-    )
+    around = spread_to_neighbours(cells, *CELL).groupBy(*CELL).agg(F.sum("requests").alias("neighborhood_requests"))
     return cells.join(around, list(CELL)).withColumn("is_hotspot", F.col("neighborhood_requests") >= threshold)
 
 
@@ -102,33 +94,21 @@ def dense_regions(located: DataFrame) -> DataFrame:
     """Each agency's map cells of above-average volume, joined into regions wherever they touch, even at a corner."""
     cells = materialize(located.groupBy("agency", *CELL).agg(F.count("*").alias("requests")))
     means = cells.groupBy("agency").agg(F.avg("requests").alias("mean"))
-
-    # An unbroken stretch of a grid row is one node, named after its first cell, which leaves only vertical links.
-    along_row = Window.partitionBy("agency", "cell_row").orderBy("cell_col")
-    starts_stretch = ~F.lag("cell_col").over(along_row).eqNullSafe(F.col("cell_col") - 1)
     dense = materialize(
         join_null_safe(cells, means, ["agency"])
         .where(F.col("requests") > F.col("mean"))
-        .withColumn("start", F.when(starts_stretch, F.col("cell_col")))
-        .withColumn("node", F.struct("agency", "cell_row", F.max("start").over(along_row).alias("cell_col")))
-        .drop("mean", "start")
-    )
-    row_above = dense.withColumn("east", F.explode(F.lit(_STEPS))).select(
-        "agency",
-        (F.col("cell_row") + 1).alias("cell_row"),
-        (F.col("cell_col") + F.col("east")).alias("cell_col"),
-        F.col("node").alias("neighbour"),
+        .orderBy("agency", *CELL)
+        .select("agency", *CELL, "requests", F.monotonically_increasing_id().alias("node"))
     )
-    roots = connected_components(join_null_safe(dense, row_above, ["agency", *CELL]).select("node", "neighbour"))
+    neighbours = spread_to_neighbours(dense, *CELL).select("agency", *CELL, F.col("node").alias("neighbour"))
+    touching = join_null_safe(dense, neighbours, [*CELL, "agency"]).where(F.col("node") < F.col("neighbour"))
+    roots = connected_components(touching.select("node", "neighbour"))
 
     members = dense.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    regions = members.groupBy("root").agg(F.count("*").alias("region_cells"), F.sum("requests").alias("region_requests"))
-    return members.join(regions, "root").select(
-        "agency",
-        *CELL,
-        "requests",
-        F.col("root.cell_row").alias("region_row"),
-        F.col("root.cell_col").alias("region_col"),
-        "region_cells",
-        "region_requests",
+    regions = members.groupBy("root").agg(
+        F.min_by("cell_row", "node").alias("region_row"),
+        F.min_by("cell_col", "node").alias("region_col"),
+        F.count("*").alias("region_cells"),
+        F.sum("requests").alias("region_requests"),
     )
+    return members.join(regions, "root").drop("root", "node")

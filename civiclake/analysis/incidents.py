@@ -37,5 +37,5 @@ def incidents(located: DataFrame, reach: Reach = Reach()) -> DataFrame:
         F.col("first.label").alias("incident_key"),
         F.col("size").alias("incident_size"),
         F.col("first.time").alias("first_created"),
-        F.col("last.time").alias("last_created"),
+        F.col("last_time").alias("last_created"),
     )

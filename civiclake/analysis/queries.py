@@ -40,6 +40,11 @@ def response_time_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.explained_variation(read_requests(spark, data_dir))
 
 
+def misrouted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each complaint type goes to an agency other than its usual one, and what that costs in time."""
+    return response.misrouting(read_requests(spark, data_dir))
+
+
 def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and response time per year, from the city down to its districts."""
     return geography.drill_down(read_requests(spark, data_dir))

@@ -47,11 +47,11 @@ def median_intervals(requests: DataFrame, min_requests: int = 30) -> DataFrame:
     The number of values below the true median is binomial, so two order statistics bound it whatever the shape of
     the distribution. Unlike a bootstrap this takes no resampling and gives the same bounds every time.
     """
-    size = F.col("size")
+    residential, size = valid_requests(requests).where(is_residential_board()), F.col("size")
     rank = F.round((size + 1 - _Z_95 * F.sqrt(size)) / 2)
     is_enough = distribution.count() >= min_requests
     return (
-        distribution.histogram(valid_requests(requests).where(is_residential_board()), ["community_board"], "response_time")
+        distribution.histogram(residential, ["community_board"], "response_time")
         .groupBy("community_board")
         .agg(
             distribution.count().alias("valid_requests"),
@@ -91,6 +91,25 @@ def mix_adjusted(requests: DataFrame) -> DataFrame:
     )
 
 
+def misrouting(requests: DataFrame) -> DataFrame:
+    """The requests that went to another agency than the one that gets most of their type, and how long they took."""
+    keys = ["complaint_type", "agency"]
+    by_volume = Window.partitionBy("complaint_type").orderBy(F.desc("requests"), "agency")
+    return (
+        distribution.histogram(requests.dropna(subset=keys), keys, valid_minutes())
+        .groupBy(*keys)
+        .agg(distribution.count_all().alias("requests"), distribution.median().alias("median_response_time"))
+        .withColumns(
+            {
+                "type_share": F.col("requests") / F.sum("requests").over(Window.partitionBy("complaint_type")),
+                "usual_agency": F.first("agency").over(by_volume),
+                "usual_median_response_time": F.first("median_response_time").over(by_volume),
+            }
+        )
+        .where(F.col("agency") != F.col("usual_agency"))
+    )
+
+
 def _among_peers(valid: DataFrame, area: str) -> DataFrame:
     """The number of `requests` per type, area and minutes (`value`), placed among all requests of their type.
 
@@ -164,12 +183,18 @@ def explained_variation(requests: DataFrame) -> DataFrame:
     cells = (
         valid_requests(requests)
         .withColumns({name: part("created_date").cast("string") for name, part in CALENDAR_FACTORS.items()})
-        .unpivot([F.col("complaint_type").alias("type"), F.log1p("response_time").alias("y")], factors, "factor", "level")
+        .withColumns({"type": F.col("complaint_type"), "y": F.log1p("response_time")})
+        .unpivot(["type", "y"], factors, "factor", "level")
         .groupBy("factor", "level", "type")
         .agg(F.count("*").alias("requests"), F.avg("y").alias("mean"), F.var_pop("y").alias("variance"))
     )
-    baselines = {"explained_share": Window.partitionBy("factor"), "explained_within_type": Window.partitionBy("factor", "type")}
-    offsets = {name: mean - F.sum(count * mean).over(group) / F.sum(count).over(group) for name, group in baselines.items()}
+    baselines = {
+        "explained_share": Window.partitionBy("factor"),
+        "explained_within_type": Window.partitionBy("factor", "type"),
+    }
+    offsets = {
+        name: mean - F.sum(count * mean).over(group) / F.sum(count).over(group) for name, group in baselines.items()
+    }
 
     def squares(offset: Column) -> Column:
         between = F.sum(count * offset) ** 2 / F.sum(count)

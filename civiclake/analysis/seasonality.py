@@ -14,13 +14,15 @@ from civiclake.vocabulary import NIGHT
 
 def monthly_counts(requests: DataFrame, key: str) -> DataFrame:
     """`requests` for each value of `key` and each `period` from the first to the last month of all requests."""
-    counts = materialize(requests.groupBy(key, month_of("created_date").alias("period")).agg(F.count("*").alias("requests")))
+    period = month_of("created_date").alias("period")
+    counts = materialize(requests.groupBy(key, period).agg(F.count("*").alias("requests")))
     return fill_calendar(counts, [key], "period", date_span(counts, "period"), "month")
 
 
 def daily_counts(requests: DataFrame, key: str) -> tuple[DataFrame, DateSpan]:
     """`requests` for each value of `key` and each `calendar_day` of the span of all requests, and that span."""
-    counts = materialize(requests.groupBy(key, day_of("created_date").alias("calendar_day")).agg(F.count("*").alias("requests")))
+    day = day_of("created_date").alias("calendar_day")
+    counts = materialize(requests.groupBy(key, day).agg(F.count("*").alias("requests")))
     span = date_span(counts, "calendar_day")
     return fill_calendar(counts, [key], "calendar_day", span), span
 

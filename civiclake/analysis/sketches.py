@@ -9,7 +9,7 @@ from civiclake.plans.staging import valid_requests
 SUMMARY_TABLE = "response_time_summaries"
 
 # Ranks are off by at most 1 in this many.
-_PERCENTILE_ACCURACY = 1_000
+_PERCENTILE_ACCURACY = 500
 # A KLL sketch of this size takes about 20 kB, and its ranks are off by under 0.4% with 99% confidence.
 _KLL_SIZE = 800
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -46,14 +46,15 @@ def monthly_summaries(requests: DataFrame) -> DataFrame:
 def roll_up(summaries: DataFrame) -> DataFrame:
     """Percentiles per borough for each month, each year and all time, from `monthly_summaries` alone."""
     periods = summaries.withColumns({"year": F.trunc("month", "year"), "all": F.lit(None).cast("date")})
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    estimates = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).cast("double").alias(f"p{percent}")
+        for percent in (50, 90)
+    )
     return (
         periods.unpivot(["borough", "valid_requests", "sketch"], ["month", "year", "all"], "grain", "period")
         .groupBy("borough", "grain", "period")
-        .agg(F.sum("valid_requests").alias("valid_requests"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
-        .withColumns(
-            {f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).cast("double") for percent in (50, 90)}
-        )
-        .drop("sketch")
+        .agg(F.sum("valid_requests").alias("valid_requests"), *estimates)
     )
 
 

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT agency, unnest((SELECT generate_series(min(created_day), max(created_day), INTERVAL 1 DAY) FROM requests))::DATE
+    SELECT agency,
+           unnest((SELECT generate_series(min(created_day), max(created_day), INTERVAL 1 DAY) FROM requests))::DATE
                AS calendar_day
     FROM (SELECT DISTINCT agency FROM requests)
 ), series AS (

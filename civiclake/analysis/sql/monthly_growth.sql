@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT complaint_type, unnest((SELECT generate_series(min(period), max(period), INTERVAL 1 MONTH) FROM requests))::DATE
+    SELECT complaint_type,
+           unnest((SELECT generate_series(min(period), max(period), INTERVAL 1 MONTH) FROM requests))::DATE
                AS period
     FROM (SELECT DISTINCT complaint_type FROM requests)
 ), series AS (

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT closure.complaint_type,
-           date_diff('minute', date_trunc('minute', closure.closed), date_trunc('minute', min(again.created_date))) AS gap
+           date_diff('minute', date_trunc('minute', closure.closed), date_trunc('minute', min(again.created_date)))
+               AS gap
     FROM requests AS closure LEFT JOIN requests AS again
         ON again.complaint_type = closure.complaint_type AND again.incident_address = closure.incident_address
         AND again.created_date > closure.closed AND again.created_date <= closure.closed + INTERVAL 30 DAY

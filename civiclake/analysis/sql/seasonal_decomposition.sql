@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT agency, unnest((SELECT generate_series(min(period), max(period), INTERVAL 1 MONTH) FROM requests))::DATE
+    SELECT agency,
+           unnest((SELECT generate_series(min(period), max(period), INTERVAL 1 MONTH) FROM requests))::DATE
                AS period
     FROM (SELECT DISTINCT agency FROM requests)
 ), series AS (

@@ -16,14 +16,15 @@ from civiclake.storage import materialize
 QUEUE = ("agency", "borough")
 
 
-def _event(at: Column, **changes: int) -> Column:
-    """A struct of a time and the amounts by which some counters change then."""
-    return F.struct(at.alias("at"), *(F.lit(amount).alias(name) for name, amount in changes.items()))
+def _event(at: Column, **fields: int | Column | None) -> Column:
+    """A struct of a time and what happens then."""
+    return F.struct(at.alias("at"), *(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def backlog(requests: DataFrame) -> DataFrame:
     """Per agency, borough and day: requests opened, closed, and open at the end of the day."""
-    opening, closing = _event(F.col("created_date"), opened=1, closed=0), _event(F.col("closed_date"), opened=0, closed=1)
+    opening = _event(F.col("created_date"), opened=1, closed=0)
+    closing = _event(F.col("closed_date"), opened=0, closed=1)
     flows = materialize(
         requests.where(~closed_before_created())
         .select(*QUEUE, F.inline(F.array(opening, closing)))
@@ -41,12 +42,12 @@ def aging(requests: DataFrame) -> DataFrame:
 
     Requests that share a creation day and a last snapshot are counted before being repeated for their snapshots.
     """
-    cohorts = materialize(
-        requests.groupBy("agency", day_of("created_date").alias("day"), month_before("closed_date").alias("last_open")).count()
-    )
+    day, last_open = day_of("created_date").alias("day"), month_before("closed_date").alias("last_open")
+    cohorts = materialize(requests.groupBy("agency", day, last_open).count())
     first = F.add_months(month_of("day"), 1)
     last = F.least("last_open", cohorts.agg(month_of(F.max("day"))).scalar())
-    snapshots = cohorts.where(first <= last).withColumn("snapshot_date", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    dates = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    snapshots = cohorts.where(first <= last).withColumn("snapshot_date", F.explode(dates))
     keys, age = ["snapshot_date", "agency"], F.col("value")
     return (
         distribution.histogram(snapshots, keys, F.datediff("snapshot_date", "day"), weight="count")
@@ -64,17 +65,18 @@ def aging(requests: DataFrame) -> DataFrame:
 
 
 def survival(requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Per agency, the Kaplan-Meier chance of still being open after each hour. Open requests are censored at `as_of`."""
+    """Per agency, the Kaplan-Meier chance of still being open after each hour, censored at `as_of`."""
     now = wall_clock(as_of)
     hours = F.floor(seconds_between("created_date", F.least("closed_date", now)) / 3600)
     agency = Window.partitionBy("agency")
+    stays_open = 1 - F.col("closed") / F.col("at_risk")
     return (
         requests.where((F.col("created_date") <= now) & ~closed_before_created())
         .groupBy("agency", hours.alias("duration_hours"))
         .agg(F.count("*").alias("at_risk"), F.count_if(F.col("closed_date") <= now).alias("closed"))
         .withColumn("at_risk", F.sum("at_risk").over(agency.orderBy(F.desc("duration_hours"))))
         .where(F.col("closed") > 0)
-        .withColumn("survival", F.product(1 - F.col("closed") / F.col("at_risk")).over(agency.orderBy("duration_hours")))
+        .withColumn("survival", F.product(stays_open).over(agency.orderBy("duration_hours")))
     )
 
 
@@ -87,21 +89,16 @@ def queue_depth(requests: DataFrame) -> DataFrame:
     created, closed = F.col("created_date"), F.col("closed_date")
     narrow = materialize(requests.select("unique_key", *QUEUE, created, closed, valid_minutes().alias("valid_minutes")))
     is_ever_open = closed.isNull() | (closed > created)
-    events = F.array(
-        _event(created, arrived=1, expired=0, opened=0, closed=0).withField("opened", is_ever_open.cast("int")),
-        _event(created + F.lit(timedelta(days=1) + TICK), arrived=0, expired=1, opened=0, closed=0),
-        _event(F.when(is_ever_open, closed), arrived=0, expired=0, opened=0, closed=1),
-    )
-    instants = (
-        narrow.select(*QUEUE, F.inline(events))
-        .where(F.col("at").isNotNull())
-        .groupBy(*QUEUE, "at")
-        .agg(*(F.sum(name).alias(name) for name in ("arrived", "expired", "opened", "closed")))
+    changes = F.array(
+        _event(created, open=is_ever_open.cast("int"), recent=1),
+        _event(created + F.lit(timedelta(days=1) + TICK), open=0, recent=-1),
+        _event(F.when(is_ever_open, closed), open=-1, recent=0),
     )
-    balances = {"open": F.col("opened") - F.col("closed"), "recent": F.col("arrived") - F.col("expired")}
+    events = narrow.select(*QUEUE, F.inline(changes))
     # Requests created at the same instant do not count each other.
+    just_now = {"opened": F.count_if(F.col("open") > 0), "arrived": F.count_if(F.col("recent") > 0)}
     at_creation = (
-        running(instants, QUEUE, "at", F.sum, balances)
+        running(events, QUEUE, "at", {"open": F.sum, "recent": F.sum}, tallies=just_now)
         .where(F.col("arrived") > 0)
         .select(
             *QUEUE,
@@ -110,7 +107,7 @@ def queue_depth(requests: DataFrame) -> DataFrame:
             (F.col("recent") - F.col("arrived")).alias("arrivals_last_day"),
         )
     )
-    return join_null_safe(narrow, at_creation, [*QUEUE, "created_date"]).select(
+    return join_null_safe(narrow, at_creation, ["created_date", *QUEUE]).select(
         "unique_key", *QUEUE, "open_ahead", "arrivals_last_day", "valid_minutes"
     )
 
@@ -120,22 +117,20 @@ def recurrence(requests: DataFrame, within: timedelta = timedelta(days=30)) -> D
 
     Creations and closures go on one timeline per type and address, where each closure looks up the next creation.
     """
-    place = ["complaint_type", "incident_address"]
+    place = ["incident_address", "complaint_type"]
+    created, at, back_at = F.col("created_date"), F.col("at"), F.col("back_at")
+    closed = F.when(F.col("is_response_time_valid"), F.col("closed_date")).alias("closed_date")
+    narrow = materialize(requests.dropna(subset=place).select(*place, created, closed))
     # A creation is entered one tick early, so that a closure sees only those strictly after it.
-    events = F.array(
-        _event(F.col("created_date") - F.lit(TICK), closures=0, creations=1),
-        _event(F.when(F.col("is_response_time_valid"), F.col("closed_date")), closures=1, creations=0),
-    )
-    at, back_at = F.col("at"), F.col("back_at")
-    instants = (
-        requests.dropna(subset=place)
-        .select(*place, F.inline(events))
-        .where(at.isNotNull())
-        .groupBy(*place, "at")
-        .agg(F.sum("closures").alias("closures"), F.sum("creations").alias("creations"))
-    )
-    next_creation = {"back_at": F.when(F.col("creations") > 0, at + F.lit(TICK))}
-    closures = running(materialize(instants), place, "at", F.min, next_creation, backwards=True).where(F.col("closures") > 0)
+    entries = F.array(_event(created - F.lit(TICK), back_at=created), _event(F.col("closed_date"), back_at=None))
+    closures = running(
+        narrow.select(*place, F.inline(entries)),
+        place,
+        "at",
+        {"back_at": F.min},
+        tallies={"closures": F.count_if(back_at.isNull())},
+        backwards=True,
+    ).where(F.col("closures") > 0)
     gap = F.when(back_at <= at + F.lit(within), minutes_between(at, back_at))
     return (
         distribution.histogram(closures, ["complaint_type"], gap, weight="closures")

@@ -1,13 +1,17 @@
 """Comparing deliveries with what the lake already holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import day_of, month_of
+from civiclake.functions.clock import TICK, day_of, month_of, wall_clock
+from civiclake.operators import distribution
+from civiclake.operators.joins import narrowed
 from civiclake.operators.ranking import latest_per_key
-from civiclake.plans.staging import current_versions, typed
-from civiclake.schema import REQUEST_COLUMNS, REQUIRED_COLUMNS
-from civiclake.sources.records import feed_as_lake_rows, without_copies
+from civiclake.plans.staging import current_versions, enrich, stage, typed, valid_requests
+from civiclake.schema import REQUEST_COLUMNS
+from civiclake.sources.records import feed_as_lake_rows, with_creation_time, without_copies
 
 
 def capture_changes(lake: DataFrame, feed: DataFrame) -> DataFrame:
@@ -15,11 +19,11 @@ def capture_changes(lake: DataFrame, feed: DataFrame) -> DataFrame:
     fields = [name for name in REQUEST_COLUMNS if name != "unique_key"]
     has_key = F.col("unique_key").isNotNull()
     delivered = latest_per_key(feed_as_lake_rows(feed).where(has_key), ["unique_key"], ["arrival_id"])
-    stored = current_versions(lake.where(has_key))
+    stored = current_versions(narrowed(lake.where(has_key), "unique_key", to=feed))
 
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in fields))
-    change_type = F.when(old.isNull(), "insert").when(F.col("changed_columns").isNull(), "unchanged").otherwise("update")
+    change_type = F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
     return (
         delivered.select("unique_key", F.struct(*fields).alias("new"))
         .join(stored.select("unique_key", F.struct(*fields).alias("old")), "unique_key", "left")
@@ -42,12 +46,12 @@ def arrival_lags(lake: DataFrame, feed: DataFrame) -> DataFrame:
     spares joining each key's first delivery back to its others.
     """
     lag = F.datediff(day_of("fetched_at"), day_of("created_date")).alias("lag_days")
-    deliveries = typed(feed).dropna(subset=REQUIRED_COLUMNS).select("delivery_id", "unique_key", lag)
+    deliveries = with_creation_time(feed.dropna(subset="unique_key")).select("delivery_id", "unique_key", lag)
     every = without_copies(deliveries, "lag_days").groupBy("lag_days").count()
     new = (
         deliveries.groupBy("unique_key")
         .agg(F.min_by("lag_days", "delivery_id").alias("lag_days"))
-        .join(lake.select("unique_key").distinct(), "unique_key", "left_anti")
+        .join(narrowed(lake.select("unique_key"), "unique_key", to=feed).distinct(), "unique_key", "left_anti")
         .groupBy("lag_days")
         .agg(F.count("*").alias("new"))
     )
@@ -61,3 +65,28 @@ def arrival_lags(lake: DataFrame, feed: DataFrame) -> DataFrame:
         .where(F.col("deliveries") > 0)
         .select("kind", "lag_days", "deliveries", share.alias("cumulative_share"))
     )
+
+
+def missed_closures(lake: DataFrame, feed: DataFrame, mark: date) -> DataFrame:
+    """Per agency, the requests that the lake shows open although the feed's last word is that they were closed.
+
+    Only those created by the checkpoint's `mark` count: a load asks for creation dates after it, so they would stay
+    open for good. Being the slow ones, their absence makes the marts' response times look better than they are.
+    """
+    has_key = F.col("unique_key").isNotNull()
+    stored = stage(narrowed(lake.where(has_key), "unique_key", to=feed))
+    delivered = latest_per_key(typed(feed_as_lake_rows(feed.where(has_key))), ["unique_key"], ["arrival_id"])
+    missed = (
+        valid_requests(enrich(delivered))
+        .where(F.col("created_date") <= wall_clock(mark))
+        .join(stored.where(F.col("closed_date").isNull()), "unique_key", "left_semi")
+    )
+    return (
+        distribution.histogram(missed, ["agency"], "response_time", tallies={"oldest": F.min("created_date")})
+        .groupBy("agency")
+        .agg(
+            distribution.count().alias("missed_closures"),
+            distribution.median().alias("median_response_time"),
+            F.datediff(F.lit(mark), day_of(F.min("oldest") - F.lit(TICK))).alias("lookback_days_needed"),
+        )
+    )

@@ -46,6 +46,8 @@ def status_moves(feed: DataFrame) -> DataFrame:
             minutes_between("start.fetched_at", "next_start.fetched_at").alias("wait"),
         )
     )
-    counts = moves.groupBy(*keys).agg(F.count("*").alias("transitions"), F.count_distinct("unique_key").alias("requests"))
+    counts = moves.groupBy(*keys).agg(
+        F.count("*").alias("transitions"), F.count_distinct("unique_key").alias("requests")
+    )
     waits = distribution.histogram(moves, keys, "wait").groupBy(*keys)
     return join_null_safe(counts, waits.agg(distribution.median().alias("median_wait_minutes")), keys)

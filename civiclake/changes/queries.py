@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.changes import arrivals, history
-from civiclake.sources.tables import read_feed, read_lake
+from civiclake.sources.tables import read_feed, read_lake, read_mark
 from civiclake.workspace import empty_warehouse
 
 
@@ -17,6 +17,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lags(read_lake(spark, data_dir), read_feed(spark, data_dir))
 
 
+def missed_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, the closings that a load from the checkpoint never sees, and the lookback that would catch them."""
+    return arrivals.missed_closures(read_lake(spark, data_dir), read_feed(spark, data_dir), read_mark(spark, data_dir))
+
+
 def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each request's periods of one status and agency as a table, and return it."""
     warehouse = empty_warehouse(spark, "history")

@@ -4,20 +4,27 @@ Spark's casts accept much that the source never means to send, such as padding,
 `NaN`. Text is therefore matched against the source's exact format first.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake.functions import ColumnOrName, as_column
 from civiclake.schema import NUMBER_COLUMNS, TIME_COLUMNS
 
-TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+TIME_TEXT = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 NUMBER_TEXT = r"\A-?\d+(?:\.\d+)?\z"
 
 
-def readable_time(text: ColumnOrName) -> Column:
-    """`YYYY-MM-DDTHH:MM:SS[.ffffff]` as a zone-less timestamp; null for other text and impossible dates."""
+def has_time_format(text: ColumnOrName) -> Column:
+    """True for `YYYY-MM-DDTHH:MM:SS[.ffffff]` with a year from 0001, whether or not there is such a date and time."""
     text = as_column(text)
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return text.rlike(TIME_TEXT) & ~text.startswith("0000")
+
+
+def readable_time(text: ColumnOrName) -> Column:
+    """Time text as a zone-less timestamp; null for other text, and for impossible dates and times."""
+    return F.when(has_time_format(text), as_column(text).try_cast("timestamp_ntz"))
 
 
 def readable_number(text: ColumnOrName, data_type: str = "float") -> Column:
@@ -42,5 +49,8 @@ def typed_field(name: str, strict: bool = False) -> Column:
 
 def normal_form(text: ColumnOrName) -> Column:
     """Text without outer or repeated spaces and with a-z in upper case. All other characters stay."""
-    single_spaced = F.regexp_replace(F.trim(text), " {2,}", " ")
-    return F.translate(single_spaced, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    # Regular expressions and `translate` are slow, and hardly any label needs them.
+    trimmed = F.trim(text)
+    spaced = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.upper(spaced)).otherwise(F.translate(spaced, ascii_lowercase, ascii_uppercase))

@@ -42,14 +42,10 @@ def exact_degrees(text: ColumnOrName) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), fitting.try_cast("decimal(13,10)"))
 
 
-def is_located(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
-    """True if both coordinate texts are readable and on the globe."""
-    return (F.abs(exact_degrees(latitude)) <= 90) & (F.abs(exact_degrees(longitude)) <= 180)
-
-
-def map_cell(text: ColumnOrName) -> Column:
-    """The row or column of the map grid that holds a coordinate text."""
-    return F.floor(exact_degrees(text) * MAP_CELLS_PER_DEGREE).cast("int")
+def map_cell(text: ColumnOrName, limit: int) -> Column:
+    """The row or column of the map grid that holds a coordinate text; null if unreadable or beyond `limit` degrees."""
+    degrees = exact_degrees(text)
+    return F.when(F.abs(degrees) <= limit, F.floor(degrees * MAP_CELLS_PER_DEGREE).cast("int"))
 
 
 def metres(latitude_difference: Column, longitude_difference: Column) -> Column:

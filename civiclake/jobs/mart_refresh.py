@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import month_of, wall_clock
-from civiclake.operators.joins import join_null_safe
+from civiclake.operators.joins import join_null_safe, narrowed
 from civiclake.operators.ranking import latest_per_key
 from civiclake.operators.series import date_span
 from civiclake.plans.marts import MONTHLY_MART, monthly_volume
@@ -19,7 +19,7 @@ def affected_cells(raw: DataFrame, batch: DataFrame) -> DataFrame:
     """The cells that gain or lose a request: the new and the old cell of each key whose version the batch replaces."""
     version = F.struct("created_date", "complaint_type")
     new = current_versions(batch).select("unique_key", version.alias("new"))
-    old = current_versions(raw).select("unique_key", version.alias("old"))
+    old = current_versions(narrowed(raw, "unique_key", to=batch)).select("unique_key", version.alias("old"))
     return (
         join_null_safe(new, old, ["unique_key"], "left")
         .where(F.col("old").isNull() | (F.col("new.created_date") >= F.col("old.created_date")))
@@ -45,8 +45,8 @@ def refresh_monthly_mart(warehouse: Warehouse, raw: DataFrame, batch: DataFrame)
             .unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
             .where(F.col("created_date") >= wall_clock(earliest))
         )
-        current = latest_per_key(versions, ["unique_key"], ["created_date", "_is_new", "arrival_id"])
-        requests = enrich(typed(current)).withColumn("period", month_of("created_date"))
+        current = latest_per_key(typed(versions), ["unique_key"], ["created_date", "_is_new", "arrival_id"])
+        requests = enrich(current).withColumn("period", month_of("created_date"))
         recomputed = monthly_volume(join_null_safe(requests, cells, CELL, "left_semi"))
         merged = join_null_safe(mart, cells, CELL, "left_anti").unionByName(recomputed)
         mart = warehouse.replace_table(MONTHLY_MART, materialize(merged))

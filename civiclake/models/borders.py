@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +14,23 @@ from civiclake.functions.places import (
     is_residential_board,
     is_unresolved_board,
 )
+from civiclake.operators.grids import spread_to_neighbours
 from civiclake.operators.ranking import best_by
-from civiclake.schema import DOUBLE, LONG, TEXT, layout
+from civiclake.schema import DOUBLE, INT, LONG, TEXT, layout
 from civiclake.storage import materialize, small_table
 
 # Every task gets all centres, so their number is checked. A city has under a hundred districts.
 MAX_ZONES = 100_000
 
+# Few enough to stay in the processor's cache.
+_DISTANCES_PER_BLOCK = 12_000
+
 _FINEST_CELL_METRES = 25
 # How often the finest cell is doubled for each grid. On the last grid, neighbouring cells span the globe.
 _GRID_DOUBLINGS = [0, 2, 3, 4, 5, 6, 8, 20]
-_ZONES_SCHEMA = layout(zone_name=TEXT, centre_latitude=DOUBLE, centre_longitude=DOUBLE, requests=LONG, from_own_board=LONG)
+_ZONES_SCHEMA = layout(
+    zone_name=TEXT, centre_latitude=DOUBLE, centre_longitude=DOUBLE, requests=LONG, from_own_board=LONG
+)
 
 
 def predicted_boards(located: DataFrame, cutoff: date) -> DataFrame:
@@ -46,20 +52,19 @@ def predicted_boards(located: DataFrame, cutoff: date) -> DataFrame:
     )
     training, asked = rows.where(F.col("row_kind") == "training"), rows.where(F.col("row_kind") != "training")
 
-    north, east = F.col("north"), F.col("east")
-    closeness = (3 - 2 * F.abs(north)) * (3 - 2 * F.abs(east))
+    ballot = ["grid", "row", "column", "community_board"]
+    cells = _on_every_grid(training.groupBy("y", "x", "community_board").count())
+    closeness = (3 - 2 * F.abs("north")) * (3 - 2 * F.abs("east"))
     winners = (
-        _on_every_grid(training.groupBy("y", "x", "community_board").count())
-        .withColumn("north", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("east", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("grid", (F.col("row") + north).alias("row"), (F.col("column") + east).alias("column"), "community_board")
+        spread_to_neighbours(cells.groupBy(*ballot).agg(F.sum("count").alias("count")), "row", "column")
+        .groupBy(*ballot)
         .agg(F.sum(F.col("count") * closeness).alias("votes"))
-        .groupBy("grid", "row", "column")
+        .groupBy("row", "column", "grid")
         .agg(best_by("community_board", "votes").alias("winner"))
     )
     answers = (
         _on_every_grid(asked.select("y", "x").distinct())
-        .join(winners, ["grid", "row", "column"])
+        .join(winners, ["row", "column", "grid"])
         .groupBy("y", "x")
         .agg(F.min_by("winner", "grid").alias("predicted_board"))
     )
@@ -87,34 +92,35 @@ def demand_zones(located: DataFrame, iterations: int = 10, min_requests: int = 5
     starts = boards.where(F.col("requests") >= min_requests).head(MAX_ZONES + 1)
     if len(starts) > MAX_ZONES:
         raise ValueError(f"More than {MAX_ZONES} districts; clean up the labels first.")
-    centres = {row.community_board: (row.latitude, row.longitude) for row in sorted(starts)}
+    names = sorted(row.community_board for row in starts)
+    centres = {zone: (row.latitude, row.longitude) for zone, row in enumerate(sorted(starts))}
 
-    stayed = F.sum(F.when(F.col("community_board") == F.col("zone"), count).otherwise(0)).alias("stayed")
+    is_own_board = F.col("community_board") == F.get(F.lit(names), F.col("zone"))
+    stayed = F.sum(F.when(is_own_board, count).otherwise(0)).alias("stayed")
     tallies = {}
     for _ in range(iterations if centres else 0):
-        zones = positions.withColumn("zone", _nearest(centres)).groupBy("zone").agg(*centre, requests, stayed).collect()
+        assigned = positions.withColumn("zone", _nearest(np.array(list(centres.values()))))
+        zones = assigned.groupBy("zone").agg(*centre, requests, stayed).collect()
         tallies = {row.zone: (row.requests, row.stayed) for row in zones}
         moved = centres | {row.zone: (row.latitude, row.longitude) for row in zones}
         if moved == centres:
             break
         centres = moved
-    rows = [(name, *position, *tallies.get(name, (0, 0))) for name, position in centres.items()]
+    rows = [(names[zone], *position, *tallies.get(zone, (0, 0))) for zone, position in centres.items()]
     return small_table(located.sparkSession, rows, _ZONES_SCHEMA)
 
 
-def _nearest(centres: dict[str, tuple[float, float]]) -> Column:
-    """The name of the centre nearest to each row; of several, the first."""
-    names, positions = np.array(list(centres), dtype=object), list(centres.values())
-
-    @F.pandas_udf(TEXT)
-    def nearest(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
-        best, least = np.zeros(len(latitude), dtype=int), np.full(len(latitude), np.inf)
-        for index, (centre_latitude, centre_longitude) in enumerate(positions):
-            north = (latitude.to_numpy() - centre_latitude) * METRES_PER_DEGREE_LATITUDE
-            east = (longitude.to_numpy() - centre_longitude) * METRES_PER_DEGREE_LONGITUDE
-            squared = north * north + east * east
-            best[squared < least] = index
-            least = np.minimum(least, squared)
-        return pd.Series(names[best])
+def _nearest(centres: np.ndarray) -> Column:
+    """The index of the centre nearest to each row; of several, the first."""
+
+    @F.arrow_udf(INT)
+    def nearest(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+        positions = np.column_stack([latitude, longitude])
+        indexes = []
+        for block in np.array_split(positions, 1 + len(positions) * len(centres) // _DISTANCES_PER_BLOCK):
+            north = (block[:, :1] - centres[:, 0]) * METRES_PER_DEGREE_LATITUDE
+            east = (block[:, 1:] - centres[:, 1]) * METRES_PER_DEGREE_LONGITUDE
+            indexes.append((north * north + east * east).argmin(axis=1))
+        return pa.array(np.concatenate(indexes), pa.int32())
 
     return nearest("latitude", "longitude")

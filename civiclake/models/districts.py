@@ -52,9 +52,10 @@ def two_way_effects(requests: DataFrame) -> DataFrame:
     board_effects = basis[:, solvable] @ (right_side @ basis[:, solvable] / eigenvalues[solvable]) / scale
     type_effects = (y.sum(axis=0) - board_effects @ n) / per_type
 
+    factors = [(counts.index, per_board, board_effects), (counts.columns, per_type, type_effects)]
     rows = [
         (labels.name, label, int(size), float(np.exp(effect)))
-        for labels, sizes, effects in ((counts.index, per_board, board_effects), (counts.columns, per_type, type_effects))
+        for labels, sizes, effects in factors
         for label, size, effect in zip(labels, sizes, effects, strict=True)
     ]
     return small_table(requests.sparkSession, rows, _EFFECTS_SCHEMA)

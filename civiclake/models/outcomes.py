@@ -64,17 +64,19 @@ class AdditiveModel:
 def fit(examples: DataFrame, link: Link, factors: Mapping[str, float] = FACTORS) -> AdditiveModel:
     """Fit `target` stagewise: each factor explains, with shrinkage, what those before it left over.
 
-    A stage is one aggregation of `examples`, which should be stored. Effects stay in tables, so a factor may have any
-    number of values.
+    The examples are read once, to count each combination of factors; a stage is one aggregation of those counts.
+    Effects stay in tables, so a factor may have any number of values.
     """
-    model = AdditiveModel(link, examples.agg(F.avg("target")).first()[0], {})
+    cells = materialize(examples.groupBy(*factors).agg(F.count("*").alias("size"), F.sum("target").alias("total")))
+    size, total = F.sum("size"), F.sum("total")
+    model = AdditiveModel(link, cells.agg(total / size).first()[0], {})
     if model.mean is None:
         return model
     for factor, prior_requests in factors.items():
-        expected = F.avg("prediction")
-        observed = (F.sum("target") + prior_requests * expected) / (F.count("*") + prior_requests)
+        expected = F.sum(F.col("size") * F.col("prediction")) / size
+        observed = (total + prior_requests * expected) / (size + prior_requests)
         effect = (link.to_score(observed) - link.to_score(expected)).alias("effect")
-        table = materialize(model.predict(examples).groupBy(factor).agg(effect))
+        table = materialize(model.predict(cells).groupBy(factor).agg(effect))
         model = replace(model, effects={**model.effects, factor: table})
     return model
 
@@ -89,9 +91,8 @@ def known_at_creation(requests: DataFrame) -> DataFrame:
 def _backtest(requests: DataFrame, outcome: Column, target: Column, link: Link, cutoff: date) -> DataFrame:
     """Train on the requests created before `cutoff`, and return the others with `outcome` and `prediction`."""
     is_training = (F.col("created_date") < wall_clock(cutoff)).alias("is_training")
-    examples = materialize(
-        known_at_creation(requests).select("unique_key", is_training, outcome.alias("outcome"), target.alias("target"), *FACTORS)
-    )
+    labels = [is_training, outcome.alias("outcome"), target.alias("target")]
+    examples = materialize(known_at_creation(requests).select("unique_key", *labels, *FACTORS))
     return fit(examples.where("is_training"), link).predict(examples.where(~F.col("is_training")))
 
 
@@ -106,7 +107,9 @@ def predicted_response_times(requests: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def slow_request_risks(requests: DataFrame, cutoff: date, as_of: datetime, limit: timedelta = timedelta(days=7)) -> DataFrame:
+def slow_request_risks(
+    requests: DataFrame, cutoff: date, as_of: datetime, limit: timedelta = timedelta(days=7)
+) -> DataFrame:
     """Whether each request created from `cutoff` on stayed open beyond `limit`, and the predicted chance of that.
 
     Requests whose `limit` had not run out by `as_of` have no known outcome and are left out.

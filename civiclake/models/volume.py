@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 from civiclake.analysis.seasonality import daily_counts
 from civiclake.functions.numbers import zero_below
 from civiclake.functions.parsing import normal_form
-from civiclake.operators.series import date_span
-from civiclake.quality.gaps import daily_coverage
+from civiclake.quality.gaps import without_gaps
 from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
 
 DAYS_PER_YEAR = 365.25
 # A trend cannot be told from a yearly cycle in less time than this.
 TWO_YEARS = 730
 
-_TREND_SCHEMA = layout(complaint_type=TEXT, mean_daily=DOUBLE, trend_per_year=DOUBLE, r_squared=DOUBLE, cyclic_r_squared=DOUBLE)
+_TREND_SCHEMA = layout(
+    complaint_type=TEXT, mean_daily=DOUBLE, trend_per_year=DOUBLE, r_squared=DOUBLE, cyclic_r_squared=DOUBLE
+)
 _FORECAST_SCHEMA = layout(agency=TEXT, calendar_day=DATE, actual_requests=LONG, forecast_requests=DOUBLE)
 _SHIFT_SCHEMA = layout(
-    complaint_type=TEXT, change_date=DATE, level_ratio=DOUBLE, z_score=DOUBLE, mean_daily_before=DOUBLE, mean_daily_after=DOUBLE
+    complaint_type=TEXT,
+    change_date=DATE,
+    level_ratio=DOUBLE,
+    z_score=DOUBLE,
+    mean_daily_before=DOUBLE,
+    mean_daily_after=DOUBLE,
 )
 
 
@@ -91,12 +97,10 @@ def lasting_shifts(
         return pd.DataFrame([(*key, *shift) for shift in shifts], columns=_SHIFT_SCHEMA.names)
 
     days, span = daily_counts(requests.withColumn("complaint_type", normal_form("complaint_type")), "complaint_type")
-    loaded = daily_coverage(log, span).where(F.col("success_batches") > 0)
-    logged_days = requests.sparkSession.range(1).select(F.explode(date_span(loaded, "calendar_day").dates()).alias("calendar_day"))
-    gaps = logged_days.join(loaded, "calendar_day", "left_anti")
     ratio = F.col("level_ratio")
     return (
-        _with_calendar(days.where(F.lit(span.days >= TWO_YEARS)).join(gaps, "calendar_day", "left_anti"))
+        _with_calendar(without_gaps(days, log, span))
+        .where(F.lit(span.days >= TWO_YEARS))
         .groupBy("complaint_type")
         .applyInPandas(fit, _SHIFT_SCHEMA)
         .where((ratio >= min_ratio) | (ratio <= 1 / min_ratio))
@@ -105,7 +109,8 @@ def lasting_shifts(
 
 def _with_calendar(days: DataFrame) -> DataFrame:
     day = F.col("calendar_day")
-    return days.withColumns({"weekday": F.weekday(day), "month": F.month(day), "years": F.unix_date(day) / DAYS_PER_YEAR})
+    years = F.unix_date(day) / DAYS_PER_YEAR
+    return days.withColumns({"weekday": F.weekday(day), "month": F.month(day), "years": years})
 
 
 def _least_squares(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
@@ -166,7 +171,8 @@ def _find_shifts(series: pd.DataFrame, min_days: int, min_z_score: float) -> Ite
     edges = sorted((0, *found, len(days)))
     for (start, score), size in zip(found.items(), coefficients[len(coefficients) - len(found) :], strict=True):
         before, after = edges[edges.index(start) - 1], edges[edges.index(start) + 1]
-        yield series["calendar_day"].iloc[start], np.exp(size), score, counts[before:start].mean(), counts[start:after].mean()
+        means = counts[before:start].mean(), counts[start:after].mean()
+        yield series["calendar_day"].iloc[start], np.exp(size), score, *means
 
 
 def _step_scores(design: np.ndarray, counts: np.ndarray, mean: np.ndarray, penalties: np.ndarray) -> np.ndarray:

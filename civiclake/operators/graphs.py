@@ -3,32 +3,62 @@
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.schema import LONG, layout
 from civiclake.storage import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
     """Map each `node` to the `root` of its component, which is its smallest node. Roots themselves have no row.
 
-    `edges` has two non-null columns of one orderable type; direction, loops and repeats do not matter. This is the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds to
-    the number of edges, and it aggregates a node's neighbours instead of gathering them.
+    `edges` has two non-null bigint columns; direction, loops and repeats do not matter. Each task first contracts its
+    own range of nodes, `edges_per_task` at a time, which settles most components if linked nodes have similar ids.
+    What spans tasks is left to the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). It never adds to the number of edges, and aggregates a node's neighbours instead of gathering them.
     """
     one, other = edges.columns
-    links = materialize(
-        edges.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .distinct()
-    )
+    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for batch in batches:
+            gathered.append(np.column_stack(batch.columns))
+            if sum(map(len, gathered)) >= edges_per_task:
+                yield _as_stars(np.concatenate(gathered))
+                gathered = []
+        if gathered:
+            yield _as_stars(np.concatenate(gathered))
+
+    links = materialize(links.repartitionByRange("node", "root").mapInArrow(contract, layout(node=LONG, root=LONG)))
+    return join_stars(links)
+
+
+def join_stars(links: DataFrame) -> DataFrame:
+    """Rewire stored links, each from a `node` to a smaller `root`, until every component is one star."""
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
+def _as_stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Replace edges by links from each node to the smallest one that they connect it with."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_leaf = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
@@ -52,9 +82,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links to a root is part of no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    return ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links")).where(
-        (F.col("is_upper") == 1) & (F.col("links") > 1)
-    ).isEmpty()
+    nodes = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links"))
+    return nodes.where((F.col("is_upper") == 1) & (F.col("links") > 1)).isEmpty()
 
 
 def follow_chains(steps: DataFrame, keys: Sequence[str], position: str, successor: str, start: int) -> DataFrame:

@@ -1,13 +1,32 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins in which null is a key like any other, and a cheap filter to put in front of a large one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.storage import materialize
+
+# The most key hashes that `narrowed` sends to every executor: 40 MB of them.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join on `keys` in which null matches null. The keys appear once."""
+    """An inner, left, semi or anti equi-join on `keys` in which null matches null. The keys appear once.
+
+    Name the most selective key first, since Spark sorts by a prefix of it.
+    """
     right_names = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     return left.join(right.withColumnsRenamed(right_names), matches, how).drop(*right_names.values())
+
+
+def narrowed(rows: DataFrame, key: str, *, to: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """At least the `rows` whose `key` occurs in `to`; of every key, either all rows or none.
+
+    If `to` is small, most other rows are dropped in the scan, before any shuffle. If not, `rows` come back as they are.
+    """
+    hashes = materialize(to.select(F.xxhash64(key).alias("_key_hash")))
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")

@@ -13,62 +13,103 @@ from civiclake.functions.clock import day_of
 from civiclake.operators.joins import join_null_safe
 from civiclake.storage import materialize
 
+# A group of up to this many rows is left to a plain window.
+MAX_PLAIN_GROUP = 200_000
+
 
 def running(
-    moments: DataFrame,
+    events: DataFrame,
     keys: Sequence[str],
     time: str,
-    combine: Callable[[str], Column],
-    values: Mapping[str, Column],
+    accumulate: Mapping[str, Callable[[str], Column]],
     *,
+    tallies: Mapping[str, Column] | None = None,
     backwards: bool = False,
 ) -> DataFrame:
-    """Add each of `values`, combined over the group's rows up to this one (from this one on if `backwards`).
+    """One row per group and instant, with columns accumulated over the events up to it (from it on if `backwards`).
 
-    `combine` is `F.sum`, `F.min` or `F.max`. `moments` must have one row per group and `time`; a slab is one day,
-    so its size is limited by the clock rather than by the number of events.
+    `accumulate` names the columns and gives each `F.sum`, `F.min` or `F.max`; `tallies` are further aggregates of
+    the instant's own events. A slab is the instants of one day, so the clock limits its size. `events` is read twice.
     """
+    events = events.where(F.col(time).isNotNull())
     direction = F.desc if backwards else F.asc
-    rows = moments.withColumns({**values, "_slab": day_of(time), "_carried": F.lit(False)})
+    combined = [combine(name).alias(name) for name, combine in accumulate.items()]
+    own = (tally.alias(name) for name, tally in (tallies or {}).items())
+    instants = events.groupBy(*keys, time).agg(*combined, *own).withColumn("_slab", day_of(time))
 
     earlier_slabs = Window.partitionBy(*keys).orderBy(direction("_slab")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*keys, "_slab")
-        .agg(*(combine(name).alias(name) for name in values))
-        .withColumns({**{name: combine(name).over(earlier_slabs) for name in values}, "_carried": F.lit(True)})
+        events.groupBy(*keys, day_of(time).alias("_slab"))
+        .agg(*combined)
+        .withColumns({name: combine(name).over(earlier_slabs) for name, combine in accumulate.items()})
+        .dropna(how="all", subset=list(accumulate))
     )
 
+    # What is carried in has no time and sorts first. The hash leads because Spark sorts by a prefix of one column.
     so_far = (
-        Window.partitionBy(*keys, "_slab")
-        .orderBy(F.desc("_carried"), direction(time))
+        Window.partitionBy(F.xxhash64(*keys, "_slab"), *keys, "_slab")
+        .orderBy(F.desc_nulls_first(time) if backwards else F.asc_nulls_first(time))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name in values})
-        .where(~F.col("_carried"))
-        .drop("_slab", "_carried")
+        instants.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: combine(name).over(so_far) for name, combine in accumulate.items()})
+        .dropna(subset=time)
+        .drop("_slab")
     )
 
 
-def consecutive_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
+def consecutive_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], max_plain: int = MAX_PLAIN_GROUP
+) -> DataFrame:
     """Collapse each group's consecutive rows with equal `state` into one row per run. Null equals null.
 
     `order` must be unique within a group. The result has the keys, `run_number` from 1, `run_length`, and the
     structs `start` and `next_start`: the other columns of the first row of this run and of the following one.
-    Slabs are range partitions, so they are of even size whatever the keys and times are.
+    Only groups of more than `max_plain` rows pay for being cut into slabs.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    slabs = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id()))
-    slab_keys = [*keys, "_slab"]
+    rows = materialize(rows)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_plain))
+    if large.isEmpty():
+        return _plain_runs(rows, keys, order, state)
+    plain = _plain_runs(join_null_safe(rows, large, keys, "left_anti"), keys, order, state)
+    return plain.unionByName(_stitched_runs(join_null_safe(rows, large, keys, "left_semi"), keys, order, state))
+
+
+def _plain_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    end = F.coalesce(F.lead("_place").over(in_order), F.col("_size") + 1)
+    return (
+        rows.withColumns(
+            {
+                "_continues": F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(in_order)),
+                "_place": F.row_number().over(in_order),
+                "_size": F.count("*").over(whole_group),
+            }
+        )
+        .where(~F.col("_continues"))
+        .select(
+            *keys,
+            F.row_number().over(in_order).cast("long").alias("run_number"),
+            (end - F.col("_place")).alias("run_length"),
+            start.alias("start"),
+            F.lead(start).over(in_order).alias("next_start"),
+        )
+    )
+
 
-    in_slab = Window.partitionBy(*slab_keys).orderBy(*order)
-    pieces = (
-        slabs.withColumn("_state", F.struct(*state))
-        .withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(in_slab)))
-        .withColumn("_piece", F.count_if("_changed").over(in_slab))
-        .groupBy(*slab_keys, "_piece", "_state")
-        .agg(F.min(F.struct(*order, *others)).alias("_start"), F.count("*").alias("_length"))
+def _stitched_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """Find the pieces of runs in range partitions, which are even whatever the keys and times are, and join them up."""
+    slab_keys = [*keys, "_slab"]
+    slabs = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id()))
+    pieces = _plain_runs(slabs, slab_keys, order, state).select(
+        *slab_keys,
+        F.col("run_number").alias("_piece"),
+        F.col("run_length").alias("_length"),
+        F.col("start").alias("_start"),
+        F.struct(*(f"start.{name}" for name in state)).alias("_state"),
     )
     numbered = join_null_safe(pieces, _runs_before_slab(pieces, keys), slab_keys)
 

@@ -27,8 +27,14 @@ _CELL_SHARE = 0.7
 # The reach in cells, with a margin against rounding.
 _CELLS_IN_REACH = 1 / _CELL_SHARE + 1e-6
 
-_TILE_BITS = 4
-_BLOCK_BITS = 3
+# A tile is 8 by 8 cells, so that a set of its cells fits the bits of a long.
+_TILE_BITS = 3
+_TILE_CELLS = 2**_TILE_BITS
+
+# A box is one cell during one reach of time; a patch is a box or a part of one.
+_BOX = ["slot", "row", "column", "group"]
+_PATCH = [*_BOX, "north", "east"]
+# A patch is cut 4 by 4. After six cuts it is under 2 cm wide, and is cut into its distinct positions instead.
 _SPLIT = 4
 _MAX_SPLITS = 6
 
@@ -67,160 +73,168 @@ def latest_neighbours(points: DataFrame, reach: Reach) -> DataFrame:
 
     A point can be the answer only for the next point to appear in each cell around it: whatever comes to that cell
     afterwards has a more recent neighbour in the cell itself. So each point is compared with at most 16 others.
-    Points are shuffled once, to tiles of about a kilometre and a few hours with an overlap; the rest is sorting.
+    Points are shuffled once, to tiles of some city blocks and a few hours with an overlap; the rest is sorting.
     """
     time, span_length = F.col("time"), 6 * reach.time
     horizon = time + F.lit(reach.time)
-    tile = ["group", "span", "latitude_tile", "longitude_tile"]
-
     copies = points.withColumn("span", _each(time_slot(time, span_length), time_slot(horizon, span_length)))
-    for axis in _SCALES:
-        copies = copies.withColumn(f"{axis}_tile", _each(reach.first_cell(axis), reach.last_cell(axis), _TILE_BITS))
-
-    in_tile = Window.partitionBy(*tile).orderBy("time", "id")
-    has_company = (F.lag(horizon).over(in_tile) >= time) | (F.lead(time).over(in_tile) <= horizon)
-    visits = copies.withColumn("has_company", has_company).where("has_company")
     is_at_home = F.col("span") == time_slot(time, span_length)
     for axis in _SCALES:
-        edge = F.shiftleft(f"{axis}_tile", _TILE_BITS)
-        cells = _each(F.greatest(reach.first_cell(axis), edge), F.least(reach.last_cell(axis), edge + 2**_TILE_BITS - 1))
-        visits = visits.withColumn(f"{axis}_cell", cells)
-        is_at_home &= F.col(f"{axis}_cell") == reach.cell(axis)
-
-    later_in_cell = (
-        Window.partitionBy(*tile, "latitude_cell", "longitude_cell")
-        .orderBy(F.desc("time"), F.desc("id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        copies = copies.withColumn(f"{axis}_tile", _each(reach.first_cell(axis), reach.last_cell(axis), _TILE_BITS))
+        is_at_home &= F.col(f"{axis}_tile") == F.shiftright(reach.cell(axis), _TILE_BITS)
+
+    # The hash comes first because Spark sorts by a prefix of the first column.
+    tile = ["tile_hash", "group", "span", "latitude_tile", "longitude_tile"]
+    home = F.when(is_at_home, _place_in_tile(*map(reach.cell, _SCALES)))
+    later = Window.orderBy(F.desc("time"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    visits = (
+        copies.withColumns({"tile_hash": F.xxhash64(*tile[1:]), "home": home})
+        .withColumns(
+            {
+                "later_homes": F.bit_or(F.expr("shiftleft(1L, home)")).over(later.partitionBy(*tile)),
+                "next_time": F.min(F.when(F.col("home").isNotNull(), time)).over(later.partitionBy(*tile)),
+            }
+        )
+        .withColumn("later_homes", F.when(F.col("next_time") <= horizon, F.col("later_homes")))
+        .dropna(how="all", subset=["home", "later_homes"])
     )
-    earlier, point = F.struct(*POINT_FIELDS), F.col("point")
+    for axis in _SCALES:
+        edge = F.col(f"{axis}_tile") * _TILE_CELLS
+        first, last = F.greatest(reach.first_cell(axis), edge), F.least(reach.last_cell(axis), edge + _TILE_CELLS - 1)
+        visits = visits.withColumn(f"{axis}_cell", _each(first, last))
+
+    # A point stays in its own cell, and visits the others only if some later point is at home there.
+    earlier, point, cell = F.struct(*POINT_FIELDS), F.col("point"), F.col("cell")
+    next_at_home = F.last(F.when(cell == F.col("home"), earlier), ignorenulls=True)
     return (
-        visits.withColumn("point", F.last(F.when(is_at_home, earlier), ignorenulls=True).over(later_in_cell))
+        visits.withColumn("cell", _place_in_tile(F.col("latitude_cell"), F.col("longitude_cell")))
+        .where((cell == F.col("home")) | (F.bit_get("later_homes", cell) == 1))
+        .withColumn("point", next_at_home.over(later.partitionBy(*tile, "cell")))
         .where((point["time"] <= horizon) & (metres_between(point, earlier) <= reach.metres))
-        .groupBy(*tile, "point")
-        .agg(F.max(earlier).alias("earlier"))
+        .groupBy(*tile, point["id"])
+        .agg(F.any_value(point).alias("point"), F.max(earlier).alias("earlier"))
         .select("group", "point", "earlier")
     )
 
 
+def _place_in_tile(row: Column, column: Column) -> Column:
+    return (F.pmod(row, _TILE_CELLS) * _TILE_CELLS + F.pmod(column, _TILE_CELLS)).cast("int")
+
+
 def linked_clusters(points: DataFrame, reach: Reach) -> DataFrame:
-    """Each point's `label` with the `size` and the `first` and `last` point of its chain of neighbours.
+    """Each point's `label` with the `size`, the `first` point and the `last_time` of its chain of neighbours.
 
-    The points of a box, which is one cell during one reach of time, are all neighbours. So the graph has a node per
-    box instead of per point, and a bounded number of edges per node.
+    The points of one cell during one reach of time are all neighbours. So the graph has a node per such box instead
+    of per point, and a bounded number of edges per node.
     """
-    box = F.struct(
-        "group",
-        time_slot("time", reach.time).alias("slot"),
-        reach.cell("latitude").alias("row"),
-        reach.cell("longitude").alias("column"),
+    members = materialize(
+        points.withColumns(
+            {
+                "slot": time_slot("time", reach.time),
+                "row": reach.cell("latitude"),
+                "column": reach.cell("longitude"),
+                "north": F.lit(0.0),
+                "east": F.lit(0.0),
+            }
+        )
     )
-    members = materialize(points.select(*POINT_FIELDS, _patch(box, F.lit(0), F.lit(0)).alias("patch")))
-    boxes = materialize(_outlines(members))
-    roots = connected_components(_box_links(members, boxes, reach))
+    boxes = materialize(_outlines(members).withColumn("box", F.col("patch")))
+    roots = connected_components(_box_links(members, boxes, reach)).withColumnRenamed("node", "box")
 
-    rooted = boxes.select(F.col("outline.patch.box").alias("node"), "outline.size", "outline.first", "outline.last")
-    rooted = rooted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = boxes.join(roots, "box", "left").withColumn("root", F.coalesce("root", "box"))
     clusters = rooted.groupBy("root").agg(
-        F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last").alias("last")
+        F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last.time").alias("last_time")
     )
-    return (
-        members.select("label", F.col("patch.box").alias("node"))
-        .join(rooted.select("node", "root").join(clusters, "root"), "node")
-        .select("label", "size", "first", "last")
+    per_box = rooted.select(*_BOX, "root").join(clusters, "root")
+    return members.join(per_box, _BOX).select("label", "size", "first", "last_time")
+
+
+def _outlines(members: DataFrame, *inherited: str) -> DataFrame:
+    """Per patch: an id, how many points it has, its first and last one, and the rectangle around them."""
+    return members.groupBy(*_PATCH, *inherited).agg(
+        F.min("id").alias("patch"),
+        F.count("*").alias("size"),
+        F.min(F.struct(*POINT_FIELDS)).alias("first"),
+        F.max(F.struct("time", *_SCALES)).alias("last"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in _SCALES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in _SCALES),
     )
 
 
-def _patch(box: Column, north: Column, east: Column) -> Column:
-    """The name of a part of a box."""
-    return F.struct(box.alias("box"), north.cast("double").alias("north"), east.cast("double").alias("east"))
+def _side(name: str) -> Column:
+    """What a comparison needs of an outline.
 
-
-def _outlines(members: DataFrame, *keys: str) -> DataFrame:
-    """One `outline` per patch: how many points it has, its first and last one, and the rectangle around them."""
-    point = F.struct(*POINT_FIELDS)
-    return (
-        members.groupBy("patch", *keys)
-        .agg(
-            F.struct(
-                "patch",
-                F.count("*").alias("size"),
-                F.min(point).alias("first"),
-                F.max(point).alias("last"),
-                *(F.min(axis).alias(f"min_{axis}") for axis in _SCALES),
-                *(F.max(axis).alias(f"max_{axis}") for axis in _SCALES),
-            ).alias("outline")
-        )
-        .drop("patch")
-    )
+    The `other` side is never in an earlier slot than the `one` side, so its first point and the last point of the
+    `one` side decide whether any two are close enough in time.
+    """
+    point = "last" if name == "one" else "first"
+    rectangle = (f"{end}_{axis}" for end in ("min", "max") for axis in _SCALES)
+    return F.struct("box", "patch", *(f"{point}.{field}" for field in ("time", *_SCALES)), *rectangle).alias(name)
 
 
 def _box_links(members: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of boxes that hold two neighbours.
 
-    Most pairs are settled by their outlines. The others are cut into at most 16 patches a side, and so on, until a
-    pair of neighbours turns up or no two patches are near enough. Patches of one position settle any pair.
+    Most pairs are settled by their outlines. The others are cut into at most 16 patches each, and so on, until two
+    neighbours turn up or no two patches are near enough. Patches of one position settle any pair.
     """
-    ends = [F.col("one.patch.box").alias("one_box"), F.col("other.patch.box").alias("other_box")]
-    pairs = materialize(_compare(_adjacent_boxes(boxes, reach), reach))
-    links = []
+    ends = ["one_box", "other_box"]
+    patches, pairs, links = boxes, _compare(_adjacent_boxes(boxes, reach), reach), []
     for splits in count(1):
         links.append(pairs.where("is_linked").select(*ends))
-        unsettled = pairs.where(~F.col("is_linked")).select("one", "other", *ends)
+        unsettled = pairs.where(~F.col("is_linked"))
         if unsettled.isEmpty():
             return reduce(DataFrame.union, links)
-        unsettled = unsettled.join(links[-1], ["one_box", "other_box"], "left_anti")
-
-        contested = unsettled.select(F.inline(F.array("one", "other"))).distinct()
-        by_position = (F.col("size") <= _SPLIT**2) | F.lit(splits > _MAX_SPLITS)
-        corner = (F.when(by_position, F.col(axis)).otherwise(F.floor(reach.in_cells(axis) * _SPLIT**splits)) for axis in _SCALES)
-        members = materialize(
-            members.join(contested, "patch").select(
-                *POINT_FIELDS, F.col("patch").alias("parent"), _patch(F.col("patch.box"), *corner).alias("patch")
-            )
-        )
-        parts = _outlines(members, "parent")
-        finer = (
-            unsettled.select(F.col("one.patch").alias("one_parent"), F.col("other.patch").alias("other_parent"))
-            .join(parts.toDF("one_parent", "one"), "one_parent")
-            .join(parts.toDF("other_parent", "other"), "other_parent")
-        )
-        pairs = materialize(_compare(finer, reach))
+        if splits > 1:
+            unsettled = unsettled.join(links[-1], ends, "left_anti")
+
+        contested = unsettled.select(F.explode(F.array("one_patch", "other_patch")).alias("patch"))
+        parents = patches.join(contested, "patch", "left_semi").select(*_PATCH, "box", "patch", "size")
+        members = materialize(_split(members.select(*_PATCH, *POINT_FIELDS).join(parents, _PATCH), splits, reach))
+        patches = _outlines(members, "box", "parent")
+        for side in ("one", "other"):
+            parent = f"{side}_patch"
+            unsettled = unsettled.join(patches.select(F.col("parent").alias(parent), _side(side)), parent)
+        pairs = _compare(unsettled, reach)
+
+
+def _split(members: DataFrame, splits: int, reach: Reach) -> DataFrame:
+    """Move points from their `patch`, now their `parent`, to the next finer one; if they are few, to their position."""
+    by_position = (F.col("size") <= _SPLIT**2) | F.lit(splits > _MAX_SPLITS)
+    north, east = (
+        F.when(by_position, F.col(axis)).otherwise(F.floor(reach.in_cells(axis) * _SPLIT**splits)) for axis in _SCALES
+    )
+    return members.withColumns({"north": north, "east": east}).withColumnRenamed("patch", "parent")
 
 
 def _adjacent_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
-    """Each box as `one` with the later boxes around it as `other`. They meet in blocks of at most 64 boxes."""
-    outline, box = F.col("outline"), F.col("outline.patch.box")
+    """Each box as `one` with the later boxes around it as `other`. They meet in tiles, at most 64 boxes to a slot."""
     residents = boxes.select(
-        box["group"].alias("group"),
-        box["slot"].alias("slot"),
-        F.shiftright(box["row"], _BLOCK_BITS).alias("latitude_block"),
-        F.shiftright(box["column"], _BLOCK_BITS).alias("longitude_block"),
-        outline.alias("other"),
+        "slot",
+        F.shiftright("row", _TILE_BITS).alias("latitude_tile"),
+        F.shiftright("column", _TILE_BITS).alias("longitude_tile"),
+        "group",
+        _side("other"),
     )
-    visitors = boxes.withColumn("group", box["group"]).withColumn("slot", _each(box["slot"], box["slot"] + 1))
+    visitors = boxes.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + F.col("ahead"))
     for axis in _SCALES:
-        first, last = reach.first_cell(axis, outline[f"min_{axis}"]), reach.last_cell(axis, outline[f"max_{axis}"])
-        visitors = visitors.withColumn(f"{axis}_block", _each(first, last, _BLOCK_BITS))
+        first, last = reach.first_cell(axis, F.col(f"min_{axis}")), reach.last_cell(axis, F.col(f"max_{axis}"))
+        visitors = visitors.withColumn(f"{axis}_tile", _each(first, last, _TILE_BITS))
+    tile = residents.columns[:-1]
     return (
-        visitors.withColumnRenamed("outline", "one")
-        .join(residents, ["group", "slot", "latitude_block", "longitude_block"])
-        .where(F.col("one.patch.box") < F.col("other.patch.box"))
+        visitors.select(*tile, "ahead", _side("one"))
+        .join(residents, tile)
+        .where((F.col("ahead") > 0) | (F.col("one.box") < F.col("other.box")))
     )
 
 
 def _compare(pairs: DataFrame, reach: Reach) -> DataFrame:
-    """Keep the pairs of outlines that may hold two neighbours; `is_linked` where two are known.
-
-    `other` is not in an earlier slot than `one`, so the last point of `one` and the first of `other` decide on time.
-    """
+    """Store the pairs of patches that may hold two neighbours; `is_linked` where two are known."""
     one, other = F.col("one"), F.col("other")
     gaps = (
         F.greatest(F.lit(0.0), one[f"min_{axis}"] - other[f"max_{axis}"], other[f"min_{axis}"] - one[f"max_{axis}"])
         for axis in _SCALES
     )
-    in_time = other["first"]["time"] <= one["last"]["time"] + F.lit(reach.time)
-    return pairs.where(in_time & (metres(*gaps) <= reach.metres)).select(
-        F.struct("one.patch", "one.size").alias("one"),
-        F.struct("other.patch", "other.size").alias("other"),
-        (metres_between(one["last"], other["first"]) <= reach.metres).alias("is_linked"),
-    )
+    possible = pairs.where((other["time"] <= one["time"] + F.lit(reach.time)) & (metres(*gaps) <= reach.metres))
+    names = (F.col(side)[name].alias(f"{side}_{name}") for side in ("one", "other") for name in ("box", "patch"))
+    return materialize(possible.select(*names, (metres_between(one, other) <= reach.metres).alias("is_linked")))

@@ -15,8 +15,9 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One typed row per request, also registered as the view `stg_requests`."""
-    stage(read_lake(spark, data_dir), strict).createOrReplaceTempView(STAGING_NAME)
-    return spark.table(STAGING_NAME)
+    staged = stage(read_lake(spark, data_dir), strict)
+    staged.createOrReplaceTempView(STAGING_NAME)
+    return staged
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from civiclake.vocabulary import DAY_PARTS, WEEKDAYS
 
 def totals(by_borough: DataFrame) -> DataFrame:
     """The headline: how many boroughs and how many requests."""
-    return by_borough.agg(F.count_distinct("borough").alias("boroughs"), F.sum("total_requests").alias("total_requests"))
+    return by_borough.agg(
+        F.count_distinct("borough").alias("boroughs"), F.sum("total_requests").alias("total_requests")
+    )
 
 
 def monthly_series(by_month: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_part, is_weekend, minutes_between, weekday_name
 from civiclake.functions.parsing import typed_field
-from civiclake.functions.places import is_located, map_cell
+from civiclake.functions.places import map_cell
 from civiclake.operators.ranking import latest_per_key
 from civiclake.schema import NUMBER_COLUMNS, REQUEST_COLUMNS, TEXT
 from civiclake.sources.tables import read_lake
@@ -29,8 +29,12 @@ def typed(records: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed row per request."""
-    return typed(current_versions(raw).select(*REQUEST_COLUMNS), strict)
+    """One typed row per request. With `strict`, unreadable text in a current version is an error.
+
+    Otherwise typing comes first: typed rows are smaller to shuffle, and filters downstream do not parse them again.
+    """
+    staged = typed(current_versions(raw), strict=True) if strict else current_versions(typed(raw))
+    return staged.select(*REQUEST_COLUMNS)
 
 
 def enrich(staged: DataFrame) -> DataFrame:
@@ -63,17 +67,18 @@ def closed_before_created() -> Column:
 
 
 def locate(raw: DataFrame) -> DataFrame:
-    """The enriched requests that have a place on the map, with `arrival_id`, `cell_row` and `cell_col`.
+    """The enriched requests with readable coordinates on the globe, plus `arrival_id`, `cell_row` and `cell_col`.
 
     Coordinates are doubles here: the 32-bit floats of staging are only good to about half a metre.
     """
-    placed = (
-        current_versions(raw)
-        .where(is_located())
-        .withColumns({"cell_row": map_cell("latitude"), "cell_col": map_cell("longitude")})
-        .withColumns({name: F.col(name).try_cast("double") for name in NUMBER_COLUMNS})
+    placed = raw.withColumns(
+        {
+            "cell_row": map_cell("latitude", limit=90),
+            "cell_col": map_cell("longitude", limit=180),
+            **{name: F.col(name).try_cast("double") for name in NUMBER_COLUMNS},
+        }
     )
-    return enrich(typed(placed))
+    return enrich(current_versions(typed(placed))).dropna(subset=["cell_row", "cell_col"])
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,13 @@ def daily_coverage(log: DataFrame, span: DateSpan) -> DataFrame:
     )
 
 
+def without_gaps(days: DataFrame, log: DataFrame, span: DateSpan) -> DataFrame:
+    """Drop the rows whose `calendar_day` was skipped between two successful loads. Days beyond the log stay."""
+    loaded = daily_coverage(log, span).where(F.col("success_batches") > 0)
+    is_gap = F.col("success_batches").isNull() & F.col("calendar_day").between(*date_span(loaded, "calendar_day"))
+    return days.join(loaded, "calendar_day", "left").where(~is_gap.eqNullSafe(True)).select(*days.columns)
+
+
 def load_gaps(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Every day of the lake's history, with its rows and the loads that covered it; `is_gap` if none succeeded."""
     stored = materialize(

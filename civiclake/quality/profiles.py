@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from civiclake.functions.clock import month_of
+from civiclake.functions.parsing import normal_form
+from civiclake.functions.places import is_known_borough, is_unresolved_board
 from civiclake.operators.ranking import best_by
 from civiclake.schema import REQUEST_COLUMNS, TEXT
 from civiclake.sources.pages import page_records
@@ -64,3 +66,17 @@ def field_drift(pages: DataFrame) -> DataFrame:
         "records_filled",
         (F.max("pages").over(month) - F.col("pages_with")).alias("pages_without"),
     )
+
+
+def contradictions(requests: DataFrame) -> DataFrame:
+    """Per agency, the requests whose fields disagree with each other, which no check of a single column can see."""
+    is_closed, status = F.col("closed_date").isNotNull(), F.col("status")
+    names_other_borough = ~F.col("community_board").endswith(F.concat(F.lit(" "), normal_form("borough")))
+    faults = {
+        "closed_without_date": (status == "Closed") & ~is_closed,
+        "dated_but_not_closed": ~status.isin("Closed", "Canceled") & is_closed,
+        "board_in_other_borough": is_known_borough() & ~is_unresolved_board() & names_other_borough,
+    }
+    return requests.groupBy("agency").agg(
+        F.count("*").alias("requests"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+    )

@@ -52,7 +52,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_closed_after_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests recorded as closed before they were created. They stay in staging."""
-    findings = rules.closed_too_early(stage(read_lake(spark, data_dir)))
+    findings = rules.current_closed_too_early(read_lake(spark, data_dir))
     return _graded(findings, "staging", "closed_after_created", "warn")
 
 
@@ -87,6 +87,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.text_profile(read_lake(spark, data_dir))
 
 
+def field_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, how often status and closing time, or borough and district, disagree."""
+    return profiles.contradictions(read_requests(spark, data_dir))
+
+
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the expected fields that the source leaves out and the unknown ones that it sends."""
     return profiles.field_drift(read_pages(spark, data_dir))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import month_of
+from civiclake.operators.joins import narrowed
 from civiclake.operators.ranking import latest_per_key
-from civiclake.plans.staging import closed_before_created, typed
+from civiclake.plans.staging import closed_before_created, stage, typed
 from civiclake.schema import REQUEST_COLUMNS, REQUIRED_COLUMNS
 from civiclake.vocabulary import BOROUGHS, DAY_PARTS, STATUSES, WEEKDAYS
 
@@ -56,6 +57,11 @@ def closed_too_early(staged: DataFrame) -> DataFrame:
     return staged.where(closed_before_created())
 
 
+def current_closed_too_early(raw: DataFrame) -> DataFrame:
+    """`closed_too_early` straight from raw rows, staging only the few keys that have such a version at all."""
+    return closed_too_early(stage(narrowed(raw, "unique_key", to=closed_too_early(typed(raw)))))
+
+
 def wrongly_valid(enriched: DataFrame) -> DataFrame:
     """The requests flagged valid although their response time is negative."""
     return enriched.where(_is_wrongly_valid())
@@ -82,7 +88,8 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
 
     Versions are counted before keys, so even a key with very many rows reaches one task only as partial counts.
     """
-    versions = raw.where(F.col("unique_key").isNotNull()).groupBy(*REQUEST_COLUMNS).count()
+    suspects = narrowed(raw.dropna(subset="unique_key"), "unique_key", to=repeated_values(raw, "unique_key"))
+    versions = suspects.groupBy(*REQUEST_COLUMNS).count()
     return (
         versions.groupBy("unique_key")
         .agg(

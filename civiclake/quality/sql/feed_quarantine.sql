@@ -10,6 +10,8 @@ UNION
 SELECT delivery_id, 'resolution_action_updated_date', 'unreadable', resolution_action_updated_date, unique_key
 FROM deliveries WHERE updated IS NULL AND resolution_action_updated_date IS NOT NULL
 UNION
-SELECT delivery_id, 'latitude', 'unreadable', latitude, unique_key FROM deliveries WHERE latitude NOT SIMILAR TO '-?\d+(\.\d+)?'
+SELECT delivery_id, 'latitude', 'unreadable', latitude, unique_key
+FROM deliveries WHERE latitude NOT SIMILAR TO '-?\d+(\.\d+)?'
 UNION
-SELECT delivery_id, 'longitude', 'unreadable', longitude, unique_key FROM deliveries WHERE longitude NOT SIMILAR TO '-?\d+(\.\d+)?'
+SELECT delivery_id, 'longitude', 'unreadable', longitude, unique_key
+FROM deliveries WHERE longitude NOT SIMILAR TO '-?\d+(\.\d+)?'

@@ -4,9 +4,10 @@ lake_rows AS (
     SELECT *,
            CASE WHEN closed_date SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
                  AND closed_date >= '0001' THEN try_cast(closed_date AS TIMESTAMP) END AS closed,
-           CASE WHEN resolution_action_updated_date SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
-                 AND resolution_action_updated_date >= '0001' THEN try_cast(resolution_action_updated_date AS TIMESTAMP) END
-               AS updated,
+           CASE WHEN resolution_action_updated_date
+                    SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                 AND resolution_action_updated_date >= '0001'
+                THEN try_cast(resolution_action_updated_date AS TIMESTAMP) END AS updated,
            CASE WHEN latitude SIMILAR TO '-?\d+(\.\d+)?' THEN latitude END AS latitude_text,
            CASE WHEN longitude SIMILAR TO '-?\d+(\.\d+)?' THEN longitude END AS longitude_text
     FROM request_lake
@@ -17,9 +18,10 @@ deliveries AS (
                  AND created_date >= '0001' THEN try_cast(created_date AS TIMESTAMP) END AS created,
            CASE WHEN closed_date SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
                  AND closed_date >= '0001' THEN try_cast(closed_date AS TIMESTAMP) END AS closed,
-           CASE WHEN resolution_action_updated_date SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
-                 AND resolution_action_updated_date >= '0001' THEN try_cast(resolution_action_updated_date AS TIMESTAMP) END
-               AS updated
+           CASE WHEN resolution_action_updated_date
+                    SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                 AND resolution_action_updated_date >= '0001'
+                THEN try_cast(resolution_action_updated_date AS TIMESTAMP) END AS updated
     FROM request_feed
 ),
 -- The deliveries that can be filed, in the layout of the lake.
@@ -60,7 +62,8 @@ requests AS (
                 ELSE 'Evening' END AS time_of_day,
            coalesce(contains(community_board, 'Unspecified'), true) AS is_unresolved,
            NOT is_unresolved
-               AND community_board NOT SIMILAR TO '2[6-8] BRONX|5[56] BROOKLYN|64 MANHATTAN|8[0-4] QUEENS|95 STATEN ISLAND'
+               AND community_board
+                   NOT SIMILAR TO '2[6-8] BRONX|5[56] BROOKLYN|64 MANHATTAN|8[0-4] QUEENS|95 STATEN ISLAND'
                AS is_residential
     FROM lake_rows
     QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY created_date DESC, arrival_id DESC) = 1
@@ -86,7 +89,9 @@ located AS (
 ),
 usable_pages AS (
     SELECT * FROM (
-        SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN body -> '$[*]' END END AS items
+        SELECT *,
+               CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN body -> '$[*]' END END
+                   AS items
         FROM api_pages
         WHERE http_status = 200
     )

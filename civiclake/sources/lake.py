@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.functions.clock import month_of
+from civiclake.operators.joins import narrowed
 from civiclake.operators.ranking import latest_per_key
 from civiclake.schema import LAKE_SCHEMA, REQUEST_COLUMNS, STORED_RECORD_SCHEMA, TEXT, layout
 from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable, months_in, with_month_columns
@@ -45,17 +46,17 @@ class Lake(MonthlyTable):
 
 def last_arrivals(rows: DataFrame, recency: Sequence[str] = ("arrival_id",)) -> DataFrame:
     """Within each creation month, the row of each key that arrived last, whatever its timestamps say."""
-    return latest_per_key(rows, [month_of("created_date"), "unique_key"], recency)
+    return latest_per_key(rows, ["unique_key", month_of("created_date")], recency)
 
 
 def upsert_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """What an upsert of `batch` does to each month and key: `inserted`, `updated` or `kept`."""
-    sides = [
+    """For each month and key of `batch`, whether an upsert into `stored` has it `inserted` or `updated`."""
+    old, new = (
         with_month_columns(rows).select(*MONTH_COLUMNS, "unique_key", F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((stored, False), (batch, True))
-    ]
-    action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("kept")
-    return sides[0].union(sides[1]).groupBy(*MONTH_COLUMNS, "unique_key").agg(action.alias("action"))
+        for rows, is_new in ((narrowed(stored, "unique_key", to=batch), False), (batch, True))
+    )
+    action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
+    return old.union(new).groupBy(*MONTH_COLUMNS, "unique_key").agg(action.alias("action")).dropna(subset="action")
 
 
 def scan_layouts(spark: SparkSession, paths: Sequence[str], extra_columns: Sequence[str] = ()) -> DataFrame:

@@ -75,15 +75,15 @@ def fetch_pages(
     """Read the days from `since` to `until`, one fetch each, and return every attempt as a landed page."""
     arrow_schema = to_arrow_schema(PAGE_SCHEMA)
 
-    def read_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for day in batch.column("id").to_pylist():
-                for number, attempt in enumerate(_attempts(read_page, date.fromordinal(day), paging)):
+                for number, attempt in enumerate(read_day(read_page, date.fromordinal(day), paging)):
                     page = {"page_id": day * _PAGE_IDS_PER_DAY + number, "fetch_id": day, **attempt}
                     yield pa.RecordBatch.from_pylist([page], arrow_schema)
 
     days = spark.range(since.toordinal(), until.toordinal(), numPartitions=paging.connections)
-    return materialize(days.mapInArrow(read_days, PAGE_SCHEMA))
+    return materialize(days.mapInArrow(read_partition, PAGE_SCHEMA))
 
 
 def live_source(spark: SparkSession, read_page: PageReader, paging: Paging = Paging()) -> RecordSource:
@@ -95,7 +95,7 @@ def live_source(spark: SparkSession, read_page: PageReader, paging: Paging = Pag
     return fetch
 
 
-def _attempts(read_page: PageReader, day: date, paging: Paging) -> Iterator[dict]:
+def read_day(read_page: PageReader, day: date, paging: Paging) -> Iterator[dict]:
     """Every attempt to read one day, up to its last page or to a page that stays unusable."""
     next_day = day + timedelta(days=1)
     offset, failures = 0, 0

@@ -13,6 +13,9 @@ from civiclake.schema import INT, layout
 
 MONTH_COLUMNS = ("created_year", "created_month")
 
+# Enough that months rarely share one. Adaptive execution then merges the small and splits the large.
+_SHUFFLE_BUCKETS = 1_024
+
 
 def with_month_columns(rows: DataFrame) -> DataFrame:
     """Add the calendar year and month of `created_date`."""
@@ -57,7 +60,7 @@ class MonthlyTable:
             F.lpad(F.month("created_date").cast("string"), 2, "0").alias("created_month"),
         )
         if rebalance:
-            filed = filed.hint("rebalance", *MONTH_COLUMNS)
+            filed = filed.hint("rebalance", _SHUFFLE_BUCKETS, *MONTH_COLUMNS)
         (
             filed.sortWithinPartitions(*MONTH_COLUMNS, "created_date")
             .write.partitionBy(*MONTH_COLUMNS)

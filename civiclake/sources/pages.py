@@ -1,5 +1,6 @@
 """Records from the landed answers of the paged source, and which reads of it were complete."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from civiclake.functions.parsing import readable_time
 from civiclake.operators.graphs import follow_chains
 from civiclake.operators.ranking import top_per_group
 from civiclake.schema import RECORD_SCHEMA, REQUEST_COLUMNS, TEXT, layout
-from civiclake.sources.records import RecordSource
+from civiclake.sources.records import RecordSource, with_creation_time
 from civiclake.storage import materialize
 
 HTTP_OK = 200
@@ -28,14 +29,16 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
     """The records of a page as an array; null unless it was answered with one complete JSON array of objects.
 
     `from_json` would take a lone error object for an array of one and overlook text after the closing bracket.
-    Parsing the body as the first of two elements of an outer array rules out both.
+    Parsing the body inside an outer array, where a marker that it cannot know has to come next, rules out both.
     """
-    wrapped = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit("["), "body", F.lit(",[]]")))
+    marker = uuid.uuid4().hex
+    closing = F.lit(f',[{{"unique_key":"{marker}"}}]]')
+    wrapped = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit("["), "body", closing))
     parsed = F.from_json(wrapped, ArrayType(ArrayType(record_type)), _STANDARD_JSON)
 
     def unwrap(outer: Column) -> Column:
-        records = F.get(outer, 0)
-        return F.when((F.size(outer) == 2) & F.forall(records, lambda record: record.isNotNull()), records)
+        records, is_whole = F.get(outer, 0), F.get(F.get(outer, 1), 0)["unique_key"] == marker
+        return F.when(is_whole & F.forall(records, lambda record: record.isNotNull()), records)
 
     # Bound to a lambda variable, the body is parsed once however often the result is referred to.
     return F.transform(F.array(parsed), unwrap)[0]
@@ -57,8 +60,7 @@ def window_records(pages: DataFrame) -> DataFrame:
     created = F.col("created_date")
     start, end = (F.col(bound).cast("timestamp_ntz") for bound in ("window_start", "window_end"))
     return (
-        explode_records(pages, "page_id", "window_start", "window_end")
-        .withColumn("created_date", readable_time(created))
+        with_creation_time(explode_records(pages, "page_id", "window_start", "window_end"))
         .where((created > start) & (created <= end))
         .select("page_id", "record_index", *REQUEST_COLUMNS)
     )

@@ -55,7 +55,7 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = filed_lake(spark, data_dir)
     batch = records.feed_as_lake_rows(read_feed(spark, data_dir))
     touched = lake.read(lake.upsert(batch))
-    keys = [*MONTH_COLUMNS, "unique_key"]
-    return join_null_safe(touched, upsert_actions(read_lake(spark, data_dir), batch), keys).select(
-        *keys, "action", "created_date", "closed_date", "complaint_type", "borough", "status"
+    actions = upsert_actions(read_lake(spark, data_dir), batch)
+    return join_null_safe(touched, actions, ["unique_key", *MONTH_COLUMNS], "left").fillna("kept", ["action"]).select(
+        *MONTH_COLUMNS, "unique_key", "action", "created_date", "closed_date", "complaint_type", "borough", "status"
     )

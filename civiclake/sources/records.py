@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import wall_clock
-from civiclake.functions.parsing import readable_time
-from civiclake.schema import REQUEST_COLUMNS, TEXT
+from civiclake.functions.parsing import has_time_format
+from civiclake.schema import REQUEST_COLUMNS, TEXT, TIME
 
 # Given two dates, a source returns at least the records created after the first midnight and up to the second,
 # with the columns of `arrival_order`. It raises if it cannot deliver all of them.
@@ -27,12 +27,18 @@ def arrival_order(records: DataFrame) -> list[str]:
     return ["arrival_id", "record_index"] if "record_index" in records.columns else ["arrival_id"]
 
 
+def with_creation_time(records: DataFrame) -> DataFrame:
+    """The records with a readable `created_date`, parsed. The others cannot be filed anywhere."""
+    created = F.col("created_date")
+    if records.schema["created_date"].dataType == TEXT:
+        # Every later filter on the column repeats its expression, so the slow format test is kept out of it.
+        records = records.where(has_time_format(created)).withColumn("created_date", created.try_cast(TIME))
+    return records.where(created.isNotNull())
+
+
 def as_lake_rows(records: DataFrame) -> DataFrame:
-    """Conform records and parse `created_date`. Those without a readable one cannot be filed and stay out."""
-    rows = conform(records, keep=arrival_order(records))
-    if rows.schema["created_date"].dataType == TEXT:
-        rows = rows.withColumn("created_date", readable_time("created_date"))
-    return rows.where(F.col("created_date").isNotNull())
+    """The records that can be filed, in the layout of the lake."""
+    return with_creation_time(conform(records, keep=arrival_order(records)))
 
 
 def feed_as_lake_rows(feed: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     def replace_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Register `rows` under `name` and return the view."""
+        """Register `rows` under `name` and return them."""
         rows.createOrReplaceTempView(name)
-        return self.spark.table(name)
+        return rows
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the table's earlier contents and return them as stored."""

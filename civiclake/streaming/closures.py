@@ -48,9 +48,9 @@ class ClosureMatcher(StreamJob):
 
     def result(self) -> DataFrame:
         openings = _openings(self.deliveries.read()).distinct()
-        return openings.join(self.matches.read(), "open_delivery_id", "left").select(
-            "open_delivery_id", "close_delivery_id", "unique_key", "agency", "open_fetched_at", "closed_date", "wait_seconds"
-        )
+        matched = openings.join(self.matches.read(), "open_delivery_id", "left")
+        ids = ["open_delivery_id", "close_delivery_id"]
+        return matched.select(*ids, "unique_key", "agency", "open_fetched_at", "closed_date", "wait_seconds")
 
 
 def _openings(deliveries: DataFrame) -> DataFrame:

@@ -77,16 +77,12 @@ def _merge(known: DataFrame, bursts: DataFrame) -> DataFrame:
     reached = F.max("last_created").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = reached.isNull() | (F.col("first_created") > reached + F.lit(MAX_GAP))
     episode = Window.partitionBy(*_PLACE, "start")
+    bounds = F.struct(F.col("start").alias("first_created"), F.max("last_created").over(episode).alias("last_created"))
     return (
         known.unionByName(bursts, allowMissingColumns=True)
         .withColumn("start", F.when(starts, F.col("first_created")))
         .withColumn("start", F.max("start").over(in_order))
-        .withColumns(
-            {
-                "merged": F.struct(F.col("start").alias("first_created"), F.max("last_created").over(episode).alias("last_created")),
-                "has_burst": F.some(F.col("requests").isNull()).over(episode),
-            }
-        )
+        .withColumns({"merged": bounds, "has_burst": F.some(F.col("requests").isNull()).over(episode)})
         .where("has_burst")
     )
 

@@ -81,9 +81,10 @@ class QualityMonitor(LiveCounts):
         def any_of(faults: dict[str, Column]) -> Column:
             return F.greatest(*faults) > 0
 
+        fault_counts = (F.count_if(test).alias(name) for name, test in (errors | warnings).items())
         return (
             deliveries.groupBy(day_of("fetched_at").alias("fetch_day"))
-            .agg(F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in (errors | warnings).items()))
+            .agg(F.count("*").alias("n_rows"), *fault_counts)
             .withColumn("verdict", F.when(any_of(errors), "error").when(any_of(warnings), "warn").otherwise("pass"))
         )
 
@@ -105,7 +106,7 @@ class SlowClosureAlerts(StreamJob):
     output_schema = layout(unique_key=TEXT, complaint_type=TEXT, response_time=LONG, threshold_minutes=LONG)
 
     def seed(self, requests: DataFrame) -> None:
-        """Store the thresholds of past enriched requests. Call this before the first run; the stream only reads them."""
+        """Store the thresholds of past enriched requests, before the first run. The stream only reads them."""
         slow_closure_thresholds(requests).write.parquet(f"{self.folder}/thresholds", mode="overwrite")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

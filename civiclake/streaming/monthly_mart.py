@@ -1,5 +1,6 @@
 """The monthly mart, kept current while requests are closed, retyped and re-dated."""
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -10,11 +11,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civiclake.functions.clock import month_of
 from civiclake.plans.staging import enrich, typed, valid_minutes
-from civiclake.schema import DATE, DOUBLE, LONG, REQUIRED_COLUMNS, TEXT, layout
+from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
+from civiclake.sources.records import with_creation_time
 from civiclake.streaming.job import BatchLog, StreamJob
 
-# A version as Python sees it: the two fields that order versions, then its share of the mart as opaque JSON.
-_VERSION = layout(created=TEXT, delivery_id=LONG, share=TEXT)
+# Keys that differ only in their last three digits share one state entry. Keys are issued in sequence, and a call into
+# Python costs as much as reading and writing a thousand versions.
+_KEY_STEM = "left(unique_key, length(unique_key) - 3)"
+
+_STATE = layout(versions=TEXT)
 _SHARE = layout(period=DATE, complaint_type=TEXT, minutes=LONG)
 _REPLACEMENT = layout(old=TEXT, new=TEXT)
 _MART = layout(
@@ -39,13 +44,18 @@ class MonthlyMart(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         share = F.struct(month_of("created_date").alias("period"), "complaint_type", valid_minutes().alias("minutes"))
-        versions = enrich(typed(stream).dropna(subset=REQUIRED_COLUMNS)).select(
-            "unique_key", F.col("created_date").cast(TEXT).alias("created"), "delivery_id", F.to_json(share).alias("share")
+        # Python only orders versions; what each adds to the mart passes through it as opaque JSON.
+        versions = enrich(typed(with_creation_time(stream.dropna(subset="unique_key")))).select(
+            "unique_key",
+            F.col("created_date").cast(TEXT).alias("created"),
+            "delivery_id",
+            F.to_json(share).alias("share"),
         )
         replacements = (
             versions.mapInPandas(_newest_of_each_chunk, versions.schema)
-            .groupBy("unique_key")
-            .applyInPandasWithState(_replace_version, _REPLACEMENT, _VERSION, "append", GroupStateTimeout.NoTimeout)
+            .withColumn("stem", F.expr(_KEY_STEM))
+            .groupBy("stem")
+            .applyInPandasWithState(_replace_versions, _REPLACEMENT, _STATE, "append", GroupStateTimeout.NoTimeout)
         )
         return replacements.writeStream.foreachBatch(self.apply)
 
@@ -89,12 +99,16 @@ def _newest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield chunk.sort_values(["created", "delivery_id"]).drop_duplicates("unique_key", keep="last")
 
 
-def _replace_version(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one key, and emit the old and the new share if they differ."""
-    newest = max(tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy())
-    current = state.getOption
-    if current is None or newest > current:
-        state.update(newest)
-        old, new = current and current[-1], newest[-1]
-        if old != new:
-            yield pd.DataFrame({"old": [old], "new": [new]})
+def _replace_versions(stem: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest version of each key of one stem, and emit the old and the new share of every replacement."""
+    current = json.loads(state.get[0]) if state.exists else {}
+    replacements = []
+    for chunk in chunks:
+        for key, *version in zip(*(chunk[name].tolist() for name in ("unique_key", "created", "delivery_id", "share"))):
+            old = current.get(key)
+            if old is None or version > old:
+                current[key] = version
+                replacements.append((None if old is None else old[-1], version[-1]))
+    if replacements:
+        state.update((json.dumps(current),))
+        yield pd.DataFrame(replacements, columns=_REPLACEMENT.names, dtype=object)

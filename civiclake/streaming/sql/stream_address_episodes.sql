@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, created_date - INTERVAL 6 HOUR
-                  > lag(created_date) OVER (PARTITION BY incident_address, complaint_type ORDER BY created_date) AS starts
+                  > lag(created_date) OVER (PARTITION BY incident_address, complaint_type ORDER BY created_date)
+                  AS starts
     FROM request_lake
     WHERE unique_key IS NOT NULL AND incident_address IS NOT NULL AND complaint_type IS NOT NULL
 ), episodes AS (
