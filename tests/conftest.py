@@ -4,6 +4,11 @@ from pathlib import Path
 import pytest
 
 from civiclake.session import build_session
+from civiclake.sources.lake import Lake
+from civiclake.sources.progress import Progress
+from civiclake.sources.warehouse import Warehouse
+from tests.awkward import write_awkward
+from tests.builders import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +33,42 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def progress(spark, tmp_path) -> Progress:
+    return Progress.under(spark, str(tmp_path))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep tiny shuffles spread over several tasks, as large ones are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
