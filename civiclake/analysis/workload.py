@@ -5,7 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import TICK, day_of, minutes_between, month_before, month_of, seconds_between, wall_clock
+from civiclake.functions.clock import (
+    TICK,
+    calendar_date,
+    day_of,
+    minutes_between,
+    month_before,
+    month_of,
+    seconds_between,
+    wall_clock,
+)
 from civiclake.operators import distribution
 from civiclake.operators.joins import join_null_safe
 from civiclake.operators.ordered import running
@@ -32,7 +41,7 @@ def backlog(requests: DataFrame) -> DataFrame:
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
     )
     span = date_span(flows.where(F.col("opened") > 0), "calendar_day")
-    days = fill_calendar(flows.where(F.col("calendar_day") <= F.lit(span.last)), QUEUE, "calendar_day", span)
+    days = fill_calendar(flows.where(F.col("calendar_day") <= calendar_date(span.last)), QUEUE, "calendar_day", span)
     so_far = Window.partitionBy(*QUEUE).orderBy("calendar_day")
     return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 

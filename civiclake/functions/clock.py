@@ -26,6 +26,11 @@ def wall_clock(moment: date | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_date(day: date | None) -> Column:
+    """A date literal. `lit` would pass it through Java's old calendar, which gets early years wrong."""
+    return wall_clock(day).cast("date")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds elapsed."""
     return (as_column(end) - as_column(start)).cast("long")

@@ -51,11 +51,13 @@ def build_warehouse(
 ) -> Build:
     """Build the warehouse from raw lake rows.
 
-    Staging and the enriched rows become views; with `enriched_as_table` the latter are stored too, for export. With
-    `strict`, an unreadable time or number raises before anything is replaced.
+    Staging and the enriched rows become views; with `enriched_as_table` the latter are stored too, for export, and
+    every later build keeps that table current. With `strict`, an unreadable time or number raises before anything is
+    replaced.
 
     The lake is shuffled by key once: checks and marts all read one narrow stored copy of the result.
     """
+    enriched_as_table = enriched_as_table or ENRICHED_NAME in warehouse.table_names()
     staged = warehouse.replace_view(STAGING_NAME, stage(raw, strict))
     enriched = warehouse.replace_view(ENRICHED_NAME, enrich(staged))
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import month_of
+from civiclake.functions.clock import calendar_date, month_of
 from civiclake.operators.ranking import latest_per_key
 from civiclake.sources.lake import Lake
 from civiclake.storage import materialize
@@ -46,6 +46,7 @@ def compact(lake: Lake) -> DataFrame:
     if rows_left:
         # Only a row of the same or a later month can supersede another, so earlier folders are not read.
         month = F.make_date("created_year", "created_month", F.lit(1))
-        lake.write(without_superseded(lake.read().where(month >= min(rows_left))).where(month.isin(*rows_left)))
+        kept = without_superseded(lake.read().where(month >= calendar_date(min(rows_left))))
+        lake.write(kept.where(month.isin(*map(calendar_date, rows_left))))
         lake.write_empty([emptied for emptied, rows in rows_left.items() if rows == 0])
     return report

@@ -81,14 +81,15 @@ def lasting_shifts(
     requests: DataFrame,
     log: DataFrame,
     min_duration: timedelta = timedelta(weeks=13),
-    min_z_score: float = 4.0,
+    min_z_score: float = 5.0,
     min_ratio: float = 1.15,
 ) -> DataFrame:
     """The dates from which a complaint type's volume stayed higher or lower, by `level_ratio`, than before.
 
     Spellings of a type are pooled, so a relabelling is no shift. Days that the load log shows as never loaded are left
     out, storms are clipped, and weekday, season and steady growth are fitted along with the shifts. A shift must last
-    `min_duration`, and is only reported from two years of history.
+    `min_duration`, and is only reported from two years of history. The default `min_z_score` allows for trying a
+    thousand dates for each of a hundred types.
     """
 
     def fit(key: tuple, series: pd.DataFrame) -> pd.DataFrame:

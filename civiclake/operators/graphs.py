@@ -17,7 +17,7 @@ from civiclake.storage import materialize
 def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
     """Map each `node` to the `root` of its component, which is its smallest node. Roots themselves have no row.
 
-    `edges` has two non-null bigint columns; direction, loops and repeats do not matter. Each task first contracts its
+    `edges` has two non-null bigint columns; direction, loops and repeats do not matter. Each task first collapses its
     own range of nodes, `edges_per_task` at a time, which settles most components if linked nodes have similar ids.
     What spans tasks is left to the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It never adds to the number of edges, and aggregates a node's neighbours instead of gathering them.
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> D
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
         for batch in batches:
             gathered.append(np.column_stack(batch.columns))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> D
         if gathered:
             yield _as_stars(np.concatenate(gathered))
 
-    links = materialize(links.repartitionByRange("node", "root").mapInArrow(contract, layout(node=LONG, root=LONG)))
+    links = materialize(links.repartitionByRange("node", "root").mapInArrow(collapse, layout(node=LONG, root=LONG)))
     return join_stars(links)
 
 

@@ -17,6 +17,22 @@ from civiclake.storage import materialize
 MAX_PLAIN_GROUP = 200_000
 
 
+def cut_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_plain: int = MAX_PLAIN_GROUP
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with up to `max_plain` rows; and those of the others, if there are any, with a `_slab`.
+
+    Slabs are range partitions, so they are of even size whatever the keys and times are, and their numbers rise with
+    `order`. `rows` is read more than once and should be cheap to compute.
+    """
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_plain))
+    if large.isEmpty():
+        return rows, None
+    ranged = join_null_safe(rows, large, keys, "left_semi").repartitionByRange(*keys, *order)
+    slabs = materialize(ranged.withColumn("_slab", F.spark_partition_id()))
+    return join_null_safe(rows, large, keys, "left_anti"), slabs
+
+
 def running(
     events: DataFrame,
     keys: Sequence[str],
@@ -68,12 +84,9 @@ def consecutive_runs(
     structs `start` and `next_start`: the other columns of the first row of this run and of the following one.
     Only groups of more than `max_plain` rows pay for being cut into slabs.
     """
-    rows = materialize(rows)
-    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_plain))
-    if large.isEmpty():
-        return _plain_runs(rows, keys, order, state)
-    plain = _plain_runs(join_null_safe(rows, large, keys, "left_anti"), keys, order, state)
-    return plain.unionByName(_stitched_runs(join_null_safe(rows, large, keys, "left_semi"), keys, order, state))
+    small, slabs = cut_large_groups(materialize(rows), keys, order, max_plain)
+    runs = _plain_runs(small, keys, order, state)
+    return runs if slabs is None else runs.unionByName(_stitched_runs(slabs, keys, order, state))
 
 
 def _plain_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
@@ -100,10 +113,9 @@ def _plain_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stat
     )
 
 
-def _stitched_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
-    """Find the pieces of runs in range partitions, which are even whatever the keys and times are, and join them up."""
+def _stitched_runs(slabs: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """Find the pieces of runs in each slab, and join them up."""
     slab_keys = [*keys, "_slab"]
-    slabs = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id()))
     pieces = _plain_runs(slabs, slab_keys, order, state).select(
         *slab_keys,
         F.col("run_number").alias("_piece"),

@@ -7,7 +7,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import wall_clock
+from civiclake.functions.clock import calendar_date, wall_clock
 
 Step = Literal["day", "month"]
 
@@ -25,7 +25,7 @@ class DateSpan(NamedTuple):
 
     def dates(self, step: Step = "day") -> Column:
         """An array of the dates from first to last."""
-        return F.sequence(F.lit(self.first).cast("date"), F.lit(self.last).cast("date"), F.expr(f"INTERVAL 1 {step}"))
+        return F.sequence(calendar_date(self.first), calendar_date(self.last), F.expr(f"INTERVAL 1 {step}"))
 
 
 def date_span(rows: DataFrame, column: str) -> DateSpan:

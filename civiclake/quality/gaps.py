@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import day_of
+from civiclake.functions.clock import calendar_date, day_of
 from civiclake.operators.series import DateSpan, date_span, fill_calendar
 from civiclake.storage import materialize
 
@@ -15,8 +15,8 @@ def daily_coverage(log: DataFrame, span: DateSpan) -> DataFrame:
 
     A fetch cuts both bounds to midnight, so a window covers the day on which it starts but not that on which it ends.
     """
-    first = F.greatest(day_of("batch_start"), F.lit(span.first))
-    last = F.least(F.date_sub(day_of("batch_end"), 1), F.lit(span.last))
+    first = F.greatest(day_of("batch_start"), calendar_date(span.first))
+    last = F.least(F.date_sub(day_of("batch_end"), 1), calendar_date(span.last))
     return (
         log.where(F.lit(span.days > 0) & (first <= last))
         .withColumn("calendar_day", F.explode(F.sequence(first, last)))
@@ -28,7 +28,8 @@ def daily_coverage(log: DataFrame, span: DateSpan) -> DataFrame:
 def without_gaps(days: DataFrame, log: DataFrame, span: DateSpan) -> DataFrame:
     """Drop the rows whose `calendar_day` was skipped between two successful loads. Days beyond the log stay."""
     loaded = daily_coverage(log, span).where(F.col("success_batches") > 0)
-    is_gap = F.col("success_batches").isNull() & F.col("calendar_day").between(*date_span(loaded, "calendar_day"))
+    first, last = map(calendar_date, date_span(loaded, "calendar_day"))
+    is_gap = F.col("success_batches").isNull() & F.col("calendar_day").between(first, last)
     return days.join(loaded, "calendar_day", "left").where(~is_gap.eqNullSafe(True)).select(*days.columns)
 
 

@@ -71,11 +71,12 @@ class BatchLog:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        rows.select(*self.schema.names).write.parquet(self._folder(batch_id), mode="overwrite")
+        writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(batch_id), mode="overwrite")
         return self._read([batch_id])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a batch."""
+        """The rows of all finished batches, or of those before a batch."""
         return self._read(self._batches(before))
 
     def last(self, before: int | None = None) -> DataFrame:
@@ -86,8 +87,8 @@ class BatchLog:
         written = sorted(int(name.removeprefix("batch-")) for name in storage.subfolders(self.spark, self.root))
         if before is not None:
             return [batch_id for batch_id in written if batch_id < before]
-        is_being_written = written and storage.exists(self.spark, f"{self._folder(written[-1])}/_temporary")
-        return written[:-1] if is_being_written else written
+        is_unfinished = written and not storage.exists(self.spark, f"{self._folder(written[-1])}/_SUCCESS")
+        return written[:-1] if is_unfinished else written
 
     def _read(self, batches: list[int]) -> DataFrame:
         if not batches:

@@ -12,6 +12,7 @@ from civiclake.functions.clock import day_of
 from civiclake.operators import distribution
 from civiclake.plans.staging import closed_before_created, enrich, typed, valid_requests
 from civiclake.schema import DATE, LONG, REQUIRED_COLUMNS, TEXT, TIME, layout
+from civiclake.streaming.dedup import first_occurrences
 from civiclake.streaming.job import BatchLog, StreamJob
 from civiclake.vocabulary import BOROUGHS, STATUSES
 
@@ -49,7 +50,7 @@ class SlidingVolume(LiveCounts):
         return (
             deliveries.dropna(subset=REQUIRED_COLUMNS)
             .select("unique_key", "created_date", "borough")
-            .dropDuplicates()
+            .transform(first_occurrences)
             .groupBy(F.window("created_date", "24 hours", "6 hours"), "borough")
             .agg(F.count("*").alias("reports"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -115,7 +116,7 @@ class SlowClosureAlerts(StreamJob):
             .join(self.spark.read.parquet(f"{self.folder}/thresholds"), "complaint_type")
             .where(F.col("response_time") > F.col("threshold_minutes"))
             .select(*self.output_schema.names)
-            .dropDuplicates()
+            .transform(first_occurrences)
         )
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 

@@ -11,6 +11,7 @@ from civiclake.plans.staging import typed
 from civiclake.schema import LONG, REQUIRED_COLUMNS, TEXT, TIME, layout
 from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable
 from civiclake.storage import held
+from civiclake.streaming.dedup import first_occurrences
 from civiclake.streaming.job import StreamJob
 
 OVERDUE_AFTER = timedelta(days=30)
@@ -31,14 +32,14 @@ class OpenRequests(StreamJob):
         self.table.write(still_open.withColumn("deliveries", F.lit(0).cast(LONG)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        version = F.struct("created_date", "closed_date", "agency", "borough", "status")
+        version = ["created_date", "closed_date", "agency", "borough", "status"]
         current = (
             typed(stream)
             .dropna(subset=REQUIRED_COLUMNS)
-            .select("delivery_id", "unique_key", version.alias("version"))
-            .dropDuplicates(["delivery_id"])
+            .select("delivery_id", "unique_key", *version)
+            .transform(first_occurrences)
             .groupBy("unique_key")
-            .agg(F.max_by("version", "delivery_id").alias("version"), F.count("*").alias("deliveries"))
+            .agg(F.max_by(F.struct(*version), "delivery_id").alias("version"), F.count("*").alias("deliveries"))
             .select("unique_key", "version.*", "deliveries")
         )
         return current.writeStream.outputMode("update").foreachBatch(self.apply)

@@ -114,10 +114,12 @@ def test_narrowing_only_broadcasts_few_keys(spark):
 
 @pytest.fixture(scope="module")
 def points() -> list[tuple]:
-    """Scattered points, a busy address, and pairs of crowds whose nearest members are about one reach apart."""
+    """Scattered points, a busy address, a burst in one instant, and pairs of crowds about one reach apart."""
     chance = random.Random(5)
     places = [("scattered", chance.uniform(-700, 700), chance.uniform(-700, 700), 900) for _ in range(700)]
     places += [("scattered", 30.0, 30.0, 3_000)] * 150
+    places += [("storm", chance.uniform(0, 550), chance.uniform(0, 550), 1) for _ in range(100)]
+    places += [("storm", 30.0, 30.0, 1)] * 500
     for crowd, gap in enumerate([99.9, 99.99, 100.0001, 100.01, 100.1]):
         for along in (chance.uniform(0, 3) for _ in range(120)):
             across = chance.choice([0, gap]) / math.sqrt(2)
@@ -140,9 +142,10 @@ def neighbour_pairs(points) -> list[tuple[int, int]]:
     ]
 
 
-def test_latest_neighbours_match_all_pairs(spark, points, neighbour_pairs):
+@pytest.mark.parametrize("max_plain", [100, 10_000])
+def test_latest_neighbours_match_all_pairs(spark, points, neighbour_pairs, max_plain):
     expected = {later: earlier for earlier, later in neighbour_pairs}
-    found = latest_neighbours(small_table(spark, points, POINTS), Reach())
+    found = latest_neighbours(small_table(spark, points, POINTS), Reach(), max_plain)
     assert values(found, "point.label", "earlier.label") == sorted(expected.items())
 
 

@@ -50,6 +50,13 @@ def test_a_failed_build_leaves_marts_and_dashboard_as_they_were(spark, warehouse
     assert outputs() == before
 
 
+def test_an_enriched_table_does_not_go_stale(spark, warehouse):
+    build_warehouse(lake_of(spark, SOUND), warehouse, enriched_as_table=True)
+    raw = lake_of(spark, SOUND, stored("b", "2024-01-02"))
+    build_warehouse(raw, warehouse)
+    assert_same_table(warehouse.table(ENRICHED_NAME), enrich(stage(raw)))
+
+
 def test_a_strict_build_stops_on_a_column_that_no_mart_reads(spark, warehouse):
     with pytest.raises(Exception, match="Unreadable longitude: 73,9"):
         build_warehouse(lake_of(spark, {**SOUND, "longitude": "73,9"}), warehouse, strict=True)
