@@ -1,6 +1,9 @@
 """What the streaming jobs have in common: saved progress, catching up with an inbox, and replaying a table."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,22 @@ from civiclake import storage
 from civiclake.schema import FEED_SCHEMA
 
 FILES_PER_BATCH = 1_000
+ROWS_PER_STATE_PARTITION = 20_000_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Change the setting just while a query starts, which is when it takes its own copy of the session."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, number or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 class StreamJob(ABC):
@@ -32,29 +51,36 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run on any stream, with a trigger such as `processingTime="1 minute"`."""
-        return self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Run on any stream, with a trigger such as `processingTime="1 minute"`.
+
+        The first run fixes the number of state partitions for good: by default, the session's shuffle partitions.
+        """
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _shuffle_partitions(self.spark, state_partitions):
+            return writer.start()
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def catch_up(self, inbox: str, state_partitions: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process the Parquet files in `inbox` that no earlier run has seen, then stop."""
         stream = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", files_per_batch)
-        self.start(stream.parquet(inbox), availableNow=True).awaitTermination()
+        self.start(stream.parquet(inbox), state_partitions, availableNow=True).awaitTermination()
 
     def replay(self, table: DataFrame, order: str, parts: int = 3) -> DataFrame:
         """Backfill a new job from a stored table, and return its result.
 
         The table arrives in `parts` of about equal size along the numeric column `order`. The job stops after each
-        and starts again from its saved progress, as it does when it is scheduled.
+        and starts again from its saved progress, as it does when it is scheduled. Adaptive execution cannot resize
+        state, so that is partitioned by the size of the table.
         """
         inbox = f"{self.folder}/inbox"
         fractions = [part / parts for part in range(parts)]
-        starts = table.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-        for lower, upper in pairwise([None, *sorted(set(starts))[1:], None]):
+        rows, starts = table.agg(F.count("*"), F.percentile_approx(order, fractions, 100)).first()
+        state_partitions = max(self.spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+        for lower, upper in pairwise([None, *sorted(set(starts or ()))[1:], None]):
             part = table if lower is None else table.where(F.col(order) >= lower)
             part = part if upper is None else part.where(F.col(order) < upper)
             part.write.parquet(inbox, mode="append")
-            self.catch_up(inbox)
+            self.catch_up(inbox, state_partitions)
         return self.result()
 
 
