@@ -1,5 +1,9 @@
 """Column expressions. All are built-in Spark functions, so they stay inside generated code."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable) -> Callable:
+    """Reuse the expressions that `build` returns for the same plain arguments, for as long as the Spark context lives.
+
+    Every operator in an expression costs several calls into the JVM, which adds up in small jobs and micro-batches.
+    """
+    remembered = lru_cache(lambda context, *args, **options: build(*args, **options))
+    return wraps(build)(lambda *args, **options: remembered(SparkContext.getOrCreate(), *args, **options))

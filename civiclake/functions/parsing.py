@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions import ColumnOrName, as_column
+from civiclake.functions import ColumnOrName, as_column, built_once
 from civiclake.schema import NUMBER_COLUMNS, TIME_COLUMNS
 
 TIME_TEXT = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
@@ -33,6 +33,7 @@ def readable_number(text: ColumnOrName, data_type: str = "float") -> Column:
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast(data_type))
 
 
+@built_once
 def typed_field(name: str, strict: bool = False) -> Column:
     """The text field `name` of a request in its proper type. Unreadable text is null, or an error if `strict`."""
     if name in TIME_COLUMNS:

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.models import borders, districts, outcomes, volume
+from civiclake.models import borders, districts, outcomes, shifts, volume
 from civiclake.plans.staging import read_located, read_requests
 from civiclake.sources.tables import read_log
 from civiclake.workspace import LAKE_LOADED_AT
@@ -57,4 +57,4 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a complaint type's volume shifted for good."""
-    return volume.lasting_shifts(read_requests(spark, data_dir), read_log(spark, data_dir))
+    return shifts.lasting_shifts(read_requests(spark, data_dir), read_log(spark, data_dir))

@@ -1,11 +1,8 @@
-"""Models of daily request volume.
+"""Trends and forecasts of daily request volume.
 
 Spark counts the requests per day. Each series is then as long as the calendar and is fitted in a task of its own.
 """
 
-from collections.abc import Iterator
-from datetime import timedelta
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,26 +10,13 @@ from pyspark.sql import functions as F
 
 from civiclake.analysis.seasonality import daily_counts
 from civiclake.functions.numbers import zero_below
-from civiclake.functions.parsing import normal_form
-from civiclake.quality.gaps import without_gaps
+from civiclake.models.counts import TWO_YEARS, fit_counts, seasonal_design, with_calendar
 from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
 
-DAYS_PER_YEAR = 365.25
-# A trend cannot be told from a yearly cycle in less time than this.
-TWO_YEARS = 730
-
 _TREND_SCHEMA = layout(
     complaint_type=TEXT, mean_daily=DOUBLE, trend_per_year=DOUBLE, r_squared=DOUBLE, cyclic_r_squared=DOUBLE
 )
 _FORECAST_SCHEMA = layout(agency=TEXT, calendar_day=DATE, actual_requests=LONG, forecast_requests=DOUBLE)
-_SHIFT_SCHEMA = layout(
-    complaint_type=TEXT,
-    change_date=DATE,
-    level_ratio=DOUBLE,
-    z_score=DOUBLE,
-    mean_daily_before=DOUBLE,
-    mean_daily_after=DOUBLE,
-)
 
 
 def trends(requests: DataFrame) -> DataFrame:
@@ -48,7 +32,7 @@ def trends(requests: DataFrame) -> DataFrame:
         return pd.DataFrame([(*key, counts.mean(), *results)], columns=_TREND_SCHEMA.names)
 
     days, _ = daily_counts(requests, "complaint_type")
-    fitted = _with_calendar(days).groupBy("complaint_type").applyInPandas(fit, _TREND_SCHEMA)
+    fitted = with_calendar(days).groupBy("complaint_type").applyInPandas(fit, _TREND_SCHEMA)
     return fitted.withColumns({name: zero_below(F.col(name), 1e-9) for name in _TREND_SCHEMA.names[2:]})
 
 
@@ -64,8 +48,8 @@ def forecast(requests: DataFrame, horizon_days: int = 56) -> DataFrame:
         history, ahead = series["requests"].to_numpy(float)[:known], series.iloc[known:]
         expected = np.zeros(len(ahead))
         if history.any():
-            design, penalties = _seasonal_design(series, known)
-            coefficients, calmed = _fit_counts(design[:known], history, penalties)
+            design, penalties = seasonal_design(series, known)
+            coefficients, calmed = fit_counts(design[:known], history, penalties)
             fitted = np.exp(design @ coefficients)
             # The added requests keep a few chance reports to a small agency from moving its level.
             level = (calmed[-horizon_days:].sum() + 400) / (fitted[:known][-horizon_days:].sum() + 400)
@@ -74,117 +58,10 @@ def forecast(requests: DataFrame, horizon_days: int = 56) -> DataFrame:
         return pd.DataFrame(dict(zip(_FORECAST_SCHEMA.names, columns, strict=True)))
 
     days, _ = daily_counts(requests, "agency")
-    return _with_calendar(days).groupBy("agency").applyInPandas(fit, _FORECAST_SCHEMA)
-
-
-def lasting_shifts(
-    requests: DataFrame,
-    log: DataFrame,
-    min_duration: timedelta = timedelta(weeks=13),
-    min_z_score: float = 5.0,
-    min_ratio: float = 1.15,
-) -> DataFrame:
-    """The dates from which a complaint type's volume stayed higher or lower, by `level_ratio`, than before.
-
-    Spellings of a type are pooled, so a relabelling is no shift. Days that the load log shows as never loaded are left
-    out, storms are clipped, and weekday, season and steady growth are fitted along with the shifts. A shift must last
-    `min_duration`, and is only reported from two years of history. The default `min_z_score` allows for trying a
-    thousand dates for each of a hundred types.
-    """
-
-    def fit(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("calendar_day")
-        shifts = _find_shifts(series, min_duration.days, min_z_score)
-        return pd.DataFrame([(*key, *shift) for shift in shifts], columns=_SHIFT_SCHEMA.names)
-
-    days, span = daily_counts(requests.withColumn("complaint_type", normal_form("complaint_type")), "complaint_type")
-    ratio = F.col("level_ratio")
-    return (
-        _with_calendar(without_gaps(days, log, span))
-        .where(F.lit(span.days >= TWO_YEARS))
-        .groupBy("complaint_type")
-        .applyInPandas(fit, _SHIFT_SCHEMA)
-        .where((ratio >= min_ratio) | (ratio <= 1 / min_ratio))
-    )
-
-
-def _with_calendar(days: DataFrame) -> DataFrame:
-    day = F.col("calendar_day")
-    years = F.unix_date(day) / DAYS_PER_YEAR
-    return days.withColumns({"weekday": F.weekday(day), "month": F.month(day), "years": years})
+    return with_calendar(days).groupBy("agency").applyInPandas(fit, _FORECAST_SCHEMA)
 
 
 def _least_squares(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
     """The coefficients, and the share of variance that they explain."""
     coefficients = np.linalg.lstsq(design, values)[0]
     return coefficients, 1 - np.var(values - design @ coefficients) / np.var(values)
-
-
-def _seasonal_design(series: pd.DataFrame, known_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns for level, weekday and, given enough history, season and trend; and a ridge penalty for each."""
-    years = series["years"].to_numpy()
-    blocks = [(np.ones((len(series), 1)), 0.0), (np.eye(7)[series["weekday"]], 10.0)]
-    if known_days >= DAYS_PER_YEAR:
-        angles = 2 * np.pi * np.outer(years, [1, 2])
-        blocks += [
-            (np.column_stack([np.sin(angles), np.cos(angles)]), 20.0),
-            (np.eye(12)[series["month"] - 1], 400.0),
-            ((years - years.mean())[:, None], 100.0),
-        ]
-    penalties = np.concatenate([np.full(columns.shape[1], penalty) for columns, penalty in blocks])
-    return np.column_stack([columns for columns, _ in blocks]), penalties
-
-
-def _fit_counts(design: np.ndarray, counts: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A Poisson regression that storms and outages do not sway: its coefficients, and the counts with those clipped."""
-    coefficients = np.zeros(design.shape[1])
-    coefficients[0] = np.log(counts.mean())
-    for _ in range(50):
-        mean = np.exp(design @ coefficients)
-        margin = 2 + 3 * np.sqrt(mean) + mean / 4
-        calmed = np.clip(counts, mean - margin, mean + margin)
-        information = design.T * mean @ design + np.diag(penalties)
-        step = np.linalg.solve(information, (calmed - mean) @ design - penalties * coefficients)
-        coefficients += step / max(1, np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
-            break
-    return coefficients, calmed
-
-
-def _find_shifts(series: pd.DataFrame, min_days: int, min_z_score: float) -> Iterator[tuple]:
-    """Add the most significant step to the seasonal model for as long as there is one, and describe the steps."""
-    counts, days = series["requests"].to_numpy(float), np.arange(len(series))
-    if not counts.any():
-        return
-    design, penalties = _seasonal_design(series, len(series))
-    found: dict[int, float] = {}
-    while True:
-        coefficients, calmed = _fit_counts(design, counts, penalties)
-        scores = _step_scores(design, calmed, np.exp(design @ coefficients), penalties)
-        for edge in (0, *found, len(days)):
-            scores[np.abs(days - edge) < min_days] = 0
-        start = int(np.abs(scores).argmax())
-        if abs(scores[start]) < min_z_score:
-            break
-        found[start] = scores[start]
-        design, penalties = np.column_stack([design, days >= start]), np.append(penalties, 0.1)
-
-    edges = sorted((0, *found, len(days)))
-    for (start, score), size in zip(found.items(), coefficients[len(coefficients) - len(found) :], strict=True):
-        before, after = edges[edges.index(start) - 1], edges[edges.index(start) + 1]
-        means = counts[before:start].mean(), counts[start:after].mean()
-        yield series["calendar_day"].iloc[start], np.exp(size), score, *means
-
-
-def _step_scores(design: np.ndarray, counts: np.ndarray, mean: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """For every day, the score test of a step that starts on it, as a z-score. Sums from the end give all at once."""
-
-    def from_each_day(values: np.ndarray) -> np.ndarray:
-        return np.cumsum(values[::-1], axis=0)[::-1]
-
-    overlap = from_each_day(design * mean[:, None])
-    explained = overlap * np.linalg.solve(design.T * mean @ design + np.diag(penalties), overlap.T).T
-    # Day-to-day differences measure the noise without being inflated by the step that is looked for.
-    dispersion = max(1.0, np.mean(np.diff((counts - mean) / np.sqrt(mean), prepend=0) ** 2) / 2)
-    variance = dispersion * (from_each_day(mean) - explained.sum(axis=1))
-    return from_each_day(counts - mean) / np.sqrt(np.maximum(variance, 1.0))

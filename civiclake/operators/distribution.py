@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions import ColumnOrName, as_column
+from civiclake.functions import ColumnOrName, as_column, built_once
 
 
 def histogram(
@@ -52,11 +52,13 @@ def count_all() -> Column:
     return F.sum("weight")
 
 
+@built_once
 def count() -> Column:
     """Number of rows with a value."""
     return count_where(F.col("value").isNotNull())
 
 
+@built_once
 def total() -> Column:
     """Sum of the values; null without any."""
     return F.sum(F.col("value") * F.col("weight"))
@@ -72,6 +74,7 @@ def value_at(rank: Column) -> Column:
     return F.max(F.when(F.col("below") < rank, F.col("value")))
 
 
+@built_once
 def percentile(fraction: float) -> Column:
     """The exact percentile, interpolated linearly between the two nearest values; null without any."""
     place = (F.col("size") - 1) * fraction

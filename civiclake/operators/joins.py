@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclake.storage import materialize
 
-# The most key hashes that `narrowed` sends to every executor: 40 MB of them.
-MAX_BROADCAST_KEYS = 5_000_000
+# The most key hashes that `narrowed` sends to every executor: 16 MB of them.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.functions import built_once
 from civiclake.functions.clock import day_part, is_weekend, minutes_between, weekday_name
 from civiclake.functions.parsing import typed_field
 from civiclake.functions.places import map_cell
@@ -39,16 +40,19 @@ def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def enrich(staged: DataFrame) -> DataFrame:
     """Add the response time in minutes, whether it can be trusted, and calendar features. No row is dropped."""
+    return staged.withColumns(_derived_columns())
+
+
+@built_once
+def _derived_columns() -> dict[str, Column]:
     created, closed = F.col("created_date"), F.col("closed_date")
-    return staged.withColumns(
-        {
-            "response_time": minutes_between(created, closed),
-            "is_response_time_valid": closed.isNotNull() & (closed >= created),
-            "day_of_week": weekday_name(created),
-            "time_of_day": day_part(created),
-            "is_weekend": is_weekend(created),
-        }
-    )
+    return {
+        "response_time": minutes_between(created, closed),
+        "is_response_time_valid": closed.isNotNull() & (closed >= created),
+        "day_of_week": weekday_name(created),
+        "time_of_day": day_part(created),
+        "is_weekend": is_weekend(created),
+    }
 
 
 def valid_minutes() -> Column:

@@ -1,6 +1,7 @@
 """Layouts of the records and tables that the library reads and writes."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -43,6 +44,7 @@ DATE = DateType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 
 
 def layout(**columns: DataType) -> StructType:

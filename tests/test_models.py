@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civiclake.catalog import QUERIES
 from civiclake.definitions import sql_definitions
 from civiclake.models import borders, districts, outcomes, queries, volume
+from civiclake.models.shifts import lasting_shifts
 from civiclake.plans.staging import locate
 from civiclake.schema import LOG_SCHEMA, LONG, TEXT, TIME, layout
 from civiclake.storage import side_by_side, small_table
@@ -231,8 +232,18 @@ def test_only_lasting_shifts_are_change_points(spark):
         for start in [datetime(2022, 1, 1)]
         for first, end in ((0, 800), (920, 1_096))
     ]
-    found = volume.lasting_shifts(daily_requests(spark, "complaint_type", counts), frame(spark, loads, LOG_SCHEMA))
+    requests = daily_requests(spark, "complaint_type", counts).withColumn("agency", F.lit(None).cast(TEXT))
+    found = lasting_shifts(requests, frame(spark, loads, LOG_SCHEMA))
     shifts = values(found, "complaint_type", "change_date", "level_ratio")
     assert [shift[0] for shift in shifts] == ["RISES", "STOPS"]
     assert [(shift[1] - date(2022, 1, 1)).days for shift in shifts] == pytest.approx([600, 450], abs=7)
     assert [shift[2] for shift in shifts] == pytest.approx([1.5, 0], abs=0.1)
+
+
+def test_an_agency_wide_shift_is_found_in_its_rare_types_too(spark):
+    chance, step = np.random.default_rng(2), np.where(np.arange(1_096) >= 600, 1.6, 1)
+    levels = {"Common": 30 * step, "Rare": 0.8 * step, "Unaffected": np.full(len(step), 10)}
+    counts = {name: chance.poisson(level) for name, level in levels.items()}
+    requests = daily_requests(spark, "complaint_type", counts).withColumn("agency", F.lit("AAA"))
+    found = lasting_shifts(requests, frame(spark, [], LOG_SCHEMA))
+    assert values(found, "complaint_type", "is_agency_wide") == [("COMMON", True), ("RARE", True)]
