@@ -17,7 +17,7 @@ from civiclake.jobs.ingest import IngestError, LoadOptions, ingest
 from civiclake.jobs.publish import publish
 from civiclake.jobs.refresh import refresh
 from civiclake.plans.staging import enrich, stage
-from civiclake.quality.freshness import freshness
+from civiclake.quality.freshness import lake_freshness
 from civiclake.schema import FEED_SCHEMA, PAGE_SCHEMA
 from civiclake.session import build_session
 from civiclake.sources import legacy
@@ -80,7 +80,9 @@ def _load_options(args: argparse.Namespace) -> LoadOptions:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load new requests into the lake."""
-    lake, progress = Lake(spark, args.lake), Progress(spark, args.checkpoint, args.log)
+    resumes = args.since is None and storage.exists(spark, args.checkpoint)
+    lake = _existing_lake(spark, args.lake) if resumes else Lake(spark, args.lake)
+    progress = Progress(spark, args.checkpoint, args.log)
     ingest(_source(spark, args), lake, progress, since=args.since, until=args.until, options=_load_options(args))
     return True
 
@@ -123,7 +125,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Tell whether loading has stalled."""
-    reading = freshness(_existing_lake(spark, args.lake).read(), [args.as_of]).first()
+    reading = lake_freshness(_existing_lake(spark, args.lake), args.as_of)
     print(f"{reading.status}: the newest request was created at {reading.newest_created}")
     return reading.status != "error"
 
@@ -143,7 +145,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     job = STREAMS[args.job](spark, args.job_dir)
     if isinstance(job, OpenRequests | SlowClosureAlerts) and not storage.exists(spark, job.checkpoint):
         job.seed(enrich(stage(_existing_lake(spark, args.lake).read())))
-    job.catch_up(args.inbox)
+    job.catch_up(args.inbox, args.state_partitions)
     return True
 
 
@@ -158,7 +160,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _existing_lake(spark: SparkSession, root: str | None) -> Lake:
-    """A mistyped path must not pass for an empty lake, or a build would replace the marts by empty ones."""
+    """A mistyped path must not pass for an empty lake: a load would go astray, and a build would empty the marts."""
     if root is None or not storage.exists(spark, root):
         raise FileNotFoundError(f"--lake must name an existing lake, not {root}.")
     return Lake(spark, root)
@@ -204,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "inbox", "job-dir")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lake", metavar="PATH", help="history for the first run of open-requests or slow-closures")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first run (default: shuffle partitions)")
     query = command(_query, "data-dir")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder")

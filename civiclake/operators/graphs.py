@@ -3,7 +3,7 @@
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,12 +86,33 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("is_upper") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def follow_chains(steps: DataFrame, keys: Sequence[str], position: str, successor: str, start: int) -> DataFrame:
+def follow_chains(steps: DataFrame, keys: list[str], position: str, successor: str, start: int) -> DataFrame:
     """The rows reached in each group by beginning at `start` and moving from each row to its `successor`.
 
     `position` is unique within a group, keys are not null, and a successor is null or greater than its position. A
-    chain ends where there is no row to move to. Each pass doubles the length of the jumps.
+    chain ends where there is no row to move to.
+
+    Every row before a group's first orphan, a row that nothing leads to, must be on the chain. That settles the group
+    whatever its length, unless the chain leaps over the orphan.
     """
+    steps = steps.where(F.col(position) >= start)
+    first_orphans = (
+        steps.where(F.col(position) > start)
+        .join(steps.select(*keys, F.col(successor).alias(position)), [*keys, position], "left_anti")
+        .groupBy(*keys)
+        .agg(F.min(position).alias("_orphan"))
+    )
+    orphan = F.col("_orphan")
+    certain = materialize(steps.join(first_orphans, keys, "left").where(orphan.isNull() | (F.col(position) < orphan)))
+    leaping = certain.where(F.col(successor) > orphan)
+    if leaping.isEmpty():
+        return certain.select(*steps.columns)
+    followed = _follow_by_doubling(steps.join(leaping, keys, "left_semi"), keys, position, successor, start)
+    return certain.join(leaping, keys, "left_anti").select(*steps.columns).union(followed)
+
+
+def _follow_by_doubling(steps: DataFrame, keys: list[str], position: str, successor: str, start: int) -> DataFrame:
+    """Each pass moves on from all rows reached so far, and doubles the length of the jumps."""
     place = [*keys, position]
     jump, reached = F.col("_jump"), F.col("_reached")
     is_start = F.col(position) == start

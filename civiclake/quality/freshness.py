@@ -1,12 +1,13 @@
 """Telling whether loading has stalled."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import wall_clock
+from civiclake.sources.lake import Lake
 
 WARN_AFTER_HOURS = 30
 ERROR_AFTER_HOURS = 48
@@ -35,3 +36,10 @@ def freshness(
         .withColumn("age_hours", seconds / 3600)
         .withColumn("status", status)
     )
+
+
+def lake_freshness(lake: Lake, as_of: datetime) -> Row:
+    """The `freshness` of a stored lake. Only one that has stalled is read beyond its latest month folders."""
+    moments = (as_of - timedelta(hours=ERROR_AFTER_HOURS), as_of)
+    reading = freshness(lake.read({moment.date().replace(day=1) for moment in moments}), [as_of]).first()
+    return reading if reading.newest_created else freshness(lake.read(), [as_of]).first()

@@ -1,6 +1,6 @@
 """What the raw data looks like, and how that changes over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -38,33 +38,36 @@ def text_profile(raw: DataFrame) -> DataFrame:
 
 def field_drift(pages: DataFrame) -> DataFrame:
     """Per month and field: how often the source left out an expected field, or sent one that is not expected."""
-    record = F.col("record")
-    # Listing the expected names for every record makes them appear even if the source never sent them.
-    names = F.array_union(F.lit(list(REQUEST_COLUMNS)), F.map_keys(record))
-    per_page = (
-        pages.select(
-            month_of("window_start").alias("period"),
-            "page_id",
-            F.explode(page_records(MapType(TEXT, TEXT))).alias("record"),
-        )
-        .withColumn("field_name", F.explode(names))
-        .groupBy("period", "page_id", "field_name")
-        .agg(F.count("*").alias("records"), F.count(record[F.col("field_name")]).alias("filled"))
-    )
-    per_field = per_page.groupBy("period", "field_name").agg(
-        F.sum("records").alias("records"),
-        F.sum("filled").alias("records_filled"),
-        F.count("*").alias("pages"),
-        F.count_if(F.col("filled") > 0).alias("pages_with"),
+    name, is_total = F.col("field_name"), F.col("field_name").isNull()
+    # A nameless field added to every record counts the records and pages in the same pass.
+    nameless = F.struct(F.lit(None).cast(TEXT).alias("key"), F.lit("").alias("value"))
+    sent = (
+        pages.withColumn("period", month_of("window_start"))
+        .select("period", "page_id", F.explode(page_records(MapType(TEXT, TEXT))).alias("record"))
+        .select("period", "page_id", F.inline(F.array_append(F.map_entries("record"), nameless)))
+        .groupBy("period", "page_id", F.col("key").alias("field_name"))
+        .agg(F.count("value").alias("records"))
+        .groupBy("period", "field_name")
+        .agg(F.sum("records").alias("records"), F.count_if(F.col("records") > 0).alias("pages"))
     )
-    month = Window.partitionBy("period")
-    return per_field.select(
-        "period",
-        "field_name",
-        F.col("field_name").isin(*REQUEST_COLUMNS).alias("is_expected"),
-        F.max("records").over(month).alias("records_total"),
-        "records_filled",
-        (F.max("pages").over(month) - F.col("pages_with")).alias("pages_without"),
+
+    def of_field(count: str) -> Column:
+        return F.sum(F.when(~is_total, F.col(count)).otherwise(0))
+
+    def of_month(count: str) -> Column:
+        return F.max(F.max(count)).over(Window.partitionBy("period"))
+
+    # The month's totals stand in for each expected field, so that those never sent appear too.
+    listed = F.when(is_total, F.lit(list(REQUEST_COLUMNS))).otherwise(F.array(name))
+    return (
+        sent.withColumn("listed", F.explode(listed))
+        .groupBy("period", "listed", F.col("listed").isin(*REQUEST_COLUMNS).alias("is_expected"))
+        .agg(
+            of_month("records").alias("records_total"),
+            of_field("records").alias("records_filled"),
+            (of_month("pages") - of_field("pages")).alias("pages_without"),
+        )
+        .withColumnRenamed("listed", "field_name")
     )
 
 

@@ -5,8 +5,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from civiclake.functions import ColumnOrName
+from civiclake.functions.clock import calendar_date
 from civiclake.functions.parsing import readable_time
 from civiclake.operators.graphs import follow_chains
 from civiclake.operators.ranking import top_per_group
@@ -18,7 +20,6 @@ HTTP_OK = 200
 MAX_ATTEMPTS = 3
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KEY_ONLY = layout(unique_key=TEXT)
 
 
 class IncompleteFetch(RuntimeError):
@@ -30,6 +31,7 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
 
     `from_json` would take a lone error object for an array of one and overlook text after the closing bracket.
     Parsing the body inside an outer array, where a marker that it cannot know has to come next, rules out both.
+    `record_type` is a map, or a struct with at least `unique_key`.
     """
     marker = uuid.uuid4().hex
     closing = F.lit(f',[{{"unique_key":"{marker}"}}]]')
@@ -44,15 +46,15 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def explode_records(pages: DataFrame, *page_columns: str) -> DataFrame:
-    """One row per record of each usable page: `page_columns`, `record_index` from 0 and the request fields as text."""
-    exploded = pages.select(*page_columns, F.posexplode(page_records()).alias("record_index", "record"))
-    return exploded.select(*page_columns, "record_index", "record.*")
+def _one_row_each(pages: DataFrame, records: Column, *page_columns: ColumnOrName) -> DataFrame:
+    """One row per record: `page_columns`, `record_index` from 0 and the record's fields."""
+    exploded = pages.select(*page_columns, F.posexplode(records).alias("record_index", "record"))
+    return exploded.select("*", "record.*").drop("record")
 
 
 def arrived_records(pages: DataFrame) -> DataFrame:
-    """The records of `pages` with their order of arrival: the page's order of landing, then the place in it."""
-    return explode_records(pages, "page_id").withColumnRenamed("page_id", "arrival_id")
+    """The records of usable pages with their order of arrival: the page's order of landing, then the place in it."""
+    return _one_row_each(pages, page_records(), F.col("page_id").alias("arrival_id"))
 
 
 def window_records(pages: DataFrame) -> DataFrame:
@@ -60,46 +62,67 @@ def window_records(pages: DataFrame) -> DataFrame:
     created = F.col("created_date")
     start, end = (F.col(bound).cast("timestamp_ntz") for bound in ("window_start", "window_end"))
     return (
-        with_creation_time(explode_records(pages, "page_id", "window_start", "window_end"))
+        with_creation_time(_one_row_each(pages, page_records(), "page_id", "window_start", "window_end"))
         .where((created > start) & (created <= end))
         .select("page_id", "record_index", *REQUEST_COLUMNS)
     )
 
 
-def reached_pages(pages: DataFrame) -> DataFrame:
-    """The pages that a reader gets to by starting each fetch at offset 0 and advancing by the records received.
+class Fetches:
+    """Landed pages, replayed as a reader went through them: from offset 0, advancing by the records received.
 
-    Of the usable answers for an offset, the first to land counts. `is_last` marks a page that is short or empty and
-    so ends its fetch; a fetch without one has failed. Only page headers are shuffled, never bodies.
+    Of the usable answers for an offset, the first to land counts. A short or empty page completes its fetch; a fetch
+    that never gets to one has failed. Bodies are parsed once, and the replay reads only page headers.
     """
-    received = F.col("records")
-    headers = pages.where(F.col("attempt") <= MAX_ATTEMPTS).select(
-        "fetch_id", "page_id", "page_offset", "page_limit", F.array_size(page_records(_KEY_ONLY)).alias("records")
-    )
-    chosen = materialize(top_per_group(headers, ["fetch_id", "page_offset"], [received.isNull(), "page_id"], 1))
-    is_last = (received < F.col("page_limit")) | (received == 0)
-    steps = chosen.where(received.isNotNull()).select(
-        "fetch_id",
-        "page_id",
-        "page_offset",
-        is_last.alias("is_last"),
-        F.when(~is_last, F.col("page_offset") + received).alias("next_offset"),
-    )
-    return follow_chains(steps, ["fetch_id"], "page_offset", "next_offset", start=0).drop("next_offset")
 
-
-def delivered_pages(pages: DataFrame, reached: DataFrame) -> DataFrame:
-    """The rows of `pages` that make up complete fetches, given their `reached_pages`."""
-    delivered = reached.join(reached.where("is_last").select("fetch_id"), "fetch_id", "left_semi")
-    return pages.join(delivered.select("page_id"), "page_id", "left_semi")
+    def __init__(self, pages: DataFrame, record_type: StructType = RECORD_SCHEMA):
+        records = F.when(F.col("attempt") <= MAX_ATTEMPTS, page_records(record_type))
+        self.pages = materialize(
+            pages.withColumn("records", records).withColumn("received", F.array_size("records")).drop("body")
+        )
+        received = F.col("received")
+        is_last = (received < F.col("page_limit")) | (received == 0)
+        steps = top_per_group(self.pages.dropna(subset="received"), ["fetch_id", "page_offset"], ["page_id"], 1).select(
+            "fetch_id",
+            "page_id",
+            "page_offset",
+            is_last.alias("is_last"),
+            F.when(~is_last, F.col("page_offset") + received).alias("next_offset"),
+        )
+        self.reached = follow_chains(steps, ["fetch_id"], "page_offset", "next_offset", start=0)
+        self.complete = self.reached.where("is_last").select("fetch_id", F.lit(True).alias("is_complete"))
+
+    def records(self) -> DataFrame:
+        """The records of the complete fetches, with `fetch_id` and their order of arrival."""
+        delivered = self.pages.join(self.reached.join(self.complete, "fetch_id", "left_semi"), "page_id", "left_semi")
+        return _one_row_each(delivered, F.col("records"), "fetch_id", F.col("page_id").alias("arrival_id"))
+
+    def first_unread_day(self, since: date, until: date) -> date | None:
+        """The first day from `since` and before `until` that some fetch asked for but none completed."""
+        first = F.greatest("window_start", calendar_date(since))
+        last = F.date_sub(F.least("window_end", calendar_date(until)), 1)
+        return (
+            self.pages.where(first <= last)
+            .select("fetch_id", "window_start", "window_end")
+            .distinct()
+            .join(self.complete, "fetch_id", "left")
+            .withColumn("day", F.explode(F.sequence(first, last)))
+            .groupBy("day")
+            .agg(F.count("is_complete").alias("complete_fetches"))
+            .where(F.col("complete_fetches") == 0)
+            .agg(F.min("day"))
+            .first()[0]
+        )
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
     """One row per fetch: whether it succeeded, how far it got and what it delivered. A failed one delivers nothing."""
-    reached = reached_pages(pages)
-    progress = reached.groupBy("fetch_id").agg(F.count("*").alias("pages_read"), F.some("is_last").alias("complete"))
+    fetches = Fetches(pages, layout(unique_key=TEXT, created_date=TEXT))
+    progress = fetches.reached.groupBy("fetch_id").agg(
+        F.count("*").alias("pages_read"), F.some("is_last").alias("is_complete")
+    )
     contents = (
-        explode_records(delivered_pages(pages, reached), "fetch_id")
+        fetches.records()
         .groupBy("fetch_id")
         .agg(
             F.count("*").alias("records"),
@@ -107,7 +130,7 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
             F.max(readable_time("created_date")).alias("newest_created"),
         )
     )
-    status = F.when(F.col("records") > 0, "success").when(F.col("complete"), "empty").otherwise("failed")
+    status = F.when(F.col("records") > 0, "success").when(F.col("is_complete"), "empty").otherwise("failed")
     return (
         pages.select("fetch_id")
         .distinct()
@@ -126,21 +149,10 @@ def landed_source(pages: DataFrame) -> RecordSource:
     """
 
     def fetch(since: date, until: date) -> DataFrame:
-        first, end = F.greatest("window_start", F.lit(since)), F.least("window_end", F.lit(until))
-        asked = pages.where((F.col("window_start") < until) & (F.col("window_end") > since) & (first < end))
-        reached = reached_pages(asked)
-        first_missing = (
-            asked.select("fetch_id", first.alias("first"), end.alias("end"))
-            .distinct()
-            .join(reached.where("is_last").select("fetch_id", "is_last"), "fetch_id", "left")
-            .select(F.explode(F.sequence("first", F.date_sub("end", 1))).alias("day"), "is_last")
-            .groupBy("day")
-            .agg(F.count("is_last").alias("complete_fetches"))
-            .agg(F.min(F.when(F.col("complete_fetches") == 0, F.col("day"))))
-            .first()[0]
-        )
-        if first_missing is not None:
-            raise IncompleteFetch(f"Every read of {first_missing} lacks a page after {MAX_ATTEMPTS} attempts.")
-        return arrived_records(delivered_pages(asked, reached))
+        overlaps = (F.col("window_start") < calendar_date(until)) & (F.col("window_end") > calendar_date(since))
+        fetches = Fetches(pages.where(overlaps))
+        if unread := fetches.first_unread_day(since, until):
+            raise IncompleteFetch(f"Every read of {unread} lacks a page after {MAX_ATTEMPTS} attempts.")
+        return fetches.records()
 
     return fetch

@@ -19,6 +19,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny inputs never run long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

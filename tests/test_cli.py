@@ -1,9 +1,12 @@
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from civiclake.catalog import QUERIES
 from civiclake.cli import main
 from civiclake.schema import FEED_SCHEMA
 from civiclake.sources.progress import Progress
@@ -73,3 +76,8 @@ def test_a_stream_is_seeded_from_the_lake_on_its_first_run(run, spark, lake, tmp
 def test_a_query_is_shown(run, sample_dir, capsys):
     assert run(f"query report_totals --data-dir {sample_dir}") == 0
     assert "total_requests" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("\n## ")[2]
+    assert re.findall(r"^\| `(\w+)` ", listing, re.MULTILINE) == list(QUERIES)

@@ -30,7 +30,8 @@ def paired(estimates, exact, *key) -> list:
 
 
 def lies_between_ranks(value, ordered, lower, upper) -> bool:
-    lowest, highest = (ordered[min(max(rank, 1), len(ordered)) - 1] for rank in (math.floor(lower), math.ceil(upper) + 1))
+    ranks = math.floor(lower), math.ceil(upper) + 1
+    lowest, highest = (ordered[min(max(rank, 1), len(ordered)) - 1] for rank in ranks)
     return min(lowest, highest) <= value <= max(lowest, highest)
 
 
@@ -67,7 +68,10 @@ def test_quantiles_rolled_up_from_monthly_summaries(spark, data_dir):
 
 def test_a_summary_stays_small(spark):
     requests = spark.range(1_000_000).selectExpr(
-        "id AS response_time", "true AS is_response_time_valid", "'BRONX' AS borough", "DATE '2024-01-01' AS created_date"
+        "id AS response_time",
+        "true AS is_response_time_valid",
+        "'BRONX' AS borough",
+        "DATE '2024-01-01' AS created_date",
     )
     assert sketches.monthly_summaries(requests).select(F.length("sketch")).first()[0] < 25_000
 
@@ -91,7 +95,8 @@ def test_distinct_addresses(spark, data_dir):
 def test_frequent_addresses(spark, data_dir):
     exact = select(
         data_dir,
-        """SELECT created_year, incident_address, count(*) AS size, sum(size) OVER (PARTITION BY created_year)::BIGINT AS total
+        """SELECT created_year, incident_address, count(*) AS size,
+                  sum(size) OVER (PARTITION BY created_year)::BIGINT AS total
            FROM (SELECT year(created_date) AS created_year, * FROM request_lake WHERE incident_address IS NOT NULL)
            GROUP BY created_year, incident_address""",
     )

@@ -61,7 +61,7 @@ def test_risk_ranks_slow_requests_first_and_is_calibrated(spark, data_root, scal
 
 def test_predictions_ignore_the_outcome_and_cope_with_unseen_values(spark):
     history = [stored(f"old {n}", "2023-05-01", f"2023-05-01T0{n}:00:00", agency="AAA") for n in range(5)]
-    twins = [stored(key, "2024-05-06", closed, agency="AAA") for key, closed in (("a", None), ("b", "2024-05-06T00:01:00"))]
+    twins = [stored("a", "2024-05-06", agency="AAA"), stored("b", "2024-05-06", "2024-05-06T00:01:00", agency="AAA")]
     requests = requests_of(spark, *history, *twins, stored("c", "2024-05-07", agency="new", complaint_type=None))
     risks = dict(values(outcomes.slow_request_risks(requests, CUTOFF, datetime(2025, 1, 1)), "unique_key", "risk"))
     assert risks["a"] == risks["b"] and all(0 <= risk <= 1 for risk in risks.values())
@@ -142,7 +142,8 @@ def test_districts_are_recognised_from_coordinates(spark, data_root, scale, min_
 def test_even_the_far_side_of_the_globe_gets_a_district(spark):
     known = stored("a", "2023-01-01", community_board="01 BRONX", latitude="90", longitude="180")
     located = locate(lake_of(spark, known, stored(None, "2023-01-01", latitude="-90", longitude="-180")))
-    assert values(borders.predicted_boards(located, CUTOFF), "row_kind", "predicted_board") == [("unresolved", "01 BRONX")]
+    found = borders.predicted_boards(located, CUTOFF)
+    assert values(found, "row_kind", "predicted_board") == [("unresolved", "01 BRONX")]
 
 
 def test_zones_follow_ten_row_level_iterations(spark, data_dir):

@@ -111,7 +111,7 @@ def test_the_http_reader_asks_for_one_ordered_page(monkeypatch):
 
     def answer(request, timeout):
         sent.append(request)
-        response = io.BytesIO("[{\"borough\": \"é\"}]".encode())
+        response = io.BytesIO('[{"borough": "é"}]'.encode())
         response.status = 200
         return response
 
@@ -124,7 +124,7 @@ def test_the_http_reader_asks_for_one_ordered_page(monkeypatch):
     assert sent[0].get_header("X-app-token") == "made-up" and "made-up" not in repr(reader)
 
 
-@pytest.mark.parametrize(("error", "status"), [(HTTPError("", 429, "slow down", {}, None), 429), (TimeoutError(), None)])
+@pytest.mark.parametrize(("error", "status"), [(HTTPError("", 429, "busy", {}, None), 429), (TimeoutError(), None)])
 def test_the_http_reader_reports_failures_instead_of_raising(monkeypatch, error, status):
     def fail(request, timeout):
         raise error

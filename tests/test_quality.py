@@ -12,7 +12,8 @@ from tests.builders import at, delivery, feed_of, lake_of, requests_of, stored,
 
 
 def failures(report) -> dict:
-    return {(result.layer, result.name): (result.failures, result.status) for result in report.results if result.failures}
+    failed = (result for result in report.results if result.failures)
+    return {(result.layer, result.name): (result.failures, result.status) for result in failed}
 
 
 def test_warnings_do_not_block(spark):

@@ -101,7 +101,8 @@ def test_a_closing_may_arrive_before_its_opening(stream):
 
     openings = delivery(1, "a", JANUARY, fetched_at=opened), delivery(4, "a", JANUARY, fetched_at=opened)
     matches = stream.run(ClosureMatcher, in_time, *openings, crash=True)
-    assert values(matches, "open_delivery_id", "close_delivery_id", "wait_seconds") == [(1, 2, 604_800), (4, None, None)]
+    pairs = values(matches, "open_delivery_id", "close_delivery_id", "wait_seconds")
+    assert pairs == [(1, 2, 604_800), (4, None, None)]
 
 
 def test_a_report_counts_once_in_each_of_its_four_windows(stream):

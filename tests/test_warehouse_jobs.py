@@ -69,7 +69,8 @@ def test_refreshing_the_mart_replaces_only_the_affected_cells(spark, warehouse):
     warehouse.replace_table(MONTHLY_MART, monthly_volume(enrich(stage(raw))))
     for _ in range(2):
         mart = refresh_monthly_mart(warehouse, raw, batch)
-        assert values(mart, "month_number", "total_requests", "refreshed") == [(2, 1, False), (3, 1, True), (4, 1, False)]
+        cells = values(mart, "month_number", "total_requests", "refreshed")
+        assert cells == [(2, 1, False), (3, 1, True), (4, 1, False)]
     assert date(2024, 1, 1) not in values(warehouse.table(MONTHLY_MART), "period")
 
 
@@ -97,7 +98,7 @@ def test_export_needs_a_warehouse_but_only_warns_if_nothing_matches(spark, wareh
 
 
 def test_csv_text_survives_for_spark_and_for_other_readers(spark, tmp_path):
-    pieces = ["", "a", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "﻿"]
+    pieces = ["", "a", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\ufeff"]
     texts = [*ODD_TEXTS, "x" * 20_000, *(one + two + three for one in pieces for two in pieces for three in pieces)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     table = small_table(spark, rows, layout(first=TEXT, number=LONG, last=TEXT))
