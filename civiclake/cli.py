@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import storage
 from civiclake.catalog import QUERIES
@@ -16,8 +16,9 @@ from civiclake.jobs.export import export_warehouse
 from civiclake.jobs.ingest import IngestError, LoadOptions, ingest
 from civiclake.jobs.publish import publish
 from civiclake.jobs.refresh import refresh
-from civiclake.plans.staging import enrich, stage
+from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, stage
 from civiclake.quality.freshness import lake_freshness
+from civiclake.quality.quarantine import screened
 from civiclake.schema import FEED_SCHEMA, PAGE_SCHEMA
 from civiclake.session import build_session
 from civiclake.sources import legacy
@@ -67,11 +68,13 @@ _LOCATIONS = {
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> RecordSource:
     if args.feed:
-        return feed_source(spark.read.schema(FEED_SCHEMA).parquet(args.feed))
-    if args.pages:
-        return landed_source(spark.read.schema(PAGE_SCHEMA).parquet(args.pages))
-    headers = {"X-App-Token": os.environ[TOKEN_VARIABLE]} if TOKEN_VARIABLE in os.environ else {}
-    return live_source(spark, HttpPageReader(args.url, headers), Paging(connections=args.connections))
+        source = feed_source(spark.read.schema(FEED_SCHEMA).parquet(args.feed))
+    elif args.pages:
+        source = landed_source(spark.read.schema(PAGE_SCHEMA).parquet(args.pages))
+    else:
+        headers = {"X-App-Token": os.environ[TOKEN_VARIABLE]} if TOKEN_VARIABLE in os.environ else {}
+        source = live_source(spark, HttpPageReader(args.url, headers), Paging(connections=args.connections))
+    return screened(source, args.quarantine) if args.quarantine else source
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
@@ -151,12 +154,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+    return True
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run Spark SQL on the warehouse's tables and the lake's staged and enriched rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    staged = warehouse.replace_view(STAGING_NAME, stage(_existing_lake(spark, args.lake).read()))
+    warehouse.replace_view(ENRICHED_NAME, enrich(staged))
+    warehouse.register_tables()
+    _deliver(spark.sql(args.statement), args)
+    return True
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
-    return True
+        result.show(args.show, truncate=False)
 
 
 def _existing_lake(spark: SparkSession, root: str | None) -> Lake:
@@ -185,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--pages", metavar="PATH", help="table of landed pages")
         source.add_argument("--feed", metavar="PATH", help="table of deliveries")
         added.add_argument("--until", **moment, default=datetime.now(), help="end of the range (default: now)")
+        added.add_argument("--quarantine", metavar="PATH", help="set faulty records aside here instead of loading them")
         added.add_argument("--max-records", type=int, help="load only the oldest so many records")
         added.add_argument("--lookback-days", type=int, default=0, help="start this much before the checkpoint")
         added.add_argument("--hold-on-empty", action="store_true", help="let no empty window move the checkpoint")
@@ -209,7 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state-partitions", type=int, help="fixed by the first run (default: shuffle partitions)")
     query = command(_query, "data-dir")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
-    query.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder")
+    sql = command(_sql, "lake", "warehouse")
+    sql.add_argument("statement")
+    for reader in (query, sql):
+        reader.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
+        reader.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
     return parser
 
 

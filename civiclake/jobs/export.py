@@ -14,6 +14,9 @@ logger = logging.getLogger(__name__)
 MART_PREFIX = "mart_"
 ENRICHED_PREFIX = "int_"
 
+# BI tools prefer one file per table. A larger table is written in parallel, as several.
+MAX_SINGLE_FILE_ROWS = 100_000
+
 _MANIFEST_SCHEMA = layout(table_name=TEXT, row_count=LONG, header=TEXT)
 
 
@@ -30,8 +33,9 @@ def export_warehouse(warehouse: Warehouse, export_dir: str, *, include_enriched:
 
     def export(name: str) -> tuple[str, int, str]:
         rows = warehouse.table(name)
-        write_csv(rows, f"{export_dir}/{name}")
-        return name, rows.count(), ",".join(rows.columns)
+        row_count = rows.count()
+        write_csv(rows.coalesce(1) if row_count <= MAX_SINGLE_FILE_ROWS else rows, f"{export_dir}/{name}")
+        return name, row_count, ",".join(rows.columns)
 
     manifest = side_by_side(warehouse.spark, export, exportable_tables(warehouse, include_enriched))
     if not manifest:

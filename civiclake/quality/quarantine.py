@@ -1,11 +1,14 @@
 """Setting aside the deliveries that would stop strict typing or block a build."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import typed_field
 from civiclake.plans.staging import typed
 from civiclake.schema import NUMBER_COLUMNS, REQUIRED_COLUMNS, TIME_COLUMNS
+from civiclake.sources.records import RecordSource, arrival_order, conform
 from civiclake.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "accepted_deliveries"
@@ -27,17 +30,31 @@ def _faults() -> list[Column]:
     ]
 
 
-def split_deliveries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each delivery once: either accepted, with typed columns, or unchanged with an array of its `problems`."""
+def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records; and the others once each, with an array of their `problems`. All keep their text."""
     faults = _faults()
     is_sound = F.coalesce(*faults).isNull()
-    accepted = typed(feed.where(is_sound).distinct())
-    quarantined = feed.where(~is_sound).distinct().withColumn("problems", F.array_compact(F.array(*faults)))
-    return accepted, quarantined
+    faulty = records.where(~is_sound).distinct().withColumn("problems", F.array_compact(F.array(*faults)))
+    return records.where(is_sound), faulty
 
 
 def quarantine(feed: DataFrame, target: Warehouse) -> DataFrame:
-    """Store both sides of `split_deliveries`, and list the stored problems, one row per delivery and column."""
-    accepted, quarantined = split_deliveries(feed)
-    stored = target.replace_tables({ACCEPTED_TABLE: accepted, QUARANTINE_TABLE: quarantined})
+    """Store each delivery once: typed if it is sound, else unchanged. Lists the problems by delivery and column."""
+    sound, faulty = split_records(feed)
+    stored = target.replace_tables({ACCEPTED_TABLE: typed(sound.distinct()), QUARANTINE_TABLE: faulty})
     return stored[QUARANTINE_TABLE].select("delivery_id", F.inline("problems"), "unique_key")
+
+
+def screened(source: RecordSource, quarantine_dir: str) -> RecordSource:
+    """`source` without its faulty records, so that one record without a key does not block every later build.
+
+    Those of each range go to a partition of their own, which a repeated fetch replaces.
+    """
+
+    def fetch(since: date, until: date) -> DataFrame:
+        records = source(since, until)
+        sound, faulty = split_records(conform(records, keep=arrival_order(records)))
+        faulty.write.parquet(f"{quarantine_dir}/since={since}/until={until}", mode="overwrite")
+        return sound
+
+    return fetch

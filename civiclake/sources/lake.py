@@ -59,11 +59,16 @@ def upsert_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return old.union(new).groupBy(*MONTH_COLUMNS, "unique_key").agg(action.alias("action")).dropna(subset="action")
 
 
-def scan_layouts(spark: SparkSession, paths: Sequence[str], extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Read lake files of different layouts as one table: the request columns, `extra_columns` and the month.
+def scan_layouts(spark: SparkSession, paths: Sequence[str], extra_columns: Sequence[str] | None = None) -> DataFrame:
+    """Read lake files of different layouts as one table: the request columns, any further ones and the month.
 
-    Columns are matched by name, and are null in files that lack them. Declaring them spares the pass over every
-    file footer that merging schemas would take.
+    Columns are matched by name, and are null in files that lack them. Name the further text columns in
+    `extra_columns` if they are known; finding them out takes a pass over every file's footer.
     """
-    schema = StructType([*STORED_RECORD_SCHEMA, *layout(**dict.fromkeys(extra_columns, TEXT))])
-    return with_month_columns(spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths))
+    if extra_columns is None:
+        found = spark.read.parquet(*paths, recursiveFileLookup=True, mergeSchema=True).schema
+        extras = [field for field in found if field.name not in LAKE_SCHEMA.names]
+    else:
+        extras = layout(**dict.fromkeys(extra_columns, TEXT))
+    reader = spark.read.schema(StructType([*STORED_RECORD_SCHEMA, *extras]))
+    return with_month_columns(reader.parquet(*paths, recursiveFileLookup=True))

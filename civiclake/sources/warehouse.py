@@ -29,6 +29,11 @@ class Warehouse:
         """The rows of a stored table."""
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def register_tables(self) -> None:
+        """Make the stored tables available to `spark.sql` under their names."""
+        for name in self.table_names():
+            self.replace_view(name, self.table(name))
+
     def replace_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Register `rows` under `name` and return them."""
         rows.createOrReplaceTempView(name)

@@ -1,5 +1,6 @@
 import json
 import re
+import shlex
 from datetime import date
 from pathlib import Path
 
@@ -19,23 +20,28 @@ def run(spark, tmp_path):
     """Run a command; each of `locations` becomes an option that names a folder of that name."""
 
     def command(words: str, *locations: str) -> int:
-        return main([*words.split(), *(f"--{name}={tmp_path / name}" for name in locations)])
+        return main([*shlex.split(words), *(f"--{name}={tmp_path / name}" for name in locations)])
 
     return command
 
 
 def test_from_the_first_load_to_the_export(run, spark, tmp_path):
     rows = [delivery(1, "a", "2025-01-05T10:00:00"), delivery(2, "b", "2025-02-05T10:00:00", borough="BRONX")]
-    write_parquet(tmp_path / "feed" / "rows.parquet", rows, FEED_SCHEMA)
+    keyless = delivery(3, None, "2025-02-05T11:00:00")
+    write_parquet(tmp_path / "feed" / "rows.parquet", [*rows, keyless], FEED_SCHEMA)
     load = "feed", "lake", "checkpoint", "log"
+    reads = "lake", "warehouse", "output"
 
     assert run("ingest --until 2025-02-01", *load) == 1
     assert run("build", "lake", "warehouse") == 1
     assert run("ingest --since 2025-01-01 --until 2025-02-01", *load) == 0
     assert run("freshness --as-of 2025-02-06", "lake") == 1
-    assert run("refresh --until 2025-02-06", *load, "warehouse", "dashboard") == 0
+    assert run("refresh --until 2025-02-06", *load, "warehouse", "dashboard", "quarantine") == 0
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "arrival_id") == [3]
     assert run("freshness --as-of 2025-02-06", "lake") == 0
     assert tuple(spark.read.parquet(str(tmp_path / "dashboard" / "report_totals")).first()) == (1, 2)
+    assert run("sql 'SELECT unique_key FROM stg_requests JOIN mart_geo_borough_overall USING (borough)'", *reads) == 0
+    assert values(spark.read.parquet(str(tmp_path / "output")), "unique_key") == ["b"]
     assert run("compact", "lake") == 0
     assert run("export", "warehouse", "export-dir") == 0
     assert len(list((tmp_path / "export-dir").glob("mart_*"))) == 5

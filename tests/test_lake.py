@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from civiclake.jobs.compaction import compact
 from civiclake.plans.staging import stage
+from civiclake.sources.lake import scan_layouts
 from civiclake.sources.legacy import read_pandas_lake
-from tests.builders import at, data_files, lake_of, stored, values
+from tests.builders import ARCHIVE_SCHEMA, at, data_files, lake_of, stored, values, write_parquet
 from tests.comparing import assert_same_table
 
 
@@ -84,6 +85,14 @@ def test_compaction_drops_only_superseded_rows(spark, lake):
     assert data_files(lake.root) == files
 
 
+def test_unknown_columns_of_older_files_are_found(spark, lake):
+    lake.write(lake_of(spark, stored("new", "2024-01-01", agency="AAA")))
+    old_file = Path(lake.root, "created_year=2021", "created_month=05", "old.parquet")
+    write_parquet(old_file, [stored("old", "2021-05-01", intake_desk="North")], ARCHIVE_SCHEMA)
+    rows = values(scan_layouts(spark, [lake.root]), "created_year", "unique_key", "agency", "intake_desk")
+    assert rows == [(2021, "old", None, "North"), (2024, "new", "AAA", None)]
+
+
 def test_files_written_by_pandas_are_read_in_order(spark, tmp_path):
     for month, closed in (("01", [None, None]), ("02", ["2024-02-03T00:00:00.000", None])):
         created = pd.to_datetime([f"2024-{month}-02 10:00:00.123456", f"2024-{month}-01 00:00:00.000000"])
