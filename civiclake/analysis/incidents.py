@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.clock import seconds_between
 from civiclake.functions.places import metres_between
-from civiclake.operators.proximity import Reach, latest_neighbours, linked_clusters
+from civiclake.operators.clusters import linked_clusters
+from civiclake.operators.neighbours import latest_neighbours
+from civiclake.operators.proximity import Reach
 
 
 def _reports(located: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def survival(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def queue_depth(requests: DataFrame) -> DataFrame:
-    """For each request, how many of its agency and borough were open when it came in, and how many came that day.
+    """For each request, how many of its agency and borough were open when it came in, or came in the day before.
 
     Instead of joining requests to each other, each becomes a few changes of two counters on its queue's timeline.
     The changes are summed per instant, accumulated, and looked up at every creation.

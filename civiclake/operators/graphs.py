@@ -36,11 +36,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> D
             yield _as_stars(np.concatenate(gathered))
 
     links = materialize(links.repartitionByRange("node", "root").mapInArrow(collapse, layout(node=LONG, root=LONG)))
-    return join_stars(links)
-
-
-def join_stars(links: DataFrame) -> DataFrame:
-    """Rewire stored links, each from a `node` to a smaller `root`, until every component is one star."""
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links

@@ -1,46 +1,28 @@
-"""Exact neighbours in space and time, without comparing all pairs in a crowded place.
+"""What it means for points to be neighbours in space and time, and the grid on which they are looked for.
 
-The operators take points with the non-null columns `group`, `time`, `id` (unique; it orders points of equal time),
-`latitude`, `longitude` and `label`. Two points are neighbours if they are of one group and within `Reach`.
-
-Both rest on a grid whose cells are so small that any two points of a cell are near enough.
+Points have the non-null columns `group`, `time`, `id` (unique; it orders points of equal time), `latitude`,
+`longitude` and `label`. Two points are neighbours if they are of one group and within `Reach`. The grid's cells are so
+small that any two points of a cell are near enough.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import time_slot
-from civiclake.functions.places import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE, metres, metres_between
-from civiclake.operators.graphs import connected_components
-from civiclake.operators.ordered import MAX_PLAIN_GROUP, cut_large_groups
-from civiclake.operators.ranking import top_per_group
-from civiclake.storage import materialize
+from civiclake.functions.places import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE
 
 POINT_FIELDS = ("time", "id", "latitude", "longitude", "label")
 
-_SCALES = {"latitude": METRES_PER_DEGREE_LATITUDE, "longitude": METRES_PER_DEGREE_LONGITUDE}
+AXES = {"latitude": METRES_PER_DEGREE_LATITUDE, "longitude": METRES_PER_DEGREE_LONGITUDE}
 # A cell's side as a share of the reach: just under 1/sqrt(2), so that its diagonal is within reach.
 _CELL_SHARE = 0.7
 # The reach in cells, with a margin against rounding.
 _CELLS_IN_REACH = 1 / _CELL_SHARE + 1e-6
 
 # A tile is 8 by 8 cells, so that a set of its cells fits the bits of a long.
-_TILE_BITS = 3
-_TILE_CELLS = 2**_TILE_BITS
-# The hash comes first because Spark sorts by a prefix of the first column.
-_TILE = ["tile_hash", "group", "span", "latitude_tile", "longitude_tile"]
-
-# A box is one cell during one reach of time; a patch is a box or a part of one.
-_BOX = ["slot", "row", "column", "group"]
-_PATCH = [*_BOX, "north", "east"]
-# A patch is cut 4 by 4. After six cuts it is under 2 cm wide, and is cut into its distinct positions instead.
-_SPLIT = 4
-_MAX_SPLITS = 6
+TILE_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -52,7 +34,7 @@ class Reach:
 
     def in_cells(self, axis: str, degrees: Column | None = None) -> Column:
         """A coordinate, by default the column `axis`, measured in cell sides."""
-        return (F.col(axis) if degrees is None else degrees) * (_SCALES[axis] / (self.metres * _CELL_SHARE))
+        return (F.col(axis) if degrees is None else degrees) * (AXES[axis] / (self.metres * _CELL_SHARE))
 
     def cell(self, axis: str) -> Column:
         """The point's own cell along one axis."""
@@ -67,202 +49,6 @@ class Reach:
         return F.floor(self.in_cells(axis, degrees) + _CELLS_IN_REACH)
 
 
-def _each(first: Column, last: Column, bits: int = 0) -> Column:
+def each(first: Column, last: Column, bits: int = 0) -> Column:
     """One row for each run of 2**bits numbers that the range from `first` to `last` touches."""
     return F.explode(F.sequence(F.shiftright(first, bits), F.shiftright(last, bits)))
-
-
-def latest_neighbours(points: DataFrame, reach: Reach, max_plain: int = MAX_PLAIN_GROUP) -> DataFrame:
-    """For each point with an earlier neighbour: its `group`, the `point` and the last such neighbour, `earlier`.
-
-    Points go to overlapping tiles of some city blocks and a few hours; the rest is sorting within tiles. A tile with
-    more than `max_plain` points is cut into slabs.
-    """
-    small, slabs = cut_large_groups(_in_tiles(materialize(points), reach), ["tile_hash"], ["time", "id"], max_plain)
-    copies = small.withColumn("_slab", F.lit(0))
-    if slabs is not None:
-        copies = copies.unionByName(slabs).unionByName(_next_arrivals(slabs))
-    return (
-        _candidates(copies, reach)
-        .groupBy(F.col("point.id"), "group", "point")
-        .agg(F.max("earlier").alias("earlier"))
-        .drop("id")
-    )
-
-
-def _in_tiles(points: DataFrame, reach: Reach) -> DataFrame:
-    """Copy each point to the tiles in which it can have a later neighbour. In its own, `home` is its cell."""
-    span_length = 6 * reach.time
-    own_span = time_slot("time", span_length)
-    copies = points.withColumn("span", _each(own_span, time_slot(F.col("time") + F.lit(reach.time), span_length)))
-    is_at_home = F.col("span") == own_span
-    for axis in _SCALES:
-        copies = copies.withColumn(f"{axis}_tile", _each(reach.first_cell(axis), reach.last_cell(axis), _TILE_BITS))
-        is_at_home &= F.col(f"{axis}_tile") == F.shiftright(reach.cell(axis), _TILE_BITS)
-    home = F.when(is_at_home, _place_in_tile(*map(reach.cell, _SCALES)))
-    return copies.withColumns({"tile_hash": F.xxhash64(*_TILE[1:]), "home": home})
-
-
-def _next_arrivals(slabs: DataFrame) -> DataFrame:
-    """All that a slab needs of the later ones: for each cell, a copy of the next point that is at home there."""
-    firsts = top_per_group(slabs, [*_TILE, "_slab", "home"], ["time", "id"], 1)
-    previous = F.lag("_slab").over(Window.partitionBy(*_TILE, "home").orderBy("_slab"))
-    return (
-        firsts.withColumn("back_to", F.coalesce(previous, F.min("_slab").over(Window.partitionBy(*_TILE))))
-        .where(F.col("home").isNotNull() & (F.col("back_to") < F.col("_slab")))
-        .withColumn("_slab", _each(F.col("back_to"), F.col("_slab") - 1))
-        .select(*slabs.columns)
-    )
-
-
-def _candidates(copies: DataFrame, reach: Reach) -> DataFrame:
-    """Pairs of neighbours, `earlier` and `point`, among which is every point's last earlier one.
-
-    A point can be the answer only for the next point to appear in each cell around it: whatever comes to that cell
-    afterwards has a more recent neighbour in the cell itself. So each copy is compared with at most 16 points.
-    """
-    time, cell, home = F.col("time"), F.col("cell"), F.col("home")
-    horizon = time + F.lit(reach.time)
-    later = Window.orderBy(F.desc("time"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
-    later_in_slab, later_in_cell = later.partitionBy(*_TILE, "_slab"), later.partitionBy(*_TILE, "_slab", "cell")
-
-    # A point stays in its own cell, and visits the others only if some later point is at home there.
-    has_company = F.min(F.when(home.isNotNull(), time)).over(later_in_slab) <= horizon
-    later_homes = F.when(has_company, F.bit_or(F.expr("shiftleft(1L, home)")).over(later_in_slab))
-    visits = copies.withColumn("later_homes", later_homes).dropna(how="all", subset=["home", "later_homes"])
-    for axis in _SCALES:
-        edge = F.col(f"{axis}_tile") * _TILE_CELLS
-        first, last = F.greatest(reach.first_cell(axis), edge), F.least(reach.last_cell(axis), edge + _TILE_CELLS - 1)
-        visits = visits.withColumn(f"{axis}_cell", _each(first, last))
-
-    earlier, point = F.struct(*POINT_FIELDS), F.col("point")
-    return (
-        visits.withColumn("cell", _place_in_tile(F.col("latitude_cell"), F.col("longitude_cell")))
-        .where((cell == home) | (F.bit_get("later_homes", cell) == 1))
-        .withColumn("point", F.last(F.when(cell == home, earlier), ignorenulls=True).over(later_in_cell))
-        .where((point["time"] <= horizon) & (metres_between(point, earlier) <= reach.metres))
-        .select("group", "point", earlier.alias("earlier"))
-    )
-
-
-def _place_in_tile(row: Column, column: Column) -> Column:
-    return (F.pmod(row, _TILE_CELLS) * _TILE_CELLS + F.pmod(column, _TILE_CELLS)).cast("int")
-
-
-def linked_clusters(points: DataFrame, reach: Reach) -> DataFrame:
-    """Each point's `label` with the `size`, the `first` point and the `last_time` of its chain of neighbours.
-
-    The points of one cell during one reach of time are all neighbours. So the graph has a node per such box instead
-    of per point, and a bounded number of edges per node.
-    """
-    members = materialize(
-        points.withColumns(
-            {
-                "slot": time_slot("time", reach.time),
-                "row": reach.cell("latitude"),
-                "column": reach.cell("longitude"),
-                "north": F.lit(0.0),
-                "east": F.lit(0.0),
-            }
-        )
-    )
-    boxes = materialize(_outlines(members).withColumn("box", F.col("patch")))
-    roots = connected_components(_box_links(members, boxes, reach)).withColumnRenamed("node", "box")
-
-    rooted = boxes.join(roots, "box", "left").withColumn("root", F.coalesce("root", "box"))
-    clusters = rooted.groupBy("root").agg(
-        F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last.time").alias("last_time")
-    )
-    per_box = rooted.select(*_BOX, "root").join(clusters, "root")
-    return members.join(per_box, _BOX).select("label", "size", "first", "last_time")
-
-
-def _outlines(members: DataFrame, *inherited: str) -> DataFrame:
-    """Per patch: an id, how many points it has, its first and last one, and the rectangle around them."""
-    return members.groupBy(*_PATCH, *inherited).agg(
-        F.min("id").alias("patch"),
-        F.count("*").alias("size"),
-        F.min(F.struct(*POINT_FIELDS)).alias("first"),
-        F.max(F.struct("time", *_SCALES)).alias("last"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in _SCALES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in _SCALES),
-    )
-
-
-def _side(name: str) -> Column:
-    """What a comparison needs of an outline.
-
-    The `other` side is never in an earlier slot than the `one` side, so its first point and the last point of the
-    `one` side decide whether any two are close enough in time.
-    """
-    point = "last" if name == "one" else "first"
-    rectangle = (f"{end}_{axis}" for end in ("min", "max") for axis in _SCALES)
-    return F.struct("box", "patch", *(f"{point}.{field}" for field in ("time", *_SCALES)), *rectangle).alias(name)
-
-
-def _box_links(members: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
-    """The pairs of boxes that hold two neighbours.
-
-    Most pairs are settled by their outlines. The others are cut into at most 16 patches each, and so on, until two
-    neighbours turn up or no two patches are near enough. Patches of one position settle any pair.
-    """
-    ends = ["one_box", "other_box"]
-    patches, pairs, links = boxes, _compare(_adjacent_boxes(boxes, reach), reach), []
-    for splits in count(1):
-        links.append(pairs.where("is_linked").select(*ends))
-        unsettled = pairs.where(~F.col("is_linked"))
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, links)
-        if splits > 1:
-            unsettled = unsettled.join(links[-1], ends, "left_anti")
-
-        contested = unsettled.select(F.explode(F.array("one_patch", "other_patch")).alias("patch"))
-        parents = patches.join(contested, "patch", "left_semi").select(*_PATCH, "box", "patch", "size")
-        members = materialize(_split(members.select(*_PATCH, *POINT_FIELDS).join(parents, _PATCH), splits, reach))
-        patches = _outlines(members, "box", "parent")
-        for side in ("one", "other"):
-            parent = f"{side}_patch"
-            unsettled = unsettled.join(patches.select(F.col("parent").alias(parent), _side(side)), parent)
-        pairs = _compare(unsettled, reach)
-
-
-def _split(members: DataFrame, splits: int, reach: Reach) -> DataFrame:
-    """Move points from their `patch`, now their `parent`, to the next finer one; if they are few, to their position."""
-    by_position = (F.col("size") <= _SPLIT**2) | F.lit(splits > _MAX_SPLITS)
-    north, east = (
-        F.when(by_position, F.col(axis)).otherwise(F.floor(reach.in_cells(axis) * _SPLIT**splits)) for axis in _SCALES
-    )
-    return members.withColumns({"north": north, "east": east}).withColumnRenamed("patch", "parent")
-
-
-def _adjacent_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
-    """Each box as `one` with the later boxes around it as `other`. They meet in tiles, at most 64 boxes to a slot."""
-    residents = boxes.select(
-        "slot",
-        F.shiftright("row", _TILE_BITS).alias("latitude_tile"),
-        F.shiftright("column", _TILE_BITS).alias("longitude_tile"),
-        "group",
-        _side("other"),
-    )
-    visitors = boxes.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + F.col("ahead"))
-    for axis in _SCALES:
-        first, last = reach.first_cell(axis, F.col(f"min_{axis}")), reach.last_cell(axis, F.col(f"max_{axis}"))
-        visitors = visitors.withColumn(f"{axis}_tile", _each(first, last, _TILE_BITS))
-    tile = residents.columns[:-1]
-    return (
-        visitors.select(*tile, "ahead", _side("one"))
-        .join(residents, tile)
-        .where((F.col("ahead") > 0) | (F.col("one.box") < F.col("other.box")))
-    )
-
-
-def _compare(pairs: DataFrame, reach: Reach) -> DataFrame:
-    """Store the pairs of patches that may hold two neighbours; `is_linked` where two are known."""
-    one, other = F.col("one"), F.col("other")
-    gaps = (
-        F.greatest(F.lit(0.0), one[f"min_{axis}"] - other[f"max_{axis}"], other[f"min_{axis}"] - one[f"max_{axis}"])
-        for axis in _SCALES
-    )
-    possible = pairs.where((other["time"] <= one["time"] + F.lit(reach.time)) & (metres(*gaps) <= reach.metres))
-    names = (F.col(side)[name].alias(f"{side}_{name}") for side in ("one", "other") for name in ("box", "patch"))
-    return materialize(possible.select(*names, (metres_between(one, other) <= reach.metres).alias("is_linked")))

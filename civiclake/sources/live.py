@@ -28,6 +28,8 @@ from civiclake.storage import materialize
 PageReader = Callable[[date, date, int, int], tuple[int | None, str | None]]
 
 _PAGE_IDS_PER_DAY = 10**9
+# Parquet writers and readers buffer by rows, and one full page is a row of tens of megabytes.
+_RECORDS_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,9 @@ class HttpPageReader:
         return f"{self.url}?{urlencode(query)}"
 
     def __call__(self, since: date, until: date, offset: int, limit: int) -> tuple[int | None, str | None]:
-        request = Request(self.address(since, until, offset, limit), headers=dict(self.headers))
+        request = Request(self.address(since, until, offset, limit))
+        for name, value in self.headers.items():
+            request.add_unredirected_header(name, value)
         try:
             with urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode("utf-8")
@@ -83,7 +87,8 @@ def fetch_pages(
                     yield pa.RecordBatch.from_pylist([page], arrow_schema)
 
     days = spark.range(since.toordinal(), until.toordinal(), numPartitions=paging.connections)
-    return materialize(days.mapInArrow(read_partition, PAGE_SCHEMA))
+    pages_per_file = max(1, _RECORDS_PER_FILE // paging.page_size)
+    return materialize(days.mapInArrow(read_partition, PAGE_SCHEMA), maxRecordsPerFile=pages_per_file)
 
 
 def live_source(spark: SparkSession, read_page: PageReader, paging: Paging = Paging()) -> RecordSource:

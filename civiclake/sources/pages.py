@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from civiclake.functions import ColumnOrName
 from civiclake.functions.clock import calendar_date
 from civiclake.functions.parsing import readable_time
 from civiclake.operators.graphs import follow_chains
@@ -46,15 +45,15 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def _one_row_each(pages: DataFrame, records: Column, *page_columns: ColumnOrName) -> DataFrame:
-    """One row per record: `page_columns`, `record_index` from 0 and the record's fields."""
-    exploded = pages.select(*page_columns, F.posexplode(records).alias("record_index", "record"))
-    return exploded.select("*", "record.*").drop("record")
+def _one_row_each(pages: DataFrame, *page_columns: str) -> DataFrame:
+    """One row per record of each usable page: `page_columns`, `record_index` from 0 and the record's fields."""
+    exploded = pages.select(*page_columns, F.posexplode(page_records()).alias("record_index", "record"))
+    return exploded.select(*page_columns, "record_index", "record.*")
 
 
 def arrived_records(pages: DataFrame) -> DataFrame:
     """The records of usable pages with their order of arrival: the page's order of landing, then the place in it."""
-    return _one_row_each(pages, page_records(), F.col("page_id").alias("arrival_id"))
+    return _one_row_each(pages, "page_id").withColumnRenamed("page_id", "arrival_id")
 
 
 def window_records(pages: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def window_records(pages: DataFrame) -> DataFrame:
     created = F.col("created_date")
     start, end = (F.col(bound).cast("timestamp_ntz") for bound in ("window_start", "window_end"))
     return (
-        with_creation_time(_one_row_each(pages, page_records(), "page_id", "window_start", "window_end"))
+        with_creation_time(_one_row_each(pages, "page_id", "window_start", "window_end"))
         .where((created > start) & (created <= end))
         .select("page_id", "record_index", *REQUEST_COLUMNS)
     )
@@ -77,9 +76,13 @@ class Fetches:
 
     def __init__(self, pages: DataFrame, record_type: StructType = RECORD_SCHEMA):
         records = F.when(F.col("attempt") <= MAX_ATTEMPTS, page_records(record_type))
-        self.pages = materialize(
-            pages.withColumn("records", records).withColumn("received", F.array_size("records")).drop("body")
+        self._parsed = materialize(
+            pages.withColumn("records", records)
+            .withColumn("received", F.array_size("records"))
+            .select("*", F.posexplode_outer("records").alias("record_index", "record"))
+            .drop("body", "records")
         )
+        self.pages = self._parsed.where(F.col("record_index").isNull() | (F.col("record_index") == 0))
         received = F.col("received")
         is_last = (received < F.col("page_limit")) | (received == 0)
         steps = top_per_group(self.pages.dropna(subset="received"), ["fetch_id", "page_offset"], ["page_id"], 1).select(
@@ -94,8 +97,12 @@ class Fetches:
 
     def records(self) -> DataFrame:
         """The records of the complete fetches, with `fetch_id` and their order of arrival."""
-        delivered = self.pages.join(self.reached.join(self.complete, "fetch_id", "left_semi"), "page_id", "left_semi")
-        return _one_row_each(delivered, F.col("records"), "fetch_id", F.col("page_id").alias("arrival_id"))
+        delivered = self.reached.join(self.complete, "fetch_id", "left_semi")
+        return (
+            self._parsed.dropna(subset="record_index")
+            .join(delivered, "page_id", "left_semi")
+            .select("fetch_id", F.col("page_id").alias("arrival_id"), "record_index", "record.*")
+        )
 
     def first_unread_day(self, since: date, until: date) -> date | None:
         """The first day from `since` and before `until` that some fetch asked for but none completed."""

@@ -11,6 +11,8 @@ from civiclake.sources.monthly import MONTH_COLUMNS, with_month_columns
 from civiclake.sources.tables import read_feed, read_lake, read_mark, read_pages, table_path
 from civiclake.workspace import RUN_DATE, filed_lake
 
+_UPSERT_DETAILS = ("created_date", "closed_date", "complaint_type", "borough", "status")
+
 
 def json_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed pages that lie in their page's time window."""
@@ -56,6 +58,8 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = records.feed_as_lake_rows(read_feed(spark, data_dir))
     touched = lake.read(lake.upsert(batch))
     actions = upsert_actions(read_lake(spark, data_dir), batch)
-    return join_null_safe(touched, actions, ["unique_key", *MONTH_COLUMNS], "left").fillna("kept", ["action"]).select(
-        *MONTH_COLUMNS, "unique_key", "action", "created_date", "closed_date", "complaint_type", "borough", "status"
+    return (
+        join_null_safe(touched, actions, ["unique_key", *MONTH_COLUMNS], "left")
+        .fillna("kept", ["action"])
+        .select(*MONTH_COLUMNS, "unique_key", "action", *_UPSERT_DETAILS)
     )

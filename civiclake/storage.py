@@ -53,7 +53,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/civiclake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     Unlike a cache this survives the loss of executors, and later steps get column pruning and true size
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(rows.schema).parquet(path)

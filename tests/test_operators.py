@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.operators import distribution
+from civiclake.operators.clusters import linked_clusters
 from civiclake.operators.graphs import connected_components, follow_chains
 from civiclake.operators.joins import narrowed
+from civiclake.operators.neighbours import latest_neighbours
 from civiclake.operators.ordered import consecutive_runs, running
-from civiclake.operators.proximity import Reach, latest_neighbours, linked_clusters
+from civiclake.operators.proximity import Reach
 from civiclake.schema import DOUBLE, LONG, TEXT, TIME, layout
 from civiclake.storage import small_table
 from tests.builders import values
