@@ -16,6 +16,7 @@ _KLL_SIZE = 800
 _HLL_BITS = 14
 # With this many counters, a frequent-items sketch is never off by more than 0.035% of the rows.
 _COUNTERS = 10_000
+_MERGERS = 512
 # Halfway between the share of rows that must be reported (0.2%) and the share that must not (0.1%).
 _REPORTED_SHARE = 0.0015
 
@@ -81,13 +82,19 @@ def distinct_addresses(requests: DataFrame) -> DataFrame:
 def frequent_addresses(raw: DataFrame) -> DataFrame:
     """The addresses that dominate each year's raw rows: all with 0.2% of them, and none with under 0.1%.
 
-    Only one sketch per year and input partition is shuffled, however many different addresses there are.
+    Only one sketch per year and input partition is shuffled, however many different addresses there are. They are
+    merged in two steps, so that no task gets all of a year's.
     """
-    leaders = F.call_function("approx_top_k", F.col("incident_address"), F.lit(1_000), F.lit(_COUNTERS))
+    merger = F.pmod(F.spark_partition_id(), _MERGERS).alias("merger")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("incident_address"), F.lit(_COUNTERS))
+    leaders = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch"), F.lit(1_000))
     return (
         raw.where(F.col("incident_address").isNotNull())
-        .groupBy(F.year("created_date").alias("created_year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_rows"))
+        .select("incident_address", F.year("created_date").alias("created_year"), merger)
+        .groupBy("created_year", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("created_year")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("year_rows"))
         .select("created_year", F.inline("leaders").alias("incident_address", "estimated_rows"), "year_rows")
         .where(F.col("estimated_rows") >= _REPORTED_SHARE * F.col("year_rows"))
     )

@@ -13,10 +13,10 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import day_of, midnight, month_before, wall_clock
+from civiclake.functions.clock import day_of, midnight, month_before, time_slot, wall_clock
 from civiclake.operators.ranking import numbered
 from civiclake.sources.lake import Lake
 from civiclake.sources.progress import LogEntry, Progress, utc_now
@@ -70,7 +70,25 @@ def month_windows(since: datetime, until: datetime) -> list[MonthWindow]:
 def fetch_range(source: RecordSource, since: date, until: date, max_records: int | None = None) -> DataFrame:
     """The source's records between two midnights as lake rows; only the oldest `max_records` if that is given."""
     rows = as_lake_rows(source(since, until)).where(created_within(since, until))
-    return rows if max_records is None else rows.orderBy("created_date", *arrival_order(rows)).limit(max_records)
+    return rows if max_records is None else _oldest(rows, max_records)
+
+
+def _oldest(rows: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` rows by creation and arrival.
+
+    A bare top-k would read every column and send `limit` rows from each input partition to one task. Counting per
+    minute first tells where the limit falls, and that bound reaches the scan.
+    """
+    minutes = (
+        rows.groupBy(time_slot("created_date", timedelta(minutes=1)))
+        .agg(F.max("created_date").alias("newest"), F.count("*").alias("records"))
+        .orderBy("newest")
+        .limit(limit)
+        .withColumn("earlier", F.sum("records").over(Window.orderBy("newest")) - F.col("records"))
+    )
+    bound = minutes.where(F.col("earlier") < limit).agg(F.max("newest")).first()[0]
+    candidates = rows.where(F.col("created_date") <= wall_clock(bound))
+    return candidates.orderBy("created_date", *arrival_order(rows)).limit(limit)
 
 
 def trial_extract(source: RecordSource, since: date, until: date, max_records: int) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.storage import materialize
-
 # The most key hashes that `narrowed` sends to every executor: 16 MB of them.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -25,8 +23,9 @@ def narrowed(rows: DataFrame, key: str, *, to: DataFrame, max_keys: int = MAX_BR
     """At least the `rows` whose `key` occurs in `to`; of every key, either all rows or none.
 
     If `to` is small, most other rows are dropped in the scan, before any shuffle. If not, `rows` come back as they are.
+    `to` is counted first, and so is read twice.
     """
-    hashes = materialize(to.select(F.xxhash64(key).alias("_key_hash")))
-    if hashes.count() > max_keys:
+    if to.count() > max_keys:
         return rows
+    hashes = to.select(F.xxhash64(key).alias("_key_hash"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")

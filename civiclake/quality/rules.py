@@ -10,6 +10,7 @@ from civiclake.operators.joins import narrowed
 from civiclake.operators.ranking import latest_per_key
 from civiclake.plans.staging import closed_before_created, stage, typed
 from civiclake.schema import REQUEST_COLUMNS, REQUIRED_COLUMNS
+from civiclake.storage import materialize
 from civiclake.vocabulary import BOROUGHS, DAY_PARTS, STATUSES, WEEKDAYS
 
 Domains = Mapping[str, Sequence[str]]
@@ -88,7 +89,8 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
 
     Versions are counted before keys, so even a key with very many rows reaches one task only as partial counts.
     """
-    suspects = narrowed(raw.dropna(subset="unique_key"), "unique_key", to=repeated_values(raw, "unique_key"))
+    repeated = materialize(repeated_values(raw, "unique_key"))
+    suspects = narrowed(raw.dropna(subset="unique_key"), "unique_key", to=repeated)
     versions = suspects.groupBy(*REQUEST_COLUMNS).count()
     return (
         versions.groupBy("unique_key")

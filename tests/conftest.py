@@ -13,11 +13,11 @@ from tests.builders import write_data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    """One session for all tests, in a zone with daylight saving, on which no result may depend."""
+    """One session for all tests, in a zone with daylight saving, on which no result may depend. Tasks get two tries."""
     session = build_session(
         "civiclake-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tiny inputs never run long enough to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -108,6 +108,16 @@ def test_frequent_addresses(spark, data_dir):
         assert row.year_rows == total and size >= 0.001 * total >= abs(row.estimated_rows - size)
 
 
+def test_frequent_addresses_among_more_than_a_sketch_can_hold(spark):
+    address = "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 1002 = 1 THEN 'seldom' ELSE string(id) END"
+    raw = spark.range(600_000, numPartitions=6).selectExpr(
+        f"{address} AS incident_address", "DATE '2024-01-01' AS created_date"
+    )
+    (found,) = sketches.frequent_addresses(raw).collect()
+    assert (found.incident_address, found.year_rows) == ("often", 600_000)
+    assert found.estimated_rows == pytest.approx(1_200, abs=600)
+
+
 def test_median_intervals(spark, data_dir):
     exact = select(
         data_dir,

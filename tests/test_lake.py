@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from civiclake.jobs.compaction import compact
@@ -68,6 +69,20 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, lake):
     assert values(lake.read(), "arrival_id", "unique_key") == [(0, "1"), (1, "not a number")]
 
 
+def test_a_month_rewritten_from_itself_survives_lost_tasks(spark, lake):
+    lake.write(lake_of(spark, *(stored(str(n), f"2024-0{1 + n % 2}-01") for n in range(50))))
+    before = lake.read().toArrow()
+
+    def lost_on_the_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = lake.read()
+    lake.write(rows.mapInArrow(lost_on_the_first_try, rows.schema), rebalance=False)
+    assert_same_table(lake.read(), before)
+
+
 def test_compaction_drops_only_superseded_rows(spark, lake):
     clean_month = [stored(None, "2024-02-01"), stored(None, "2024-02-01")]
     versions = [stored("a", "2024-03-09"), stored("a", "2024-03-01"), stored("a", "2024-01-01")]
