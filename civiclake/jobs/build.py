@@ -1,6 +1,5 @@
 """The build job: stage and enrich the lake, check it, and replace the marts if no error-level check fails."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -15,8 +14,6 @@ from civiclake.schema import LONG, NUMBER_COLUMNS, TEXT, TIME_COLUMNS, layout
 from civiclake.sources.warehouse import Warehouse
 from civiclake.storage import materialize, small_table
 
-logger = logging.getLogger(__name__)
-
 # The table that holds the check results of the latest build, whether or not that build passed.
 CHECKS_TABLE = "build_checks"
 
@@ -70,8 +67,6 @@ def build_warehouse(
     if report.passed:
         stored = warehouse.replace_tables({**marts, **({ENRICHED_NAME: requests} if enriched_as_table else {})})
         marts = {name: stored[name] for name in marts}
-    else:
-        logger.error("The build failed an error-level check; the earlier marts stay in place.")
     warehouse.replace_table(CHECKS_TABLE, report.as_table(warehouse.spark).coalesce(1))
     return Build(report, marts)
 

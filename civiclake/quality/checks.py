@@ -108,4 +108,9 @@ def run_checks(layers: Mapping[str, DataFrame], checks: Sequence[Check]) -> Qual
 
 def check_build(raw: DataFrame, enriched: DataFrame) -> QualityReport:
     """Run the checks of a build. Enrichment only adds columns, so the enriched rows stand for staging as well."""
-    return run_checks({"raw": raw, "staging": enriched, "enriched": enriched}, BUILD_CHECKS)
+    report = run_checks({"raw": raw, "staging": enriched, "enriched": enriched}, BUILD_CHECKS)
+    if report.passed:
+        logger.info("No error-level check failed; warnings do not block a build.")
+    else:
+        logger.error("An error-level check failed, which blocks the build; earlier marts stay in place.")
+    return report

@@ -1,17 +1,23 @@
 """Each job is restarted from its folder between batches that come late, repeat rows, or are run twice."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from civiclake.definitions import sql_definitions
+from civiclake.plans.staging import read_requests
+from civiclake.storage import side_by_side
 from civiclake.streaming.closures import ClosureMatcher
 from civiclake.streaming.episodes import AddressEpisodes
 from civiclake.streaming.ingest import PageIngest
 from civiclake.streaming.monitors import QualityMonitor, SlidingVolume, SlowClosureAlerts
 from civiclake.streaming.monthly_mart import MonthlyMart
 from civiclake.streaming.open_requests import OpenRequests
+from tests.awkward import awkward_tables
 from tests.builders import at, data_files, delivery, page, record, requests_of, stored, values, write_parquet
+from tests.comparing import assert_same_table, run_sql
 
 JANUARY, FEBRUARY = "2025-01-10T10:00:00", "2025-02-10T10:00:00"
 
@@ -125,3 +131,33 @@ def test_an_alert_is_appended_once(spark, stream):
     stream.run(SlowClosureAlerts, slow, at_threshold)
     alerts = stream.run(SlowClosureAlerts, {**slow, "delivery_id": 99})
     assert values(alerts, "unique_key", "response_time", "threshold_minutes") == [("19", 19, 18)]
+
+
+def test_batch_cuts_order_and_repeats_change_no_result(spark, awkward_dir, tmp_path):
+    jobs = {
+        "stream_ingest": (PageIngest, "api_pages"),
+        "stream_address_episodes": (AddressEpisodes, "request_lake"),
+        "stream_monthly_mart": (MonthlyMart, "request_feed"),
+        "stream_sliding_volume": (SlidingVolume, "request_feed"),
+        "stream_closure_match": (ClosureMatcher, "request_feed"),
+        "stream_open_requests": (OpenRequests, "request_feed"),
+        "stream_slow_closure_alerts": (SlowClosureAlerts, "request_feed"),
+    }
+    tables = awkward_tables()
+
+    def compare(name):
+        job_class, table = jobs[name]
+        rows = tables[table] + tables[table][::3]
+        random.Random(name).shuffle(rows)
+        for part in range(4):
+            write_parquet(tmp_path / name / "inbox" / f"{part}.parquet", rows[part::4], job_class.input_schema)
+        job = job_class(spark, str(tmp_path / name / "job"))
+        if hasattr(job, "seed"):
+            job.seed(read_requests(spark, awkward_dir))
+        job.catch_up(str(tmp_path / name / "inbox"), state_partitions=3, files_per_batch=1)
+        result = job.result()
+        assert_same_table(result, run_sql(awkward_dir, sql_definitions()[name]).select(result.columns))
+
+    usual_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    side_by_side(spark, compare, jobs)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual_partitions

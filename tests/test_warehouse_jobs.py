@@ -2,6 +2,7 @@ import csv
 import logging
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,14 +10,17 @@ from civiclake.jobs.build import CHECKS_TABLE, build_warehouse
 from civiclake.jobs.export import export_warehouse
 from civiclake.jobs.mart_refresh import refresh_monthly_mart
 from civiclake.jobs.publish import publish
+from civiclake.jobs.refresh import refresh
 from civiclake.plans.marts import MARTS, MONTHLY_MART, monthly_volume
 from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, stage
 from civiclake.schema import LONG, TEXT, layout
 from civiclake.sources.csv_files import read_csv, write_csv
+from civiclake.sources.progress import Progress
+from civiclake.sources.records import feed_source
 from civiclake.sources.warehouse import Warehouse
 from civiclake.storage import small_table
 from tests.awkward import ODD_TEXTS
-from tests.builders import data_files, lake_of, stored, values
+from tests.builders import at, data_files, delivery, feed_of, lake_of, stored, values
 from tests.comparing import assert_same_table
 
 SOUND = stored("a", "2024-01-01", "2024-01-01T01:00:00", borough="BRONX", community_board="01 BRONX")
@@ -50,6 +54,19 @@ def test_a_failed_build_leaves_marts_and_dashboard_as_they_were(spark, warehouse
     assert outputs() == before
 
 
+def test_a_daily_run_that_stopped_before_its_checkpoint_doubles_nothing(spark, lake, progress, warehouse, tmp_path):
+    dashboard = Warehouse(spark, str(tmp_path / "dashboard"))
+    lake.write(lake_of(spark, SOUND))
+    progress.save_mark(date(2024, 1, 1))
+    arguments = feed_source(feed_of(spark, delivery(1, "b", "2024-01-02T10:00:00"))), lake, progress, warehouse
+
+    with patch.object(Progress, "save_mark", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        refresh(*arguments, dashboard, until=at("2024-01-03"))
+    assert refresh(*arguments, dashboard, until=at("2024-01-03")).passed
+    assert values(lake.read(), "unique_key") == ["a", "b"]
+    assert values(dashboard.table("report_totals"), "total_requests") == [2]
+
+
 def test_an_enriched_table_does_not_go_stale(spark, warehouse):
     build_warehouse(lake_of(spark, SOUND), warehouse, enriched_as_table=True)
     raw = lake_of(spark, SOUND, stored("b", "2024-01-02"))
