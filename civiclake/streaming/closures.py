@@ -10,7 +10,8 @@ from civiclake.functions.clock import seconds_between, time_slot
 from civiclake.operators.series import time_bounds
 from civiclake.plans.staging import typed
 from civiclake.schema import LONG, TEXT, TIME, layout
-from civiclake.streaming.job import BatchLog, StreamJob
+from civiclake.streaming.job import StreamJob
+from civiclake.streaming.sinks import BatchLog
 
 MATCH_WITHIN = timedelta(days=7)
 

@@ -10,7 +10,8 @@ from civiclake.functions.clock import time_slot
 from civiclake.operators.series import time_bounds
 from civiclake.schema import LONG, TEXT, TIME, layout
 from civiclake.storage import held
-from civiclake.streaming.job import BatchLog, StreamJob
+from civiclake.streaming.job import StreamJob
+from civiclake.streaming.sinks import BatchLog
 
 MAX_GAP = timedelta(hours=6)
 

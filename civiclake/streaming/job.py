@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from civiclake import storage
 from civiclake.schema import FEED_SCHEMA
 
 FILES_PER_BATCH = 1_000
@@ -82,44 +81,3 @@ class StreamJob(ABC):
             part.write.parquet(inbox, mode="append")
             self.catch_up(inbox, state_partitions)
         return self.result()
-
-
-class BatchLog:
-    """A table that each micro-batch adds one folder to.
-
-    A batch that is run again replaces its own folder and reads only earlier ones, so its effect counts exactly once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id), mode="overwrite")
-        return self._read([batch_id])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before a batch."""
-        return self._read(self._batches(before))
-
-    def last(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest of those batches only, for a log in which each batch writes a whole snapshot."""
-        return self._read(self._batches(before)[-1:])
-
-    def _batches(self, before: int | None) -> list[int]:
-        written = sorted(int(name.removeprefix("batch-")) for name in storage.subfolders(self.spark, self.root))
-        if before is not None:
-            return [batch_id for batch_id in written if batch_id < before]
-        is_unfinished = written and not storage.exists(self.spark, f"{self._folder(written[-1])}/_SUCCESS")
-        return written[:-1] if is_unfinished else written
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        if not batches:
-            return storage.small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id:08d}"

@@ -13,7 +13,8 @@ from civiclake.operators import distribution
 from civiclake.plans.staging import closed_before_created, enrich, typed, valid_requests
 from civiclake.schema import DATE, LONG, REQUIRED_COLUMNS, TEXT, TIME, layout
 from civiclake.streaming.dedup import first_occurrences
-from civiclake.streaming.job import BatchLog, StreamJob
+from civiclake.streaming.job import StreamJob
+from civiclake.streaming.sinks import Snapshots
 from civiclake.vocabulary import BOROUGHS, STATUSES
 
 
@@ -24,7 +25,7 @@ class LiveCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.snapshots = BatchLog(spark, f"{folder}/counts", self.output_schema)
+        self.snapshots = Snapshots(spark, f"{folder}/counts", self.output_schema)
 
     @abstractmethod
     def counts(self, deliveries: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from civiclake.functions.clock import month_of
 from civiclake.plans.staging import enrich, typed, valid_minutes
 from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
 from civiclake.sources.records import with_creation_time
-from civiclake.streaming.job import BatchLog, StreamJob
+from civiclake.streaming.job import StreamJob
+from civiclake.streaming.sinks import Snapshots
 
 # Keys that differ only in their last three digits share one state entry. Keys are issued in sequence, and a call into
 # Python costs as much as reading and writing a thousand versions.
@@ -40,7 +41,7 @@ class MonthlyMart(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.snapshots = BatchLog(spark, f"{folder}/mart", _MART)
+        self.snapshots = Snapshots(spark, f"{folder}/mart", _MART)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         share = F.struct(month_of("created_date").alias("period"), "complaint_type", valid_minutes().alias("minutes"))

@@ -15,6 +15,7 @@ from civiclake.streaming.ingest import PageIngest
 from civiclake.streaming.monitors import QualityMonitor, SlidingVolume, SlowClosureAlerts
 from civiclake.streaming.monthly_mart import MonthlyMart
 from civiclake.streaming.open_requests import OpenRequests
+from civiclake.streaming.sinks import BatchLog, Snapshots
 from tests.awkward import awkward_tables
 from tests.builders import at, data_files, delivery, page, record, requests_of, stored, values, write_parquet
 from tests.comparing import assert_same_table, run_sql
@@ -54,6 +55,22 @@ def stream(spark, tmp_path):
     return Harness(spark, tmp_path)
 
 
+def test_snapshots_do_not_pile_up(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path), spark.range(0).schema)
+    for batch_id in range(8, 13):
+        snapshots.write(batch_id, spark.range(batch_id, batch_id + 1))
+    assert values(snapshots.last(), "id") == [12]
+    assert values(snapshots.last(before=12), "id") == [11]
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_an_unfinished_batch_is_not_read(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema)
+    log.write(0, spark.range(1))
+    write_parquet(tmp_path / "batch-0000000001" / "part-0.parquet", [{"id": 1}], log.schema)
+    assert values(log.read(), "id") == [0]
+
+
 def test_pages_are_upserted_once_and_the_highest_page_wins(stream, tmp_path):
     newer = page(9, [record("a", status="Pending"), record("a", status="Closed")])
     stream.run(PageIngest, newer)
