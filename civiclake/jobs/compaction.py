@@ -2,51 +2,48 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import calendar_date, month_of
-from civiclake.operators.ranking import latest_per_key
+from civiclake.functions.clock import month_of
+from civiclake.plans.staging import VERSION_ORDER
 from civiclake.sources.lake import Lake
+from civiclake.sources.monthly import MONTH_COLUMNS
 from civiclake.storage import materialize
 
 
-def superseded_by_month(raw: DataFrame) -> DataFrame:
-    """Per month, how many rows compaction keeps, and how many it drops for a row of the same or a later month."""
-    rows, keyless = F.col("count"), F.col("unique_key").isNull()
-    # After counting, a key has one row per month at most, however many copies of it there are.
-    is_last_month = F.col("month") == F.max("month").over(Window.partitionBy("unique_key"))
-    return (
-        raw.groupBy("unique_key", month_of("created_date").alias("month"))
-        .count()
-        .withColumn("kept", F.when(keyless, rows).when(is_last_month, 1).otherwise(0))
-        .groupBy(F.year("month").alias("created_year"), F.month("month").alias("created_month"))
+def compact(lake: Lake) -> DataFrame:
+    """Rewrite the months that hold superseded rows. Staging stays the same, and rows without a key are all kept.
+
+    Returns, per month, the rows kept and those dropped for a row of the same or of a later month. Only three narrow
+    columns of the whole lake are read; full rows are read just for the months that change.
+    """
+    version, current = F.struct(*VERSION_ORDER), F.col("current")
+    repeated = materialize(
+        lake.read()
+        .dropna(subset="unique_key")
+        .groupBy("unique_key")
+        .agg(F.max(version).alias("current"), F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
+    )
+    is_kept = current.isNull() | (version == current)
+    in_same_month = month_of("created_date") == month_of("current.created_date")
+    report = materialize(
+        lake.read()
+        .join(repeated, "unique_key", "left")
+        .groupBy(*MONTH_COLUMNS)
         .agg(
-            F.sum(rows).alias("rows_before"),
-            F.sum("kept").alias("rows_after"),
-            F.sum(F.when(F.col("kept") > 0, rows - F.col("kept")).otherwise(0)).alias("dropped_same_month"),
-            F.sum(F.when(F.col("kept") == 0, rows).otherwise(0)).alias("dropped_other_month"),
+            F.count("*").alias("rows_before"),
+            F.count_if(is_kept).alias("rows_after"),
+            F.count_if(~is_kept & in_same_month).alias("dropped_same_month"),
+            F.count_if(~is_kept & ~in_same_month).alias("dropped_other_month"),
         )
     )
-
-
-def without_superseded(raw: DataFrame) -> DataFrame:
-    """The current version of each key. Rows without a key are all kept, since nothing shows them to be the same."""
-    own_group = F.when(F.col("unique_key").isNull(), F.col("arrival_id"))
-    return latest_per_key(raw, ["unique_key", own_group], ["created_date", "arrival_id"])
-
-
-def compact(lake: Lake) -> DataFrame:
-    """Rewrite the months that hold superseded rows, and return `superseded_by_month`. Staging stays the same."""
-    report = materialize(superseded_by_month(lake.read()))
     rows_left = {
         date(month.created_year, month.created_month, 1): month.rows_after
         for month in report.where(F.col("rows_after") < F.col("rows_before")).collect()
     }
     if rows_left:
-        # Only a row of the same or a later month can supersede another, so earlier folders are not read.
-        month = F.make_date("created_year", "created_month", F.lit(1))
-        kept = without_superseded(lake.read().where(month >= calendar_date(min(rows_left))))
-        lake.write(kept.where(month.isin(*map(calendar_date, rows_left))))
-        lake.write_empty([emptied for emptied, rows in rows_left.items() if rows == 0])
+        lake.write(lake.read(rows_left).join(repeated, "unique_key", "left").where(is_kept))
+        lake.write_empty([month for month, rows in rows_left.items() if rows == 0])
     return report

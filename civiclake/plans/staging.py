@@ -14,13 +14,16 @@ from civiclake.sources.tables import read_lake
 STAGING_NAME = "stg_requests"
 ENRICHED_NAME = "int_requests"
 
+# Of a key's rows, the greatest in these columns is its current version.
+VERSION_ORDER = ("created_date", "arrival_id")
+
 
 def current_versions(raw: DataFrame) -> DataFrame:
     """Each key's row with the latest `created_date`, then the highest `arrival_id`. Null keys count as one key.
 
     Filter after this step and not before it, or superseded versions come back.
     """
-    return latest_per_key(raw, ["unique_key"], ["created_date", "arrival_id"])
+    return latest_per_key(raw, ["unique_key"], VERSION_ORDER)
 
 
 def typed(records: DataFrame, strict: bool = False) -> DataFrame:
