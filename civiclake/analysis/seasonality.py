@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import day_of, is_weekend, month_of
-from civiclake.operators.series import DateSpan, date_span, fill_calendar
+from civiclake.operators.series import date_span, fill_calendar
 from civiclake.storage import materialize
 from civiclake.vocabulary import NIGHT
 
@@ -19,12 +19,11 @@ def monthly_counts(requests: DataFrame, key: str) -> DataFrame:
     return fill_calendar(counts, [key], "period", date_span(counts, "period"), "month")
 
 
-def daily_counts(requests: DataFrame, key: str) -> tuple[DataFrame, DateSpan]:
-    """`requests` for each value of `key` and each `calendar_day` of the span of all requests, and that span."""
+def daily_counts(requests: DataFrame, key: str) -> DataFrame:
+    """`requests` for each value of `key` and each `calendar_day` from the first to the last day of all requests."""
     day = day_of("created_date").alias("calendar_day")
     counts = materialize(requests.groupBy(key, day).agg(F.count("*").alias("requests")))
-    span = date_span(counts, "calendar_day")
-    return fill_calendar(counts, [key], "calendar_day", span), span
+    return fill_calendar(counts, [key], "calendar_day", date_span(counts, "calendar_day"))
 
 
 def growth(requests: DataFrame) -> DataFrame:
@@ -68,9 +67,9 @@ def spikes(requests: DataFrame, weeks: int = 8) -> DataFrame:
     earlier = Window.partitionBy("agency", F.weekday("calendar_day")).orderBy("calendar_day").rowsBetween(-weeks, -1)
     history = F.col("history")
     median = (F.get(history, (weeks - 1) // 2) + F.get(history, weeks // 2)) / 2
-    days, _ = daily_counts(requests, "agency")
     return (
-        days.withColumn("history", F.sort_array(F.collect_list("requests").over(earlier)))
+        daily_counts(requests, "agency")
+        .withColumn("history", F.sort_array(F.collect_list("requests").over(earlier)))
         .withColumn("baseline", F.when(F.size(history) == weeks, median))
         # The added five keep a handful of requests on a quiet day from counting as a spike.
         .withColumn("is_spike", F.coalesce(F.col("requests") >= 2 * F.col("baseline") + 5, F.lit(False)))

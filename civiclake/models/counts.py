@@ -31,14 +31,19 @@ def seasonal_design(series: pd.DataFrame, known_days: int) -> tuple[np.ndarray,
     return np.column_stack([columns for columns, _ in blocks]), penalties
 
 
+def calm(counts: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """The counts, with storms and outages clipped to what an ordinary day around `mean` could bring."""
+    margin = 2 + 3 * np.sqrt(mean) + mean / 4
+    return np.clip(counts, mean - margin, mean + margin)
+
+
 def fit_counts(design: np.ndarray, counts: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A Poisson regression that storms and outages do not sway: its coefficients, and the counts with those clipped."""
     coefficients = np.zeros(design.shape[1])
     coefficients[0] = np.log(counts.mean())
     for _ in range(50):
         mean = np.exp(design @ coefficients)
-        margin = 2 + 3 * np.sqrt(mean) + mean / 4
-        calmed = np.clip(counts, mean - margin, mean + margin)
+        calmed = calm(counts, mean)
         information = design.T * mean @ design + np.diag(penalties)
         step = np.linalg.solve(information, (calmed - mean) @ design - penalties * coefficients)
         coefficients += step / max(1, np.abs(step).max())

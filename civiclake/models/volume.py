@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.analysis.seasonality import daily_counts
 from civiclake.functions.numbers import zero_below
-from civiclake.models.counts import TWO_YEARS, fit_counts, seasonal_design, with_calendar
+from civiclake.models.counts import TWO_YEARS, calm, fit_counts, seasonal_design, with_calendar
 from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
 
 _TREND_SCHEMA = layout(
@@ -31,7 +31,7 @@ def trends(requests: DataFrame) -> DataFrame:
             results = [coefficients[-1], r_squared, _least_squares(cycles, counts)[1]]
         return pd.DataFrame([(*key, counts.mean(), *results)], columns=_TREND_SCHEMA.names)
 
-    days, _ = daily_counts(requests, "complaint_type")
+    days = daily_counts(requests, "complaint_type")
     fitted = with_calendar(days).groupBy("complaint_type").applyInPandas(fit, _TREND_SCHEMA)
     return fitted.withColumns({name: zero_below(F.col(name), 1e-9) for name in _TREND_SCHEMA.names[2:]})
 
@@ -49,18 +49,24 @@ def forecast(requests: DataFrame, horizon_days: int = 56) -> DataFrame:
         expected = np.zeros(len(ahead))
         if history.any():
             design, penalties = seasonal_design(series, known)
-            coefficients, calmed = fit_counts(design[:known], history, penalties)
+            coefficients, _ = fit_counts(design[:known], history, penalties)
             fitted = np.exp(design @ coefficients)
-            # The added requests keep a few chance reports to a small agency from moving its level.
-            level = (calmed[-horizon_days:].sum() + 400) / (fitted[:known][-horizon_days:].sum() + 400)
-            expected = level * fitted[known:]
+            expected = fitted[known:] * _recent_level(history[-horizon_days:], fitted[:known][-horizon_days:])
         columns = (*key, ahead["calendar_day"], ahead["requests"], expected)
         return pd.DataFrame(dict(zip(_FORECAST_SCHEMA.names, columns, strict=True)))
 
-    days, _ = daily_counts(requests, "agency")
+    days = daily_counts(requests, "agency")
     return with_calendar(days).groupBy("agency").applyInPandas(fit, _FORECAST_SCHEMA)
 
 
+def _recent_level(counts: np.ndarray, fitted: np.ndarray) -> float:
+    """The factor by which the latest days ran above the fit, storms aside. Two standard errors are half believed."""
+    expected = fitted.sum()
+    excess = calm(counts, fitted * counts.sum() / expected).sum() - expected
+    belief = excess**2 / (excess**2 + 4 * expected)
+    return 1 + belief * excess / expected
+
+
 def _least_squares(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
     """The coefficients, and the share of variance that they explain."""
     coefficients = np.linalg.lstsq(design, values)[0]

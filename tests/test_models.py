@@ -214,6 +214,12 @@ def test_the_forecast_does_not_see_the_held_out_days(spark):
     assert dict(found.collect()) == pytest.approx({"steady": 5, "surges": 5, "new": 0})
 
 
+def test_the_forecast_follows_a_new_level_but_not_a_storm(spark):
+    counts = {"grew": [2] * 200 + [40] * 126, "storm": [40] * 260 + [400] + [40] * 65}
+    found = volume.forecast(daily_requests(spark, "agency", counts)).groupBy("agency").avg("forecast_requests")
+    assert dict(found.collect()) == pytest.approx({"grew": 40, "storm": 40}, rel=0.05)
+
+
 def test_only_lasting_shifts_are_change_points(spark):
     day = np.arange(1_096)
     season, month = 1 + 0.5 * np.cos(2 * np.pi * day / 365.25), pd.date_range("2022-01-01", periods=len(day)).month
