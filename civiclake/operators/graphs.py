@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> D
 
     links = materialize(links.repartitionByRange("node", "root").mapInArrow(collapse, layout(node=LONG, root=LONG)))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), replacing=links)
     return links
 
 
@@ -118,6 +118,7 @@ def _follow_by_doubling(steps: DataFrame, keys: list[str], position: str, succes
         state = materialize(
             state.join(landings, place, "left")
             .join(onward, [*keys, "_jump"], "left")
-            .select(*steps.columns, F.col("_onward").alias("_jump"), F.coalesce("_landed", reached).alias("_reached"))
+            .select(*steps.columns, F.col("_onward").alias("_jump"), F.coalesce("_landed", reached).alias("_reached")),
+            replacing=state,
         )
     return state.where(reached).select(*steps.columns)

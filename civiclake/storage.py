@@ -5,6 +5,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +17,10 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Only folders that `materialize` made are noted here, and only noted folders are ever removed.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_of_step: ContextVar[list[str] | None] = ContextVar("folders_of_step", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of `path` and the path on it, so that any scheme that Spark reads will do."""
@@ -53,18 +60,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/civiclake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, **write_options) -> DataFrame:
+def _remove_own(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.cancelDeleteOnExit(hadoop_path)
+    file_system.delete(hadoop_path, True)
+
+
+def materialize(rows: DataFrame, *, replacing: DataFrame | None = None, **write_options) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     Unlike a cache this survives the loss of executors, and later steps get column pruning and true size
-    statistics. The folder made here is removed when the application ends.
+    statistics. The folder made here is removed when the application ends, or sooner: when a later call is
+    `replacing` this result, as each pass of a loop does, or when the `stored` step that made it is over.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
+    if (folders := _folders_of_step.get()) is not None:
+        folders.append(path)
     rows.write.options(**write_options).parquet(path)
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if replacing is not None and replacing in _folder_of:
+        _remove_own(spark, _folder_of.pop(replacing))
+    result = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[result] = path
+    return result
+
+
+def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step on a DataFrame: materialize its result, and free what it materialized on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folders: list[str] = []
+        try:
+            token = _folders_of_step.set(folders)
+            try:
+                result = step(rows, *args, **kwargs)
+            finally:
+                _folders_of_step.reset(token)
+            return materialize(result)
+        finally:
+            for path in folders:
+                _remove_own(rows.sparkSession, path)
+
+    return run
 
 
 @contextmanager
@@ -75,8 +115,7 @@ def held(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        file_system, hadoop_path = _resolve(spark, path)
-        file_system.delete(hadoop_path, True)
+        _remove_own(spark, path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
