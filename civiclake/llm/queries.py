@@ -3,11 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import jaccard_join, line_templates, mixing, packing, quality_rules, secret_scan, spot_signatures
-from civiclake.llm.tables import read_documents
+from civiclake.llm import (
+    jaccard_join,
+    language,
+    line_templates,
+    main_text,
+    mixing,
+    packing,
+    quality_rules,
+    secret_scan,
+    spot_signatures,
+    toxicity,
+)
+from civiclake.llm.tables import read_documents, read_labels, read_web_pages
 from civiclake.llm.tokens import Tokenizer
 from civiclake.storage import materialize
 
+# A document is taken for toxic from this score on: a miss costs more than a false alarm.
+TOXICITY_THRESHOLD = 0.3
+
 # The curated sources of each domain. Any other source is part of the web.
 DOMAINS = {
     "books": ("src1", "src2", "src3"),
@@ -37,6 +51,12 @@ def with_domain_and_tokens(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"domain": F.coalesce(*domains, F.lit("web")), "n_tokens": Tokenizer().count("text")})
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with the evidence for it. The text model is trained on all documents."""
+    model = language.train_text_model(read_documents(spark, data_dir))
+    return language.identify_languages(read_web_pages(spark, data_dir), model)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the matches of each pattern, a digest of their spans, and all spans with the random tokens."""
     secrets = F.col("secrets")
@@ -57,6 +77,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its number of code points."""
+    articles = main_text.extract_main_text(read_web_pages(spark, data_dir))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a quarter of them are held out, to measure the model on."""
+    docs = read_documents(spark, data_dir)
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_toxicity(docs, read_labels(spark, data_dir).where(~is_held_out))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training recipe, once for each epoch in which they are read."""
     sized = with_domain_and_tokens(read_documents(spark, data_dir))

@@ -1,4 +1,4 @@
-"""A join and a running sum whose tasks stay even when one key holds a large share of all rows."""
+"""A join, a running sum and a sample whose tasks stay even when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -64,3 +64,10 @@ def sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amou
         .where(F.col("_carried").isNull())
         .drop("_amount", "_slab", "_carried")
     )
+
+
+def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """The `size` rows whose column `by` has the lowest hashes. Few more than that leave the scan."""
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    draw = F.xxhash64(by) / 2.0**64 + 0.5
+    return rows.where(draw <= share).orderBy(draw, by).limit(size)

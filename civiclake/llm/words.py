@@ -17,7 +17,7 @@ CHUNK_BYTES = 2_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚…–—¡¿· "
+_TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚…–—¡¿·\u00a0"
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
