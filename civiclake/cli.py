@@ -14,6 +14,7 @@ from civiclake.jobs.build import build_warehouse
 from civiclake.jobs.compaction import compact
 from civiclake.jobs.export import export_warehouse
 from civiclake.jobs.ingest import IngestError, LoadOptions, ingest
+from civiclake.jobs.migration import MigrationError, migrate
 from civiclake.jobs.publish import publish
 from civiclake.jobs.refresh import refresh
 from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, stage
@@ -78,7 +79,8 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> RecordSource:
 
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(args.max_records, args.lookback_days, not args.hold_on_empty, args.windows_per_commit)
+    windows_per_commit = args.windows_per_commit or (1 if args.url else None)
+    return LoadOptions(args.max_records, args.lookback_days, not args.hold_on_empty, windows_per_commit)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -116,7 +118,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the warehouse's tables as CSV."""
-    export_warehouse(Warehouse(spark, args.warehouse), args.export_dir, include_enriched=args.include_enriched)
+    warehouse = Warehouse(spark, args.warehouse)
+    export_warehouse(warehouse, args.export_dir, include_enriched=args.include_enriched, single_file=args.single_file)
     return True
 
 
@@ -137,7 +140,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Take over the lake, checkpoint and log of a single-machine loader."""
     if storage.exists(spark, args.checkpoint):
         raise FileExistsError(f"{args.checkpoint} exists; migrating again would overwrite what was loaded since.")
-    Lake(spark, args.lake).write(legacy.read_pandas_lake(spark, args.old_lake))
+    migrate(legacy.list_pandas_lake(spark, args.old_lake), Lake(spark, args.lake))
     legacy.read_csv_log(spark, args.old_log).write.parquet(args.log, mode="append")
     Progress(spark, args.checkpoint, args.log).save_mark(legacy.read_json_mark(spark, args.old_checkpoint))
     return True
@@ -205,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--max-records", type=int, help="load only the oldest so many records")
         added.add_argument("--lookback-days", type=int, default=0, help="start this much before the checkpoint")
         added.add_argument("--hold-on-empty", action="store_true", help="let no empty window move the checkpoint")
-        added.add_argument("--windows-per-commit", type=int, help="months to store in one pass (default: all)")
+        added.add_argument("--windows-per-commit", type=int, help="months per pass (default: 1 for --url, else all)")
         added.add_argument("--connections", type=int, default=Paging.connections, help="parallel readers of --url")
         return added
 
@@ -217,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     load_command(_refresh, "warehouse", "dashboard")
     export = command(_export, "warehouse", "export-dir")
     export.add_argument("--include-enriched", action="store_true", help="export the enriched rows if they are stored")
+    export.add_argument("--single-file", action="store_true", help="write one file per table, with a single task")
     command(_compact, "lake")
     command(_freshness, "lake").add_argument("--as-of", **moment, default=datetime.now(), help="default: now")
     command(_migrate, "old-lake", "old-checkpoint", "old-log", "lake", "checkpoint", "log")
@@ -241,6 +245,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("civiclake").setLevel(logging.INFO)
     try:
         return 0 if args.run(build_session(), args) else 1
-    except (IngestError, FileNotFoundError, FileExistsError) as error:
+    except (IngestError, MigrationError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1

@@ -21,6 +21,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
+def next_month(day: date) -> date:
+    """The first day of the month after that of `day`."""
+    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
 def wall_clock(moment: date | None) -> Column:
     """A datetime, or the midnight of a date, as a zone-less timestamp literal."""
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")

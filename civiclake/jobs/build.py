@@ -22,7 +22,7 @@ _SUMMARY_SCHEMA = layout(table_name=TEXT, status=TEXT, row_count=LONG, total_req
 
 @dataclass(frozen=True)
 class Build:
-    """The outcome of a build. If it did not pass, `marts` are the plans that it refused to store."""
+    """The outcome of a build. If it did not pass, `marts` are those that it held back."""
 
     report: QualityReport
     marts: Mapping[str, DataFrame]
@@ -52,7 +52,19 @@ def build_warehouse(
     every later build keeps that table current. With `strict`, an unreadable time or number raises before anything is
     replaced.
 
-    The lake is shuffled by key once: checks and marts all read one narrow stored copy of the result.
+    The marts and their check results are replaced in one step, so a build that dies leaves the previous one whole.
+    """
+    report, tables = plan_build(raw, warehouse, strict=strict, enriched_as_table=enriched_as_table)
+    tables |= warehouse.replace_tables(tables if report.passed else {CHECKS_TABLE: tables[CHECKS_TABLE]})
+    return Build(report, {name: tables[name] for name in MARTS})
+
+
+def plan_build(
+    raw: DataFrame, warehouse: Warehouse, *, strict: bool = False, enriched_as_table: bool = False
+) -> tuple[QualityReport, dict[str, DataFrame]]:
+    """Register the views and run the checks. Returns their report, and the tables that a build would store.
+
+    The lake is staged once: the marts and the checks on staging all read one narrow stored copy of the result.
     """
     enriched_as_table = enriched_as_table or ENRICHED_NAME in warehouse.table_names()
     staged = warehouse.replace_view(STAGING_NAME, stage(raw, strict))
@@ -63,12 +75,8 @@ def build_warehouse(
     requests = materialize(enriched.select([name for name in enriched.columns if enriched_as_table or name in needed]))
 
     report = check_build(raw, requests)
-    marts = plan_marts(requests)
-    if report.passed:
-        stored = warehouse.replace_tables({**marts, **({ENRICHED_NAME: requests} if enriched_as_table else {})})
-        marts = {name: stored[name] for name in marts}
-    warehouse.replace_table(CHECKS_TABLE, report.as_table(warehouse.spark).coalesce(1))
-    return Build(report, marts)
+    tables = {**plan_marts(requests), CHECKS_TABLE: report.as_table(warehouse.spark).coalesce(1)}
+    return report, tables | ({ENRICHED_NAME: requests} if enriched_as_table else {})
 
 
 def plan_marts(requests: DataFrame) -> dict[str, DataFrame]:

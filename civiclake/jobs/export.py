@@ -14,9 +14,6 @@ logger = logging.getLogger(__name__)
 MART_PREFIX = "mart_"
 ENRICHED_PREFIX = "int_"
 
-# BI tools prefer one file per table. A larger table is written in parallel, as several.
-MAX_SINGLE_FILE_ROWS = 100_000
-
 _MANIFEST_SCHEMA = layout(table_name=TEXT, row_count=LONG, header=TEXT)
 
 
@@ -26,18 +23,25 @@ def exportable_tables(warehouse: Warehouse, include_enriched: bool = False) -> l
     return [name for name in warehouse.table_names() if name.lower().startswith(prefixes)]
 
 
-def export_warehouse(warehouse: Warehouse, export_dir: str, *, include_enriched: bool = False) -> DataFrame:
-    """Write each exportable table to the folder `export_dir/<table>`. Returns their names, sizes and headers."""
+def export_warehouse(
+    warehouse: Warehouse, export_dir: str, *, include_enriched: bool = False, single_file: bool = False
+) -> DataFrame:
+    """Write each exportable table to the folder `export_dir/<table>`. Returns their names, sizes and headers.
+
+    A folder holds one file per task, each with a header. For tools that need one file per table there is
+    `single_file`, at the price of one task writing all of it.
+    """
     if not warehouse.exists():
         raise FileNotFoundError(f"There is no warehouse at {warehouse.root}.")
 
+    tables = warehouse.tables(exportable_tables(warehouse, include_enriched))
+
     def export(name: str) -> tuple[str, int, str]:
-        rows = warehouse.table(name)
-        row_count = rows.count()
-        write_csv(rows.coalesce(1) if row_count <= MAX_SINGLE_FILE_ROWS else rows, f"{export_dir}/{name}")
-        return name, row_count, ",".join(rows.columns)
+        rows = tables[name]
+        write_csv(rows.coalesce(1) if single_file else rows, f"{export_dir}/{name}")
+        return name, rows.count(), ",".join(rows.columns)
 
-    manifest = side_by_side(warehouse.spark, export, exportable_tables(warehouse, include_enriched))
+    manifest = side_by_side(warehouse.spark, export, tables)
     if not manifest:
         logger.warning("No table in %s is meant for export.", warehouse.root)
     logger.info("Exported %d tables with %d rows to %s.", len(manifest), sum(row[1] for row in manifest), export_dir)

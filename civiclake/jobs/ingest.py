@@ -13,10 +13,10 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import day_of, midnight, month_before, time_slot, wall_clock
+from civiclake.functions.clock import day_of, midnight, month_before, month_of, time_slot, wall_clock
 from civiclake.operators.ranking import numbered
 from civiclake.sources.lake import Lake
 from civiclake.sources.progress import LogEntry, Progress, utc_now
@@ -49,13 +49,17 @@ class LoadOptions:
     max_records: load only the oldest so many records, under one budget for all windows. Meant for trials.
     lookback_days: start this much before the checkpoint, to pick up late requests and recent closings.
     advance_on_empty: let a window without records move the checkpoint. Turn it off if the source publishes late.
-    windows_per_commit: store this many windows in one pass. By default all, or one at a time under a record cap.
+    windows_per_commit: store this many windows in one pass. With one, a killed load loses at most a month's work.
+        None stands for all, which suits a source that is a stored table: it is then not scanned once per month.
     """
 
     max_records: int | None = None
     lookback_days: int = 0
     advance_on_empty: bool = True
-    windows_per_commit: int | None = None
+    windows_per_commit: int | None = 1
+
+
+IN_ONE_PASS = LoadOptions(windows_per_commit=None)
 
 
 def month_windows(since: datetime, until: datetime) -> list[MonthWindow]:
@@ -69,15 +73,15 @@ def month_windows(since: datetime, until: datetime) -> list[MonthWindow]:
 
 def fetch_range(source: RecordSource, since: date, until: date, max_records: int | None = None) -> DataFrame:
     """The source's records between two midnights as lake rows; only the oldest `max_records` if that is given."""
-    rows = as_lake_rows(source(since, until)).where(created_within(since, until))
+    rows = as_lake_rows(source(since, until, max_records)).where(created_within(since, until))
     return rows if max_records is None else _oldest(rows, max_records)
 
 
 def _oldest(rows: DataFrame, limit: int) -> DataFrame:
     """The first `limit` rows by creation and arrival.
 
-    A bare top-k would read every column and send `limit` rows from each input partition to one task. Counting per
-    minute first tells where the limit falls, and that bound reaches the scan.
+    A bare top-k would send `limit` whole rows from each input partition to one task. Counting per minute first tells
+    where the limit falls, so that few more than `limit` rows in all leave the scan.
     """
     minutes = (
         rows.groupBy(time_slot("created_date", timedelta(minutes=1)))
@@ -99,10 +103,10 @@ def trial_extract(source: RecordSource, since: date, until: date, max_records: i
     return extract.withColumn("position", F.col("position").cast("long"))
 
 
-def window_tallies(rows: DataFrame) -> DataFrame:
-    """For each `month` whose window holds any of `rows`: their number, and the date of the newest as `mark`."""
+def window_tallies(rows: DataFrame, *more: Column) -> DataFrame:
+    """For each `month` whose window holds any of `rows`: their number, the newest date as `mark`, and `more`."""
     return rows.groupBy(month_before("created_date").alias("month")).agg(
-        F.count("*").alias("records"), day_of(F.max("created_date")).alias("mark")
+        F.count("*").alias("records"), day_of(F.max("created_date")).alias("mark"), *more
     )
 
 
@@ -117,9 +121,8 @@ def ingest(
 ) -> list[LogEntry]:
     """Load from `since`, or else from the checkpoint, up to `until`. Returns the entries added to the log.
 
-    Many windows are stored in one pass, because a job per month would scan the source once per month and leave
-    most of a cluster idle. If such a pass fails, its windows are taken one at a time, so that everything before the
-    faulty window is kept. That window is logged as failed and ends the run with an `IngestError`.
+    A window that fails is logged with its cause and ends the run with an `IngestError`. If a pass over several windows
+    fails, they are taken one at a time, so that everything before the faulty window is kept.
     """
     mark = progress.mark()
     if since is None:
@@ -128,7 +131,7 @@ def ingest(
         since = midnight(mark) - timedelta(days=options.lookback_days)
 
     windows = month_windows(since, until)
-    size = options.windows_per_commit or (max(len(windows), 1) if options.max_records is None else 1)
+    size = options.windows_per_commit or max(len(windows), 1)
     pending = deque(windows[first : first + size] for first in range(0, len(windows), size))
     run = _Run(source, lake, progress, options, mark)
     while pending and run.budget != 0:
@@ -166,21 +169,23 @@ class _Run:
         rows = fetch_range(self.source, windows[0].start.date(), windows[-1].end.date(), self.budget)
         if self.budget is not None:
             rows = materialize(rows)
-        tallies = {row.month: (row.records, row.mark) for row in window_tallies(rows).collect()}
-        self.lake.upsert(rows)
-        return tallies
+        tallies = window_tallies(rows, F.min(month_of("created_date")).alias("first_month")).collect()
+        # A window's last instant lies in the next month, so it touches the months of its oldest and its newest row.
+        months = {month for row in tallies for month in (row.first_month, row.mark.replace(day=1))}
+        self.lake.upsert(rows, months=months)
+        return {row.month: (row.records, row.mark) for row in tallies}
 
     def commit(self, windows: Sequence[MonthWindow], tallies: dict[date, tuple[int, date]], seconds: float) -> None:
-        """Move the checkpoint past stored windows and log them. They share the time that the pass took."""
+        """Move the checkpoint past stored windows and log them. Several share the pass's time by their records."""
+        total = sum(records for records, _ in tallies.values())
         entries = []
         for window in windows:
             records, newest = tallies.get(window.month, (0, window.end.date()))
             if records or self.advance_on_empty:
                 self.mark = newest
             status = "success" if records else "empty"
-            entries.append(
-                LogEntry(self.run_at, *window, records, round(seconds / len(windows), 1), status, None, self.mark)
-            )
+            share = records / total if total else 1 / len(windows)
+            entries.append(LogEntry(self.run_at, *window, records, round(seconds * share, 1), status, None, self.mark))
             if self.budget is not None:
                 self.budget -= records
                 if self.budget == 0:

@@ -1,14 +1,17 @@
 """Bringing the stored monthly mart up to date after a batch, without rebuilding the cells that it leaves alone."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.clock import month_of, wall_clock
+from civiclake.functions.clock import calendar_date, month_of
 from civiclake.operators.joins import join_null_safe, narrowed
 from civiclake.operators.ranking import latest_per_key
-from civiclake.operators.series import date_span
 from civiclake.plans.marts import MONTHLY_MART, monthly_volume
 from civiclake.plans.staging import current_versions, enrich, typed
+from civiclake.sources.monthly import filed_month
 from civiclake.sources.warehouse import Warehouse
 from civiclake.storage import materialize
 
@@ -29,26 +32,42 @@ def affected_cells(raw: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def versions_to_stage(raw: DataFrame, batch: DataFrame, cells: DataFrame, periods: Collection[date]) -> DataFrame:
+    """The rows that can be the current version of a key with a row in one of the `cells`, which lie in `periods`.
+
+    A row is only ever superseded by one created no earlier. So of a lake filed by month, the folders of `periods` are
+    read for keys, and no folder before them is read at all.
+    """
+
+    def rows_in(wanted: Callable[[Column], Column]) -> DataFrame:
+        old, new = (rows.where(wanted(filed_month(rows))) for rows in (raw, batch))
+        return old.withColumn("_is_new", F.lit(False)).unionByName(
+            new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
+        )
+
+    touched = rows_in(lambda month: month.isin(*map(calendar_date, periods)))
+    placed = touched.withColumn("period", month_of("created_date"))
+    keys = materialize(join_null_safe(placed, cells, CELL, "left_semi").select("unique_key").distinct())
+    versions = narrowed(rows_in(lambda month: month >= calendar_date(min(periods))), "unique_key", to=keys)
+    return join_null_safe(versions, keys, ["unique_key"], "left_semi")
+
+
 def refresh_monthly_mart(warehouse: Warehouse, raw: DataFrame, batch: DataFrame) -> DataFrame:
     """Update the mart that was built from `raw` as if `batch` had been appended to it; both are lake rows.
 
     Returns the stored mart, with `refreshed` on the cells that were replaced. A median cannot be adjusted, so these
-    are recomputed from their requests. Applying the same batch again changes nothing.
+    are recomputed from their requests, and only their periods are written. Applying a batch again changes nothing.
     """
     cells = materialize(affected_cells(raw, batch))
-    earliest = date_span(cells, "period").first
+    periods = [row.period for row in cells.select("period").distinct().collect()]
     mart = warehouse.table(MONTHLY_MART)
-    if earliest is not None:
-        # A row is only ever superseded by one created no earlier, so older months need not be read.
-        versions = (
-            raw.withColumn("_is_new", F.lit(False))
-            .unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-            .where(F.col("created_date") >= wall_clock(earliest))
-        )
+    if periods:
+        versions = versions_to_stage(raw, batch, cells, periods)
         current = latest_per_key(typed(versions), ["unique_key"], ["created_date", "_is_new", "arrival_id"])
         requests = enrich(current).withColumn("period", month_of("created_date"))
         recomputed = monthly_volume(join_null_safe(requests, cells, CELL, "left_semi"))
-        merged = join_null_safe(mart, cells, CELL, "left_anti").unionByName(recomputed)
-        mart = warehouse.replace_table(MONTHLY_MART, materialize(merged))
+        touched = mart.where(F.col("period").isin(*map(calendar_date, periods)))
+        merged = join_null_safe(touched, cells, CELL, "left_anti").unionByName(recomputed)
+        mart = warehouse.replace_rows(MONTHLY_MART, "period", periods, merged)
     flagged = join_null_safe(mart, cells.withColumn("refreshed", F.lit(True)), CELL, "left")
     return flagged.fillna(False, ["refreshed"])

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.jobs.build import last_build_passed
+from civiclake.jobs.build import CHECKS_TABLE, Build, last_build_passed, plan_build
 from civiclake.operators.ranking import numbered
 from civiclake.plans import reports
 from civiclake.plans.marts import MARTS
@@ -17,17 +17,26 @@ from civiclake.vocabulary import DAY_PARTS
 logger = logging.getLogger(__name__)
 
 
-def release(marts: Mapping[str, DataFrame], dashboard: Warehouse) -> dict[str, DataFrame]:
-    """Replace the dashboard's datasets by those of `marts`, and return them as stored."""
-    return dashboard.replace_tables(reports.datasets(marts))
+def build_and_publish(raw: DataFrame, warehouse: Warehouse, dashboard: Warehouse) -> tuple[Build, dict[str, DataFrame]]:
+    """Store candidate marts and, from them, candidate datasets; let both replace the old ones if the checks passed.
+
+    Nothing is replaced before everything is written. Returns the build and the datasets, released or not.
+    """
+    report, tables = plan_build(raw, warehouse)
+    candidates = warehouse.draft(tables)
+    datasets = dashboard.draft(reports.datasets(candidates.tables))
+    warehouse.commit(candidates, only=None if report.passed else [CHECKS_TABLE])
+    if report.passed:
+        dashboard.commit(datasets)
+    return Build(report, {name: candidates.tables[name] for name in MARTS}), datasets.tables
 
 
 def publish(warehouse: Warehouse, dashboard: Warehouse) -> bool:
-    """Release the datasets of the stored marts if the latest build passed. Returns whether it did."""
+    """Release the datasets of the stored marts, all at once, if the latest build passed. Returns whether it did."""
     if not last_build_passed(warehouse):
         logger.error("The latest build of %s did not pass; the released datasets stay in place.", warehouse.root)
         return False
-    release({name: warehouse.table(name) for name in MARTS}, dashboard)
+    dashboard.replace_tables(reports.datasets(warehouse.tables(MARTS)))
     return True
 
 

@@ -16,16 +16,17 @@ from civiclake.jobs.build import build_warehouse, plan_marts
 from civiclake.jobs.compaction import compact
 from civiclake.jobs.export import export_warehouse
 from civiclake.jobs.mart_refresh import refresh_monthly_mart
-from civiclake.jobs.publish import overview, release
+from civiclake.jobs.migration import migrate
+from civiclake.jobs.page_load import PageLoad
+from civiclake.jobs.publish import build_and_publish, overview
 from civiclake.jobs.refresh import refresh
-from civiclake.plans import reports
 from civiclake.plans.marts import MONTHLY_MART, monthly_volume
 from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, read_requests, stage
 from civiclake.sources.csv_files import read_csv, write_csv
 from civiclake.sources.lake import Lake
 from civiclake.sources.progress import Progress
 from civiclake.sources.records import feed_as_lake_rows, feed_source
-from civiclake.sources.tables import read_feed, read_lake, read_log, read_mark
+from civiclake.sources.tables import read_feed, read_lake, read_log, read_mark, read_old_files, read_pages
 from civiclake.storage import materialize, new_folder
 from civiclake.workspace import (
     RUN_DATE,
@@ -43,7 +44,8 @@ _CALENDAR_LABELS = ("month_name", "month_number", "year")
 
 def _first_load(spark: SparkSession, data_dir: str, since: datetime, until: datetime) -> tuple[Lake, Progress]:
     lake, progress = empty_lake(spark), empty_progress(spark)
-    load.ingest(feed_source(read_feed(spark, data_dir)), lake, progress, since=since, until=until)
+    source = feed_source(read_feed(spark, data_dir))
+    load.ingest(source, lake, progress, since=since, until=until, options=load.IN_ONE_PASS)
     return lake, progress
 
 
@@ -65,11 +67,23 @@ def ingest_audit(
 
 def incremental_ingest(spark: SparkSession, data_dir: str, until: date = RUN_DATE) -> DataFrame:
     """The daily load: upsert what the feed has since the checkpoint. Returns the whole lake."""
-    lake = filed_lake(spark, data_dir)
-    load.ingest(feed_source(read_feed(spark, data_dir)), lake, saved_progress(spark, data_dir), until=midnight(until))
+    lake, source = filed_lake(spark, data_dir), feed_source(read_feed(spark, data_dir))
+    load.ingest(source, lake, saved_progress(spark, data_dir), until=midnight(until), options=load.IN_ONE_PASS)
     return lake.records()
 
 
+def paged_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed pages into an empty lake, month by month. Returns how each fetch went and what it left there."""
+    job, pages = PageLoad(empty_lake(spark), new_folder(spark, "progress")), read_pages(spark, data_dir)
+    job.run(pages)
+    return job.log(pages)
+
+
+def migrate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the month files of single-machine lakes into an empty lake. Returns its rows, with their origin."""
+    return migrate(read_old_files(spark, data_dir), empty_lake(spark))
+
+
 def capped_extract(
     spark: SparkSession,
     data_dir: str,
@@ -127,11 +141,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish. Lists the rows of the five datasets; after a failed build, those that were held back."""
-    build = build_warehouse(read_lake(spark, data_dir), empty_warehouse(spark))
-    if build.passed:
-        datasets = release(build.marts, empty_warehouse(spark, "dashboard"))
-    else:
-        datasets = reports.datasets(empty_warehouse(spark, "rejected-marts").replace_tables(build.marts))
+    warehouse, dashboard = empty_warehouse(spark), empty_warehouse(spark, "dashboard")
+    build, datasets = build_and_publish(read_lake(spark, data_dir), warehouse, dashboard)
     return overview(datasets).withColumn("published", F.lit(build.passed))
 
 
@@ -144,6 +155,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, until: date = RUN_DATE) ->
         empty_warehouse(spark),
         empty_warehouse(spark, "dashboard"),
         until=midnight(until),
+        options=load.IN_ONE_PASS,
     )
     return build.marts[MONTHLY_MART].drop(*_CALENDAR_LABELS).withColumn("published", F.lit(build.passed))
 

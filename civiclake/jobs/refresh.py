@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from civiclake.jobs.build import Build, build_warehouse
+from civiclake.jobs.build import Build
 from civiclake.jobs.ingest import LoadOptions, ingest
-from civiclake.jobs.publish import release
+from civiclake.jobs.publish import build_and_publish
 from civiclake.sources.lake import Lake
 from civiclake.sources.progress import Progress
 from civiclake.sources.records import RecordSource
@@ -26,7 +26,5 @@ def refresh(
     Each step replaces or upserts, so after a stop the whole run can simply be started again.
     """
     ingest(source, lake, progress, until=until, options=options)
-    build = build_warehouse(lake.read(), warehouse)
-    if build.passed:
-        release(build.marts, dashboard)
+    build, _ = build_and_publish(lake.read(), warehouse, dashboard)
     return build

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from civiclake.functions.parsing import typed_field
 from civiclake.plans.staging import typed
 from civiclake.schema import NUMBER_COLUMNS, REQUIRED_COLUMNS, TIME_COLUMNS
-from civiclake.sources.records import RecordSource, arrival_order, conform
+from civiclake.sources.records import FeedSource, RecordSource, arrival_order, conform
 from civiclake.sources.warehouse import Warehouse
+from civiclake.storage import read_or_empty
 
 ACCEPTED_TABLE = "accepted_deliveries"
 QUARANTINE_TABLE = "quarantined_deliveries"
 
+# How Spark names the folder of a null partition value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _faults() -> list[Column]:
     """One struct per rule and column, null where the delivery is in order."""
@@ -48,13 +52,23 @@ def quarantine(feed: DataFrame, target: Warehouse) -> DataFrame:
 def screened(source: RecordSource, quarantine_dir: str) -> RecordSource:
     """`source` without its faulty records, so that one record without a key does not block every later build.
 
-    Those of each range go to a partition of their own, which a repeated fetch replaces.
+    Those of each range go to a partition of their own, which a repeated fetch replaces. A feed's deliveries without a
+    readable creation time lie in no range; those not yet set aside are added to a partition without dates at once.
     """
+    if isinstance(source, FeedSource):
+        source, undatable = source.split_undatable()
+        _, faulty = _split_conformed(undatable)
+        path = f"{quarantine_dir}/since={_NO_DATE}/until={_NO_DATE}"
+        known = read_or_empty(faulty.sparkSession, path, faulty.schema)
+        faulty.join(known, "arrival_id", "left_anti").write.parquet(path, mode="append")
 
-    def fetch(since: date, until: date) -> DataFrame:
-        records = source(since, until)
-        sound, faulty = split_records(conform(records, keep=arrival_order(records)))
+    def fetch(since: date, until: date, max_records: int | None = None) -> DataFrame:
+        sound, faulty = _split_conformed(source(since, until, max_records))
         faulty.write.parquet(f"{quarantine_dir}/since={since}/until={until}", mode="overwrite")
         return sound
 
     return fetch
+
+
+def _split_conformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_records(conform(records, keep=arrival_order(records)))

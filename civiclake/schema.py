@@ -1,6 +1,7 @@
 """Layouts of the records and tables that the library reads and writes."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -74,4 +75,5 @@ PAGE_SCHEMA = layout(
 LOG_SCHEMA = layout(
     run_at=TIME, batch_start=TIME, batch_end=TIME, records=LONG, seconds=DOUBLE, status=TEXT, detail=TEXT, mark=DATE
 )
+FILE_SCHEMA = layout(file_id=LONG, path=TEXT, content=BinaryType())
 CHECKPOINT_SCHEMA = layout(last_created_date=DATE, saved_at=TIME)

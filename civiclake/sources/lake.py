@@ -1,18 +1,18 @@
 """The raw lake: requests as they were delivered, filed by month of creation."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake.functions.clock import month_of
+from civiclake.functions.clock import month_of, next_month
 from civiclake.operators.joins import narrowed
 from civiclake.operators.ranking import latest_per_key
 from civiclake.schema import LAKE_SCHEMA, REQUEST_COLUMNS, STORED_RECORD_SCHEMA, TEXT, layout
 from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable, months_in, with_month_columns
-from civiclake.sources.records import arrival_order
+from civiclake.sources.records import arrival_order, created_within
 
 # A daily load touches this many months at most. Its merged rows are written without a second shuffle.
 _MONTHS_OF_A_DAILY_LOAD = 2
@@ -28,13 +28,28 @@ class Lake(MonthlyTable):
         """Every stored row as its month and the request columns, without the arrival id."""
         return self.read().select(*MONTH_COLUMNS, *REQUEST_COLUMNS)
 
-    def upsert(self, batch: DataFrame, *, out_of_order: bool = False) -> set[date]:
+    def fetch(self, since: date, until: date, max_records: int | None = None) -> DataFrame:
+        """This lake as a source for a load. Only the folders of the range are read, and under a cap only the first."""
+        months = [since.replace(day=1)]
+        remaining = max_records
+        while next_month(months[-1]) <= until:
+            if remaining is not None:
+                remaining -= self.read(months[-1:]).where(created_within(since, until)).count()
+                if remaining <= 0:
+                    break
+            months.append(next_month(months[-1]))
+        return self.read(months)
+
+    def upsert(
+        self, batch: DataFrame, *, out_of_order: bool = False, months: Collection[date] | None = None
+    ) -> Collection[date]:
         """Merge lake-shaped rows into their months, keeping each key's last arrival. Returns those months.
 
         The batch counts as later than everything stored. If batches can come `out_of_order`, `arrival_id` decides
         between stored and new rows too, so all ids must then be from one sequence. Repeating a batch changes nothing.
+        A caller who knows all `months` of the batch saves a pass over it by naming them.
         """
-        months = months_in(batch)
+        months = months_in(batch) if months is None else months
         if not months:
             return months
         stored = self.read(months).drop(*MONTH_COLUMNS).withColumn("_is_new", F.lit(False))

@@ -3,38 +3,83 @@
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civiclake.operators.ranking import numbered
-from civiclake.schema import DATE, LAKE_SCHEMA, LOG_SCHEMA, REQUEST_COLUMNS, TEXT, layout
+from civiclake.schema import DATE, LOG_SCHEMA, LONG, REQUEST_COLUMNS, STORED_RECORD_SCHEMA, TEXT, layout
 
-_ARRIVAL_IDS_PER_FILE = 2**32
+_DECODED_SCHEMA = StructType(
+    [*layout(file_id=LONG, row_index=LONG, path=TEXT, rows=LONG, undated=LONG, problem=TEXT), *STORED_RECORD_SCHEMA]
+)
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view(), pa.null())
 
 
-def read_pandas_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The Parquet files under `root` as lake rows, taken to have arrived in the order of their paths and rows.
+def list_pandas_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The Parquet files under `root` as `file_id`, `path` and `content`, in the order of their paths.
+
+    A file may have up to 2 GB.
+    """
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    positions = numbered(files.select("path"), ["path"])
+    return files.join(positions, "path").select(F.col("position").cast(LONG).alias("file_id"), "path", "content")
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Each file's rows in the request columns, with `file_id` and `row_index`; then one row that reports on the file.
+
+    The report has no `row_index`. It gives the `path`, the number of `rows`, how many are `undated`, and the `problem`
+    if the file is unusable; any rows that came before such a report are to be ignored.
 
     pandas writes nanosecond timestamps, and gives a column without any value no type at all. Spark's reader rejects
-    both, so each task decodes its files with Arrow. A file may have up to 2 GB.
+    both, so each task decodes its files with Arrow.
     """
-    arrow_schema = to_arrow_schema(LAKE_SCHEMA)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            next_id = file["position"] * _ARRIVAL_IDS_PER_FILE
-            for rows in pq.ParquetFile(pa.BufferReader(file["content"])).iter_batches():
-                absent = pa.nulls(len(rows))
-                columns = {name: rows[name] if name in rows.schema.names else absent for name in REQUEST_COLUMNS}
-                ids = pa.array(range(next_id, next_id + len(rows)))
-                next_id += len(rows)
-                yield pa.record_batch({"arrival_id": ids, **columns}).cast(arrow_schema, safe=False)
+    arrow_schema = to_arrow_schema(_DECODED_SCHEMA)
 
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return files.join(numbered(files.select("path"), ["path"]), "path").mapInArrow(decode, LAKE_SCHEMA)
+    def conformed(length: int, **columns: pa.Array | list) -> pa.RecordBatch:
+        complete = {name: columns.get(name, pa.nulls(length)) for name in arrow_schema.names}
+        return pa.record_batch(complete).cast(arrow_schema)
+
+    def decode(file_id: int, path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        stated, seen, undated, problem = 0, 0, 0, None
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content))
+            stated = file.metadata.num_rows
+            for rows in file.iter_batches(columns=_request_columns(file.schema_arrow)):
+                columns = dict(zip(rows.schema.names, rows.columns, strict=True))
+                if rows["created_date"].type.unit == "ns":
+                    columns["created_date"] = pc.floor_temporal(rows["created_date"], unit="microsecond")
+                places = np.arange(seen, seen + len(rows))
+                yield conformed(len(rows), file_id=pa.repeat(file_id, len(rows)), row_index=places, **columns)
+                seen, undated = seen + len(rows), undated + rows["created_date"].null_count
+        except (pa.ArrowException, OSError, ValueError) as error:
+            problem = f"{type(error).__name__}: {error}"
+        yield conformed(1, file_id=[file_id], path=[path], rows=[stated], undated=[undated], problem=[problem])
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, path, content in zip(*batch.columns, strict=True):
+                yield from decode(file_id.as_py(), path.as_py(), content.as_buffer())
+
+    return files.select("file_id", "path", "content").mapInArrow(decode_all, _DECODED_SCHEMA)
+
+
+def _request_columns(schema: pa.Schema) -> list[str]:
+    """The request columns that a file has. Raises unless they are of the types that the old loader wrote."""
+    kinds = {field.name: field.type for field in schema if field.name in REQUEST_COLUMNS}
+    created = kinds.get("created_date", pa.null())
+    if not pa.types.is_timestamp(created) or created.tz is not None:
+        raise ValueError(f"created_date is {created}, not a timestamp without a zone")
+    for name, kind in kinds.items():
+        if name != "created_date" and (kind.value_type if pa.types.is_dictionary(kind) else kind) not in _TEXT_TYPES:
+            raise ValueError(f"{name} is {kind}, not text")
+    return list(kinds)
 
 
 def read_json_mark(spark: SparkSession, path: str) -> date:

@@ -6,27 +6,37 @@ later steps are retried.
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from http.client import HTTPException
+from math import inf
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from civiclake.schema import PAGE_SCHEMA, REQUEST_COLUMNS
-from civiclake.sources.pages import HTTP_OK, MAX_ATTEMPTS, landed_source
+from civiclake.schema import INT, PAGE_SCHEMA, REQUEST_COLUMNS, TEXT, layout
+from civiclake.sources.pages import HTTP_OK, MAX_ATTEMPTS, IncompleteFetch, arrived_records
 from civiclake.sources.records import RecordSource
 from civiclake.storage import materialize
 
-# Takes since, until, offset and limit; returns the HTTP status and the body, or None for both without an answer.
+logger = logging.getLogger(__name__)
+
+# Takes since, until, offset and limit; returns the HTTP status and the body. Without an answer, the status is None and
+# the text tells why.
 PageReader = Callable[[date, date, int, int], tuple[int | None, str | None]]
 
+# A landed page, with the records `received` if it is usable and its `problem` if not.
+_ATTEMPT_SCHEMA = StructType([*PAGE_SCHEMA, *layout(received=INT, problem=TEXT)])
+
 _PAGE_IDS_PER_DAY = 10**9
 # Parquet writers and readers buffer by rows, and one full page is a row of tens of megabytes.
 _RECORDS_PER_FILE = 200_000
@@ -69,68 +79,95 @@ class HttpPageReader:
                 return response.status, response.read().decode("utf-8")
         except HTTPError as refusal:
             return refusal.code, str(refusal.reason)
-        except (OSError, HTTPException, UnicodeDecodeError):
-            return None, None
+        except (OSError, HTTPException, UnicodeDecodeError) as error:
+            return None, f"{type(error).__name__}: {error}"
 
 
 def fetch_pages(
-    spark: SparkSession, read_page: PageReader, since: date, until: date, paging: Paging = Paging()
+    spark: SparkSession,
+    read_page: PageReader,
+    since: date,
+    until: date,
+    paging: Paging = Paging(),
+    max_records: int | None = None,
 ) -> DataFrame:
-    """Read the days from `since` to `until`, one fetch each, and return every attempt as a landed page."""
-    arrow_schema = to_arrow_schema(PAGE_SCHEMA)
+    """Read the days from `since` to `until`, one fetch each, and return every attempt as a landed page.
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for day in batch.column("id").to_pylist():
-                for number, attempt in enumerate(read_day(read_page, date.fromordinal(day), paging)):
-                    page = {"page_id": day * _PAGE_IDS_PER_DAY + number, "fetch_id": day, **attempt}
-                    yield pa.RecordBatch.from_pylist([page], arrow_schema)
+    A reader stops at its first day that fails. Under `max_records`, a single reader takes the days in order and asks
+    for no more records than it still needs.
+    """
+    arrow_schema = to_arrow_schema(_ATTEMPT_SCHEMA)
 
-    days = spark.range(since.toordinal(), until.toordinal(), numPartitions=paging.connections)
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = inf if max_records is None else max_records
+        for day in (day for batch in batches for day in batch.column("id").to_pylist()):
+            for number, attempt in enumerate(read_day(read_page, date.fromordinal(day), paging, wanted)):
+                page = {"page_id": day * _PAGE_IDS_PER_DAY + number, "fetch_id": day, **attempt}
+                yield pa.RecordBatch.from_pylist([page], arrow_schema)
+                wanted -= attempt["received"] or 0
+                if attempt["problem"] and attempt["attempt"] == MAX_ATTEMPTS:
+                    return
+
+    readers = paging.connections if max_records is None else 1
+    days = spark.range(since.toordinal(), until.toordinal(), numPartitions=readers)
     pages_per_file = max(1, _RECORDS_PER_FILE // paging.page_size)
-    return materialize(days.mapInArrow(read_partition, PAGE_SCHEMA), maxRecordsPerFile=pages_per_file)
+    return materialize(days.mapInArrow(read_partition, _ATTEMPT_SCHEMA), maxRecordsPerFile=pages_per_file)
 
 
 def live_source(spark: SparkSession, read_page: PageReader, paging: Paging = Paging()) -> RecordSource:
-    """The paged source as a source for the load job."""
+    """The paged source as a source for the load job. Every failed attempt is logged with its offset and cause."""
 
-    def fetch(since: date, until: date) -> DataFrame:
-        return landed_source(fetch_pages(spark, read_page, since, until, paging))(since, until)
+    def fetch(since: date, until: date, max_records: int | None = None) -> DataFrame:
+        pages = fetch_pages(spark, read_page, since, until, paging, max_records)
+        setbacks = pages.dropna(subset="problem").select("window_start", "page_offset", "attempt", "problem")
+        for day, offset, attempt, problem in setbacks.orderBy(setbacks.columns).toLocalIterator():
+            logger.warning("%s, offset %d, attempt %d: %s", day, offset, attempt, problem)
+            if attempt == MAX_ATTEMPTS:
+                raise IncompleteFetch(f"{day} lacks the page at offset {offset} after {attempt} attempts: {problem}")
+        return materialize(arrived_records(pages.where(F.col("problem").isNull())))
 
     return fetch
 
 
-def read_day(read_page: PageReader, day: date, paging: Paging) -> Iterator[dict]:
-    """Every attempt to read one day, up to its last page or to a page that stays unusable."""
+def read_day(read_page: PageReader, day: date, paging: Paging, wanted: float = inf) -> Iterator[dict]:
+    """Every attempt to read one day: up to its last page, to `wanted` records, or to a page that stays unusable."""
     next_day = day + timedelta(days=1)
     offset, failures = 0, 0
-    while failures < MAX_ATTEMPTS:
+    while failures < MAX_ATTEMPTS and offset < wanted:
         time.sleep(paging.wait_seconds * failures)
-        status, body = read_page(day, next_day, offset, paging.page_size)
+        limit = min(paging.page_size, wanted - offset)
+        status, body = read_page(day, next_day, offset, limit)
+        received, problem = _inspect(status, body)
         yield {
             "window_start": day,
             "window_end": next_day,
             "page_offset": offset,
-            "page_limit": paging.page_size,
+            "page_limit": limit,
             "attempt": failures + 1,
             "fetched_at": datetime.now(),
             "http_status": status,
             "body": body,
+            "received": received,
+            "problem": problem,
         }
-        received = _count_records(body) if status == HTTP_OK else None
-        if received is None:
+        if problem:
             failures += 1
-        elif received < paging.page_size:
+        elif received < limit:
             return
         else:
             offset, failures = offset + received, 0
 
 
-def _count_records(body: str | None) -> int | None:
-    """The number of records in a body; None unless it is a complete JSON array of objects."""
+def _inspect(status: int | None, body: str | None) -> tuple[int | None, str | None]:
+    """The number of records in an answer; or, unless it is a complete JSON array of objects, what is wrong with it."""
+    if status is None:
+        return None, f"no answer ({body or 'timeout'})"
+    if status != HTTP_OK:
+        return None, f"HTTP {status} {body or '':.200}".rstrip()
     try:
-        records = json.loads(body or "")
-    except ValueError:
-        return None
+        # NaN and Infinity are not JSON, and `int` rejects both.
+        records = json.loads(body or "", parse_constant=int)
+    except ValueError as error:
+        return None, f"unreadable body ({error})"
     is_page = isinstance(records, list) and all(isinstance(record, dict) for record in records)
-    return len(records) if is_page else None
+    return (len(records), None) if is_page else (None, f"not an array of records: {body:.200}")

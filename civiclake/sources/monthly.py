@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,12 @@ def with_month_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"created_year": F.year("created_date"), "created_month": F.month("created_date")})
 
 
+def filed_month(rows: DataFrame) -> Column:
+    """The first day of the month of creation. If `rows` come from month folders, a filter on it skips folders."""
+    is_filed = set(MONTH_COLUMNS) <= set(rows.columns)
+    return F.make_date(*MONTH_COLUMNS, F.lit(1)) if is_filed else month_of("created_date")
+
+
 def months_in(rows: DataFrame) -> set[date]:
     """First days of the months in which `rows` were created. The calendar limits their number."""
     return {row[0] for row in rows.select(month_of("created_date")).distinct().collect()}

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from civiclake.functions import bind
 from civiclake.functions.clock import calendar_date
 from civiclake.functions.parsing import readable_time
 from civiclake.operators.graphs import follow_chains
 from civiclake.operators.ranking import top_per_group
-from civiclake.schema import RECORD_SCHEMA, REQUEST_COLUMNS, TEXT, layout
+from civiclake.schema import RECORD_SCHEMA, REQUEST_COLUMNS
 from civiclake.sources.records import RecordSource, with_creation_time
 from civiclake.storage import materialize
 
@@ -19,6 +20,11 @@ HTTP_OK = 200
 MAX_ATTEMPTS = 3
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number that is a JSON value rather than part of a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 class IncompleteFetch(RuntimeError):
@@ -30,19 +36,31 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
 
     `from_json` would take a lone error object for an array of one and overlook text after the closing bracket.
     Parsing the body inside an outer array, where a marker that it cannot know has to come next, rules out both.
-    `record_type` is a map, or a struct with at least `unique_key`.
+    It would also pass numbers through doubles, which rewrites them. So they are parsed as strings between markers,
+    which are then taken out again. `record_type` is a map, or a struct with at least `unique_key`.
     """
     marker = uuid.uuid4().hex
+    body = F.regexp_replace("body", _NEXT_NUMBER, f'$1"<{marker}$2{marker}>"')
     closing = F.lit(f',[{{"unique_key":"{marker}"}}]]')
-    wrapped = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit("["), "body", closing))
-    parsed = F.from_json(wrapped, ArrayType(ArrayType(record_type)), _STANDARD_JSON)
+    wrapped = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit("["), body, closing))
 
-    def unwrap(outer: Column) -> Column:
-        records, is_whole = F.get(outer, 0), F.get(F.get(outer, 1), 0)["unique_key"] == marker
-        return F.when(is_whole & F.forall(records, lambda record: record.isNotNull()), records)
+    def unmarked(value: Column) -> Column:
+        return F.regexp_replace(value, f'"?<{marker}|{marker}>"?', "")
 
-    # Bound to a lambda variable, the body is parsed once however often the result is referred to.
-    return F.transform(F.array(parsed), unwrap)[0]
+    def with_numbers(record: Column) -> Column:
+        if isinstance(record_type, StructType):
+            return F.struct(*(unmarked(record[name]).alias(name) for name in record_type.names))
+        return F.transform_values(record, lambda _, value: unmarked(value))
+
+    def parse(text: Column) -> Column:
+        def unwrap(outer: Column) -> Column:
+            records, is_whole = F.get(outer, 0), F.get(F.get(outer, 1), 0)["unique_key"] == marker
+            restored = F.when(text.contains(f"<{marker}"), F.transform(records, with_numbers)).otherwise(records)
+            return F.when(is_whole & F.forall(records, lambda record: record.isNotNull()), restored)
+
+        return bind(F.from_json(text, ArrayType(ArrayType(record_type)), _STANDARD_JSON), unwrap)
+
+    return bind(wrapped, parse)
 
 
 def _one_row_each(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -74,8 +92,8 @@ class Fetches:
     that never gets to one has failed. Bodies are parsed once, and the replay reads only page headers.
     """
 
-    def __init__(self, pages: DataFrame, record_type: StructType = RECORD_SCHEMA):
-        records = F.when(F.col("attempt") <= MAX_ATTEMPTS, page_records(record_type))
+    def __init__(self, pages: DataFrame):
+        records = F.when(F.col("attempt") <= MAX_ATTEMPTS, page_records())
         self._parsed = materialize(
             pages.withColumn("records", records)
             .withColumn("received", F.array_size("records"))
@@ -104,6 +122,47 @@ class Fetches:
             .select("fetch_id", F.col("page_id").alias("arrival_id"), "record_index", "record.*")
         )
 
+    def setbacks(self) -> DataFrame:
+        """Every attempt that brought no usable page: its `fetch_id`, `page_offset`, `attempt` and `cause`."""
+        unusable = self.pages.where(F.col("received").isNull())
+        return unusable.select("fetch_id", "page_offset", "attempt", _cause().alias("cause"))
+
+    def outcomes(self) -> DataFrame:
+        """One row per fetch: its `status`, how far it got, what it delivered, what it took and why it failed.
+
+        A failed fetch delivers nothing. Its `cause` is that of the last attempt at the `failed_offset`.
+        """
+        is_complete = F.coalesce("is_complete", F.lit(False))
+        elapsed = (F.max("fetched_at") - F.min("fetched_at")).cast("decimal(24, 6)").cast("double")
+        efforts = self.pages.groupBy("fetch_id").agg(
+            F.count_if(F.col("attempt") > 1).alias("retries"), elapsed.alias("seconds")
+        )
+        progress = self.reached.groupBy("fetch_id").agg(
+            F.count("*").alias("pages_read"), F.some("is_last").alias("is_complete"), F.max("next_offset").alias("next")
+        )
+        contents = (
+            self.records()
+            .groupBy("fetch_id")
+            .agg(
+                F.count("*").alias("records"),
+                F.count_distinct("unique_key").alias("distinct_keys"),
+                F.max(readable_time("created_date")).alias("newest_created"),
+            )
+        )
+        causes = self.pages.groupBy("fetch_id", F.col("page_offset").alias("failed_offset")).agg(
+            F.max_by(_cause(), "page_id").alias("cause")
+        )
+        status = F.when(F.col("records") > 0, "success").when(is_complete, "empty").otherwise("failed")
+        return (
+            efforts.join(progress, "fetch_id", "left")
+            .join(contents, "fetch_id", "left")
+            .withColumn("failed_offset", F.when(~is_complete, F.coalesce("next", F.lit(0))))
+            .join(causes, ["fetch_id", "failed_offset"], "left")
+            .fillna(0, ["pages_read", "records", "distinct_keys"])
+            .withColumns({"status": status, "cause": F.when(~is_complete, F.coalesce("cause", F.lit("no_answer")))})
+            .drop("is_complete", "next")
+        )
+
     def first_unread_day(self, since: date, until: date) -> date | None:
         """The first day from `since` and before `until` that some fetch asked for but none completed."""
         first = F.greatest("window_start", calendar_date(since))
@@ -122,30 +181,17 @@ class Fetches:
         )
 
 
+def _cause() -> Column:
+    """Why a page is unusable, given that it is."""
+    status = F.col("http_status")
+    refusal = F.concat(F.lit("http_"), status.cast("string"))
+    return F.when(status.isNull(), "timeout").when(status == HTTP_OK, "bad_body").otherwise(refusal)
+
+
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per fetch: whether it succeeded, how far it got and what it delivered. A failed one delivers nothing."""
-    fetches = Fetches(pages, layout(unique_key=TEXT, created_date=TEXT))
-    progress = fetches.reached.groupBy("fetch_id").agg(
-        F.count("*").alias("pages_read"), F.some("is_last").alias("is_complete")
-    )
-    contents = (
-        fetches.records()
-        .groupBy("fetch_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("unique_key").alias("distinct_keys"),
-            F.max(readable_time("created_date")).alias("newest_created"),
-        )
-    )
-    status = F.when(F.col("records") > 0, "success").when(F.col("is_complete"), "empty").otherwise("failed")
-    return (
-        pages.select("fetch_id")
-        .distinct()
-        .join(progress, "fetch_id", "left")
-        .join(contents, "fetch_id", "left")
-        .fillna(0, ["pages_read", "records", "distinct_keys"])
-        .select("fetch_id", status.alias("status"), "pages_read", "records", "distinct_keys", "newest_created")
-    )
+    """One row per fetch: whether it succeeded, how far it got, and counts of the whole records that it delivered."""
+    outcomes = Fetches(pages).outcomes()
+    return outcomes.select("fetch_id", "status", "pages_read", "records", "distinct_keys", "newest_created")
 
 
 def landed_source(pages: DataFrame) -> RecordSource:
@@ -155,7 +201,7 @@ def landed_source(pages: DataFrame) -> RecordSource:
     that the checkpoint cannot move past it.
     """
 
-    def fetch(since: date, until: date) -> DataFrame:
+    def fetch(since: date, until: date, max_records: int | None = None) -> DataFrame:
         overlaps = (F.col("window_start") < calendar_date(until)) & (F.col("window_end") > calendar_date(since))
         fetches = Fetches(pages.where(overlaps))
         if unread := fetches.first_unread_day(since, until):

@@ -1,18 +1,26 @@
 """Bringing delivered records into the layout of the lake."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.clock import wall_clock
-from civiclake.functions.parsing import has_time_format
+from civiclake.functions.parsing import has_time_format, readable_time
 from civiclake.schema import REQUEST_COLUMNS, TEXT, TIME
 
-# Given two dates, a source returns at least the records created after the first midnight and up to the second,
-# with the columns of `arrival_order`. It raises if it cannot deliver all of them.
-RecordSource = Callable[[date, date], DataFrame]
+
+class RecordSource(Protocol):
+    """Where a load gets its records from."""
+
+    def __call__(self, since: date, until: date, max_records: int | None = None) -> DataFrame:
+        """At least the records created after the first midnight and up to the second, with their `arrival_order`.
+
+        A source raises if it cannot deliver all of them. Given `max_records`, it may stop after the oldest so many.
+        """
 
 
 def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,12 +64,24 @@ def created_within(since: date, until: date) -> Column:
     return (F.col("created_date") > wall_clock(since)) & (F.col("created_date") <= wall_clock(until))
 
 
-def feed_source(feed: DataFrame) -> RecordSource:
+@dataclass(frozen=True)
+class FeedSource:
     """A table of deliveries as a source for the load job."""
 
-    def fetch(since: date, until: date) -> DataFrame:
+    feed: DataFrame
+
+    def __call__(self, since: date, until: date, max_records: int | None = None) -> DataFrame:
         # Time text sorts like time, and unlike a test of the parsed value this one reaches the Parquet reader.
         in_range = F.col("created_date").between(since.isoformat(), (until + timedelta(days=1)).isoformat())
-        return feed.where(in_range).withColumnRenamed("delivery_id", "arrival_id")
+        return self.feed.where(in_range).withColumnRenamed("delivery_id", "arrival_id")
 
-    return fetch
+    def split_undatable(self) -> tuple["FeedSource", DataFrame]:
+        """A source of the deliveries with a readable creation time; and the others, which belong to no range."""
+        is_datable = readable_time("created_date").isNotNull()
+        undatable = self.feed.where(~is_datable).withColumnRenamed("delivery_id", "arrival_id")
+        return FeedSource(self.feed.where(is_datable)), undatable
+
+
+def feed_source(feed: DataFrame) -> FeedSource:
+    """A table of deliveries as a source for the load job."""
+    return FeedSource(feed)

@@ -31,6 +31,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.PAGE_SCHEMA).parquet(table_path(data_dir, "api_pages"))
 
 
+def read_old_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month files of single-machine lakes, one row each with its bytes."""
+    return spark.read.schema(schema.FILE_SCHEMA).parquet(table_path(data_dir, "lake_files"))
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per window that earlier loads attempted."""
     return spark.read.schema(schema.LOG_SCHEMA).parquet(table_path(data_dir, "ingest_log")).drop("mark")

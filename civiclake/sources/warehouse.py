@@ -1,15 +1,37 @@
-"""A set of named tables and views."""
+"""A set of named tables and views, of which any number can be replaced in one step."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake import storage
 
+# A table's folders are used in turn. So the one being written is neither the current one nor the one before, which a
+# slow reader may still have open, and old versions do not pile up.
+_VERSIONS_KEPT = 3
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """Where a table's rows lie. Those whose `column` has a value in `patches` are in the patch of that number."""
+
+    version: int
+    schema: str
+    column: str | None = None
+    patches: dict[str, int] = field(default_factory=dict)
+
 
 class Warehouse:
     """Tables are Parquet folders under `root`, so any session can find them without a metastore.
 
+    The newest file in `root/_commits` names the folder of each table. New contents go to other folders, and count
+    only once a new such file is in place: a job that dies before that changes nothing. One writer at a time is assumed.
+
     Views store nothing: they are plans registered with the session, for use in `spark.sql`.
     """
 
@@ -23,16 +45,23 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The stored tables in alphabetical order. Views are not among them."""
-        return storage.subfolders(self.spark, self.root)
+        return sorted(self._entries())
 
     def table(self, name: str) -> DataFrame:
         """The rows of a stored table."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return self.tables([name])[name]
+
+    def tables(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """Some or all stored tables, as of one and the same commit."""
+        entries = self._entries()
+        if missing := set(names or ()) - entries.keys():
+            raise FileNotFoundError(f"{self.root} has no table {min(missing)}.")
+        return {name: self._read(name, entries[name]) for name in (entries if names is None else names)}
 
     def register_tables(self) -> None:
         """Make the stored tables available to `spark.sql` under their names."""
-        for name in self.table_names():
-            self.replace_view(name, self.table(name))
+        for name, rows in self.tables().items():
+            self.replace_view(name, rows)
 
     def replace_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Register `rows` under `name` and return them."""
@@ -41,11 +70,76 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the table's earlier contents and return them as stored."""
-        path = f"{self.root}/{name}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.replace_tables({name: rows})[name]
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables at the same time and return them as stored."""
-        stored = storage.side_by_side(self.spark, lambda name: self.replace_table(name, tables[name]), tables)
-        return dict(zip(tables, stored, strict=True))
+        """Replace all of several tables or, if a write fails, none. Returns them as stored."""
+        draft = self.draft(tables)
+        self.commit(draft)
+        return draft.tables
+
+    def draft(self, tables: Mapping[str, DataFrame]) -> "Draft":
+        """Store candidates for `tables` beside the current ones. Readers see them only after `commit`."""
+        versions = {name: entry.version for name, entry in self._entries().items()}
+        entries = {
+            name: _Entry((versions.get(name, -1) + 1) % _VERSIONS_KEPT, rows.schema.toDDL())
+            for name, rows in tables.items()
+        }
+
+        def write(name: str) -> DataFrame:
+            tables[name].write.parquet(self._folder(name, entries[name]), mode="overwrite")
+            return self._read(name, entries[name])
+
+        return Draft(dict(zip(tables, storage.side_by_side(self.spark, write, tables), strict=True)), entries)
+
+    def commit(self, draft: "Draft", only: Collection[str] | None = None) -> None:
+        """Let the tables of the latest draft, or `only` some of them, take the place of the current ones."""
+        self._commit({name: entry for name, entry in draft.entries.items() if only is None or name in only})
+
+    def replace_rows(self, name: str, column: str, values: Collection, rows: DataFrame) -> DataFrame:
+        """Let `rows` take the place of those whose `column` is among `values`, and return the table as stored.
+
+        No file of the other rows is touched. Until the table is next replaced in full, `column` must stay the same.
+        """
+        entry = self._entries()[name]
+        if entry.column not in (None, column):
+            raise ValueError(f"Rows of {name} were last replaced by {entry.column}, not by {column}.")
+        patch = next(number for number in count(1) if number not in entry.patches.values())
+        rows.write.parquet(self._folder(name, entry, patch), mode="overwrite")
+        patches = entry.patches | dict.fromkeys(map(str, values), patch)
+        self._commit({name: replace(entry, column=column, patches=patches)})
+        return self.table(name)
+
+    def _folder(self, name: str, entry: _Entry, patch: int = 0) -> str:
+        return f"{self.root}/{name}/version-{entry.version}" + (f"-patch-{patch}" if patch else "")
+
+    def _read(self, name: str, entry: _Entry) -> DataFrame:
+        def part(patch: int) -> DataFrame:
+            return self.spark.read.schema(entry.schema).parquet(self._folder(name, entry, patch))
+
+        if not entry.patches:
+            return part(0)
+        patches = F.create_map(*(F.lit(item) for pair in entry.patches.items() for item in pair))
+        current = F.coalesce(F.try_element_at(patches, F.col(entry.column).cast("string")), F.lit(0))
+        return reduce(DataFrame.union, (part(patch).where(current == patch) for patch in {0, *entry.patches.values()}))
+
+    def _commit_names(self) -> list[str]:
+        return storage.file_names(self.spark, f"{self.root}/_commits")
+
+    def _entries(self) -> dict[str, _Entry]:
+        names = self._commit_names()
+        listed = json.loads(storage.read_text(self.spark, f"{self.root}/_commits/{names[-1]}")) if names else {}
+        return {name: _Entry(**fields) for name, fields in listed.items()}
+
+    def _commit(self, changes: Mapping[str, _Entry]) -> None:
+        listed = {name: asdict(entry) for name, entry in {**self._entries(), **changes}.items()}
+        number = max((int(name.removesuffix(".json")) for name in self._commit_names()), default=0) + 1
+        storage.write_text(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(listed, indent=2))
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Tables that are stored in full, but not yet part of their warehouse."""
+
+    tables: dict[str, DataFrame]
+    entries: dict[str, _Entry]

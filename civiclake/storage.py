@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
@@ -34,13 +34,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders directly under `path`, without those that Spark treats as hidden."""
+def _visible_names(spark: SparkSession, path: str, *, folders: bool) -> list[str]:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    entries = (entry for entry in file_system.listStatus(hadoop_path) if entry.isDirectory() == folders)
+    return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders directly under `path`, without those that Spark treats as hidden."""
+    return _visible_names(spark, path, folders=True)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files directly under `path`, without those that Spark treats as hidden."""
+    return _visible_names(spark, path, folders=False)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all. There must be none at `path` yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    _, unfinished = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(hadoop_path) or not file_system.rename(unfinished, hadoop_path):
+        raise FileExistsError(f"{path} was written by someone else.")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,7 +97,7 @@ def materialize(rows: DataFrame, *, replacing: DataFrame | None = None, **write_
 
     Unlike a cache this survives the loss of executors, and later steps get column pruning and true size
     statistics. The folder made here is removed when the application ends, or sooner: when a later call is
-    `replacing` this result, as each pass of a loop does, or when the `stored` step that made it is over.
+    `replacing` this result, as each pass of a loop does, or when the `scratch` block around the call ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
@@ -87,22 +113,37 @@ def materialize(rows: DataFrame, *, replacing: DataFrame | None = None, **write_
     return result
 
 
+@contextmanager
+def _noting_folders(folders: list[str] | None) -> Iterator[None]:
+    token = _folders_of_step.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_step.reset(token)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within the block when the block is left."""
+    folders: list[str] = []
+    try:
+        with _noting_folders(folders):
+            yield
+    finally:
+        for path in folders:
+            _remove_own(spark, path)
+
+
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step on a DataFrame: materialize its result, and free what it materialized on the way."""
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        folders: list[str] = []
-        try:
-            token = _folders_of_step.set(folders)
-            try:
-                result = step(rows, *args, **kwargs)
-            finally:
-                _folders_of_step.reset(token)
-            return materialize(result)
-        finally:
-            for path in folders:
-                _remove_own(rows.sparkSession, path)
+        folders_of_caller = _folders_of_step.get()
+        with scratch(rows.sparkSession):
+            result = step(rows, *args, **kwargs)
+            with _noting_folders(folders_of_caller):
+                return materialize(result)
 
     return run
 

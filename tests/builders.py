@@ -24,6 +24,7 @@ SCHEMAS = {
     "request_feed": schema.FEED_SCHEMA,
     "api_pages": schema.PAGE_SCHEMA,
     "ingest_log": StructType(schema.LOG_SCHEMA.fields[:-1]),
+    "lake_files": schema.FILE_SCHEMA,
     "ingest_checkpoint": schema.CHECKPOINT_SCHEMA,
 }
 

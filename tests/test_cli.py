@@ -11,6 +11,7 @@ from civiclake.catalog import QUERIES
 from civiclake.cli import main
 from civiclake.schema import FEED_SCHEMA
 from civiclake.sources.progress import Progress
+from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.open_requests import OpenRequests
 from tests.builders import at, delivery, lake_of, stored, values, write_parquet
 
@@ -39,7 +40,7 @@ def test_from_the_first_load_to_the_export(run, spark, tmp_path):
     assert run("refresh --until 2025-02-06", *load, "warehouse", "dashboard", "quarantine") == 0
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "arrival_id") == [3]
     assert run("freshness --as-of 2025-02-06", "lake") == 0
-    assert tuple(spark.read.parquet(str(tmp_path / "dashboard" / "report_totals")).first()) == (1, 2)
+    assert tuple(Warehouse(spark, str(tmp_path / "dashboard")).table("report_totals").first()) == (1, 2)
     assert run("sql 'SELECT unique_key FROM stg_requests JOIN mart_geo_borough_overall USING (borough)'", *reads) == 0
     assert values(spark.read.parquet(str(tmp_path / "output")), "unique_key") == ["b"]
     assert run("compact", "lake") == 0

@@ -5,9 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civiclake.jobs.ingest import IngestError, LoadOptions, ingest, month_windows
+from civiclake.jobs.ingest import IN_ONE_PASS, IngestError, LoadOptions, ingest, month_windows
+from civiclake.quality.quarantine import screened
 from civiclake.sources.records import feed_source
+from civiclake.sources.tables import read_feed
 from tests.builders import at, data_files, delivery, feed_of, values
+from tests.comparing import select
 
 SINCE, UNTIL = at("2024-01-15"), at("2024-05-10T09:00")
 
@@ -99,14 +102,15 @@ def test_lookback_and_holding_the_checkpoint_on_empty_windows(source, lake, prog
     assert progress.mark() == date(2024, 4, 30)
 
 
-def test_a_failed_run_keeps_its_earlier_windows_and_the_next_run_completes_it(source, lake, progress):
-    def failing_in_april(since, until):
+@pytest.mark.parametrize("options", [LoadOptions(), IN_ONE_PASS])
+def test_a_failed_run_keeps_its_earlier_windows_and_the_next_run_completes_it(source, lake, progress, options):
+    def failing_in_april(since, until, max_records):
         if until > date(2024, 4, 1):
             raise ConnectionError("no answer")
         return source(since, until)
 
     with pytest.raises(IngestError, match="no answer"):
-        ingest(failing_in_april, lake, progress, since=SINCE, until=UNTIL)
+        ingest(failing_in_april, lake, progress, since=SINCE, until=UNTIL, options=options)
     assert progress.mark() == date(2024, 3, 5)
     assert values(lake.read(), "unique_key") == ["first of february", "january", "march"]
     log = values(progress.log(), "batch_start", "status", "detail")
@@ -125,3 +129,26 @@ def test_the_checkpoint_stays_if_the_lake_cannot_be_written(source, lake, progre
     with pytest.raises(IngestError, match="disk full"):
         ingest(source, lake, progress, since=SINCE, until=UNTIL)
     assert progress.mark() is None
+
+
+def test_a_pass_computes_its_source_twice(spark, lake, progress):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    feed = feed_of(spark, delivery(1, "a", "2024-02-01T00:00:00"))
+    source = feed_source(feed.mapInArrow(counting, feed.schema))
+    ingest(source, lake, progress, since=SINCE, until=UNTIL, options=IN_ONE_PASS)
+    assert (computed.value, values(lake.read(), "created_month")) == (2, [2])
+
+
+def test_every_undatable_delivery_is_quarantined_once(spark, data_root, lake, progress, tmp_path):
+    feed, folder = read_feed(spark, str(data_root / "sf0.1")), str(tmp_path / "quarantine")
+    for _ in range(2):
+        ingest(screened(feed_source(feed), folder), lake, progress, since=at("2025-02-01"), until=at("2025-03-01"))
+    undatable = select(data_root / "sf0.1", "SELECT DISTINCT delivery_id FROM deliveries WHERE created IS NULL")
+    set_aside = spark.read.parquet(folder).where("exists(problems, problem -> problem.column_name = 'created_date')")
+    assert values(set_aside, "arrival_id") == sorted(row["delivery_id"] for row in undatable) != []

@@ -1,7 +1,6 @@
 from datetime import date
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from civiclake.jobs.compaction import compact
 from civiclake.plans.staging import stage
 from civiclake.sources.lake import scan_layouts
-from civiclake.sources.legacy import read_pandas_lake
 from tests.builders import ARCHIVE_SCHEMA, at, data_files, lake_of, stored, values, write_parquet
 from tests.comparing import assert_same_table
 
@@ -106,19 +104,3 @@ def test_unknown_columns_of_older_files_are_found(spark, lake):
     write_parquet(old_file, [stored("old", "2021-05-01", intake_desk="North")], ARCHIVE_SCHEMA)
     rows = values(scan_layouts(spark, [lake.root]), "created_year", "unique_key", "agency", "intake_desk")
     assert rows == [(2021, "old", None, "North"), (2024, "new", "AAA", None)]
-
-
-def test_files_written_by_pandas_are_read_in_order(spark, tmp_path):
-    for month, closed in (("01", [None, None]), ("02", ["2024-02-03T00:00:00.000", None])):
-        created = pd.to_datetime([f"2024-{month}-02 10:00:00.123456", f"2024-{month}-01 00:00:00.000000"])
-        folder = tmp_path / "created_year=2024" / f"created_month={month}"
-        folder.mkdir(parents=True)
-        rows = pd.DataFrame({"created_date": created, "unique_key": ["a", "b"], "closed_date": closed, "extra": 1})
-        rows.to_parquet(folder / "part.parquet", index=False)
-    rows = read_pandas_lake(spark, str(tmp_path))
-    assert [row[1:] for row in values(rows, "arrival_id", "unique_key", "created_date", "closed_date")] == [
-        ("a", at("2024-01-02T10:00:00.123456"), None),
-        ("b", at("2024-01-01"), None),
-        ("a", at("2024-02-02T10:00:00.123456"), "2024-02-03T00:00:00.000"),
-        ("b", at("2024-02-01"), None),
-    ]

@@ -3,14 +3,17 @@
 import io
 import json
 from datetime import date
+from unittest.mock import patch
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 
-from civiclake.jobs.ingest import IngestError, ingest
+from civiclake.jobs.ingest import IngestError, LoadOptions, ingest
+from civiclake.jobs.page_load import PageLoad
 from civiclake.schema import REQUEST_COLUMNS
 from civiclake.sources import live
+from civiclake.sources.lake import Lake
 from civiclake.sources.pages import IncompleteFetch, fetch_outcomes, landed_source, window_records
 from tests.awkward import BROKEN_BODIES
 from tests.builders import at, page, pages_of, record, values
@@ -37,6 +40,24 @@ def test_records_keep_their_place_and_their_text(spark):
     ]
 
 
+def test_numbers_keep_their_digits(spark):
+    fields = r"""
+        "latitude" : 40.70 , "longitude":-0.00005,"agency": 40.123456789012345678, "borough": 1E+3, "status": true,
+        "descriptor": {"a": [1.50, "2,]"]}, "street_name": "say \\\" 3, or 4} \\", "unique_key": 7"""
+    body = f'[{{"created_date": "2025-01-10T10:00:00", {fields}}}]'
+    malformed = [page(number, body.replace("40.70", text)) for number, text in enumerate(["040", "4.", "1, 2: 3"])]
+    found = window_records(pages_of(spark, page(9, body), *malformed))
+    assert values(found, "latitude", "longitude", "agency", "borough", "status", "unique_key") == [
+        ("40.70", "-0.00005", "40.123456789012345678", "1E+3", "true", "7")
+    ]
+    assert values(found, "descriptor", "street_name") == [('{"a":[1.50,"2,]"]}', 'say \\" 3, or 4} \\')]
+
+
+def test_a_full_size_page_is_read(spark):
+    records = [*(record(str(number)) for number in range(49_999)), record("last", latitude=1.5)]
+    assert values(window_records(pages_of(spark, page(1, records))).dropna(subset="latitude"), "unique_key") == ["last"]
+
+
 def test_fetch_outcomes(spark):
     full = [record("a"), record("b")]
     landed = [
@@ -98,6 +119,95 @@ def test_a_page_that_fails_three_times_fails_the_load(spark, lake, progress):
     assert values(progress.log(), "status") == ["failed"]
 
 
+@pytest.mark.parametrize(
+    ("answer", "cause"),
+    [
+        ((403, "Forbidden"), "HTTP 403 Forbidden"),
+        ((None, "URLError: unknown host"), "no answer (URLError: unknown host)"),
+        ((200, '{"error": "bad token"}'), 'not an array of records: {"error": "bad token"}'),
+    ],
+)
+def test_the_log_names_the_cause_of_a_failure(spark, lake, progress, caplog, answer, cause):
+    source = live.live_source(spark, lambda *_: answer, IMPATIENT)
+    with pytest.raises(IngestError):
+        ingest(source, lake, progress, since=at("2025-01-30"), until=at("2025-01-31"))
+    assert progress.log().first().detail.endswith(f"offset 0 after 3 attempts: {cause}")
+    assert [f"2025-01-30, offset 0, attempt {attempt}: {cause}" for attempt in (1, 2, 3)] == caplog.messages[-3:]
+
+
+def noting(reader, notes):
+    """`reader`, which also writes down what it is asked for."""
+
+    def read_page(since, until, offset, limit):
+        with notes.open("a") as file:
+            print(since, offset, limit, file=file)
+        return reader(since, until, offset, limit)
+
+    return read_page
+
+
+@pytest.mark.parametrize(("cap", "asked"), [(5, ["2025-01-01 0 5"]), (7, ["2025-01-01 0 7", "2025-01-02 0 2"])])
+def test_a_record_cap_limits_what_is_asked_of_the_source(spark, lake, progress, tmp_path, cap, asked):
+    source = live.live_source(spark, noting(flaky_reader(failures=0), tmp_path / "asked"))
+    ingest(source, lake, progress, since=at("2025-01-01"), until=at("2025-04-01"), options=LoadOptions(max_records=cap))
+    assert (tmp_path / "asked").read_text().splitlines() == asked
+    assert lake.read().count() == cap
+
+
+def killed_at_second_upsert():
+    upsert, calls = Lake.upsert, []
+
+    def dying(*args, **options):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return upsert(*args, **options)
+
+    return patch.object(Lake, "upsert", dying)
+
+
+def test_a_killed_live_backfill_resumes_at_its_last_month(spark, lake, progress, tmp_path):
+    with killed_at_second_upsert(), pytest.raises(KeyboardInterrupt):
+        ingest(live.live_source(spark, flaky_reader(0)), lake, progress, since=at("2025-01-25"), until=at("2025-02-03"))
+    ingest(live.live_source(spark, noting(flaky_reader(0), tmp_path / "asked")), lake, progress, until=at("2025-02-03"))
+    assert min((tmp_path / "asked").read_text().splitlines()).startswith("2025-01-31")
+    assert lake.read().count() == 9 * 5
+
+
+def test_landed_pages_are_loaded_month_by_month_and_a_killed_load_resumes(spark, lake, tmp_path, caplog):
+    february = {"window_start": date(2025, 2, 3), "window_end": date(2025, 2, 4)}
+    later = {"fetched_at": at("2025-02-01T09:00:07.5")}
+    january = [page(8, None, http_status=None), page(9, [record("a", status="wins")], attempt=2, **later)]
+    others = [
+        page(1, [record("a", status="loses"), record("b", "unreadable")], fetch_id=2, **february),
+        page(2, [record(None)], fetch_id=2, page_offset=2, **february),
+        page(3, [record("c"), record("d")], fetch_id=3, **february),
+        page(4, "[", fetch_id=4, **february),
+        page(5, None, fetch_id=4, attempt=2, http_status=503, **february),
+        page(6, [], fetch_id=4, attempt=4, **february, **later),
+    ]
+    with killed_at_second_upsert(), pytest.raises(KeyboardInterrupt):
+        PageLoad(lake, str(tmp_path)).run(pages_of(spark, *january, *others))
+
+    job = PageLoad(lake, str(tmp_path))
+    job.run(pages_of(spark, page(9, [record("must not be read again")]), *others))
+    log = job.log(pages_of(spark, *january, *others))
+    assert values(log, *log.columns) == [
+        (1, "success", 1, 1, 1, 7.5, None, None),
+        (2, "success", 3, 1, 0, 0.0, None, None),
+        (3, "failed", 0, 0, 0, 0.0, 2, "no_answer"),
+        (4, "failed", 0, 0, 1, 0.0, 0, "http_503"),
+    ]
+    assert values(lake.read(), "unique_key", "status") == [(None, None), ("a", "wins")]
+    assert {"Fetch 1, offset 0, attempt 1: timeout.", "Fetch 3 failed at offset 2: no_answer."} <= set(caplog.messages)
+
+
+def test_a_capped_page_load_leaves_its_month_unfinished(spark, lake, tmp_path):
+    job = PageLoad(lake, str(tmp_path))
+    job.run(pages_of(spark, page(1, [record("a"), record("b")], page_limit=3)), max_records=1)
+    assert (values(lake.read(), "unique_key"), job.progress.mark()) == (["a"], None)
+
+
 def test_default_pages_and_waits(monkeypatch):
     waits = []
     monkeypatch.setattr(live.time, "sleep", waits.append)

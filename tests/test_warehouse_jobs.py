@@ -5,12 +5,14 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.jobs.build import CHECKS_TABLE, build_warehouse
 from civiclake.jobs.export import export_warehouse
-from civiclake.jobs.mart_refresh import refresh_monthly_mart
-from civiclake.jobs.publish import publish
+from civiclake.jobs.mart_refresh import affected_cells, refresh_monthly_mart, versions_to_stage
+from civiclake.jobs.publish import build_and_publish, publish
 from civiclake.jobs.refresh import refresh
+from civiclake.plans import reports
 from civiclake.plans.marts import MARTS, MONTHLY_MART, monthly_volume
 from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, stage
 from civiclake.schema import LONG, TEXT, layout
@@ -22,6 +24,7 @@ from civiclake.storage import small_table
 from tests.awkward import ODD_TEXTS
 from tests.builders import at, data_files, delivery, feed_of, lake_of, stored, values
 from tests.comparing import assert_same_table
+from tests.scans import rows_scanned
 
 SOUND = stored("a", "2024-01-01", "2024-01-01T01:00:00", borough="BRONX", community_board="01 BRONX")
 
@@ -54,6 +57,76 @@ def test_a_failed_build_leaves_marts_and_dashboard_as_they_were(spark, warehouse
     assert outputs() == before
 
 
+@pytest.mark.parametrize("failing", ["mart", "dataset"])
+def test_a_run_that_dies_while_writing_leaves_the_previous_one_whole(spark, warehouse, tmp_path, monkeypatch, failing):
+    dashboard = Warehouse(spark, str(tmp_path / "dashboard"))
+
+    def contents():
+        tables = warehouse.tables() | dashboard.tables()
+        return {name: values(rows, *rows.columns) for name, rows in tables.items()}
+
+    def broken(table):
+        return lambda rows: table(rows).withColumn("total_requests", F.raise_error("disk full").cast("long"))
+
+    build_and_publish(lake_of(spark, SOUND), warehouse, dashboard)
+    before = contents()
+    grown = lake_of(spark, SOUND, SOUND, stored("b", "2024-02-02"))
+    if failing == "mart":
+        monkeypatch.setitem(MARTS, MONTHLY_MART, broken(monthly_volume))
+        with pytest.raises(Exception, match="disk full"):
+            build_warehouse(grown, warehouse)
+    else:
+        monkeypatch.setattr(reports, "totals", broken(reports.totals))
+    with pytest.raises(Exception, match="disk full"):
+        build_and_publish(grown, warehouse, dashboard)
+    assert contents() == before and len(before) == 11
+
+    monkeypatch.undo()
+    build_and_publish(grown, warehouse, dashboard)
+    assert values(dashboard.table("report_totals"), "total_requests") == [2]
+
+
+def test_old_versions_of_a_table_do_not_pile_up(spark, warehouse):
+    readers = [warehouse.replace_table("numbers", spark.range(size, numPartitions=1)) for size in range(1, 7)]
+    assert (readers[-2].count(), warehouse.table("numbers").count(), len(data_files(warehouse.root))) == (5, 6, 3)
+
+
+def test_one_old_correction_stages_only_its_cell_and_writes_only_its_period(spark, lake, warehouse):
+    rows = [
+        stored(f"{kind} {month} {copy}", f"2024-{month:02}-10", complaint_type=kind)
+        for month in range(1, 13)
+        for kind in ("Noise", "Rats")
+        for copy in range(3)
+    ]
+    lake.write(lake_of(spark, *rows, stored("Noise 1 2", "2024-07-01")))
+    warehouse.replace_table(MONTHLY_MART, monthly_volume(enrich(stage(lake.read()))))
+    files = data_files(warehouse.root)
+    batch = lake_of(spark, stored("Noise 1 0", "2024-01-10", "2024-01-10T00:30:00", arrival_id=999))
+
+    staged = versions_to_stage(lake.read(), batch, affected_cells(lake.read(), batch), [date(2024, 1, 1)])
+    assert values(staged, "unique_key") == ["Noise 1 0", "Noise 1 0", "Noise 1 1", "Noise 1 2", "Noise 1 2"]
+    refreshed = refresh_monthly_mart(warehouse, lake.read(), batch)
+    rebuilt = monthly_volume(enrich(stage(lake.read().unionByName(batch, allowMissingColumns=True))))
+    assert_same_table(refreshed.select(*rebuilt.columns), rebuilt)
+    written = data_files(warehouse.root).items() - files.items()
+    assert files.items() <= data_files(warehouse.root).items()
+    assert spark.read.parquet(*(f"{warehouse.root}/{name}" for name, _ in written)).count() == 2
+
+
+def test_a_recent_correction_stages_from_no_older_folder(spark, lake):
+    lake.write(lake_of(spark, *(stored(str(month), f"2024-{month:02}-10") for month in range(1, 13))))
+    batch = lake_of(spark, stored("11", "2024-11-10"))
+    staged = versions_to_stage(lake.read(), batch, affected_cells(lake.read(), batch), [date(2024, 11, 1)])
+    assert max(rows_scanned(staged)) == 2
+
+
+@pytest.mark.parametrize(("single_file", "files"), [(False, 3), (True, 1)])
+def test_the_caller_chooses_the_layout_of_an_export(spark, warehouse, tmp_path, single_file, files):
+    warehouse.replace_table("mart_numbers", spark.range(3, numPartitions=3))
+    export_warehouse(warehouse, str(tmp_path / "export"), single_file=single_file)
+    assert len(data_files(tmp_path / "export")) == files
+
+
 def test_a_daily_run_that_stopped_before_its_checkpoint_doubles_nothing(spark, lake, progress, warehouse, tmp_path):
     dashboard = Warehouse(spark, str(tmp_path / "dashboard"))
     lake.write(lake_of(spark, SOUND))
