@@ -1,15 +1,18 @@
 """Rules with a severity: errors block a build, warnings are only reported."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, starmap
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.quality import rules
+from civiclake.plans.staging import closed_before_created
+from civiclake.quality.rules import is_wrongly_valid
 from civiclake.schema import LONG, TEXT, layout
 from civiclake.storage import small_table
 from civiclake.vocabulary import BOROUGHS, STATUSES
@@ -22,13 +25,40 @@ _LOG_LEVELS = {"pass": logging.INFO, "warn": logging.WARNING, "error": logging.E
 _REPORT_SCHEMA = layout(layer=TEXT, check_name=TEXT, severity=TEXT, failures=LONG, status=TEXT)
 
 
+class Rule(NamedTuple):
+    """Rows are counted by their `finding`, which is null if there is none. `failures` is what such a count means."""
+
+    finding: Callable[[], Column]
+    failures: Callable[[Column], Column]
+
+
+def no_row(is_faulty: Callable[[], Column]) -> Rule:
+    """Each faulty row is a failure."""
+    return Rule(lambda: F.when(is_faulty(), ""), lambda rows: rows)
+
+
+def not_null(column: str) -> Rule:
+    """Each row without a value is a failure."""
+    return no_row(lambda: F.col(column).isNull())
+
+
+def unique(column: str) -> Rule:
+    """Each non-null value that repeats is one failure."""
+    return Rule(lambda: F.col(column), lambda rows: rows > 1)
+
+
+def accepted(column: str, values: Sequence[str]) -> Rule:
+    """Each different non-null value outside `values` is one failure."""
+    return Rule(lambda: F.when(~F.col(column).isin(*values), F.col(column)), lambda rows: rows > 0)
+
+
 class Check(NamedTuple):
-    """A rule applied to one layer. `failing` returns one row per failure."""
+    """A rule applied to one layer."""
 
     layer: str
     name: str
     severity: Severity
-    failing: Callable[[DataFrame], DataFrame]
+    rule: Rule
 
 
 class CheckResult(NamedTuple):
@@ -69,16 +99,16 @@ class QualityReport:
 
 # Keys are expected to repeat in the raw layer, and the source is known for stray labels and reversed times.
 BUILD_CHECKS = (
-    Check("raw", "key_not_null", "error", lambda rows: rules.null_values(rows, "unique_key")),
-    Check("raw", "key_unique", "warn", lambda rows: rules.repeated_values(rows, "unique_key")),
-    Check("raw", "created_not_null", "error", lambda rows: rules.null_values(rows, "created_date")),
-    Check("staging", "key_not_null", "error", lambda rows: rules.null_values(rows, "unique_key")),
-    Check("staging", "key_unique", "error", lambda rows: rules.repeated_values(rows, "unique_key")),
-    Check("staging", "created_not_null", "error", lambda rows: rules.null_values(rows, "created_date")),
-    Check("staging", "borough_accepted", "warn", lambda rows: rules.unaccepted_values(rows, {"borough": BOROUGHS})),
-    Check("staging", "status_accepted", "warn", lambda rows: rules.unaccepted_values(rows, {"status": STATUSES})),
-    Check("staging", "closed_after_created", "warn", rules.closed_too_early),
-    Check("enriched", "validity_flag", "error", rules.wrongly_valid),
+    Check("raw", "key_not_null", "error", not_null("unique_key")),
+    Check("raw", "key_unique", "warn", unique("unique_key")),
+    Check("raw", "created_not_null", "error", not_null("created_date")),
+    Check("staging", "key_not_null", "error", not_null("unique_key")),
+    Check("staging", "key_unique", "error", unique("unique_key")),
+    Check("staging", "created_not_null", "error", not_null("created_date")),
+    Check("staging", "borough_accepted", "warn", accepted("borough", BOROUGHS)),
+    Check("staging", "status_accepted", "warn", accepted("status", STATUSES)),
+    Check("staging", "closed_after_created", "warn", no_row(closed_before_created)),
+    Check("enriched", "validity_flag", "error", no_row(is_wrongly_valid)),
 )
 
 # The columns of an enriched request that the checks of a build read.
@@ -94,18 +124,29 @@ CHECK_INPUTS = (
 
 
 def run_checks(layers: Mapping[str, DataFrame], checks: Sequence[Check]) -> QualityReport:
-    """Count the failures of all checks in one query, and log each result. Every check reads only its own columns."""
-    counts = [
-        check.failing(layers[check.layer]).agg(F.lit(index).alias("check"), F.count("*").alias("failures"))
-        for index, check in enumerate(checks)
-    ]
-    failures = dict(reduce(DataFrame.union, counts).collect())
-    results = [CheckResult(check.layer, check.name, check.severity, failures[i]) for i, check in enumerate(checks)]
+    """Count the failures of all checks in one query, and log each result.
+
+    Each DataFrame is scanned once, however many checks and layers it stands for.
+    """
+    rules: dict[DataFrame, dict[int, Rule]] = defaultdict(dict)
+    for number, check in enumerate(checks):
+        rules[layers[check.layer]][number] = check.rule
+    failures = dict(reduce(DataFrame.union, starmap(_count_failures, rules.items())).collect())
+    results = [CheckResult(*check[:3], failures.get(number, 0)) for number, check in enumerate(checks)]
     for result in results:
         result.log()
     return QualityReport(results)
 
 
+def _count_failures(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    findings = F.create_map(*chain(*((F.lit(number), rule.finding().cast(TEXT)) for number, rule in rules.items())))
+    failures = (
+        F.when(F.col("check") == number, rule.failures(F.col("count")).cast(LONG)) for number, rule in rules.items()
+    )
+    counts = rows.select(F.explode(findings).alias("check", "finding")).dropna().groupBy("finding", "check").count()
+    return counts.groupBy("check").agg(F.sum(F.coalesce(*failures)))
+
+
 def check_build(raw: DataFrame, enriched: DataFrame) -> QualityReport:
     """Run the checks of a build. Enrichment only adds columns, so the enriched rows stand for staging as well."""
     report = run_checks({"raw": raw, "staging": enriched, "enriched": enriched}, BUILD_CHECKS)

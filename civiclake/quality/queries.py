@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civiclake.plans.staging import read_requests, stage, typed
 from civiclake.quality import gaps, profiles, repairs, rules
-from civiclake.quality.checks import CHECK_INPUTS, CheckResult, Severity, check_build
+from civiclake.quality.checks import CheckResult, Severity, check_build
 from civiclake.quality.freshness import freshness
 from civiclake.quality.quarantine import quarantine
 from civiclake.sources.tables import read_feed, read_lake, read_log, read_pages
@@ -27,8 +27,7 @@ def _graded(findings: DataFrame, layer: str, name: str, severity: Severity, fail
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten checks of a build, each graded as pass, warn or error."""
-    checked = materialize(read_requests(spark, data_dir).select(*CHECK_INPUTS))
-    return check_build(read_lake(spark, data_dir), checked).as_table(spark)
+    return check_build(read_lake(spark, data_dir), read_requests(spark, data_dir)).as_table(spark)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the raw lake, which is a warning. Any that still repeat in staging are an error."""
-    raw = read_lake(spark, data_dir)
+    raw = materialize(rules.rows_of_repeated_keys(read_lake(spark, data_dir)))
     CheckResult("staging", "key_unique", "error", rules.repeated_values(stage(raw), "unique_key").count()).log()
     return _graded(rules.repeated_keys(raw), "raw", "key_unique", "warn")
 

@@ -60,15 +60,12 @@ def closed_too_early(staged: DataFrame) -> DataFrame:
 
 def current_closed_too_early(raw: DataFrame) -> DataFrame:
     """`closed_too_early` straight from raw rows, staging only the few keys that have such a version at all."""
-    return closed_too_early(stage(narrowed(raw, "unique_key", to=closed_too_early(typed(raw)))))
+    suspects = materialize(closed_too_early(typed(raw)).select("unique_key"))
+    return closed_too_early(stage(narrowed(raw, "unique_key", to=suspects)))
 
 
-def wrongly_valid(enriched: DataFrame) -> DataFrame:
-    """The requests flagged valid although their response time is negative."""
-    return enriched.where(_is_wrongly_valid())
-
-
-def _is_wrongly_valid() -> Column:
+def is_wrongly_valid() -> Column:
+    """True if a request is flagged valid although its response time is negative."""
     return F.col("is_response_time_valid") & (F.col("response_time") < 0)
 
 
@@ -80,18 +77,22 @@ def validity_breakdown(enriched: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
         F.min(minutes).alias("min_response_time"),
         F.max(minutes).alias("max_response_time"),
-        (F.count_if(_is_wrongly_valid()) > 0).alias("is_failure"),
+        (F.count_if(is_wrongly_valid()) > 0).alias("is_failure"),
     )
 
 
+def rows_of_repeated_keys(raw: DataFrame) -> DataFrame:
+    """The raw rows whose key has several. Only keys are shuffled to find them."""
+    repeated = materialize(repeated_values(raw, "unique_key"))
+    return narrowed(raw, "unique_key", to=repeated).join(repeated, "unique_key", "left_semi")
+
+
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The keys with several raw rows, over how many months these lie and how many of them differ.
 
     Versions are counted before keys, so even a key with very many rows reaches one task only as partial counts.
     """
-    repeated = materialize(repeated_values(raw, "unique_key"))
-    suspects = narrowed(raw.dropna(subset="unique_key"), "unique_key", to=repeated)
-    versions = suspects.groupBy(*REQUEST_COLUMNS).count()
+    versions = raw.dropna(subset="unique_key").groupBy(*REQUEST_COLUMNS).count()
     return (
         versions.groupBy("unique_key")
         .agg(

@@ -1,10 +1,16 @@
 """Properties of the physical plans that results on small data cannot show, but that decide the cost on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from civiclake.catalog import QUERIES
+from civiclake.jobs.ingest import fetch_range, trial_extract
+from civiclake.schema import FEED_SCHEMA
+from civiclake.sources.records import feed_source
+from tests.builders import delivery, lake_of, stored, values, write_parquet
+from tests.scans import rows_scanned
 
 
 @pytest.fixture
@@ -43,9 +49,27 @@ def test_medians_keep_no_group_on_the_heap(plan):
     assert "ObjectHashAggregate" not in operators(plan("mart_geo_borough_summary"))
 
 
-@pytest.mark.parametrize("name", ["window_filter", "capped_extract"])
-def test_the_range_of_a_load_reaches_the_parquet_reader(plan, name):
-    assert re.search(r"PushedFilters: .*GreaterThan\w*\(created_date", plan(name))
+def test_the_range_of_a_load_skips_row_groups_of_the_feed(spark, tmp_path):
+    for month in range(1, 7):
+        write_parquet(tmp_path / f"{month}.parquet", [delivery(month, "a", f"2025-0{month}-10T10:00:00")], FEED_SCHEMA)
+    fetched = fetch_range(feed_source(spark.read.parquet(str(tmp_path))), date(2025, 3, 1), date(2025, 4, 1))
+    assert rows_scanned(fetched) == [1]
+
+
+def test_a_capped_read_of_a_stored_lake_opens_only_the_first_months(spark, lake):
+    lake.write(lake_of(spark, *(stored(key, f"2024-{month:02}-10") for month in range(1, 13) for key in "abc")))
+    extract = trial_extract(lake.fetch, date(2024, 3, 1), date(2025, 1, 1), max_records=4)
+    assert rows_scanned(extract) == [6]
+    assert values(extract, "position", "unique_key") == [(1, "a"), (2, "b"), (3, "c"), (4, "a")]
+
+
+def test_all_checks_of_a_build_take_two_scans(spark, sample_dir, monkeypatch):
+    frame_class, queries = type(spark.range(0)), []
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda rows: queries.append(rows) or collect(rows))
+    QUERIES["quality_report"](spark, sample_dir)
+    monkeypatch.undo()
+    assert [len(rows_scanned(rows)) for rows in queries] == [2]
 
 
 def test_page_bodies_are_parsed_once_and_never_shuffled(plan):
