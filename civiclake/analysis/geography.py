@@ -34,13 +34,16 @@ def drill_down(requests: DataFrame) -> DataFrame:
 def top_complaints(requests: DataFrame, size: int = 5) -> DataFrame:
     """Each residential district's most frequent types. A location quotient above 1 means more than in the city."""
     count = F.col("requests")
-    board_share = count / F.sum(count).over(Window.partitionBy("community_board"))
-    city_share = F.sum(count).over(Window.partitionBy("complaint_type")) / F.sum(count).over(Window.partitionBy())
-    shares = (
+    cells = materialize(
         requests.where(is_residential_board() & F.col("complaint_type").isNotNull())
         .groupBy("community_board", "complaint_type")
         .agg(F.count("*").alias("requests"))
-        .withColumns({"board_share": board_share, "location_quotient": board_share / city_share})
+    )
+    total = cells.agg(F.sum(count)).scalar()
+    city = cells.groupBy("complaint_type").agg(F.sum(count).alias("in_city"))
+    board_share = count / F.sum(count).over(Window.partitionBy("community_board"))
+    shares = cells.join(city, "complaint_type").withColumns(
+        {"board_share": board_share, "location_quotient": board_share / (F.col("in_city") / total)}
     )
     return top_per_group(shares, ["community_board"], [count.desc(), "complaint_type"], size).select(
         "community_board", "position", "complaint_type", "requests", "board_share", "location_quotient"

@@ -10,7 +10,7 @@ from civiclake.functions.clock import time_slot
 from civiclake.functions.places import metres, metres_between
 from civiclake.operators.graphs import connected_components
 from civiclake.operators.proximity import AXES, POINT_FIELDS, TILE_BITS, Reach, each
-from civiclake.storage import materialize
+from civiclake.storage import materialize, stored
 
 # A box is one cell during one reach of time; a patch is a box or a part of one.
 _BOX = ["slot", "row", "column", "group"]
@@ -71,6 +71,7 @@ def _side(name: str) -> Column:
     return F.struct("box", "patch", *(f"{point}.{field}" for field in ("time", *AXES)), *rectangle).alias(name)
 
 
+@stored
 def _box_links(members: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of boxes that hold two neighbours.
 
