@@ -2,77 +2,102 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.functions.clock import seconds_between, time_slot
-from civiclake.operators.series import time_bounds
 from civiclake.plans.staging import typed
 from civiclake.schema import LONG, TEXT, TIME, layout
+from civiclake.storage import held
 from civiclake.streaming.job import StreamJob
-from civiclake.streaming.sinks import BatchLog
+from civiclake.streaming.sinks import Shelves, shelves_in
 
 MATCH_WITHIN = timedelta(days=7)
+PAIRS_PER_TASK = 1_000_000
 
 _DELIVERY = layout(delivery_id=LONG, unique_key=TEXT, agency=TEXT, fetched_at=TIME, closed_date=TIME)
-_MATCH = layout(open_delivery_id=LONG, close_delivery_id=LONG, closed_date=TIME, wait_seconds=LONG)
+_MATCH = layout(open_delivery_id=LONG, close_delivery_id=LONG, closed_date=TIME, wait_seconds=LONG, week=LONG)
 
 
 class ClosureMatcher(StreamJob):
     """A left outer interval join of the feed with itself.
 
-    Spark's own needs a watermark, which would drop late rows. Here each batch is joined with the logged deliveries of
-    the week around it; the Parquet reader skips all others by their `fetched_at` statistics.
+    Spark's own needs a watermark, which would drop late rows. Here deliveries are filed by the week in which they
+    were fetched, and a batch reads only its own weeks and their neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.deliveries = BatchLog(spark, f"{folder}/deliveries", _DELIVERY)
-        self.matches = BatchLog(spark, f"{folder}/matches", _MATCH)
+        self.deliveries = Shelves(spark, f"{folder}/deliveries", _DELIVERY)
+        self.matches = Shelves(spark, f"{folder}/matches", _MATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return typed(stream.dropna(subset="unique_key")).select(*_DELIVERY.names).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log a batch, and the matches of which it brings the second half."""
-        arrived = self.deliveries.write(batch_id, batch)
-        first, last = time_bounds(arrived, "fetched_at", "fetched_at", margin=MATCH_WITHIN)
-        known = self.deliveries.read(before=batch_id).where(F.col("fetched_at").between(first, last))
-        nearby = (
-            known.withColumn("is_new", F.lit(False))
-            .union(arrived.withColumn("is_new", F.lit(True)))
-            .groupBy(*_DELIVERY.names)
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        self.matches.write(batch_id, _new_matches(nearby))
+        """File a batch, and the matches of which it brings the second half."""
+        with held(self.spark, batch) as arrived:
+            weeks = shelves_in(arrived, _week("fetched_at"))
+            known = self.deliveries.read({week + step for week in weeks for step in (-1, 0, 1)}, before=batch_id)
+            distinct = (
+                known.withColumn("is_new", F.lit(False))
+                .union(arrived.withColumn("is_new", F.lit(True)))
+                .groupBy(*_DELIVERY.names)
+                .agg(F.every("is_new").alias("is_new"))
+            )
+            with held(self.spark, distinct) as nearby:
+                week = _week("fetched_at")
+                self.deliveries.write(batch_id, nearby.where(week.isin(weeks)), week, weeks)
+                matches = self.matches.read(weeks, before=batch_id).unionByName(new_matches(nearby))
+                self.matches.write(batch_id, matches, F.col("week"), weeks)
 
     def result(self) -> DataFrame:
-        openings = _openings(self.deliveries.read()).distinct()
+        openings = _openings(self.deliveries.read())
         matched = openings.join(self.matches.read(), "open_delivery_id", "left")
         ids = ["open_delivery_id", "close_delivery_id"]
         return matched.select(*ids, "unique_key", "agency", "open_fetched_at", "closed_date", "wait_seconds")
 
 
+def _week(moment: Column | str) -> Column:
+    return time_slot(moment, MATCH_WITHIN)
+
+
 def _openings(deliveries: DataFrame) -> DataFrame:
     renamed = {name: f"open_{name}" for name in ("delivery_id", "fetched_at", "is_new")}
     return deliveries.where(F.col("closed_date").isNull()).drop("closed_date").withColumnsRenamed(renamed)
 
 
-def _new_matches(deliveries: DataFrame) -> DataFrame:
-    """The matching pairs with a new half. The week is part of the join key, which spreads out a busy request."""
+def new_matches(deliveries: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """The matching pairs of which a half `is_new`, with the `week` of that half.
+
+    Known openings meet only new closings. Adaptive execution cannot see that a few rows will make very many pairs,
+    so the openings of a busy request and week are dealt out to as many tasks as their pairs need.
+    """
     opened, deadline = F.col("open_fetched_at"), F.col("open_fetched_at") + F.lit(MATCH_WITHIN)
-    weeks = F.array(time_slot(opened, MATCH_WITHIN), time_slot(deadline, MATCH_WITHIN))
-    openings = _openings(deliveries).withColumn("week", F.explode(weeks))
-    closings = deliveries.dropna(subset="closed_date").withColumn("week", time_slot("fetched_at", MATCH_WITHIN))
+    meeting = ["unique_key", "week", "open_is_new"]
+    openings = _openings(deliveries).withColumn("week", F.explode(F.array(_week(opened), _week(deadline))))
+    closings = (
+        deliveries.dropna(subset="closed_date")
+        .withColumn("week", _week("fetched_at"))
+        .withColumn("open_is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+    )
+    sides = (rows.select(*meeting, F.lit(rows is openings).alias("opens")) for rows in (openings, closings))
+    parts = F.ceil(F.count_if("opens") * F.count_if(~F.col("opens")) / pairs_per_task).alias("parts")
+    crowds = DataFrame.union(*sides).groupBy(*meeting).agg(parts).where(F.col("parts") > 0)
+
+    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = openings.join(crowds, meeting).withColumn("part", F.pmod(F.xxhash64("open_delivery_id"), "parts"))
+    copied = closings.join(crowds, meeting).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (
-        openings.join(closings, ["unique_key", "week"])
-        .where(F.col("is_new") | F.col("open_is_new"))
+        dealt.repartition(tasks, *meeting, "part")
+        .join(copied.hint("merge"), [*meeting, "part"])
         .where((F.col("delivery_id") > F.col("open_delivery_id")) & F.col("fetched_at").between(opened, deadline))
         .select(
             "open_delivery_id",
             F.col("delivery_id").alias("close_delivery_id"),
             "closed_date",
             seconds_between(opened, "fetched_at").alias("wait_seconds"),
+            F.when(F.col("is_new"), F.col("week")).otherwise(_week(opened)).alias("week"),
         )
     )

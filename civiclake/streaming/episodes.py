@@ -2,62 +2,69 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.functions.clock import time_slot
-from civiclake.operators.series import time_bounds
 from civiclake.schema import LONG, TEXT, TIME, layout
 from civiclake.storage import held
 from civiclake.streaming.job import StreamJob
-from civiclake.streaming.sinks import BatchLog
+from civiclake.streaming.sinks import Shelves, shelves_in
 
 MAX_GAP = timedelta(hours=6)
+SHELF_SPAN = timedelta(days=28)
 
 _PLACE = ["incident_address", "complaint_type"]
 _EPISODE = [*_PLACE, "first_created", "last_created"]
-_CHANGE = layout(incident_address=TEXT, complaint_type=TEXT, first_created=TIME, last_created=TIME, requests=LONG)
+_COUNTED = layout(incident_address=TEXT, complaint_type=TEXT, first_created=TIME, last_created=TIME, requests=LONG)
 
 
 class AddressEpisodes(StreamJob):
     """Session windows with an exact distinct count, which a late row may still extend or join at any time.
 
-    Spark's session windows would keep all keys of an address in one task's state. Here each batch logs the episodes
-    that it replaces with a negative count and their replacements with a positive one, and reads back only as far as
-    its oldest row reaches.
+    Spark's session windows would keep all keys of an address in one task's state. Here reports are filed on shelves
+    of four weeks, and an episode on each shelf that it spans. A batch reads and rewrites only the shelves of the
+    episodes that it changes.
     """
 
     input_schema = layout(unique_key=TEXT, created_date=TIME, incident_address=TEXT, complaint_type=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reports = BatchLog(spark, f"{folder}/reports", self.input_schema)
-        self.changes = BatchLog(spark, f"{folder}/changes", _CHANGE)
+        self.reports = Shelves(spark, f"{folder}/reports", self.input_schema)
+        self.episodes = Shelves(spark, f"{folder}/episodes", _COUNTED)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*self.input_schema.names).dropna().writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log a batch and the changes that it makes to the episodes."""
-        arrived = self.reports.write(batch_id, batch)
-        first, last = time_bounds(arrived, "created_date", "created_date", margin=MAX_GAP)
-        in_reach = (F.col("last_created") >= first) & (F.col("first_created") <= last)
-        known = _current(self.changes.read(before=batch_id).where(in_reach))
-        with held(self.spark, _merge(known, _bursts(arrived))) as parts:
-            replaced = parts.dropna(subset="requests").select(*_EPISODE, (-F.col("requests")).alias("requests"))
-            merged = parts.select(*_PLACE, "merged.*").distinct()
-            extent = time_bounds(parts, "first_created", "last_created")
-            reports = self.reports.read(before=batch_id + 1).where(F.col("created_date").between(*extent))
-            self.changes.write(batch_id, replaced.unionByName(_count_requests(merged, reports)))
+        """File a batch, and replace the episodes that it extends or joins."""
+        created, first, last = (F.col(name) for name in ("created_date", "first_created", "last_created"))
+        with held(self.spark, batch) as arrived:
+            in_reach = shelves_in(arrived, _each_shelf(created - F.lit(MAX_GAP), created + F.lit(MAX_GAP)))
+            known = self.episodes.read(in_reach, before=batch_id).distinct()
+            with held(self.spark, _merge(known, _bursts(arrived))) as parts:
+                filled = shelves_in(arrived, _shelf(created))
+                reports = self.reports.read(filled, before=batch_id).union(arrived)
+                self.reports.write(batch_id, reports, _shelf(created), filled)
+
+                spanned = shelves_in(parts, _each_shelf(first, last))
+                merged = _count_requests(parts.select(*_PLACE, "merged.*").distinct(), self.reports.read(spanned))
+                others = self.episodes.read(spanned, before=batch_id).join(parts, _EPISODE, "left_anti").distinct()
+                filed = others.unionByName(merged).withColumn("shelf", _each_shelf(first, last))
+                self.episodes.write(batch_id, filed.where(F.col("shelf").isin(spanned)), F.col("shelf"), spanned)
 
     def result(self) -> DataFrame:
-        return _current(self.changes.read()).where(F.col("requests") > 1)
+        return self.episodes.read().where(F.col("requests") > 1).distinct()
 
 
-def _current(changes: DataFrame) -> DataFrame:
-    """The episodes that have not been replaced."""
-    return changes.groupBy(*_EPISODE).agg(F.sum("requests").alias("requests")).where(F.col("requests") > 0)
+def _shelf(moment: Column) -> Column:
+    return time_slot(moment, SHELF_SPAN)
+
+
+def _each_shelf(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(_shelf(first), _shelf(last)))
 
 
 def _bursts(reports: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -16,20 +16,32 @@ from civiclake.schema import FEED_SCHEMA
 FILES_PER_BATCH = 1_000
 ROWS_PER_STATE_PARTITION = 20_000_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# No stream drops late rows, so state grows with the history and belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """Change the setting just while a query starts, which is when it takes its own copy of the session."""
+def _starting_with(spark: SparkSession, overrides: Mapping[str, int]) -> Iterator[None]:
+    """Apply `overrides` and the state settings that the session leaves open, just while a query copies them."""
     with _SETTINGS_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, number or usual)
+        usual = {name: spark.conf.get(name, None) for name in (*STATE_SETTINGS, *overrides)}
+        for name in usual:
+            spark.conf.set(name, overrides.get(name) or usual[name] or STATE_SETTINGS[name])
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -54,9 +66,10 @@ class StreamJob(ABC):
         """Run on any stream, with a trigger such as `processingTime="1 minute"`.
 
         The first run fixes the number of state partitions for good: by default, the session's shuffle partitions.
+        State is kept in RocksDB unless the session names another store.
         """
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _shuffle_partitions(self.spark, state_partitions):
+        with _starting_with(self.spark, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
             return writer.start()
 
     def catch_up(self, inbox: str, state_partitions: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:

@@ -1,28 +1,18 @@
 """The monthly mart, kept current while requests are closed, retyped and re-dated."""
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civiclake.functions.clock import month_of
 from civiclake.plans.staging import enrich, typed, valid_minutes
 from civiclake.schema import DATE, DOUBLE, LONG, TEXT, layout
 from civiclake.sources.records import with_creation_time
+from civiclake.storage import held
 from civiclake.streaming.job import StreamJob
-from civiclake.streaming.sinks import Snapshots
-
-# Keys that differ only in their last three digits share one state entry. Keys are issued in sequence, and a call into
-# Python costs as much as reading and writing a thousand versions.
-_KEY_STEM = "left(unique_key, length(unique_key) - 3)"
+from civiclake.streaming.sinks import Shelves, Snapshots, shelves_in
 
-_STATE = layout(versions=TEXT)
-_SHARE = layout(period=DATE, complaint_type=TEXT, minutes=LONG)
-_REPLACEMENT = layout(old=TEXT, new=TEXT)
+_VERSION = layout(unique_key=TEXT, period=DATE, complaint_type=TEXT, minutes=LONG)
 _MART = layout(
     period=DATE,
     complaint_type=TEXT,
@@ -34,82 +24,47 @@ _MART = layout(
 
 
 class MonthlyMart(StreamJob):
-    """Holds each key's current version in the state store, and moves its share of the mart when it is replaced.
+    """The state store knows each key's current version, and every month in which an earlier one may be filed.
 
-    The work of a batch depends on its own size and on the number of cells, not on how many requests came before.
+    A batch replaces its keys in a narrow table of current versions, and counts the months that it touches again.
+    Other months are neither read nor written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.versions = Shelves(spark, f"{folder}/versions", _VERSION)
         self.snapshots = Snapshots(spark, f"{folder}/mart", _MART)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        share = F.struct(month_of("created_date").alias("period"), "complaint_type", valid_minutes().alias("minutes"))
-        # Python only orders versions; what each adds to the mart passes through it as opaque JSON.
-        versions = enrich(typed(with_creation_time(stream.dropna(subset="unique_key")))).select(
-            "unique_key",
-            F.col("created_date").cast(TEXT).alias("created"),
-            "delivery_id",
-            F.to_json(share).alias("share"),
-        )
-        replacements = (
-            versions.mapInPandas(_newest_of_each_chunk, versions.schema)
-            .withColumn("stem", F.expr(_KEY_STEM))
-            .groupBy("stem")
-            .applyInPandasWithState(_replace_versions, _REPLACEMENT, _STATE, "append", GroupStateTimeout.NoTimeout)
-        )
-        return replacements.writeStream.foreachBatch(self.apply)
-
-    def apply(self, replacements: DataFrame, batch_id: int) -> None:
-        """Store the previous mart less the old shares and plus the new ones. Cells left empty disappear."""
-        sign = F.when(F.col("side") == "new", 1).otherwise(-1).cast(LONG)
-        changes = (
-            replacements.unpivot([], _REPLACEMENT.names, "side", "share")
-            .dropna(subset="share")
-            .withColumn("share", F.from_json("share", _SHARE))
-            .select(
-                "share.period",
-                "share.complaint_type",
-                sign.alias("total_requests"),
-                F.when(F.col("share.minutes").isNotNull(), sign).otherwise(0).alias("valid_requests"),
-                (sign * F.col("share.minutes")).alias("total_response_time"),
+        share = F.struct("period", "complaint_type", valid_minutes().alias("minutes"))
+        current = (
+            enrich(typed(with_creation_time(stream.dropna(subset="unique_key"))))
+            .withColumn("period", month_of("created_date"))
+            .groupBy("unique_key")
+            .agg(
+                F.max_by(share, F.struct("created_date", "delivery_id")).alias("share"),
+                F.collect_set(_shelf()).alias("shelves"),
             )
+            .select("unique_key", "share.*", "shelves")
         )
-        valid = F.sum("valid_requests")
-        minutes = F.when(valid > 0, F.sum("total_response_time"))
-        mart = (
-            self.snapshots.last(before=batch_id)
-            .unionByName(changes, allowMissingColumns=True)
+        return current.writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the current versions of the batch's keys, and the mart with them. Cells left empty disappear."""
+        with held(self.spark, batch) as updates:
+            touched = shelves_in(updates, F.explode("shelves"))
+            others = self.versions.read(touched, before=batch_id).join(updates, "unique_key", "left_anti")
+            self.versions.write(batch_id, others.unionByName(updates.drop("shelves")), _shelf(), touched)
+        cells = (
+            self.versions.read(touched)
             .groupBy("period", "complaint_type")
-            .agg(
-                F.sum("total_requests").alias("total_requests"),
-                valid.alias("valid_requests"),
-                minutes.alias("total_response_time"),
-                F.try_divide(minutes, valid).alias("avg_response_time"),
-            )
+            .agg(F.count("*"), F.count("minutes"), F.sum("minutes"), F.avg("minutes"))
         )
-        self.snapshots.write(batch_id, mart.where(mart["total_requests"] > 0))
+        self.snapshots.write(batch_id, self.snapshots.last(before=batch_id).where(~_shelf().isin(touched)).union(cells))
 
     def result(self) -> DataFrame:
         return self.snapshots.last()
 
 
-def _newest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out versions before the shuffle, so that a key delivered over and over does not swamp one task."""
-    for chunk in chunks:
-        yield chunk.sort_values(["created", "delivery_id"]).drop_duplicates("unique_key", keep="last")
-
-
-def _replace_versions(stem: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of each key of one stem, and emit the old and the new share of every replacement."""
-    current = json.loads(state.get[0]) if state.exists else {}
-    replacements = []
-    for chunk in chunks:
-        for key, *version in zip(*(chunk[name].tolist() for name in ("unique_key", "created", "delivery_id", "share"))):
-            old = current.get(key)
-            if old is None or version > old:
-                current[key] = version
-                replacements.append((None if old is None else old[-1], version[-1]))
-    if replacements:
-        state.update((json.dumps(current),))
-        yield pd.DataFrame(replacements, columns=_REPLACEMENT.names, dtype=object)
+def _shelf() -> Column:
+    return F.unix_date("period")

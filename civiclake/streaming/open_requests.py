@@ -6,30 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from civiclake.functions.clock import month_of, wall_clock
+from civiclake.functions.clock import wall_clock
+from civiclake.operators.ranking import latest_per_key
 from civiclake.plans.staging import typed
 from civiclake.schema import LONG, REQUIRED_COLUMNS, TEXT, TIME, layout
-from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable
 from civiclake.storage import held
 from civiclake.streaming.dedup import first_occurrences
 from civiclake.streaming.job import StreamJob
+from civiclake.streaming.sinks import Shelves
 
 OVERDUE_AFTER = timedelta(days=30)
 
-_LIST = layout(unique_key=TEXT, created_date=TIME, agency=TEXT, borough=TEXT, status=TEXT, deliveries=LONG)
+_VERSION = layout(
+    unique_key=TEXT, created_date=TIME, closed_date=TIME, agency=TEXT, borough=TEXT, status=TEXT, deliveries=LONG
+)
+_LIST_SHELF = 0
 
 
 class OpenRequests(StreamJob):
-    """Tracks each key's last delivery in the state store, and keeps those still open in a table filed by month."""
+    """Tracks each key's last delivery in the state store. A batch stores only the versions of its own keys.
+
+    These are applied to the stored list when it is read, and folded into it by every `batches_per_compaction`-th batch.
+    """
+
+    batches_per_compaction = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MonthlyTable(spark, f"{folder}/open", _LIST)
+        self.versions = Shelves(spark, f"{folder}/open", _VERSION)
 
     def seed(self, requests: DataFrame) -> None:
-        """Start the list from staged requests. Call this before the first run."""
-        still_open = requests.where(F.col("unique_key").isNotNull() & F.col("closed_date").isNull())
-        self.table.write(still_open.withColumn("deliveries", F.lit(0).cast(LONG)))
+        """Start the list from staged requests. Call this once, before the first run."""
+        listed = _still_open(requests.dropna(subset="unique_key")).withColumn("deliveries", F.lit(0).cast(LONG))
+        self.versions.write(-1, listed, F.lit(_LIST_SHELF), [_LIST_SHELF])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         version = ["created_date", "closed_date", "agency", "borough", "status"]
@@ -45,30 +54,25 @@ class OpenRequests(StreamJob):
         return current.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the listed rows of the batch's keys by their current versions, if these are open.
-
-        Only months that gain or lose a row are rewritten. The versions are absolute, so a repeat changes nothing.
-        """
-        with held(self.spark, batch) as updates:
-            still_open = updates.where(F.col("closed_date").isNull()).select(*_LIST.names)
-            updated_keys = updates.select("unique_key", F.lit(True).alias("is_updated"))
-            leaves = F.col("is_updated").isNotNull()
-            listed = self.table.read().join(updated_keys, "unique_key", "left")
-            keeps_rows = dict(
-                listed.select("created_date", leaves.alias("changes"), (~leaves).alias("stays"))
-                .union(still_open.select("created_date", F.lit(True), F.lit(True)))
-                .groupBy(month_of("created_date"))
-                .agg(F.some("stays"), F.some("changes").alias("changes"))
-                .where("changes")
-                .drop("changes")
-                .collect()
-            )
-            others = self.table.read(keeps_rows).drop(*MONTH_COLUMNS).join(updated_keys, "unique_key", "left_anti")
-            self.table.write(others.unionByName(still_open))
-            self.table.write_empty([month for month, keeps in keeps_rows.items() if not keeps])
+        """Store the current versions of the batch's keys, closed ones too, since these strike a key off the list."""
+        shelf = (batch_id + 1) % self.batches_per_compaction
+        # Spark saves the state only if the batch is computed, even where its output is already stored.
+        with held(self.spark, batch) as versions:
+            if shelf == _LIST_SHELF:
+                versions = _open_list(self.versions.read(before=batch_id).unionByName(versions))
+            self.versions.write(batch_id, versions, F.lit(shelf), [shelf], keep_others=shelf != _LIST_SHELF)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*MONTH_COLUMNS)
+        return _open_list(self.versions.read()).drop("closed_date")
+
+
+def _still_open(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("closed_date").isNull())
+
+
+def _open_list(versions: DataFrame) -> DataFrame:
+    """A key's version changes only with a further delivery, so the highest count marks the current one."""
+    return _still_open(latest_per_key(versions, ["unique_key"], ["deliveries"]))
 
 
 def flag_overdue(open_requests: DataFrame, as_of: datetime) -> DataFrame:

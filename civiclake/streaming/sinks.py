@@ -1,16 +1,18 @@
 """Parquet tables that micro-batches write to.
 
-A batch that is run again replaces its own output and reads only that of earlier ones, so it counts exactly once.
+A batch that is run again reads only the output of earlier ones, so it counts exactly once.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from civiclake import storage
+from civiclake.schema import BOOLEAN, LONG, layout
 
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
@@ -21,33 +23,65 @@ class _BatchOutput:
     root: str
     schema: StructType
 
-    def _is_finished(self, folder: str) -> bool:
-        return storage.exists(self.spark, f"{folder}/_SUCCESS")
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], **more_columns: DataType) -> DataFrame:
+        schema = StructType([*self.schema, *layout(**more_columns)])
         if not folders:
-            return storage.small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return storage.small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def shelves_in(rows: DataFrame, shelf: Column) -> set[int]:
+    """The values of `shelf` in `rows`. Shelves are spans of time, so the calendar limits their number."""
+    return {row[0] for row in rows.select(shelf).distinct().collect()}
+
 
+class Shelves(_BatchOutput):
+    """A table filed on numbered shelves, such as weeks, of which a batch reads and rewrites only those that it needs.
 
-class BatchLog(_BatchOutput):
-    """A table to which each batch adds one folder."""
+    A shelf is always written whole, so it stays compact. It has two folders that are used in turn, and a small index
+    per batch tells which is current. The table as it was before a batch therefore outlasts that batch.
+    """
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        folder = self._folder(batch_id)
-        rows.select(*self.schema.names).write.options(**_WRITE_OPTIONS).parquet(folder, mode="overwrite")
-        return self._read([folder])
+    def read(self, shelves: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows on all or some `shelves`: after the last finished batch, or before a batch."""
+        sides = self._index(before)
+        wanted = sides.keys() if shelves is None else sides.keys() & shelves
+        folders = [f"{self.root}/shelf={shelf}/side={sides[shelf]}" for shelf in sorted(wanted)]
+        return self._read(folders, _is_bookend=BOOLEAN).where(F.col("_is_bookend").isNull()).drop("_is_bookend")
+
+    def write(
+        self, batch_id: int, rows: DataFrame, shelf: Column, shelves: Collection[int], *, keep_others: bool = True
+    ) -> None:
+        """Replace `shelves` by `rows`, each on its `shelf`. A batch that was stored before is not stored again."""
+        if storage.exists(self.spark, self._index_path(batch_id)):
+            return
+        sides = self._index(before=batch_id)
+        changed = {number: 1 - sides.get(number, 1) for number in shelves}
+        # Spark replaces only the folders that get a row, so each gets a bookend, which no reader sees.
+        bookends = storage.small_table(
+            rows.sparkSession, [(number, True) for number in changed], layout(shelf=LONG, _is_bookend=BOOLEAN)
+        )
+        (
+            rows.select(*self.schema.names, shelf.cast(LONG).alias("shelf"))
+            .unionByName(bookends, allowMissingColumns=True)
+            .withColumn("side", F.col("shelf").isin([number for number in changed if changed[number]]).cast("int"))
+            .hint("rebalance", "shelf")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.root, "overwrite", partitionBy=["shelf", "side"])
+        )
+        index = (sides if keep_others else {}) | changed
+        storage.write_text(self.spark, self._index_path(batch_id), json.dumps(index))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before a batch."""
-        folders = [f"{self.root}/{name}" for name in storage.subfolders(self.spark, self.root)]
-        if before is not None:
-            return self._read([folder for folder in folders if folder < self._folder(before)])
-        return self._read(folders if folders and self._is_finished(folders[-1]) else folders[:-1])
+    def _index_path(self, batch_id: int) -> str:
+        return f"{self.root}/_index/{batch_id}"
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id:010d}"
+    def _index(self, before: int | None) -> dict[int, int]:
+        """The current side of each shelf. Batches are numbered without gaps, and each of them writes."""
+        if before is None:
+            before = max(map(int, storage.file_names(self.spark, f"{self.root}/_index")), default=0) + 1
+        path = self._index_path(before - 1)
+        listed = json.loads(storage.read_text(self.spark, path)) if storage.exists(self.spark, path) else {}
+        return {int(shelf): side for shelf, side in listed.items()}
 
 
 class Snapshots(_BatchOutput):
@@ -71,5 +105,8 @@ class Snapshots(_BatchOutput):
         )
         return self._read([folder for batch_id, folder in states if before is None or batch_id < before][-1:])
 
+    def _is_finished(self, folder: str) -> bool:
+        return storage.exists(self.spark, f"{folder}/_SUCCESS")
+
     def _slots(self) -> list[str]:
         return [f"{self.root}/slot-{number}" for number in range(3)]

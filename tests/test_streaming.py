@@ -5,20 +5,22 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from civiclake.definitions import sql_definitions
-from civiclake.plans.staging import read_requests
+from civiclake.plans.staging import read_requests, typed
 from civiclake.storage import side_by_side
-from civiclake.streaming.closures import ClosureMatcher
+from civiclake.streaming.closures import ClosureMatcher, new_matches
 from civiclake.streaming.episodes import AddressEpisodes
 from civiclake.streaming.ingest import PageIngest
 from civiclake.streaming.monitors import QualityMonitor, SlidingVolume, SlowClosureAlerts
 from civiclake.streaming.monthly_mart import MonthlyMart
 from civiclake.streaming.open_requests import OpenRequests
-from civiclake.streaming.sinks import BatchLog, Snapshots
+from civiclake.streaming.sinks import Shelves, Snapshots
 from tests.awkward import awkward_tables
-from tests.builders import at, data_files, delivery, page, record, requests_of, stored, values, write_parquet
+from tests.builders import at, data_files, delivery, feed_of, page, record, requests_of, stored, values, write_parquet
 from tests.comparing import assert_same_table, run_sql
+from tests.scans import rows_scanned
 
 JANUARY, FEBRUARY = "2025-01-10T10:00:00", "2025-02-10T10:00:00"
 
@@ -65,10 +67,75 @@ def test_snapshots_do_not_pile_up(spark, tmp_path):
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), spark.range(0).schema)
-    log.write(0, spark.range(1))
-    write_parquet(tmp_path / "batch-0000000001" / "part-0.parquet", [{"id": 1}], log.schema)
-    assert values(log.read(), "id") == [0]
+    shelves = Shelves(spark, str(tmp_path), spark.range(0).schema)
+    shelves.write(0, spark.range(1), F.lit(7), [7])
+    write_parquet(tmp_path / "shelf=7" / "side=1" / "part-0.parquet", [{"id": 1}], shelves.schema)
+    assert values(shelves.read(), "id") == [0]
+
+
+def test_shelves_stay_compact_and_can_be_emptied(spark, tmp_path):
+    shelves = Shelves(spark, str(tmp_path), spark.range(0).schema)
+    for batch_id in range(5):
+        rows = shelves.read([0], before=batch_id).union(spark.range(batch_id, batch_id + 1))
+        shelves.write(batch_id, rows, F.lit(0), [0])
+    assert (values(shelves.read(), "id"), len(data_files(tmp_path))) == ([0, 1, 2, 3, 4], 2)
+    shelves.write(5, spark.range(0), F.lit(0), [0])
+    assert shelves.read().isEmpty() and shelves.read(before=5).count() == 5
+
+
+@pytest.mark.parametrize("job_class", [ClosureMatcher, AddressEpisodes, MonthlyMart, OpenRequests])
+def test_a_batch_reads_no_more_as_history_grows(stream, monkeypatch, job_class):
+    def rows_of(*years):
+        if job_class is AddressEpisodes:
+            return [stored(f"{year}{n}", f"{year}-06-01", incident_address="1 ELM") for year in years for n in (1, 2)]
+        times = {year: f"{year}-06-01T00:00:00" for year in years}
+        return [delivery(year, str(year), time, fetched_at=at(time)) for year, time in times.items()]
+
+    read, apply, scanned = Shelves.read, job_class.apply, []
+
+    def measured_read(*args, **options):
+        scanned[-1] += sum(rows_scanned(read(*args, **options)))
+        return read(*args, **options)
+
+    def measured_apply(*args):
+        scanned.append(0)
+        with monkeypatch.context() as patched:
+            patched.setattr(Shelves, "read", measured_read)
+            apply(*args)
+
+    monkeypatch.setattr(job_class, "apply", measured_apply)
+    # The second and the last batch each repeat two years; by the last, ten times the history lies between the two.
+    for years in ([2001, 2002], [2001, 2002], [2000, *range(2003, 2021)], [2000, 2020]):
+        stream.run(job_class, *rows_of(*years))
+    assert scanned[3] == scanned[1]
+
+
+def test_a_busy_request_is_matched_by_several_tasks(spark):
+    rows = [delivery(number, "busy", JANUARY, FEBRUARY if number >= 40 else None) for number in range(80)]
+    deliveries = typed(feed_of(spark, *rows)).select("delivery_id", "unique_key", "fetched_at", "closed_date")
+    matches = new_matches(deliveries.withColumn("is_new", F.col("delivery_id") % 2 == 0), pairs_per_task=50)
+    per_task = values(matches.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 40 * 40 - 20 * 20 and max(per_task) < sum(per_task) / 2
+
+
+def test_the_mart_stream_stays_in_the_jvm_and_keeps_its_state_on_disk(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "inbox" / "rows.parquet", [delivery(1, "a", JANUARY)], MonthlyMart.input_schema)
+    feed = spark.readStream.schema(MonthlyMart.input_schema).parquet(str(tmp_path / "inbox"))
+    query = MonthlyMart(spark, str(tmp_path / "job")).start(feed, availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not any(word in plan for word in ("Pandas", "Python", "Arrow"))
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_compacting_the_open_list_changes_nothing(spark, stream, monkeypatch):
+    monkeypatch.setattr(OpenRequests, "batches_per_compaction", 2)
+    stream.job(OpenRequests).seed(requests_of(spark, stored("old", "2024-06-01"), stored("stays", "2024-06-01")))
+    stream.run(OpenRequests, delivery(1, "old", JANUARY, FEBRUARY), delivery(2, "new", JANUARY))
+    assert values(stream.run(OpenRequests, delivery(3, "new", JANUARY, FEBRUARY), crash=True), "unique_key") == ["stays"]
+    assert stream.job(OpenRequests).versions.read().count() == 1
+    assert values(stream.run(OpenRequests, delivery(4, "old", JANUARY)), "unique_key") == ["old", "stays"]
 
 
 def test_pages_are_upserted_once_and_the_highest_page_wins(stream, tmp_path):
