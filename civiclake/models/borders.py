@@ -1,6 +1,7 @@
 """District borders: learning the present ones from located requests, and drawing new ones around demand."""
 
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,15 @@ from civiclake.functions.places import (
     METRES_PER_DEGREE_LONGITUDE,
     is_residential_board,
     is_unresolved_board,
+    metres,
 )
 from civiclake.operators.grids import spread_to_neighbours
 from civiclake.operators.ranking import best_by
-from civiclake.schema import DOUBLE, INT, LONG, TEXT, layout
-from civiclake.storage import materialize, small_table
+from civiclake.schema import DOUBLE, LONG, TEXT, layout
+from civiclake.storage import materialize, small_table, stored
 
-# Every task gets all centres, so their number is checked. A city has under a hundred districts.
-MAX_ZONES = 100_000
+# Up to so many centres are sent to every task. More stay in a table, and meet the requests on a grid.
+MAX_SHIPPED_CENTRES = 5_000
 
 # Few enough to stay in the processor's cache.
 _DISTANCES_PER_BLOCK = 12_000
@@ -77,43 +79,84 @@ def _on_every_grid(cells: DataFrame) -> DataFrame:
     )
 
 
-def demand_zones(located: DataFrame, iterations: int = 10, min_requests: int = 5) -> DataFrame:
+@stored
+def demand_zones(
+    located: DataFrame, iterations: int = 10, min_requests: int = 5, max_shipped: int = MAX_SHIPPED_CENTRES
+) -> DataFrame:
     """Redraw the residential districts by k-means, starting from their present centres of demand.
 
-    Requests are counted per position first; each iteration is then one scan that shuffles a row per zone and task.
+    Requests are counted per position first. `max_shipped` only decides how positions find their nearest centre.
     """
     positions = materialize(located.groupBy("latitude", "longitude", "community_board").count())
+    own = positions.where(is_residential_board()).withColumn("zone_name", F.col("community_board"))
+    zones = materialize(_tallies(own).where(F.col("requests") >= min_requests))
+    settle = _settle_few if zones.count() <= max_shipped else _settle_many
+    return settle(positions, zones, iterations)
+
+
+def _tallies(assigned: DataFrame) -> DataFrame:
+    """The zones that have positions, with the mean of these as their centre."""
     count = F.col("count")
     # Rounding far below a millimetre keeps the order of summing from deciding between equal centres.
-    centre = [F.round(F.sum(F.col(axis) * count) / F.sum(count), 12).alias(axis) for axis in ("latitude", "longitude")]
-    requests = F.sum(count).alias("requests")
-
-    boards = positions.where(is_residential_board()).groupBy("community_board").agg(*centre, requests)
-    starts = boards.where(F.col("requests") >= min_requests).head(MAX_ZONES + 1)
-    if len(starts) > MAX_ZONES:
-        raise ValueError(f"More than {MAX_ZONES} districts; clean up the labels first.")
-    names = sorted(row.community_board for row in starts)
-    centres = {zone: (row.latitude, row.longitude) for zone, row in enumerate(sorted(starts))}
-
-    is_own_board = F.col("community_board") == F.get(F.lit(names), F.col("zone"))
-    stayed = F.sum(F.when(is_own_board, count).otherwise(0)).alias("stayed")
-    tallies = {}
-    for _ in range(iterations if centres else 0):
-        assigned = positions.withColumn("zone", _nearest(np.array(list(centres.values()))))
-        zones = assigned.groupBy("zone").agg(*centre, requests, stayed).collect()
-        tallies = {row.zone: (row.requests, row.stayed) for row in zones}
-        moved = centres | {row.zone: (row.latitude, row.longitude) for row in zones}
-        if moved == centres:
+    centre = (F.round(F.sum(F.col(axis) * count) / F.sum(count), 12) for axis in ("latitude", "longitude"))
+    stayed = F.sum(F.when(F.col("community_board") == F.col("zone_name"), count).otherwise(0))
+    return assigned.groupBy("zone_name").agg(*centre, F.sum(count), stayed).toDF(*_ZONES_SCHEMA.names)
+
+
+def _settle_few(positions: DataFrame, zones: DataFrame, iterations: int) -> DataFrame:
+    """Each iteration is one scan that shuffles a row per zone and task."""
+    rows = sorted(zones.collect())
+    for _ in range(iterations if rows else 0):
+        before = [row[:3] for row in rows]
+        nearest = _nearest(pa.array([row[0] for row in rows]), np.array([row[1:3] for row in rows]))
+        tallies = {row.zone_name: row for row in _tallies(positions.withColumn("zone_name", nearest)).collect()}
+        rows = [tallies.get(centre[0], (*centre, 0, 0)) for centre in before]
+        if [row[:3] for row in rows] == before:
             break
-        centres = moved
-    rows = [(names[zone], *position, *tallies.get(zone, (0, 0))) for zone, position in centres.items()]
-    return small_table(located.sparkSession, rows, _ZONES_SCHEMA)
+    return small_table(positions.sparkSession, rows, _ZONES_SCHEMA)
+
+
+def _settle_many(positions: DataFrame, zones: DataFrame, iterations: int) -> DataFrame:
+    for _ in range(iterations):
+        assigned = _assign_on_grids(positions, zones)
+        tallies = materialize(_tallies(assigned), replacing=assigned)
+        deserted = zones.join(tallies, "zone_name", "left_anti").select(*zones.columns[:3], F.lit(0), F.lit(0))
+        zones = materialize(tallies.union(deserted), replacing=zones)
+    return zones
+
+
+@stored
+def _assign_on_grids(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each position with its nearest zone, looked for in the cells around it on ever coarser grids.
+
+    Those cells hold every centre that is less than a cell's width away, so the nearest of them is then the answer.
+    """
+    distance = metres(F.col("latitude") - F.col("centre_latitude"), F.col("longitude") - F.col("centre_longitude"))
+    settled, width = [], 4 * _FINEST_CELL_METRES
+
+    def cell(prefix: str) -> dict[str, Column]:
+        return {
+            "row": F.floor(F.col(f"{prefix}latitude") * METRES_PER_DEGREE_LATITUDE / width),
+            "column": F.floor(F.col(f"{prefix}longitude") * METRES_PER_DEGREE_LONGITUDE / width),
+        }
+
+    while not positions.isEmpty():
+        centres = spread_to_neighbours(zones.withColumns(cell("centre_")), "row", "column")
+        found = materialize(
+            positions.withColumns(cell(""))
+            .join(centres, ["row", "column"], "left")
+            .groupBy(*positions.columns)
+            .agg(best_by(F.when(distance < width, F.col("zone_name")), -distance).alias("zone_name"))
+        )
+        settled.append(found.dropna(subset="zone_name"))
+        positions, width = found.where(F.col("zone_name").isNull()).drop("zone_name"), 4 * width
+    return reduce(DataFrame.union, settled)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The index of the centre nearest to each row; of several, the first."""
+def _nearest(names: pa.Array, centres: np.ndarray) -> Column:
+    """The name of the centre nearest to each row; of several, the first."""
 
-    @F.arrow_udf(INT)
+    @F.arrow_udf(TEXT)
     def nearest(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
         positions = np.column_stack([latitude, longitude])
         indexes = []
@@ -121,6 +164,6 @@ def _nearest(centres: np.ndarray) -> Column:
             north = (block[:, :1] - centres[:, 0]) * METRES_PER_DEGREE_LATITUDE
             east = (block[:, 1:] - centres[:, 1]) * METRES_PER_DEGREE_LONGITUDE
             indexes.append((north * north + east * east).argmin(axis=1))
-        return pa.array(np.concatenate(indexes), pa.int32())
+        return names.take(np.concatenate(indexes))
 
     return nearest("latitude", "longitude")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DAYS_PER_YEAR = 365.25
 # A trend cannot be told from a yearly cycle in less time than this.
 TWO_YEARS = 730
+# With nine months of history, season and trend are penalised 10,000 times as hard as with two years.
+_DOUBT_POWER = 32
 
 
 def with_calendar(days: DataFrame) -> DataFrame:
@@ -17,16 +19,20 @@ def with_calendar(days: DataFrame) -> DataFrame:
 
 
 def seasonal_design(series: pd.DataFrame, known_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns for level, weekday and, given enough history, season and trend; and a ridge penalty for each."""
+    """Columns for level, weekday, season and trend; and a ridge penalty for each.
+
+    Part of a year says little about season and trend, so their penalties rise steeply as the history gets shorter.
+    """
     years = series["years"].to_numpy()
-    blocks = [(np.ones((len(series), 1)), 0.0), (np.eye(7)[series["weekday"]], 10.0)]
-    if known_days >= DAYS_PER_YEAR:
-        angles = 2 * np.pi * np.outer(years, [1, 2])
-        blocks += [
-            (np.column_stack([np.sin(angles), np.cos(angles)]), 20.0),
-            (np.eye(12)[series["month"] - 1], 400.0),
-            ((years - years.mean())[:, None], 100.0),
-        ]
+    angles = 2 * np.pi * np.outer(years, [1, 2])
+    doubt = 1 + (DAYS_PER_YEAR / max(known_days, 1)) ** _DOUBT_POWER
+    blocks = [
+        (np.ones((len(series), 1)), 0.0),
+        (np.eye(7)[series["weekday"]], 10.0),
+        (np.column_stack([np.sin(angles), np.cos(angles)]), 20.0 * doubt),
+        (np.eye(12)[series["month"] - 1], 400.0 * doubt),
+        ((years - years.mean())[:, None], 100.0 * doubt),
+    ]
     penalties = np.concatenate([np.full(columns.shape[1], penalty) for columns, penalty in blocks])
     return np.column_stack([columns for columns, _ in blocks]), penalties
 

@@ -1,102 +1,152 @@
-"""Models of districts against complaint types, fitted on the cross table of the two."""
+"""Models of districts against complaint types.
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+Both are fitted by joins and aggregations on the cells of their cross table that are not empty. No matrix is ever
+formed and only a few numbers per iteration are collected, so stray district codes cost no more than their requests.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.places import is_residential_board
 from civiclake.plans.staging import valid_requests
-from civiclake.schema import DOUBLE, LONG, TEXT, layout
-from civiclake.storage import materialize, small_table
-
-# The cross table grows with the number of labels, not of requests. Far more than a city has means the labels are noise.
-MAX_CROSS_TABLE_CELLS = 20_000_000
-
-_EFFECTS_SCHEMA = layout(factor=TEXT, factor_value=TEXT, valid_requests=LONG, multiplier=DOUBLE)
-_PEERS_SCHEMA = layout(community_board=TEXT, requests=LONG, peer_group=TEXT, distance=DOUBLE)
-_MAX_STARTS = 64
+from civiclake.storage import materialize, stored
 
+BOARD, TYPE = "community_board", "complaint_type"
 
-def cross_tables(cells: DataFrame, *measures: str) -> list[pd.DataFrame]:
-    """Each measure of `cells` as a matrix of districts, in order, by complaint types. Its size is checked first."""
-    cells = materialize(cells)
-    boards, types = cells.agg(F.count_distinct("community_board"), F.count_distinct("complaint_type") + 1).first()
-    if boards * max(boards, types) > MAX_CROSS_TABLE_CELLS:
-        raise ValueError(f"{boards} districts by {types} complaint types are too many; clean up the labels first.")
-    local = cells.toArrow().to_pandas().set_index(["community_board", "complaint_type"])
-    return [local[measure].unstack(fill_value=0).sort_index() for measure in measures]
+# The effects have converged once no district's mean residual is larger than this.
+_TOLERANCE = 1e-12
+_STARTS = 8
+# Squared distances are rounded to so many decimals. Profiles that are closer than that count as equal.
+_DECIMALS = 14
 
 
+@stored
 def two_way_effects(requests: DataFrame) -> DataFrame:
     """Least-squares effects of district and complaint type on log response time, as multipliers.
 
-    Type effects are eliminated from the normal equations, which leaves one equation per district. Their solution of
-    least request-weighted length is the one whose effects average 0 in every set of districts that share types.
+    Type effects are eliminated from the normal equations, which leaves one equation per district. These are solved
+    by conjugate gradients, preconditioned with the districts' requests. Starting from zero, every step keeps the
+    request-weighted mean effect at 0 in each set of districts that share types.
     """
-    cells = (
+    n = F.col("requests")
+    cells = materialize(
         valid_requests(requests)
-        .where(is_residential_board() & F.col("complaint_type").isNotNull())
-        .groupBy("community_board", "complaint_type")
-        .agg(F.count("*").alias("requests"), F.sum(F.log1p("response_time")).alias("total"))
+        .where(is_residential_board() & F.col(TYPE).isNotNull())
+        .groupBy(BOARD, TYPE)
+        .agg(F.count("*").alias("requests"), F.avg(F.log1p("response_time")).alias("mean"))
     )
-    counts, totals = cross_tables(cells, "requests", "total")
-    n, y = counts.to_numpy(float), totals.to_numpy(float)
-    per_board, per_type = n.sum(axis=1), n.sum(axis=0)
-
-    scale = np.sqrt(per_board)
-    system = np.eye(len(n)) - (n / per_type) @ n.T / np.outer(scale, scale)
-    eigenvalues, basis = np.linalg.eigh(system)
-    solvable = eigenvalues > 1e-12
-    right_side = (y.sum(axis=1) - n @ (y.sum(axis=0) / per_type)) / scale
-    board_effects = basis[:, solvable] @ (right_side @ basis[:, solvable] / eigenvalues[solvable]) / scale
-    type_effects = (y.sum(axis=0) - board_effects @ n) / per_type
-
-    factors = [(counts.index, per_board, board_effects), (counts.columns, per_type, type_effects)]
-    rows = [
-        (labels.name, label, int(size), float(np.exp(effect)))
-        for labels, sizes, effects in factors
-        for label, size, effect in zip(labels, sizes, effects, strict=True)
-    ]
-    return small_table(requests.sparkSession, rows, _EFFECTS_SCHEMA)
+    boards = _solve_for_boards(cells)
+    types = cells.join(boards.select(BOARD, "effect"), BOARD).groupBy(TYPE)
+    types = types.agg(F.sum(n).alias("requests"), _weighted_mean(F.col("mean") - F.col("effect")).alias("effect"))
+    board_rows, type_rows = (
+        rows.select(F.lit(factor), factor, n, F.exp("effect")) for factor, rows in ((BOARD, boards), (TYPE, types))
+    )
+    return board_rows.union(type_rows).toDF("factor", "factor_value", "valid_requests", "multiplier")
+
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(F.col("requests") * value) / F.sum("requests")
 
+
+def _beyond_types(cells: DataFrame, value: str, *carried: str) -> DataFrame:
+    """Per district: its `requests`, and the mean `excess` of its cells' `value` over the means of their types."""
+    means = cells.groupBy(TYPE).agg(_weighted_mean(F.col(value)).alias("type_mean"))
+    excess = _weighted_mean(F.col(value) - F.col("type_mean")).alias("excess")
+    return cells.join(means, TYPE).groupBy(BOARD, *carried).agg(F.sum("requests").alias("requests"), excess)
+
+
+def _solve_for_boards(cells: DataFrame) -> DataFrame:
+    n, effect, residual, direction, excess = map(F.col, ("requests", "effect", "residual", "direction", "excess"))
+    saved = materialize(_beyond_types(cells, "mean"))
+    boards = saved.select(BOARD, n, F.lit(0.0).alias("effect"), excess.alias("residual"), F.lit(0.0).alias("direction"))
+    previous_norm = float("inf")
+    while True:
+        norm, worst = boards.agg(F.sum(n * residual * residual), F.max(F.abs(residual))).first()
+        if worst is None or worst < _TOLERANCE:
+            return boards
+        aimed = boards.select(BOARD, effect, residual, (residual + norm / previous_norm * direction).alias("direction"))
+        applied = _beyond_types(cells.join(aimed, BOARD), "direction", "effect", "residual", "direction")
+        saved = materialize(applied, replacing=saved)
+        step = norm / saved.agg(F.sum(n * direction * excess)).first()[0]
+        boards = saved.withColumns({"effect": effect + step * direction, "residual": residual - step * excess})
+        previous_norm = norm
+
+
+@stored
 def peer_groups(requests: DataFrame, groups: int = 5, min_requests: int = 10) -> DataFrame:
-    """Cluster the residential districts by their mix of complaint types. A group is named after its first district."""
-    cells = requests.where(is_residential_board()).groupBy("community_board", "complaint_type").count()
-    (counts,) = cross_tables(cells, "count")
-    sizes = counts.sum(axis=1)
-    sizes = sizes[sizes >= min_requests]
-    if sizes.empty:
-        return small_table(requests.sparkSession, [], _PEERS_SCHEMA)
-
-    profiles = counts.loc[sizes.index].div(sizes, axis=0).to_numpy()
-    groups = min(groups, len(np.unique(profiles, axis=0)))
-    attempts = (_k_means(profiles, groups, np.random.default_rng(seed)) for seed in range(_MAX_STARTS))
-    labels, squares = min(attempts, key=lambda attempt: attempt[1].sum())
-    names = sizes.index.to_series().groupby(labels).transform("first")
-    rows = zip(sizes.index, sizes.tolist(), names, np.sqrt(squares).tolist(), strict=True)
-    return small_table(requests.sparkSession, rows, _PEERS_SCHEMA)
-
-
-def _k_means(points: np.ndarray, groups: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's group and squared distance to the group's mean, from a k-means++ start.
-
-    Points move one at a time. The last one in a group is at its mean and has no reason to leave, so none runs empty.
+    """Cluster the residential districts by their mix of complaint types. A group is named after its first district.
+
+    Several runs of k-means go side by side, and the tightest wins. Each begins with a single group. While it has too
+    few, one district founds a new group after each step, drawn as in k-means++ by its squared distance.
     """
+    dimension = F.to_json(F.array(TYPE)).alias("dimension")
+    cells = materialize(requests.where(is_residential_board()).groupBy(BOARD, dimension).count())
+    sizes = cells.groupBy(BOARD).agg(F.sum("count").alias("requests")).where(F.col("requests") >= min_requests)
+    share = (F.col("count") / F.col("requests")).alias("share")
+    profiles = materialize(cells.join(sizes, BOARD).select(BOARD, "dimension", share))
+
+    start, square = F.col("start"), F.col("square")
+    members = sizes.select(BOARD, F.explode(F.lit(list(range(_STARTS)))).alias("start"), F.lit(0).alias("group"))
+    saved, previous, step = None, None, 0
+    while True:
+        step += 1
+        saved = materialize(_nearest_groups(profiles, members), replacing=saved)
+        luck = -F.log((F.pmod(F.xxhash64(start, F.lit(step), BOARD), 2**30) + 0.5) / 2**30)
+        runs = sorted(
+            saved.groupBy(start)
+            .agg(
+                F.bit_xor(F.xxhash64(BOARD, "group")).alias("grouping"),
+                _exact_sum(square).alias("squares"),
+                F.size(F.collect_set("group")).alias("groups"),
+                F.max_by(BOARD, F.when(square > 0, square / luck)).alias("founder"),
+            )
+            .collect()
+        )
+        founders = [run.founder if run.groups < groups else None for run in runs]
+        groupings = [run.grouping for run in runs] if set(founders) <= {None} else None
+        if groupings is not None and groupings == previous:
+            break
+        is_founder = F.col(BOARD) == F.get(F.lit(founders).cast("array<string>"), start)
+        members = saved.select(BOARD, start, F.when(is_founder, step).otherwise(F.col("group")).alias("group"))
+        previous = groupings
+
+    best = saved.where(start == min(((run.squares, run.start) for run in runs), default=(0, 0))[1])
+    return (
+        best.join(best.groupBy("group").agg(F.min(BOARD).alias("peer_group")), "group")
+        .join(sizes, BOARD)
+        .select(BOARD, "requests", "peer_group", F.sqrt(square).alias("distance"))
+    )
 
-    def squares_to(centres: list[np.ndarray]) -> np.ndarray:
-        return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
-    seeds = [random.choice(points)]
-    while len(seeds) < groups:
-        nearest = squares_to(seeds).min(axis=1)
-        seeds.append(random.choice(points, p=nearest / nearest.sum()))
-    labels = squares_to(seeds).argmin(axis=1)
-    while True:
-        squares = squares_to([points[labels == group].mean(axis=0) for group in range(groups)])
-        own = squares[np.arange(len(points)), labels]
-        gains = np.sqrt(own) - np.sqrt(squares.min(axis=1))
-        if gains.max() < 1e-12:
-            return labels, own
-        labels[gains.argmax()] = squares[gains.argmax()].argmin()
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up to the same in any order, so repeated runs agree even where distances tie."""
+    return F.sum(value.cast("decimal(28, 22)")).cast("double")
+
+
+def _nearest_groups(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """For each district and start: the `group` with the nearest mean, and the `square` of the distance to it.
+
+    That is |x|² - 2 x·m + |m|². The last term enters the product as one more dimension, in which every x is 1.
+    """
+    group, extra = ["start", "group"], F.lit("").alias("dimension")
+    mean = F.col("total") / F.col("count")
+    means = (
+        profiles.join(members, BOARD)
+        .groupBy(*group, "dimension")
+        .agg(_exact_sum(F.col("share")).alias("total"))
+        .join(members.groupBy(*group).count(), group)
+    )
+    norms = means.groupBy(*group, extra).agg(_exact_sum(mean * mean))
+    factors = means.select(*group, "dimension", (-2 * mean).alias("factor")).union(norms)
+    own_norms = profiles.groupBy(BOARD).agg(_exact_sum(F.pow("share", 2)).alias("norm"))
+    return (
+        profiles.union(own_norms.select(BOARD, extra, F.lit(1.0)))
+        .join(factors, "dimension")
+        .groupBy(BOARD, *group)
+        .agg(_exact_sum(F.col("share") * F.col("factor")).alias("rest"))
+        .groupBy(BOARD, "start")
+        .agg(F.min(F.struct(F.round("rest", _DECIMALS), "group", "rest")).alias("best"))
+        .join(own_norms, BOARD)
+        .select(BOARD, "start", "best.group", F.abs(F.round(F.col("norm") + F.col("best.rest"), _DECIMALS)))
+        .toDF(BOARD, *group, "square")
+    )

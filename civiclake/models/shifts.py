@@ -37,22 +37,23 @@ _SHIFT_SCHEMA = layout(
 )
 
 
-def lasting_shifts(requests: DataFrame, log: DataFrame) -> DataFrame:
+def lasting_shifts(requests: DataFrame, log: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """The dates from which a complaint type's volume stayed `level_ratio` times what it would have been.
 
     Spellings of a type are pooled, so a relabelling is no shift. New rules often affect a whole agency, whose total
     shows them more clearly than its rarer types do; so agencies are searched first, and their dates are then tested
-    for each type that they mostly handle. Nothing is reported from under two years of history.
+    for each type that they mostly handle. A level counts as lasting after `min_days`, so that much history must lie
+    on either side of a shift. With under two years in all, `may_be_seasonal` warns that a season cannot be ruled out.
     """
     kind, day = normal_form("complaint_type").alias("kind"), day_of("created_date").alias("calendar_day")
     counts = materialize(requests.groupBy("agency", kind, day).agg(F.count("*").alias("requests")))
     span = date_span(counts, "calendar_day")
     both = counts.unpivot(["calendar_day", "requests"], ["agency", "kind"], "level", "name")
     days = without_gaps(fill_calendar(both, ["level", "name"], "calendar_day", span), log, span)
-    series = with_calendar(days).where(F.lit(span.days >= TWO_YEARS))
+    series = with_calendar(days)
 
     agencies = series.where(F.col("level") == "agency").withColumn("is_given", F.lit(False))
-    agency_dates = _search(agencies, Z_FOR_AN_AGENCY).withColumnRenamed("name", "agency")
+    agency_dates = _search(agencies, Z_FOR_AN_AGENCY, min_days).withColumnRenamed("name", "agency")
     given_dates = (
         counts.groupBy("kind", "agency")
         .agg(F.sum("requests").alias("requests"))
@@ -62,21 +63,23 @@ def lasting_shifts(requests: DataFrame, log: DataFrame) -> DataFrame:
         .select("name", F.col("change_date").alias("calendar_day"), F.lit(True).alias("is_given"))
     )
     types = series.where(F.col("level") == "kind").join(given_dates, ["name", "calendar_day"], "left")
-    return _search(types.fillna(False, ["is_given"]), Z_FOR_A_TYPE).withColumnRenamed("name", "complaint_type")
+    shifts = _search(types.fillna(False, ["is_given"]), Z_FOR_A_TYPE, min_days)
+    flagged = shifts.withColumn("may_be_seasonal", F.lit(span.days < TWO_YEARS))
+    return flagged.withColumnRenamed("name", "complaint_type")
 
 
-def _search(series: DataFrame, min_z_score: float) -> DataFrame:
+def _search(series: DataFrame, min_z_score: float, min_days: int) -> DataFrame:
     """The shifts of each series. It is as long as the calendar, and is searched in one task."""
 
     def search_one(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        shifts = _find_steps(days.sort_values("calendar_day", ignore_index=True), min_z_score)
+        shifts = _find_steps(days.sort_values("calendar_day", ignore_index=True), min_z_score, min_days)
         return pd.DataFrame([(*key, *shift) for shift in shifts], columns=_SHIFT_SCHEMA.names)
 
     shifts = series.groupBy("name").applyInPandas(search_one, _SHIFT_SCHEMA)
     return shifts.where(~F.col("level_ratio").between(1 / MIN_RATIO, MIN_RATIO))
 
 
-def _find_steps(series: pd.DataFrame, min_z_score: float) -> Iterator[tuple]:
+def _find_steps(series: pd.DataFrame, min_z_score: float, min_days: int) -> Iterator[tuple]:
     """Add the most significant step to the seasonal model for as long as there is one, and describe the steps."""
     counts, days = series["requests"].to_numpy(float), np.arange(len(series))
     if not counts.any():
@@ -88,7 +91,7 @@ def _find_steps(series: pd.DataFrame, min_z_score: float) -> Iterator[tuple]:
         coefficients, calmed = fit_counts(design, counts, penalties)
         scores = _step_scores(design, calmed, np.exp(design @ coefficients), penalties)
         for edge in (0, *found, len(days)):
-            scores[np.abs(days - edge) < MIN_DAYS] = 0
+            scores[np.abs(days - edge) < min_days] = 0
         start = int(np.abs(scores / needed).argmax())
         if abs(scores[start]) < needed[start]:
             break

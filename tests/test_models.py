@@ -13,7 +13,7 @@ from civiclake.models import borders, districts, outcomes, queries, volume
 from civiclake.models.shifts import lasting_shifts
 from civiclake.plans.staging import locate
 from civiclake.schema import LOG_SCHEMA, LONG, TEXT, TIME, layout
-from civiclake.storage import side_by_side, small_table
+from civiclake.storage import materialize, side_by_side, small_table
 from tests.builders import frame, lake_of, requests_of, stored, values
 from tests.comparing import assert_same_table, select
 
@@ -125,6 +125,25 @@ def test_equal_profiles_share_a_peer_group(spark):
     assert values(groups, "community_board", "peer_group", "distance") == [("A", "A", 0), ("B", "A", 0), ("C", "C", 0)]
 
 
+def test_ten_thousand_stray_district_codes_are_just_more_rows(spark):
+    def closed(key, board, kind, minutes):
+        return stored(key, "2024-01-01", f"2024-01-01T00:{minutes:02}:00", community_board=board, complaint_type=kind)
+
+    regular = [
+        closed(f"{board}{n}", board, "Leak" if n < 2 * place else "Rats", 3)
+        for place, board in enumerate("ABCDEF")
+        for n in range(10)
+    ]
+    strays = [closed(f"stray {n}", f"odd {n}", "Leak", 7 if n % 2 else 1) for n in range(10_000)]
+    requests = materialize(requests_of(spark, *regular, *strays))
+
+    effects = dict(values(districts.two_way_effects(requests), "factor_value", "multiplier"))
+    strays_effects = {f"odd {n}": 2 if n % 2 else 0.5 for n in range(10_000)}
+    assert effects == pytest.approx({**dict.fromkeys("ABCDEF", 1), "Leak": 4, "Rats": 4, **strays_effects})
+    groups = values(districts.peer_groups(requests), "community_board", "peer_group")
+    assert [board for board, _ in groups] == list("ABCDEF") and len({group for _, group in groups}) == 5
+
+
 @pytest.mark.parametrize(("scale", "min_accuracy"), [("sf0.001", 0.7), ("sf0.01", 0.85)])
 def test_districts_are_recognised_from_coordinates(spark, data_root, scale, min_accuracy):
     asked = local(
@@ -162,6 +181,16 @@ def test_zones_follow_ten_row_level_iterations(spark, data_dir):
     assert list(found.from_own_board) == [(zones[rows.community_board == name] == name).sum() for name in centres.index]
 
 
+def test_zones_are_the_same_when_their_centres_are_too_many_to_ship(spark):
+    places = [("A", "40.7", "-74"), ("B", "40.7", "-74"), ("C", "40.71", "-73.99")] * 5 + [(None, "40.9", "-73.7")]
+    rows = [
+        stored(str(n), "2024-01-01", community_board=board, latitude=north, longitude=east)
+        for n, (board, north, east) in enumerate(places)
+    ]
+    located = locate(lake_of(spark, *rows))
+    assert_same_table(*(borders.demand_zones(located, iterations=2, max_shipped=most) for most in (2, 3)))
+
+
 def test_trends_match_a_regression_on_the_whole_calendar(spark, data_dir):
     rows = local(data_dir, "SELECT coalesce('type ' || complaint_type, 'none') AS kind, created_day FROM requests")
     days = pd.date_range(rows.created_day.min(), rows.created_day.max())
@@ -254,3 +283,12 @@ def test_an_agency_wide_shift_is_found_in_its_rare_types_too(spark):
     requests = daily_requests(spark, "complaint_type", counts).withColumn("agency", F.lit("AAA"))
     found = lasting_shifts(requests, frame(spark, [], LOG_SCHEMA))
     assert values(found, "complaint_type", "is_agency_wide") == [("COMMON", True), ("RARE", True)]
+
+
+@pytest.mark.parametrize(("days", "ratio"), [(240, 2), (500, 2), (729, 10), (730, 10)])
+def test_a_shift_is_found_in_a_short_history_and_flagged(spark, days, ratio):
+    counts = np.random.default_rng(3).poisson(np.where(np.arange(days) >= days // 2, 20 * ratio, 20))
+    requests = daily_requests(spark, "complaint_type", {"Rats": counts}).withColumn("agency", F.lit(None).cast(TEXT))
+    (shift,) = lasting_shifts(requests, frame(spark, [], LOG_SCHEMA)).collect()
+    assert (shift.change_date - date(2022, 1, 1)).days == pytest.approx(days // 2, abs=5)
+    assert (shift.level_ratio, shift.may_be_seasonal) == (pytest.approx(ratio, rel=0.2), days < 730)
