@@ -1,16 +1,9 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once. Spark would otherwise repeat it for each element inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def array_sum(numbers: Column, kind: str = "double") -> Column:
     """The sum of an array, as `kind`."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)

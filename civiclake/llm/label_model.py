@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 PASS, FLAG, ABSTAIN = 0, 1, 2
 
-# Before any data, a voter is believed to flag 1 in 50 innocent documents and 2 in 4 of the others, and 1 document in
+# Before any data, a voter is believed to flag 1 in 100 innocent documents and 1 in 5 of the others, and 1 document in
 # 10 to deserve a flag. These imagined documents decide which class is which, and all that small inputs leave open.
-_IMAGINED_VOTES = np.array([[49.0, 1.0], [2.0, 2.0]])
+_IMAGINED_VOTES = np.array([[99.0, 1.0], [4.0, 1.0]])
 _IMAGINED_CLASSES = np.array([9.0, 1.0])
 # Documents that a voter needs beside one vote of its parent to depart halfway from its overall chances.
 _SHRINKAGE = 5.0
@@ -27,6 +27,7 @@ _SHRINKAGE = 5.0
 _MIN_CHANCE = 0.002
 # Two voters count as correlated from this class-conditional mutual information on, in nats.
 _MIN_INFORMATION = 1e-3
+_MAX_FORESTS = 5
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
@@ -101,9 +102,15 @@ def fit_patterns(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, *, c
                 break
         return model, classes
 
-    first_guess = 1 - 0.4 ** (votes == FLAG).sum(axis=1)
+    first_guess = np.minimum((votes == FLAG).sum(axis=1) / 2, 1)
     model, classes = converge(shares(first_guess), np.zeros((votes.shape[1],) * 2))
-    return converge(classes, _mutual_information(votes, classes * counts))[0] if correlated else model
+    # Correlations are measured within the classes, and in turn correct them.
+    for _ in range(_MAX_FORESTS if correlated else 0):
+        parents = model.parents
+        model, classes = converge(classes, _mutual_information(votes, classes * counts))
+        if np.array_equal(model.parents, parents):
+            break
+    return model
 
 
 def _cross_table(one: np.ndarray, other: np.ndarray, documents: np.ndarray) -> np.ndarray:

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.columns import array_sum, bind
+from civiclake.functions import bind
+from civiclake.llm.columns import array_sum
 from civiclake.llm.dom import Forest, Hint
 from civiclake.llm.spread import salted_join
 from civiclake.llm.words import chunks, text_udf, utf8_bytes
@@ -45,8 +46,9 @@ SUFFIXES = {
 _GRAM_BYTES = 3
 _HASH_BITS = 16
 _SMOOTHING = 0.01
-# A prior is worth so many pages to the level below it, and no host or domain is worth more to the level above.
-_PRIOR_PAGES = 5.0
+# Most sites keep to one language, so a prior is worth only so many pages to the level below it. No host or domain is
+# worth more than that to the level above.
+_PRIOR_PAGES = 2.0
 # How often a declaration or a country suffix is right, until the pages show otherwise.
 _ASSUMED_RELIABILITY = 0.8
 

@@ -21,13 +21,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.llm.columns import array_sum, bind
+from civiclake.functions import bind
+from civiclake.llm.columns import array_sum
 from civiclake.storage import materialize
 
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """Leftmost non-overlapping matches of `regex` count, as a whole, if their `group` has `min_length` characters."""
+    """In each leftmost non-overlapping match of `regex`, the `group` is a secret if it has `min_length` characters.
+
+    The group must end where the match ends.
+    """
 
     kind: str
     regex: str
@@ -142,14 +146,14 @@ def _untested(_: Column) -> Column:
 
 
 def _spans(text: Column, pattern: SecretPattern, test: Callable[[Column], Column]) -> Column:
-    """The places of a pattern's matches, which follow from the lengths of the matches and of the gaps between them."""
+    """The places of a pattern's secrets, which follow from the lengths of the matches and of the gaps between them."""
     regex = F.lit(pattern.regex)
 
     def span(match: Column, end: Column) -> Column:
-        start, kind = end - F.length(match), F.lit(KINDS.index(pattern.kind))
-        fields = bind(test(match), lambda found: F.struct(start, kind, end, found.encoding, found.p_value))
-        is_long_enough = F.length(F.regexp_extract(match, pattern.regex, pattern.group)) >= pattern.min_length
-        return F.when(is_long_enough, fields.cast(_SPAN))
+        secret = F.regexp_extract(match, pattern.regex, pattern.group)
+        start, kind = end - F.length(secret), F.lit(KINDS.index(pattern.kind))
+        fields = bind(test(secret), lambda found: F.struct(start, kind, end, found.encoding, found.p_value))
+        return F.when(F.length(secret) >= pattern.min_length, fields.cast(_SPAN))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(matches))
@@ -252,14 +256,15 @@ def _symbol_uniformity(symbols: Column, size: Column) -> Column:
 
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:
-    """Pearson's test with the alphabet pooled into capitals, small letters and the rest, for power on short tokens."""
+    """Pearson's test with the alphabet pooled into capitals, small letters and the rest; null if it is all of one."""
 
     def share(characters: Column, members: str) -> Column:
         return F.regexp_count(characters, F.lit(members)) / F.length(characters)
 
     def p_value(terms: Column) -> Column:
         statistic = F.length(token) * array_sum(terms)
-        return F.when(F.size(terms) == 3, F.exp(-statistic / 2)).otherwise(_both_tails(F.sqrt(statistic)))
+        classes = F.size(terms)
+        return F.when(classes == 3, F.exp(-statistic / 2)).when(classes == 2, _both_tails(F.sqrt(statistic)))
 
     def term(members: str) -> Column:
         return bind(share(alphabet, members), lambda due: F.try_divide(F.pow(share(token, members) - due, 2), due))
@@ -286,9 +291,11 @@ def _serial_correlation(symbols: Column, size: Column) -> Column:
 
 
 def _fisher(*p_values: Column) -> Column:
-    """The chance that a product of so many uniform p-values is as small as theirs."""
+    """The chance that a product of as many uniform p-values as are not null is as small as theirs."""
 
-    def tail(surprise: Column) -> Column:
-        return F.exp(-surprise) * sum(F.pow(surprise, power) / math.factorial(power) for power in range(len(p_values)))
+    def tail(surprises: Column) -> Column:
+        total = array_sum(surprises)
+        terms = F.transform(surprises, lambda _, power: F.pow(total, power) / F.factorial(power))
+        return F.exp(-total) * array_sum(terms)
 
-    return bind(-sum(F.log(p_value + 1e-300) for p_value in p_values), tail)
+    return bind(F.array_compact(F.array(*(-F.log(p_value + 1e-300) for p_value in p_values))), tail)
