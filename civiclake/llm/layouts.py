@@ -93,7 +93,9 @@ class _Designer(Random):
         author = self.choice(["", "<b>{}</b> ", "<div>{}</div>", "<h4>{}</h4>", "<p><a href=/>{}</a></p>"])
         body = self.choice(["<p>{}</p>", "<p>{}</p>", "{}", "<div class=text><p>{}</p></div>"])
         frame = self.choice(["<div>{}</div>", "<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}<br>"])
-        reply = self.maybe(0.4, self.link(1))
+        if self.chance(0.25):
+            author, body, frame = self.maybe(0.7, "<b>{}</b> "), "{}", "<p>{}</p>"
+        reply = self.maybe(0.3, self.link(1))
         thread = "".join(
             frame.format(author.format(self.words(1, 4)) + body.format(self.prose(5, 160)) + reply)
             for _ in range(self.amount(1, 12))
@@ -123,6 +125,7 @@ class _Designer(Random):
     def article(self) -> str:
         tag = self.choice(["p", "p", "p", "p", "div", ""])
         frame = f"<{tag} {MAIN_MARK}>{{}}</{tag}>" if tag else "{}<br><br>"
+        frame = f"<div>{frame}</div>" if tag == "p" and self.chance(0.12) else frame
         sections = []
         for _ in range(self.choice([1, 1, 1, 1, 2, 3])):
             blocks = [frame.format(self.prose(3, 200)), *(self.passage(frame) for _ in range(self.amount(1, 16) - 1))]
@@ -136,7 +139,7 @@ class _Designer(Random):
         body = self.maybe(0.3, self.advert(hinted=True)).join(map(wrapper.format, sections))
 
         level = self.choice(["h1", "h1", "h1", "h2"])
-        title = self.maybe(0.85, f"<{level} {MAIN_MARK}>{self.words(2, 14)}</{level}>")
+        title = self.maybe(0.8, f"<{level} {MAIN_MARK}>{self.words(2, 14)}</{level}>")
         title += self.maybe(0.2, f"<p class=byline>{self.words(2, 8)} {self.maybe(0.5, self.link())}</p>")
         title = self.choice(["{}", "{}", "{}", "{}", "<header>{}</header>", "<div>{}</div>"]).format(title)
         ending = self.maybe(0.15, f"<footer>{self.line(self.prose(3, 40))}</footer>")
@@ -166,7 +169,9 @@ class _Designer(Random):
 
         extras = [self.maybe(0.45, self.comments()), self.maybe(0.25, self.sidebar()), self.maybe(0.15, self.notice())]
         self.shuffle(extras)
-        article = self.article() if self.chance(0.96) else f"<p {MAIN_MARK}></p>"
+        # Without hints, nobody could tell that the longest text of a page is not its article.
+        has_article = "anonymous" in self.styles or self.chance(0.94)
+        article = self.article() if has_article else f"<p {MAIN_MARK}></p>"
         column = self.maybe(0.15, menu) + article + "".join(extras)
         columns = [self.maybe(0.25, self.sidebar()), column, self.maybe(0.45, self.sidebar())]
         if self.chance(0.1):

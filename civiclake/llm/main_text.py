@@ -63,7 +63,10 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """One row of numbers per node. A text run is described by its element, and by a few figures of its own."""
+    """One row of numbers per node. A text run is described by its element, and by a few figures of its own.
+
+    Position is that of the nearest box around a node, so that the paragraphs of one box tend to stay or go together.
+    """
     nodes, parent = np.arange(len(forest.text)), forest.parent
     root = forest.roots[forest.page]
     is_text = forest.kind == Kind.TEXT
@@ -79,7 +82,8 @@ def node_features(forest: Forest) -> np.ndarray:
     chars_before -= chars_before[root]
 
     # A hint on an element that wraps the title and much text, such as "has-sidebar", says nothing about its contents.
-    is_wrapper = forest.up(forest.kind == Kind.TITLE, np.logical_or) & (chars > 0.3 * page_chars)
+    holds_title = forest.up(forest.kind == Kind.TITLE, np.logical_or)
+    is_wrapper = holds_title & (chars > 0.3 * page_chars)
     is_shunned = forest.down(forest.has(Hint.BOILERPLATE) & ~is_wrapper, np.logical_or)
     prose = own_chars * (1 - forest.in_link) * np.where(is_shunned, 0.01, 1)
     box, shunned_by, vouched_by = (
@@ -96,6 +100,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.depth - forest.depth[box],
         chars,
         elements,
+        elements[box],
         chars / np.maximum(elements, 1),
         link_density,
         link_density[parent],
@@ -103,15 +108,15 @@ def node_features(forest: Forest) -> np.ndarray:
         marks / np.maximum(chars, 1),
         chars / page_chars,
         chars[box] / page_chars,
-        chars_before / page_chars,
-        (page_chars - chars_before - chars) / page_chars,
+        chars_before[box] / page_chars,
+        (page_chars - chars_before - chars)[box] / page_chars,
         subtree_prose[box] / np.maximum(subtree_prose[root], 1),
         subtree_prose[parent[box]] / np.maximum(subtree_prose[root], 1),
         box_prose[box] / np.maximum(forest.up(box_prose, np.maximum)[root], 1),
         is_shunned,
         forest.under(Hint.BOILERPLATE & ~Hint.FRAME),
         forest.under(Hint.ARTICLE),
-        forest.up(forest.has(Hint.ARTICLE) & ~is_shunned, np.logical_or)[root],
+        *(_side_of(forest, forest.has(hint) & holds_title) for hint in (Hint.ARTICLE, Hint.CONTENT)),
         forest.up(forest.has(Hint.CONTENT) & ~is_shunned, np.logical_or),
         np.sign(vouched_by - shunned_by),
         np.where(shunned_by > root, subtree_prose[shunned_by] / np.maximum(subtree_prose[root], 1e-3), 2),
@@ -125,6 +130,12 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.hstack([described, of_runs.T], dtype=np.float32)
 
 
+def _side_of(forest: Forest, is_region: np.ndarray) -> np.ndarray:
+    """1 for nodes within or around a region, -1 for those beside it, and 0 on pages without one."""
+    is_around = forest.up(is_region, np.logical_or)
+    return np.where(is_around | forest.down(is_region, np.logical_or), 1, -1) * is_around[forest.roots][forest.page]
+
+
 def _sibling_features(forest: Forest, box: np.ndarray, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
     parent = forest.parent
     nodes = np.arange(len(parent))
@@ -152,19 +163,22 @@ def _landmark_features(forest: Forest, box: np.ndarray, box_prose: np.ndarray, p
     def best(scores: np.ndarray) -> np.ndarray:
         return np.lexsort([-scores, forest.page])[forest.roots][forest.page]
 
-    rank = np.maximum(forest.kind[forest.parent] - Kind.PARAGRAPH, 0) * (forest.kind[forest.parent] <= Kind.TITLE)
     core = best(box_prose)
-    title = best(rank * (prose > 0) * (nodes < forest.end[core]) * (1 + 2 * (prose >= 1) + (rank == 2) * prose / 1e4))
+    # The title comes before the end of the core: it is the longest top heading there, or else the first other one.
+    element = np.where((prose > 0) & (nodes < forest.end[core]), forest.kind[forest.parent], Kind.BOX)
+    prominence = np.select([element == Kind.TITLE, element == Kind.HEADING], [2 + prose / (prose + 100), 1])
+    title = best(prominence * np.where(prose >= 1, 3, 1))
     lead = best(np.minimum(prose, _LEAD_CHARACTERS) * (nodes > title))
     features = [forest.kind[forest.parent[title]]]
     for landmark in (title, lead, core):
         holds = (nodes <= landmark) & (landmark < forest.end)
-        meeting_depth = forest.down(np.where(holds, forest.depth, 0), np.maximum)
+        meeting_depth = forest.down(np.where(holds, forest.depth, 0), np.maximum)[box]
         features += [
-            np.where(holds, 0, np.sign(nodes - landmark)),
+            np.where(holds, 0, np.sign(nodes - landmark))[box],
             forest.depth[box] - meeting_depth,
-            forest.depth[box[landmark]] - meeting_depth,
+            forest.depth[box] + forest.depth[box[landmark]] - 2 * meeting_depth,
         ]
+    # The opening is the smallest element that holds both the title and the lead.
     holds_opening = (nodes <= np.where(forest.depth[title] > 0, title, box[lead])) & (lead < forest.end)
     opening = forest.up(np.where(holds_opening, nodes, 0), np.maximum)[forest.roots][forest.page]
     return [*features, (opening <= nodes) & (nodes < forest.end[opening])]

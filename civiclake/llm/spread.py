@@ -67,7 +67,7 @@ def sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amou
 
 
 def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
-    """The `size` rows whose column `by` has the lowest hashes. Few more than that leave the scan."""
+    """The `size` different rows whose column `by` has the lowest hashes. Few more than that leave the scan."""
     share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
     draw = F.xxhash64(by) / 2.0**64 + 0.5
-    return rows.where(draw <= share).orderBy(draw, by).limit(size)
+    return rows.where(draw <= share).distinct().orderBy(draw, by).limit(size)
