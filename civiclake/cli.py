@@ -15,6 +15,7 @@ from civiclake.jobs.compaction import compact
 from civiclake.jobs.export import export_warehouse
 from civiclake.jobs.ingest import IngestError, LoadOptions, ingest
 from civiclake.jobs.migration import MigrationError, migrate
+from civiclake.jobs.page_load import PageLoad
 from civiclake.jobs.publish import publish
 from civiclake.jobs.refresh import refresh
 from civiclake.plans.staging import ENRICHED_NAME, STAGING_NAME, enrich, stage
@@ -62,7 +63,8 @@ _LOCATIONS = {
     "old-checkpoint": "JSON file with last_created_date",
     "old-log": "CSV file of earlier loads",
     "inbox": "folder in which new Parquet files arrive",
-    "job-dir": "folder for the stream's progress and output",
+    "pages": "table of landed pages",
+    "job-dir": "folder for the job's progress and output",
     "data-dir": "folder of the input tables",
 }
 
@@ -92,6 +94,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load an archive of landed pages month by month, and log how each read went."""
+    pages = spark.read.schema(PAGE_SCHEMA).parquet(args.pages)
+    PageLoad(Lake(spark, args.lake), args.job_dir).run(pages, args.max_records)
+    return True
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check the lake and rebuild the marts."""
     raw, warehouse = _existing_lake(spark, args.lake).read(), Warehouse(spark, args.warehouse)
@@ -201,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         added = command(run, "lake", "checkpoint", "log", *locations)
         source = added.add_mutually_exclusive_group(required=True)
         source.add_argument("--url", help=f"endpoint of the paged source; a token is read from ${TOKEN_VARIABLE}")
-        source.add_argument("--pages", metavar="PATH", help="table of landed pages")
+        source.add_argument("--pages", metavar="PATH", help=_LOCATIONS["pages"])
         source.add_argument("--feed", metavar="PATH", help="table of deliveries")
         added.add_argument("--until", **moment, default=datetime.now(), help="end of the range (default: now)")
         added.add_argument("--quarantine", metavar="PATH", help="set faulty records aside here instead of loading them")
@@ -213,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load_command(_ingest).add_argument("--since", **moment, help="start of the range (default: the checkpoint)")
+    command(_replay, "pages", "lake", "job-dir").add_argument("--max-records", type=int, help="stop after so many")
     build = command(_build, "lake", "warehouse")
     build.add_argument("--strict", action="store_true", help="stop on an unreadable time or number")
     build.add_argument("--enriched-as-table", action="store_true", help="store the enriched rows too")

@@ -21,7 +21,7 @@ from civiclake.operators.ranking import numbered
 from civiclake.sources.lake import Lake
 from civiclake.sources.progress import LogEntry, Progress, utc_now
 from civiclake.sources.records import RecordSource, arrival_order, as_lake_rows, created_within
-from civiclake.storage import materialize
+from civiclake.storage import materialize, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -138,7 +138,8 @@ def ingest(
         group = pending.popleft()
         started = time.monotonic()
         try:
-            tallies = run.store(group)
+            with scratch(lake.spark):
+                tallies = run.store(group)
         except Exception as error:
             if len(group) == 1:
                 run.record_failure(group[0], error, time.monotonic() - started)

@@ -50,7 +50,8 @@ class AddressEpisodes(StreamJob):
                 self.reports.write(batch_id, reports, _shelf(created), filled)
 
                 spanned = shelves_in(parts, _each_shelf(first, last))
-                merged = _count_requests(parts.select(*_PLACE, "merged.*").distinct(), self.reports.read(spanned))
+                reports = self.reports.read(spanned, before=batch_id + 1)
+                merged = _count_requests(parts.select(*_PLACE, "merged.*").distinct(), reports)
                 others = self.episodes.read(spanned, before=batch_id).join(parts, _EPISODE, "left_anti").distinct()
                 filed = others.unionByName(merged).withColumn("shelf", _each_shelf(first, last))
                 self.episodes.write(batch_id, filed.where(F.col("shelf").isin(spanned)), F.col("shelf"), spanned)

@@ -56,7 +56,7 @@ class MonthlyMart(StreamJob):
             others = self.versions.read(touched, before=batch_id).join(updates, "unique_key", "left_anti")
             self.versions.write(batch_id, others.unionByName(updates.drop("shelves")), _shelf(), touched)
         cells = (
-            self.versions.read(touched)
+            self.versions.read(touched, before=batch_id + 1)
             .groupBy("period", "complaint_type")
             .agg(F.count("*"), F.count("minutes"), F.sum("minutes"), F.avg("minutes"))
         )

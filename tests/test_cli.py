@@ -9,11 +9,11 @@ import pytest
 
 from civiclake.catalog import QUERIES
 from civiclake.cli import main
-from civiclake.schema import FEED_SCHEMA
+from civiclake.schema import FEED_SCHEMA, PAGE_SCHEMA
 from civiclake.sources.progress import Progress
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.open_requests import OpenRequests
-from tests.builders import at, delivery, lake_of, stored, values, write_parquet
+from tests.builders import at, delivery, lake_of, page, record, stored, values, write_parquet
 
 
 @pytest.fixture
@@ -48,6 +48,12 @@ def test_from_the_first_load_to_the_export(run, spark, tmp_path):
     assert len(list((tmp_path / "export-dir").glob("mart_*"))) == 5
 
 
+def test_an_archive_of_pages_is_replayed(run, lake, tmp_path):
+    write_parquet(tmp_path / "pages" / "rows.parquet", [page(1, [record("a")])], PAGE_SCHEMA)
+    assert run("replay", "pages", "lake", "job-dir") == 0
+    assert values(lake.read(), "unique_key") == ["a"]
+
+
 def test_a_blocked_build_fails_the_command(run, spark, lake):
     lake.write(lake_of(spark, stored(None, "2024-01-01")))
     assert run("build", "lake", "warehouse") == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.jobs.compaction import compact
 from civiclake.plans.staging import stage
 from civiclake.sources.lake import scan_layouts
-from tests.builders import ARCHIVE_SCHEMA, at, data_files, lake_of, stored, values, write_parquet
+from tests.builders import ARCHIVE_SCHEMA, data_files, lake_of, stored, values, write_parquet
 from tests.comparing import assert_same_table
 
 

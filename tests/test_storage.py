@@ -41,6 +41,33 @@ def test_held_rows_are_removed_afterwards(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def on_disk(rows) -> list[Path]:
+    return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+
+def test_a_step_keeps_only_its_result_and_never_removes_its_input(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    given, passes = spark.read.parquet(str(tmp_path / "input")), []
+
+    @storage.stored
+    def doubled_twice(rows):
+        for _ in range(2):
+            rows = storage.materialize(rows.union(rows), replacing=rows)
+            passes.append(on_disk(rows)[0])
+        assert [file.exists() for file in passes] == [False, True]
+        return rows
+
+    assert (doubled_twice(given).count(), given.count()) == (20, 5)
+    assert not any(file.exists() for file in passes)
+
+
+def test_a_small_file_is_never_overwritten(spark, tmp_path):
+    storage.write_text(spark, f"{tmp_path}/note", "é")
+    with pytest.raises(FileExistsError):
+        storage.write_text(spark, f"{tmp_path}/note", "other")
+    assert (storage.file_names(spark, str(tmp_path)), storage.read_text(spark, f"{tmp_path}/note")) == (["note"], "é")
+
+
 def test_a_failure_beside_other_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         storage.side_by_side(spark, lambda number: 1 / number, [1, 0, 2])

@@ -133,7 +133,8 @@ def test_compacting_the_open_list_changes_nothing(spark, stream, monkeypatch):
     monkeypatch.setattr(OpenRequests, "batches_per_compaction", 2)
     stream.job(OpenRequests).seed(requests_of(spark, stored("old", "2024-06-01"), stored("stays", "2024-06-01")))
     stream.run(OpenRequests, delivery(1, "old", JANUARY, FEBRUARY), delivery(2, "new", JANUARY))
-    assert values(stream.run(OpenRequests, delivery(3, "new", JANUARY, FEBRUARY), crash=True), "unique_key") == ["stays"]
+    listed = stream.run(OpenRequests, delivery(3, "new", JANUARY, FEBRUARY), crash=True)
+    assert values(listed, "unique_key") == ["stays"]
     assert stream.job(OpenRequests).versions.read().count() == 1
     assert values(stream.run(OpenRequests, delivery(4, "old", JANUARY)), "unique_key") == ["old", "stays"]
 
