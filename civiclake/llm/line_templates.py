@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civiclake.functions import bind
 from civiclake.llm.columns import unused_name
 from civiclake.llm.spread import salted_join
+from civiclake.operators.joins import narrowed
 from civiclake.storage import materialize, stored
 
 WILDCARD = "<*>"
@@ -134,11 +135,7 @@ def _lines_to_drop(texts: DataFrame, min_documents: int, tree: TemplateTree, kee
             *place, "template"
         )
     )
-    recurring = materialize(
-        matched.groupBy("template")
-        .agg(F.count_distinct("text_hash").alias("documents"), F.count("*").alias("lines"), F.min("id").alias("first"))
-        .where(F.col("documents") >= min_documents)
-    )
+    recurring = materialize(_usage(matched, "template").where(F.col("documents") >= min_documents))
     dropped = salted_join(matched, recurring, "template", frequency="lines", by=place)
     if keep_first:
         dropped = dropped.where(F.col("id").isNull() | (F.col("id") != F.col("first")))
@@ -146,6 +143,16 @@ def _lines_to_drop(texts: DataFrame, min_documents: int, tree: TemplateTree, kee
     return dropped.groupBy(row.alias("row")).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
+def _usage(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per group of lines: its different texts (`documents`), its `lines`, and the `first` id that has one."""
+    return (
+        lines.groupBy(*keys, "text_hash")
+        .agg(F.count("*").alias("lines"), F.min("id").alias("first"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("documents"), F.sum("lines").alias("lines"), F.min("first").alias("first"))
+    )
+
+
 def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The parsed lines, without those whose leaf has too few for any template to recur."""
     lines = materialize(
@@ -155,17 +162,14 @@ def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, tree: TemplateTr
         .select("id", "text_hash", "number", F.inline(F.array(tree.parse(F.col("line")))))
     )
     busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_documents))
-    crowded = salted_join(lines, busy, "leaf", frequency="count", by=["id", "text_hash", "number"])
+    candidates = narrowed(lines, "leaf", to=busy)
+    crowded = salted_join(candidates, busy, "leaf", frequency="count", by=["id", "text_hash", "number"])
     return materialize(crowded.drop("count"), replacing=lines)
 
 
 def _templates_of_shapes(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The `template` of each `shape`, and how many `lines` have that shape."""
-    shapes = materialize(
-        lines.groupBy("shape", "leaf", "fields").agg(
-            F.count_distinct("text_hash").alias("documents"), F.count("*").alias("lines")
-        )
-    )
+    shapes = materialize(_usage(lines, "shape", "leaf", "fields"))
     fields = shapes.select("*", F.posexplode("fields").alias("position", "value")).select(
         "shape", "documents", F.xxhash64("leaf", "position", "value").alias("field")
     )
