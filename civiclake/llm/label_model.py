@@ -27,7 +27,13 @@ _SHRINKAGE = 5.0
 _MIN_CHANCE = 0.002
 # Two voters count as correlated from this class-conditional mutual information on, in nats.
 _MIN_INFORMATION = 1e-3
-_MAX_FORESTS = 5
+# Independent voters exceed this once in a thousand times; two tables of 3 by 3 votes have 8 degrees of freedom.
+_CRITICAL_CHI_SQUARED = 26.1
+# Correlations can explain agreement without any class. While they are fitted, this share of the weight therefore
+# stays in fixed classes: those of the labels or, for lack of labels, those that independent voters would give.
+_ANCHORED_SHARE = 0.75
+_LABELS_FOR_HALF_TRUST = 100
+_CORRELATED_ITERATIONS = 10
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
@@ -94,25 +100,28 @@ def fit_patterns(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, *, c
         flagged = np.where(np.isnan(labels), flag_chances, labels)
         return np.stack([1 - flagged, flagged])
 
-    def converge(classes: np.ndarray, correlations: np.ndarray) -> tuple[LabelModel, np.ndarray]:
-        for _ in range(_MAX_ITERATIONS):
-            model = _maximise(votes, classes * counts, correlations)
-            previous, classes = classes, shares(model.posterior(votes))
-            if np.abs(classes - previous).max(initial=0) < _TOLERANCE:
-                break
-        return model, classes
-
-    first_guess = np.minimum((votes == FLAG).sum(axis=1) / 2, 1)
-    model, classes = converge(shares(first_guess), np.zeros((votes.shape[1],) * 2))
-    # Correlations are measured within the classes, and in turn correct them.
-    for _ in range(_MAX_FORESTS if correlated else 0):
-        parents = model.parents
-        model, classes = converge(classes, _mutual_information(votes, classes * counts))
-        if np.array_equal(model.parents, parents):
+    classes = shares(np.minimum((votes == FLAG).sum(axis=1) / 2, 1))
+    for _ in range(_MAX_ITERATIONS):
+        model = _maximise(votes, classes * counts, np.zeros((votes.shape[1],) * 2))
+        previous, classes = classes, shares(model.posterior(votes))
+        if np.abs(classes - previous).max(initial=0) < _TOLERANCE:
             break
+
+    anchors = classes * _anchor_weights(counts, ~np.isnan(labels))
+    for _ in range(_CORRELATED_ITERATIONS if correlated else 0):
+        documents = _ANCHORED_SHARE * anchors + (1 - _ANCHORED_SHARE) * classes * counts
+        model = _maximise(votes, documents, _correlations(votes, documents, counts))
+        classes = shares(model.posterior(votes))
     return model
 
 
+def _anchor_weights(counts: np.ndarray, is_labelled: np.ndarray) -> np.ndarray:
+    """The weight of all documents, moved to the labelled ones the more of them there are."""
+    labelled, hidden = counts[is_labelled].sum(), counts[~is_labelled].sum()
+    trust = labelled / (labelled + _LABELS_FOR_HALF_TRUST)
+    return counts * np.where(is_labelled, 1 + trust * hidden / max(labelled, 1), 1 - trust)
+
+
 def _cross_table(one: np.ndarray, other: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Expected documents by class, `one` vote and the `other`."""
     return np.stack([np.bincount(one * 3 + other, weights, 9).reshape(3, 3) for weights in documents]).astype(float)
@@ -133,13 +142,16 @@ def _maximise(votes: np.ndarray, documents: np.ndarray, correlations: np.ndarray
     return LabelModel(float(classes[1] / classes.sum()), parents, chances, accuracies, correlations)
 
 
-def _mutual_information(votes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+def _correlations(votes: np.ndarray, documents: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The mutual information of every two voters within the classes, less what chance alone could bring."""
+    weights = documents.sum(axis=0) / max(documents.sum(), 1)
+    by_chance = _CRITICAL_CHI_SQUARED / 2 * (weights**2 / counts).sum()
     information = np.zeros((votes.shape[1],) * 2)
     for one, other in combinations(range(votes.shape[1]), 2):
         seen = _cross_table(votes[:, one], votes[:, other], documents) + 1e-9
         expected = seen.sum(1, keepdims=True) * seen.sum(2, keepdims=True) / seen.sum((1, 2), keepdims=True)
         information[one, other] = information[other, one] = (seen * np.log(seen / expected)).sum() / seen.sum()
-    return information
+    return np.maximum(information - by_chance, 0)
 
 
 def _strongest_forest(correlations: np.ndarray) -> np.ndarray:

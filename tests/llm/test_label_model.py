@@ -41,6 +41,13 @@ def test_a_voter_that_echoes_another_is_found_and_not_counted_twice():
     assert errors[1] < 0.7 * errors[0]
 
 
+@pytest.mark.parametrize("scale", [1, 1_000_000])
+def test_correlations_do_not_explain_the_classes_away(scale):
+    votes = np.array([[PASS] * 16, [FLAG] * 4 + [PASS] * 12, [FLAG, FLAG] + [PASS] * 14])
+    model = fit_patterns(votes, scale * np.array([400, 40, 20]), np.full(3, np.nan), correlated=True)
+    assert model.posterior(votes[:2]) == pytest.approx([0, 1], abs=0.02)
+
+
 def test_without_rows_the_prior_beliefs_remain(spark):
     model = fit_label_model(table(spark, [], "votes array<tinyint>"), 3, correlated=True)
     clean, silent, flagged = model.posterior(np.array([[PASS] * 3, [ABSTAIN] * 3, [FLAG] * 3]))
