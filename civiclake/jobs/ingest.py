@@ -80,18 +80,21 @@ def fetch_range(source: RecordSource, since: date, until: date, max_records: int
 def _oldest(rows: DataFrame, limit: int) -> DataFrame:
     """The first `limit` rows by creation and arrival.
 
-    A bare top-k would send `limit` whole rows from each input partition to one task. Counting per minute first tells
-    where the limit falls, so that few more than `limit` rows in all leave the scan.
+    A bare top-k would send `limit` whole rows from each input partition to one task. Counting two columns per minute
+    first tells where the limit falls, so that few more than `limit` rows in all leave the second scan. It also tells
+    their range of arrival ids, by which the Parquet reader can skip row groups; by a zone-less time it cannot.
     """
     minutes = (
         rows.groupBy(time_slot("created_date", timedelta(minutes=1)))
-        .agg(F.max("created_date").alias("newest"), F.count("*").alias("records"))
-        .orderBy("newest")
+        .agg(F.max("created_date"), F.min("arrival_id"), F.max("arrival_id"), F.count("*"))
+        .toDF("minute", "newest", "first_id", "last_id", "records")
+        .orderBy("minute")
         .limit(limit)
-        .withColumn("earlier", F.sum("records").over(Window.orderBy("newest")) - F.col("records"))
+        .withColumn("earlier", F.sum("records").over(Window.orderBy("minute")) - F.col("records"))
+        .where(F.col("earlier") < limit)
     )
-    bound = minutes.where(F.col("earlier") < limit).agg(F.max("newest")).first()[0]
-    candidates = rows.where(F.col("created_date") <= wall_clock(bound))
+    newest, *ids = minutes.agg(F.max("newest"), F.min("first_id"), F.max("last_id")).first()
+    candidates = rows.where((F.col("created_date") <= wall_clock(newest)) & F.col("arrival_id").between(*ids))
     return candidates.orderBy("created_date", *arrival_order(rows)).limit(limit)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from civiclake.catalog import QUERIES
 from civiclake.jobs.ingest import fetch_range, trial_extract
-from civiclake.schema import FEED_SCHEMA
+from civiclake.schema import FEED_SCHEMA, LAKE_SCHEMA
 from civiclake.sources.records import feed_source
 from tests.builders import delivery, lake_of, stored, values, write_parquet
 from tests.scans import rows_scanned
@@ -63,6 +63,14 @@ def test_a_capped_read_of_a_stored_lake_opens_only_the_first_months(spark, lake)
     assert values(extract, "position", "unique_key") == [(1, "a"), (2, "b"), (3, "c"), (4, "a")]
 
 
+def test_a_capped_read_of_a_flat_table_takes_whole_rows_only_from_the_files_that_it_needs(spark, tmp_path):
+    for month in range(1, 13):
+        rows = [stored("a", f"2024-{month:02}-10", arrival_id=month)]
+        write_parquet(tmp_path / f"{month}.parquet", rows, LAKE_SCHEMA)
+    table = spark.read.parquet(str(tmp_path))
+    assert rows_scanned(trial_extract(lambda *_: table, date(2024, 3, 1), date(2025, 1, 1), max_records=2)) == [2]
+
+
 def test_all_checks_of_a_build_take_two_scans(spark, sample_dir, monkeypatch):
     frame_class, queries = type(spark.range(0)), []
     collect = frame_class.collect
