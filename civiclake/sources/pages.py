@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from civiclake.functions import bind
+from civiclake.functions import bind, built_once
 from civiclake.functions.clock import calendar_date
 from civiclake.functions.parsing import readable_time
 from civiclake.operators.graphs import follow_chains
@@ -31,6 +31,7 @@ class IncompleteFetch(RuntimeError):
     """A read of the paged source lacks a page, so loading it would lose records."""
 
 
+@built_once
 def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
     """The records of a page as an array; null unless it was answered with one complete JSON array of objects.
 
