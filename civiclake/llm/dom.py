@@ -45,6 +45,7 @@ class Hint(IntFlag):
     ARTICLE = 128
     MARKED = 256
     HIDDEN = 512
+    LINK = 1024
 
 
 # The tags of each kind.
@@ -107,6 +108,8 @@ def _hints(tag: str, attributes: str) -> int:
                 hints |= _HINT_OF_WORD.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
             hints |= Hint.HIDDEN
+        elif name == "href":
+            hints |= Hint.LINK
         elif name == MAIN_MARK:
             hints |= Hint.MARKED
     # The body's classes describe the whole site, and scripts may hide it until it has loaded.
@@ -181,7 +184,7 @@ class Forest:
     def _read(self, html: str) -> int:
         """Add the nodes of one page, and return its root."""
         box, inline, text_run = int(Kind.BOX), int(Kind.INLINE), int(Kind.TEXT)
-        boilerplate, hidden = int(Hint.BOILERPLATE), int(Hint.HIDDEN)
+        boilerplate, hidden, link = int(Hint.BOILERPLATE), int(Hint.HIDDEN), int(Hint.LINK)
         root = self._add(len(self.text), box)
         stack = [_Open("", root, 0, False, False)]
         places: dict[str, list[int]] = defaultdict(lambda: [0])
@@ -209,7 +212,7 @@ class Forest:
             node = self._add(top.node, kind, hints) if is_node else top.node
             block_place = top.block_place if kind == inline else len(stack)
             places[tag].append(len(stack))
-            stack.append(_Open(tag, node, block_place, top.in_link or tag == "a", is_hidden))
+            stack.append(_Open(tag, node, block_place, top.in_link or hints & link > 0, is_hidden))
 
         first, *parts = _MARKUP.split(html.removeprefix("\ufeff"))
         write(first)

@@ -51,6 +51,7 @@ LAYOUTS = {
         <div class="comments">{thread("<p>{}: {}</p>")}</div></article>""",
     "one form": f"""<form action="/page"><div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{BODY}</div>
         <div>{SMALL_PRINT}</div></form>""",
+    "open anchor": f'<a name="top"><ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}',
     "bare": f"<h1>{TITLE}</h1>{BODY}",
 }
 
