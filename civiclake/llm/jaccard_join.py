@@ -19,7 +19,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm import set_matching
@@ -111,7 +111,18 @@ def _search(
     named = texts.where(F.col("id").isNotNull())
     unsettled = materialize(sets.join(_isolated(named, sets, sets_of, bands), "id", "left_anti"))
     indexed = materialize(_with_elements(unsettled, named, sets_of))
-    return members, sets, set_matching.tiles(indexed, _allocate(indexed, bands), block_elements)
+    _free_spent_shuffles(texts.sparkSession)
+    tiled = set_matching.tiles(indexed, _allocate(indexed, bands), block_elements)
+    _free_spent_shuffles(texts.sparkSession)
+    return members, sets, tiled
+
+
+def _free_spent_shuffles(spark: SparkSession) -> None:
+    """Executors keep the shuffle files of stored steps until their plans are collected as garbage.
+
+    Spark forces that only every half hour, so the large shuffles of successive steps would otherwise add up on disk.
+    """
+    spark._jvm.System.gc()
 
 
 def _n_segments(bands: SizeBands, band: int) -> int:
