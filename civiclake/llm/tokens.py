@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake.functions import ColumnOrName
-from civiclake.llm.words import chunks, utf8_bytes
+from civiclake.llm.words import chunks, prefer_small_batches, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -46,6 +46,7 @@ class Tokenizer:
                 ids = (np.array(encoding.encode_ordinary(text.as_py() or ""), np.int32) for text in texts)
                 yield pa.array(ids, pa.list_(pa.int32()))
 
+        prefer_small_batches()
         return F.arrow_udf(encode, "array<int>")(text)
 
     def count(self, text: ColumnOrName) -> Column:
@@ -62,6 +63,7 @@ class Tokenizer:
                     counts.append(np.diff(np.append(0, np.cumsum(sizes[words.indices.to_numpy()]))[offsets]))
                 yield pa.array(np.concatenate(counts))
 
+        prefer_small_batches()
         return F.arrow_udf(count_tokens, "bigint")(text)
 
 

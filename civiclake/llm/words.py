@@ -9,26 +9,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Texts are worked on about so many bytes at a time. A longer text is a chunk of its own and is never cut.
+# Texts are worked on about so many bytes at a time. No text is ever cut, however long it is.
 CHUNK_BYTES = 2_000_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚…–—¡¿·\u00a0"
 
 
+def prefer_small_batches() -> None:
+    """Have Spark hand Python a few chunks of text at a time, unless the session has chosen a size.
+
+    The default is 64 MB, of which each running task holds several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, 2 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of `texts` that are small enough to be split into words at once."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
     """A column function that gives `function` chunks of texts, with null as the empty text."""
+    prefer_small_batches()
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk].fill_null("")) for chunk in chunks(texts)])
