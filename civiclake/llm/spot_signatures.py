@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions import ColumnOrName, as_column
+from civiclake.functions import ColumnOrName, as_column, bind
 from civiclake.llm import set_matching
 from civiclake.llm.columns import with_fields
 from civiclake.llm.set_matching import BLOCK_ELEMENTS, SizeBands
@@ -24,6 +24,9 @@ from civiclake.llm.stop_words import STOP_WORDS
 from civiclake.llm.words import Words, extend_hash, scramble, sets_per_text, text_udf
 from civiclake.storage import materialize, stored
 
+# In a fingerprint, a signature takes eleven characters of Base64 and a space.
+_SIGNATURE_WIDTH = 12
+
 
 @dataclass(frozen=True)
 class Spotter:
@@ -56,10 +59,17 @@ class Spotter:
 
 
 def fingerprint(text: ColumnOrName, spotter: Spotter = Spotter()) -> Column:
-    """The signatures of each whole text as Base64. It depends on that text alone; null counts as the empty text."""
+    """The signatures of each whole text, separated by spaces. It depends on that text alone; null counts as empty."""
+
+    def spell(signatures: np.ndarray) -> bytes:
+        nine_bytes_each = np.zeros((len(signatures), 9), np.uint8)
+        nine_bytes_each[:, :8] = signatures.astype(">u8").view(np.uint8).reshape(-1, 8)
+        spelled = bytearray(base64.b64encode(nine_bytes_each.tobytes()))
+        spelled[_SIGNATURE_WIDTH - 1 :: _SIGNATURE_WIDTH] = b" " * len(signatures)
+        return bytes(spelled[:-1])
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array((base64.b64encode(found.astype("<u8")) for found in spotter.signatures(texts)), pa.string())
+        return pa.array(map(spell, spotter.signatures(texts)), pa.string())
 
     return text_udf(encode, "string")(as_column(text))
 
@@ -70,21 +80,19 @@ def likeness(one: ColumnOrName, other: ColumnOrName, at_least: float = 0.0) -> C
     Fingerprints whose lengths already rule out `at_least` are not compared.
     """
 
-    def jaccard(first: str, second: str) -> float:
-        if first == second:
-            return 1.0
-        small, large = sorted((np.frombuffer(base64.b64decode(code), "<u8") for code in (first, second)), key=len)
-        if len(small) / len(large) < at_least:
-            return 0.0
-        shared = np.count_nonzero(large.take(np.searchsorted(large, small), mode="clip") == small)
-        similarity = shared / (len(small) + len(large) - shared)
-        return similarity if similarity >= at_least else 0.0
-
-    def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.fill_null(""), seconds.fill_null(""), strict=True)
-        return pa.array((jaccard(first.as_py(), second.as_py()) for first, second in pairs), pa.float64())
-
-    return F.arrow_udf(compare, "double")(one, other)
+    def compare(pair: Column) -> Column:
+        first, second = pair[0], pair[1]
+        sizes = [F.ceil(F.octet_length(code) / _SIGNATURE_WIDTH) for code in (first, second)]
+
+        def jaccard(shared: Column) -> Column:
+            similarity = shared / (sum(sizes) - shared)
+            return F.when(similarity >= at_least, similarity).otherwise(0.0)
+
+        is_ruled_out = F.least(*sizes) / F.greatest(*sizes) < at_least
+        compared = bind(F.size(F.array_intersect(F.split(first, " "), F.split(second, " "))), jaccard)
+        return F.when(first == second, 1.0).when(is_ruled_out, 0.0).otherwise(compared)
+
+    return bind(F.array(*(F.coalesce(as_column(code), F.lit("")) for code in (one, other))), compare)
 
 
 def matching_groups(
