@@ -20,6 +20,8 @@ HTTP_OK = 200
 MAX_ATTEMPTS = 3
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A quick test that every body with a number passes, and few others.
+_MAYBE_A_NUMBER = r"[:,\[]\s*+-?\d[\d.eE+-]*+\s*+[,}\]]"
 # Everything up to the next number that is a JSON value rather than part of a string, and that number.
 _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
@@ -41,7 +43,8 @@ def page_records(record_type: DataType = RECORD_SCHEMA) -> Column:
     which are then taken out again. `record_type` is a map, or a struct with at least `unique_key`.
     """
     marker = uuid.uuid4().hex
-    body = F.regexp_replace("body", _NEXT_NUMBER, f'$1"<{marker}$2{marker}>"')
+    marked = F.regexp_replace("body", _NEXT_NUMBER, f'$1"<{marker}$2{marker}>"')
+    body = F.when(F.col("body").rlike(_MAYBE_A_NUMBER), marked).otherwise(F.col("body"))
     closing = F.lit(f',[{{"unique_key":"{marker}"}}]]')
     wrapped = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit("["), body, closing))
 
