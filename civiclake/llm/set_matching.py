@@ -180,8 +180,7 @@ def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarra
     """A row of the tile, the later rows that are similar to it, and the sizes of their intersections and unions."""
     elements, probes, posted = (tile[name].combine_chunks() for name in ("elements", "probes", "posted"))
     sizes = elements.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    universe, codes = np.unique(elements.flatten().to_numpy(), return_inverse=True)
+    deviations = _Deviations(elements)
     keys = posted.flatten().to_numpy()
     order = np.argsort(keys)
     keys, owners = keys[order], posted.value_parent_indices().to_numpy()[order]
@@ -189,30 +188,61 @@ def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarra
     is_one_block = tile["low_block"][0] == tile["high_block"][0]
     share, whole = threshold.as_integer_ratio()
 
-    is_own = np.zeros(len(universe), bool)
-    for one, size in enumerate(sizes):
+    def probed(one: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that the row's probes meet, or all if reading the lists is dearer than comparing."""
         wanted = probes[one].values.to_numpy()
         firsts = np.searchsorted(keys, wanted)
+        lengths = np.searchsorted(keys, wanted, "right") - firsts
+        if lengths.sum() > deviations.lengths[others].sum():
+            return others
         is_hit = np.zeros(len(sizes), bool)
-        is_hit[owners[_ranges(firsts, np.searchsorted(keys, wanted, "right") - firsts)]] = True
-        others = one + 1 + np.flatnonzero(is_hit[one + 1 :])
-        fits = whole * np.minimum(size, sizes[others]) >= share * np.maximum(size, sizes[others])
-        others = others[fits & (is_one_block | (blocks[others] != blocks[one]))]
+        is_hit[owners[_ranges(firsts, lengths)]] = True
+        return others[is_hit[others]]
+
+    for one, size in enumerate(sizes):
+        is_open = whole * np.minimum(size, sizes) >= share * np.maximum(size, sizes)
+        is_open &= is_one_block | (blocks != blocks[one])
+        others = probed(one, one + 1 + np.flatnonzero(is_open[one + 1 :]))
         if not len(others):
             continue
-
-        own = codes[starts[one] : starts[one] + size]
-        is_own[own] = True
-        lengths = sizes[others]
-        marks = is_own[codes[_ranges(starts[others], lengths)]]
-        shared = np.add.reduceat(marks, np.cumsum(lengths) - lengths, dtype=np.int64)
-        is_own[own] = False
-        united = size + lengths - shared
+        shared = (size + sizes[others] - deviations.differences(one, others)) // 2
+        united = size + sizes[others] - shared
         similar = whole * shared >= share * united
         if similar.any():
             yield one, others[similar], shared[similar], united[similar]
 
 
+class _Deviations:
+    """Sets, each told by what it adds to or lacks from their consensus: the elements that most of them have.
+
+    Two sets differ in exactly the elements in which their deviations differ. So comparing near copies costs as much
+    as their edits rather than their lengths, and the deviations together are never larger than the sets.
+    """
+
+    def __init__(self, sets: pa.ListArray):
+        owners = sets.value_parent_indices().to_numpy()
+        _, codes, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        is_usual = 2 * counts > len(sets)
+        consensus, is_added = np.flatnonzero(is_usual), ~is_usual[codes]
+        lacks = np.ones((len(sets), len(consensus)), bool)
+        lacks[owners[~is_added], np.searchsorted(consensus, codes[~is_added])] = False
+        lacking, lacked = np.nonzero(lacks)
+
+        owners = np.append(owners[is_added], lacking)
+        self.lengths = np.bincount(owners, minlength=len(sets))
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        self._codes = np.append(codes[is_added], consensus[lacked])[np.argsort(owners, kind="stable")]
+        self._is_own = np.zeros(len(counts), bool)
+
+    def differences(self, one: int, others: np.ndarray) -> np.ndarray:
+        """In how many elements the set at `one` differs from each of those at `others`."""
+        own, lengths = self._codes[self._starts[one] :][: self.lengths[one]], self.lengths[others]
+        self._is_own[own] = True
+        in_both = np.flatnonzero(self._is_own[self._codes[_ranges(self._starts[others], lengths)]])
+        self._is_own[own] = False
+        return len(own) + lengths - 2 * np.diff(np.searchsorted(in_both, np.cumsum(lengths)), prepend=0)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of several ranges in a row."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
