@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes.
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +59,20 @@ def similar_groups(
 
 
 def one_per_group(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    block_elements: int = BLOCK_ELEMENTS,
 ) -> DataFrame:
-    """`docs` without those that `similar_groups` joins to a smaller key. Rows that share a key stay or go together."""
-    groups = similar_groups(docs, shingle_words, threshold, key=key, text=text)
+    """`docs` without those that `similar_groups` joins to a smaller key. Rows that share a key stay or go together.
+
+    No links are counted, so near copies that are already known to be in one group are not compared with each other.
+    """
     name = f"{key}_to_drop"
-    surplus = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias(name))
+    surplus = _surplus(_texts(docs, key, text), shingle_words, SizeBands(threshold), block_elements).toDF(name)
     return docs.join(surplus, docs[key] == surplus[name], "left_anti")
 
 
@@ -79,8 +88,8 @@ def similar_pairs(
 ) -> DataFrame:
     """The links of `similar_groups` between different sets, each named by the smallest key that has it."""
     bands = SizeBands(threshold)
-    _, _, tiled = _search(_texts(docs, key, text), shingle_words, bands, block_elements)
-    return set_matching.linked_pairs(tiled, bands.threshold)
+    index = _build_index(_texts(docs, key, text), shingle_words, bands)
+    return set_matching.linked_pairs(set_matching.tiles(index.suspects, index.keys, block_elements), bands.threshold)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -96,13 +105,30 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 @stored
 def _groups(texts: DataFrame, shingle_words: int, bands: SizeBands, block_elements: int) -> DataFrame:
-    return set_matching.linked_groups(*_search(texts, shingle_words, bands, block_elements), bands.threshold)
+    index = _build_index(texts, shingle_words, bands)
+    tiled = set_matching.tiles(index.suspects, index.keys, block_elements)
+    return set_matching.linked_groups(index.members, index.sets, tiled, bands.threshold)
+
+
+@stored
+def _surplus(texts: DataFrame, shingle_words: int, bands: SizeBands, block_elements: int) -> DataFrame:
+    """The ids that have the same set as a smaller one, or reach a smaller one by links."""
+    index = _build_index(texts, shingle_words, bands)
+    copies = index.members.where(F.col("size") > 0).dropna(subset="id").join(index.sets, ["id", "digest"], "left_anti")
+    near_copies = set_matching.components(index.suspects, index.keys, bands.threshold, block_elements)
+    return copies.select("id").union(near_copies.select("node"))
+
+
+class _Index(NamedTuple):
+    """The documents' digests, their distinct sets, the sets that may have a partner, and the keys of these."""
+
+    members: DataFrame
+    sets: DataFrame
+    suspects: DataFrame
+    keys: DataFrame
 
 
-def _search(
-    texts: DataFrame, shingle_words: int, bands: SizeBands, block_elements: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents with their digests, the distinct sets, and the tiles of candidates."""
+def _build_index(texts: DataFrame, shingle_words: int, bands: SizeBands) -> _Index:
     sets_of = partial(shingle_sets, size=shingle_words)
     summary = set_matching.described(sets_of, F.col("text"), with_elements=False)
     members = materialize(with_fields(texts, summary).select("id", "size", "digest"))
@@ -110,11 +136,11 @@ def _search(
 
     named = texts.where(F.col("id").isNotNull())
     unsettled = materialize(sets.join(_isolated(named, sets, sets_of, bands), "id", "left_anti"))
-    indexed = materialize(_with_elements(unsettled, named, sets_of))
+    suspects = materialize(_with_elements(unsettled, named, sets_of))
     _free_spent_shuffles(texts.sparkSession)
-    tiled = set_matching.tiles(indexed, _allocate(indexed, bands), block_elements)
+    keys = _allocate(suspects, bands)
     _free_spent_shuffles(texts.sparkSession)
-    return members, sets, tiled
+    return _Index(members, sets, suspects, keys)
 
 
 def _free_spent_shuffles(spark: SparkSession) -> None:

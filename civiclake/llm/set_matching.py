@@ -3,7 +3,8 @@
 A search names its candidates by keys instead of pairs: a set `probes` some keys and is `posted` under others. Sets that
 are likely to match are put into blocks of bounded size, and each pair of blocks that a key connects is a tile. A task
 checks one tile and reports one row per set. So a crowd of near copies is spread over many tasks, and its pairs never
-become rows. Checking them still takes time in proportion to their number, as any exact count of links must.
+become rows. Counting its links still takes time in proportion to their number. Where the groups alone are wanted,
+`components` joins each crowd first and leaves out the pairs within it.
 """
 
 from bisect import bisect_left
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.spread import salted_join, sums_before
 from civiclake.llm.words import as_lists, as_struct, text_udf
 from civiclake.operators.graphs import connected_components
+from civiclake.operators.joins import narrowed
 from civiclake.storage import materialize, stored
 
 SetsOfTexts = Callable[[pa.Array], list[np.ndarray]]
@@ -28,6 +30,9 @@ SetsOfTexts = Callable[[pa.Array], list[np.ndarray]]
 BLOCK_ELEMENTS = 200_000
 _ELEMENTS_PER_SET = 100
 
+# One in so many sets of a level is also on the next.
+_SETS_PER_PROMOTION = 4
+
 
 class SizeBands:
     """Ranges of set sizes that grow geometrically. Two similar sets meet in the band of the smaller one."""
@@ -104,15 +109,92 @@ def tiles(sets: DataFrame, keys: DataFrame, block_elements: int) -> DataFrame:
     the `size`, the arrays `probes` and `posted`, and an `anchor` that likely partners share. Of two similar sets,
     each must probe a key under which the other is posted.
     """
-    placed = sums_before(keys.select("set", "size", "anchor"), [], ["anchor", "set"], F.col("size") + _ELEMENTS_PER_SET)
-    blocks = placed.select("set", F.floor(F.col("sum_before") / block_elements).alias("block"))
-    keys = materialize(keys.select("set", "probes", "posted").join(blocks, "set"))
-
+    keys = materialize(keys.select("set", "probes", "posted").join(_blocks(keys, block_elements), "set"))
     homes = materialize(keys.select(F.explode("posted").alias("key"), "block").groupBy("key", "block").count())
-    probes = keys.select("set", F.explode("probes").alias("key"))
-    visits = salted_join(probes, homes, "key", frequency="count", by=["set"])
+    return _visited_tiles(sets, keys, keys.select("set", F.explode("probes").alias("key")), homes)
+
+
+@stored
+def components(sets: DataFrame, keys: DataFrame, threshold: Fraction, block_elements: int) -> DataFrame:
+    """Each id (`node`) from which links reach a smaller one, and the smallest (`root`). The input is that of `tiles`.
+
+    The result is exact: a pair is left unchecked only if verified links already connect its sets.
+    """
+    crowds = joined_crowds(sets, keys, threshold, block_elements)
+    bridges = _spanning_links(tiles_between_crowds(sets, keys, crowds), threshold, "crowd")
+    return connected_components(crowds.where(F.col("id") != F.col("crowd")).select("id", "crowd").union(bridges))
+
+
+@stored
+def joined_crowds(sets: DataFrame, keys: DataFrame, threshold: Fraction, block_elements: int) -> DataFrame:
+    """Each `set` with its `id`, its `block`, and its `crowd`: the smallest id that links within blocks reach.
+
+    As in a skip list, each level above the first holds a share of the sets below it, in blocks of its own. A crowd
+    that fills many blocks is tied together by its members on the higher levels, for little more than one pass.
+    """
+    draw = (F.pmod(F.xxhash64("set"), F.lit(2**52)) + 1) / 2**52
+    top_level = F.floor(-F.log(float(_SETS_PER_PROMOTION), draw))
+    levelled = keys.withColumn("level", F.explode(F.sequence(F.lit(0).cast("long"), top_level)))
+    blocks = materialize(_blocks(levelled, block_elements, "level"))
+    tiled = (
+        blocks.join(keys.select("set", "probes", "posted"), "set")
+        .join(sets.select("set", "id", "elements"), "set")
+        .withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
+    )
+    roots = connected_components(materialize(_spanning_links(tiled, threshold, "id", "level")))
+    return (
+        blocks.where(F.col("level") == 0)
+        .join(sets.select("set", "id"), "set")
+        .join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .select("set", "id", "block", F.coalesce("root", "id").alias("crowd"))
+    )
+
+
+def tiles_between_crowds(sets: DataFrame, keys: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Like `tiles`, but the crowd that leads a key's list visits only the blocks in which others are on that list.
+
+    To that end the others are posted under a second key as well, and the leading crowd probes that one instead.
+    """
+    key, count = F.col("key"), F.col("count")
+    keys = materialize(keys.select("set", "probes", "posted").join(crowds.drop("id"), "set"))
+    postings = keys.select(F.explode("posted").alias("key"), "crowd", "block")
+    postings = materialize(postings.groupBy("key", "crowd", "block").count())
+    lists = materialize(
+        postings.groupBy("key", "crowd")
+        .agg(F.sum(count).alias("count"))
+        .groupBy("key")
+        .agg(F.max_by("crowd", count).alias("leader"), F.sum(count).alias("count"), F.count("*").alias("crowds"))
+    )
+
+    leads, key_of_others = F.col("crowd") == F.col("leader"), F.xxhash64(key)
+    probes = keys.select("set", "crowd", F.explode("probes").alias("key"))
+    open_probes = materialize(
+        salted_join(probes, lists, "key", frequency="count", by=["set"])
+        .where(~leads | (F.col("crowds") > 1))
+        .select("set", "key", F.when(leads, key_of_others).otherwise(key).alias("probe"))
+    )
+    probed = narrowed(postings.drop("count"), "key", to=open_probes.select("key").distinct())
+    home_keys = F.when(leads, F.array(key)).otherwise(F.array(key, key_of_others))
+    homes = materialize(
+        salted_join(probed, lists, "key", frequency="count", by=["crowd", "block"])
+        .select(F.explode(home_keys).alias("key"), "block", "count")
+        .distinct()
+    )
+    return _visited_tiles(sets, keys, open_probes.select("set", F.col("probe").alias("key")), homes)
+
+
+def _blocks(keys: DataFrame, block_elements: int, *within: str) -> DataFrame:
+    """The `block` of each `set`, numbered in the order of the anchors, and anew for each value of `within`."""
+    cost = F.col("size") + _ELEMENTS_PER_SET
+    placed = sums_before(keys.select("set", "size", "anchor", *within), within, ["anchor", "set"], cost)
+    return placed.select("set", *within, F.floor(F.col("sum_before") / block_elements).alias("block"))
+
+
+def _visited_tiles(sets: DataFrame, keys: DataFrame, probes: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each set once for each block that is one of the `homes` of a key that it `probes`."""
     return (
-        visits.select("set", F.col("block").alias("visited"))
+        salted_join(probes, homes, "key", frequency="count", by=["set"])
+        .select("set", F.col("block").alias("visited"))
         .distinct()
         .join(keys, "set")
         .join(sets.select("set", "id", "digest", "copies", "elements"), "set")
@@ -120,6 +202,26 @@ def tiles(sets: DataFrame, keys: DataFrame, block_elements: int) -> DataFrame:
     )
 
 
+def _spanning_links(tiled: DataFrame, threshold: Fraction, node: str, *within: str) -> DataFrame:
+    """Per tile, a link from each value of `node` to the smallest one that similar sets connect it with."""
+
+    def span(tile: pa.Table) -> pa.Table:
+        nodes = tile[node].to_numpy()
+        roots = nodes.copy()
+        for one, others, _, _ in _links(tile, threshold, roots):
+            _unite(roots, one, others)
+        return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    return tiled.groupBy(*within, "low_block", "high_block").applyInArrow(span, "node bigint, root bigint")
+
+
+def _unite(roots: np.ndarray, one: int, others: np.ndarray) -> None:
+    """Give the groups of the rows `one` and `others` the smallest of their `roots`."""
+    joined = np.append(roots[others], roots[one])
+    if joined.min() < joined.max():
+        roots[np.isin(roots, joined)] = joined.min()
+
+
 def linked_pairs(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     """Every two different sets that are similar, by their ids, with the sizes of their `intersection` and `union`."""
 
@@ -156,9 +258,7 @@ def _outcomes(sets: DataFrame, tiled: DataFrame, threshold: Fraction) -> DataFra
         for one, others, _, _ in _links(tile, threshold):
             links[one] += copies[others].sum()
             links[others] += copies[one]
-            joined = np.append(roots[others], roots[one])
-            if joined.min() < joined.max():
-                roots[np.isin(roots, joined)] = joined.min()
+            _unite(roots, one, others)
         return pa.table({"digest": tile["digest"], "id": tile["id"], "root": roots, "links": links}).filter(links > 0)
 
     schema = "digest binary, id bigint, root bigint, links bigint"
@@ -176,8 +276,13 @@ def _outcomes(sets: DataFrame, tiled: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """A row of the tile, the later rows that are similar to it, and the sizes of their intersections and unions."""
+def _links(
+    tile: pa.Table, threshold: Fraction, roots: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """A row of the tile, the later rows that are similar to it, and the sizes of their intersections and unions.
+
+    Rows with equal `roots` are not compared. The caller may update these between rows.
+    """
     elements, probes, posted = (tile[name].combine_chunks() for name in ("elements", "probes", "posted"))
     sizes = elements.value_lengths().to_numpy().astype(np.int64)
     deviations = _Deviations(elements)
@@ -202,6 +307,8 @@ def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarra
     for one, size in enumerate(sizes):
         is_open = whole * np.minimum(size, sizes) >= share * np.maximum(size, sizes)
         is_open &= is_one_block | (blocks != blocks[one])
+        if roots is not None:
+            is_open &= roots != roots[one]
         others = probed(one, one + 1 + np.flatnonzero(is_open[one + 1 :]))
         if not len(others):
             continue

@@ -43,6 +43,14 @@ def test_groups_and_links_match_all_pairs(spark, many_tasks, size, percent, bloc
     assert values(found, *found.columns) == expected
 
 
+@pytest.mark.parametrize("block_elements", [300, 2_000])
+def test_the_documents_that_stay_are_the_smallest_of_the_groups_of_all_pairs(spark, many_tasks, block_elements):
+    texts = families() + [edited(prose("crowd", 120), 1 + seed % 4, seed) for seed in range(150)]
+    kept = one_per_group(documents(spark, texts), block_elements=block_elements)
+    groups = brute_force_groups([shingles(text, 5) for text in texts], lambda both, either: 5 * both >= 4 * either)
+    assert values(kept, "doc_id") == sorted({component for _, _, component, _ in groups})
+
+
 def test_pairs_on_and_around_the_threshold_are_all_found(spark):
     random, words = Random(1), [f"w{number}" for number in range(46)]
     texts = list(dict.fromkeys(" ".join(sorted(random.sample(words, random.randint(34, 44)))) for _ in range(150)))
@@ -109,3 +117,4 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_rows(spark):
     assert similar_groups(documents(spark, [])).isEmpty()
+    assert one_per_group(documents(spark, [])).isEmpty()
