@@ -62,9 +62,12 @@ class TemplateTree:
             fields.alias("fields"),
         )
 
-    def template(self, fields: Column, min_support: int) -> Column:
-        """The hash of a shape's template, given its `fields` with their support in the leaf, best supported first."""
-        needed = F.greatest(F.ceil(F.size(fields) * self.similarity - 1e-9), F.lit(self.min_constants)).cast("int")
+    def template(self, fields: Column, n_fields: Column, min_support: int) -> Column:
+        """The hash of a shape's template, given its common `fields` with their support in the leaf, best first.
+
+        The share that must stay constant is taken of all `n_fields` of the shape, the rare ones included.
+        """
+        needed = F.greatest(F.ceil(n_fields * self.similarity - 1e-9), F.lit(self.min_constants)).cast("int")
 
         def generalise(backbone: Column) -> Column:
             constants = F.filter(fields, lambda field: field.support >= F.greatest(backbone / 2, F.lit(min_support)))
@@ -183,5 +186,5 @@ def _templates_of_shapes(lines: DataFrame, min_documents: int, tree: TemplateTre
         .groupBy("shape")
         .agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("supported"))
     )
-    template = tree.template(F.col("supported"), min_documents)
+    template = tree.template(F.col("supported"), F.size("fields"), min_documents)
     return materialize(shapes.join(supported, "shape", "left").select("shape", "lines", template.alias("template")))

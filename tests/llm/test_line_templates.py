@@ -67,6 +67,11 @@ def test_lines_that_only_resemble_each_other_stay(spark):
     assert cleaned(documents(spark, texts)) == texts
 
 
+def test_long_lines_that_share_only_their_first_third_stay(spark):
+    texts = [f"{prose('opening', 16)} {prose(number, 32)}" for number in range(40)]
+    assert cleaned(documents(spark, texts)) == texts
+
+
 def test_a_template_must_recur_in_enough_different_texts(spark):
     log = "\n".join(f"Job {number} has finished well" for number in range(50))
     texts = [log] * 9 + [f"{prose(number)}\nSeen four times" for number in range(4)]
