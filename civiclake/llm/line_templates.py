@@ -32,14 +32,13 @@ class TemplateTree:
     """The shape of the tree, and how far a line may be generalised.
 
     Masks apply while half of a line's tokens stay. Further fields become wildcards while a share of `similarity`, and
-    `min_constants` at least, stay constant. A line with over `max_fields` tokens is compared in that many runs of
-    neighbouring tokens, which cover all of it. A line that cannot be generalised is its own template.
+    `min_constants` at least, stay constant. Every token is a field, however long its line is. A line that cannot be
+    generalised is its own template.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_constants: int = 5
-    max_fields: int = 16
 
     def parse(self, line: Column) -> Column:
         """The hashes of a line's `leaf`, of its masked tokens (`shape`) and of its `fields`."""
@@ -47,19 +46,10 @@ class TemplateTree:
 
     def _describe(self, tokens: Column) -> Column:
         length = F.size(tokens).cast("long")
-        n_fields = F.least(length, F.lit(self.max_fields))
-
-        def start(field: Column) -> Column:
-            return (field * length / n_fields).cast("int")
-
-        fields = F.transform(
-            F.sequence(F.lit(0), n_fields - 1),
-            lambda field: F.hash(F.slice(tokens, start(field) + 1, start(field + 1) - start(field))),
-        )
         return F.struct(
             F.xxhash64(length, F.slice(tokens, 1, self.leading_tokens)).alias("leaf"),
             F.xxhash64(tokens).alias("shape"),
-            fields.alias("fields"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
 
     def template(self, fields: Column, n_fields: Column, min_support: int) -> Column:

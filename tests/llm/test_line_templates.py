@@ -25,8 +25,7 @@ def cleaned_line_by_line(texts: list[str], min_documents: int = 5) -> list[str]:
         return tuple(masked if 2 * masked.count("<*>") <= len(masked) else tokens)
 
     def fields(tokens: tuple[str, ...]) -> list[tuple]:
-        size, parts = len(tokens), min(len(tokens), 16)
-        return [(size, tokens[:2], n, tokens[n * size // parts : (n + 1) * size // parts]) for n in range(parts)]
+        return [(len(tokens), tokens[:2], position, token) for position, token in enumerate(tokens)]
 
     holders = defaultdict(set)
     for text in texts:
@@ -72,6 +71,17 @@ def test_long_lines_that_share_only_their_first_third_stay(spark):
     assert cleaned(documents(spark, texts)) == texts
 
 
+def test_the_constant_share_of_a_long_line_is_counted_in_tokens(spark):
+    def variants(length: int, n_variables: int) -> list[str]:
+        words = prose(f"{length} {n_variables}", length).split()
+        places = {2 + n * (length - 2) // n_variables for n in range(n_variables)}
+        return [" ".join(name if place in places else word for place, word in enumerate(words)) for name in NAMES]
+
+    recurring = [*variants(96, 5), *variants(96, 12), *variants(100, 30), *variants(5_000, 1_500)]
+    too_varied = [*variants(100, 31), *variants(5_000, 1_501)]
+    assert cleaned(documents(spark, recurring + too_varied)) == [""] * len(recurring) + too_varied
+
+
 def test_a_template_must_recur_in_enough_different_texts(spark):
     log = "\n".join(f"Job {number} has finished well" for number in range(50))
     texts = [log] * 9 + [f"{prose(number)}\nSeen four times" for number in range(4)]
