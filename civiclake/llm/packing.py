@@ -2,19 +2,25 @@
 
 Spark counts the sequences of each length. Dynamic programming over that histogram, which has at most `max_length`
 rows, chooses the buckets' boundaries. Each bucket is then dealt, in a seeded order, into batches that fill a token
-budget. Only lengths are shuffled, and a crowded bucket is numbered by many tasks.
+budget. Planning shuffles only lengths, and a crowded bucket is numbered by many tasks. Filling shuffles the token ids
+twice: to meet the plan, and to meet the rest of their batch.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.spread import sums_before
-from civiclake.operators.joins import join_null_safe
+from civiclake.llm.tokens import Tokenizer
+from civiclake.llm.words import prefer_small_batches
 from civiclake.storage import materialize
 
+# No token of any vocabulary has this id.
+PAD_ID = -1
+
 
 @dataclass(frozen=True)
 class BatchShape:
@@ -29,6 +35,30 @@ class BatchShape:
             raise ValueError("There must be a bucket, and a batch must have room for the longest sequence.")
 
 
+def pack_texts(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    shape: BatchShape = BatchShape(),
+    seed: int = 0,
+    *,
+    pad_id: int = PAD_ID,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """All texts as padded batches of token ids, with the columns of `fill_batches`. Each row is encoded once.
+
+    Every row is packed with its own text, even if keys repeat or are null. Null and empty texts have no sequence, and
+    no rows give no rows.
+    """
+    identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
+    id_type = tokenizer.id_type()
+    ids = docs.select(identity.alias("identity"), tokenizer.id_bytes(text).alias("token_ids"))
+    n_tokens = (F.length("token_ids") / id_type.itemsize).cast("long")
+    encoded = materialize(ids.withColumn("n_tokens", n_tokens), compression="zstd")
+    plan = plan_batches(encoded, shape, seed, key="identity")
+    return fill_batches(plan, encoded, pad_id, key="identity", id_type=id_type).withColumn("keys", F.col("keys.key"))
+
+
 def plan_batches(
     docs: DataFrame, shape: BatchShape = BatchShape(), seed: int = 0, *, key: str = "doc_id", tokens: str = "n_tokens"
 ) -> DataFrame:
@@ -76,26 +106,61 @@ def plan_batches(
 
 
 def fill_batches(
-    plan: DataFrame, docs: DataFrame, pad_id: int, *, key: str = "doc_id", token_ids: str = "token_ids"
+    plan: DataFrame,
+    docs: DataFrame,
+    pad_id: int,
+    *,
+    key: str = "doc_id",
+    token_ids: str = "token_ids",
+    id_type: np.dtype | None = None,
 ) -> DataFrame:
-    """One row per batch of the `plan`: `batch_id`, `keys`, `lengths` and the padded matrix `input_ids`, by slot.
+    """One row per batch of the `plan`, with its padded matrix `input_ids`.
 
-    Rows of `docs` that share a key must have the same `token_ids`.
+    A batch has a `batch_id`, `bucket` and `padded_length`; its `keys`, `token_starts`, `lengths` and `input_ids` go by
+    slot. Rows of `docs` that share a key must have the same `token_ids`. These are arrays or, given an `id_type`, the
+    bytes of numbers of that type, which are smaller to shuffle.
     """
-    ids = docs.select(F.col(key).alias("id"), F.col(token_ids).alias("ids"))
-    padded = F.concat(
-        F.slice("ids", F.col("token_start").cast("int") + 1, F.col("length")),
-        F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("length")),
-    )
+    start, length, width = F.col("token_start").cast("int"), F.col("length"), F.col("padded_length")
+    if id_type is None:
+        piece = F.slice("ids", start + 1, length)
+        matrix = F.transform("slots.ids", lambda ids: F.concat(ids, F.array_repeat(F.lit(pad_id), width - F.size(ids))))
+    else:
+        piece = F.substring("ids", start * id_type.itemsize + 1, length * id_type.itemsize)
+        matrix = _matrix_from_bytes(F.col("slots.ids"), width, id_type, pad_id)
+
+    # Within a struct null matches null, and the join can use the shuffle that drops the repeats.
+    identity = F.struct(F.col(key).alias("key")).alias("id")
+    texts = docs.select(identity, F.col(token_ids).alias("ids")).dropDuplicates(["id"])
+    batch = ["batch_id", "bucket", "padded_length"]
+    slot = F.struct("slot", F.col("id.key").alias("key"), "token_start", "length", piece.alias("ids"))
     return (
-        join_null_safe(plan.withColumnRenamed(key, "id"), ids, ["id"])
-        .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_set(F.struct("slot", "id", "length", padded.alias("ids")))).alias("slots"))
-        .select("batch_id", "slots.id", "slots.length", "slots.ids")
-        .toDF("batch_id", "keys", "lengths", "input_ids")
+        plan.select(identity, "token_start", "length", "slot", *batch)
+        .join(texts, "id")
+        .select(*batch, slot.alias("slot"))
+        .repartition("batch_id")
+        .groupBy(*batch)
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        .select(*batch, "slots.key", "slots.token_start", "slots.length", matrix)
+        .toDF(*batch, "keys", "token_starts", "lengths", "input_ids")
     )
 
 
+def _matrix_from_bytes(sequences: Column, width: Column, id_type: np.dtype, pad_id: int) -> Column:
+    """The ids in each of a batch's `sequences`, padded to `width`."""
+
+    def pad(batches: pa.Array, widths: pa.Array) -> pa.Array:
+        n_slots = batches.value_lengths().to_numpy()
+        starts = np.append(0, np.cumsum(np.repeat(widths.to_numpy(), n_slots)))
+        padded = np.full(starts[-1], pad_id, np.int32)
+        for start, sequence in zip(starts[:-1].tolist(), batches.flatten().to_pylist(), strict=True):
+            ids = np.frombuffer(sequence, id_type)
+            padded[start : start + len(ids)] = ids
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_slots)), pa.ListArray.from_arrays(starts, padded))
+
+    prefer_small_batches()
+    return F.arrow_udf(pad, "array<array<int>>")(sequences, width)
+
+
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
     """The upper ends of up to `n_buckets` buckets that pad a histogram of ascending `lengths` least.
 

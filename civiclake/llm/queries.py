@@ -106,8 +106,8 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
-    return packing.plan_batches(read_documents(spark, data_dir).withColumn("n_tokens", Tokenizer().count("text")))
+    """The padded batches of token ids that hold every sequence of every document."""
+    return packing.pack_texts(read_documents(spark, data_dir), Tokenizer())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

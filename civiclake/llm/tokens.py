@@ -2,12 +2,13 @@
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ class Tokenizer:
         prefer_small_batches()
         return F.arrow_udf(encode, "array<int>")(text)
 
+    def id_type(self) -> np.dtype:
+        """The narrowest type of number that holds every id of the vocabulary."""
+        return np.min_scalar_type(self.encoding().max_token_value)
+
+    def id_bytes(self, text: ColumnOrName) -> Column:
+        """The `ids` as the bytes of numbers of `id_type`. A task remembers the ids of the words that it meets."""
+        id_type = self.id_type()
+
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode_word = self.encoding().encode_ordinary
+            bytes_of = lru_cache(_REMEMBERED_WORDS)(lambda word: np.array(encode_word(word), id_type).tobytes())
+            for texts in batches:
+                yield pa.concat_arrays([_word_by_word(texts[chunk].fill_null(""), bytes_of) for chunk in chunks(texts)])
+
+        prefer_small_batches()
+        return F.arrow_udf(encode, "binary")(text)
+
     def count(self, text: ColumnOrName) -> Column:
         """The number of `ids`. Tokens never span words, so a task encodes each different word only once."""
 
@@ -67,6 +85,13 @@ class Tokenizer:
         return F.arrow_udf(count_tokens, "bigint")(text)
 
 
+def _word_by_word(texts: pa.Array, bytes_of: Callable[[str], bytes]) -> pa.Array:
+    """For each text, the `bytes_of` all its words in a row."""
+    words, offsets = _words_with_leading_space(texts)
+    encoded = pa.array(list(map(bytes_of, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, encoded.take(words.indices)), b"")
+
+
 def _words_with_leading_space(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All texts cut at spaces where `SPLIT_PATTERN` cuts too, and the offsets of each text's pieces.
 

@@ -7,17 +7,33 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from civiclake.llm import queries
 from civiclake.llm.packing import BatchShape, fill_batches, optimal_boundaries, plan_batches
 from civiclake.llm.tables import read_documents
 from civiclake.llm.tokens import Tokenizer
 from tests.builders import values
 from tests.comparing import assert_same_table
-from tests.llm.corpora import documents, prose, table, with_clashes
+from tests.llm.corpora import documents, keyed, prose, table, with_clashes
 
 SCHEMA = "doc_id bigint, n_tokens bigint"
 SMALL = BatchShape(max_length=64, n_buckets=4, batch_tokens=200)
 
 
+def sequences_of(rows: list[tuple[int | None, str | None]]) -> Counter:
+    encode, size = Tokenizer().encoding().encode_ordinary, BatchShape().max_length
+    encoded = [(key, tuple(encode(text or ""))) for key, text in rows]
+    return Counter((key, at, ids[at : at + size]) for key, ids in encoded for at in range(0, len(ids), size))
+
+
+def packed_sequences(batches) -> Counter:
+    found = Counter()
+    for batch in batches.collect():
+        for ids, key, start, length in zip(batch.input_ids, batch.keys, batch.token_starts, batch.lengths, strict=True):
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            found[key, start, tuple(ids[:length])] += 1
+    return found
+
+
 @settings(database=None, deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 30), min_size=1, max_size=11), st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, n_buckets):
@@ -70,13 +86,23 @@ def test_filled_batches_decode_to_the_whole_texts(spark):
     assert tokenizer.encoding().decode_batch(list(ids.values())) == texts
 
 
+def test_the_query_fills_batches_with_the_ids_of_every_row(spark, many_tasks, tmp_path):
+    shared_keys = [(None, "the"), (None, "and"), (3, prose(3)), (3, prose(3)), (3, prose(4))]
+    rows = [*shared_keys, (1, None), (2, ""), (4, prose(0, 5_000)), *((key, prose(key, key)) for key in range(5, 60))]
+    keyed(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert packed_sequences(queries.length_batches(spark, str(tmp_path))) == sequences_of(rows)
+
+
 def test_counting_word_by_word_equals_encoding_whole_texts(spark, sample_dir):
     random, tokenizer = Random(0), Tokenizer()
     pieces = ["a", "é", " ", " ", "  ", "\n", "\t", "'s", "'", "12", "?!", " ", " ", "中文", "😀", "\x1c"]
     odd = [None, "", *("".join(random.choices(pieces, k=random.randrange(12))) for _ in range(3_000))]
     texts = [*odd, *values(read_documents(spark, sample_dir), "text")]
     counts = [row[0] for row in documents(spark, texts).select(tokenizer.count("text")).collect()]
-    assert counts == list(map(len, tokenizer.encoding().encode_ordinary_batch([text or "" for text in texts])))
+    expected = tokenizer.encoding().encode_ordinary_batch([text or "" for text in texts])
+    assert counts == list(map(len, expected))
+    encoded, id_type = documents(spark, texts).select(tokenizer.id_bytes("text")).collect(), tokenizer.id_type()
+    assert [np.frombuffer(row[0], id_type).tolist() for row in encoded] == expected
 
 
 def test_null_empty_and_repeated_rows_and_clashing_columns(spark):
