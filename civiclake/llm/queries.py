@@ -58,7 +58,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the matches of each pattern, a digest of their spans, and all spans with the random tokens."""
+    """Per document: the whole matches of each pattern, a digest of their spans, and all spans with the random tokens."""
     secrets = F.col("secrets")
 
     def listed(spans: Column) -> Column:
@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(secrets, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter(secrets, lambda span: span.kind != secret_scan.RANDOM.kind)
-    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in secret_scan.PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

@@ -74,7 +74,12 @@ _SPAN = "struct<start: int, kind: int, end: int, encoding: string, p_value: doub
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.01, *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    false_discovery_rate: float = 0.01,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """One row per document: its `key` and `secrets`, an array of `kind`, `start`, `end`, `encoding` and `p_value`.
 
@@ -83,14 +88,17 @@ def find_secrets(
     these have an encoding and a p-value. Of the dismissed tokens, at most the `false_discovery_rate` is expected to
     have been random after all.
 
+    A pattern's span is the secret alone, which suits `redact`. With `whole_matches` it is all that the pattern matched,
+    so an assignment starts at its keyword.
+
     A null or empty text has no secrets. Null keys and repeated rows come back as they are, and no rows give no rows.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     scanned = materialize(
         docs.select(
             F.col(key).alias("id"),
-            F.concat(*(_spans(whole, pattern, _untested) for pattern in PATTERNS)).alias("matched"),
-            _spans(whole, RANDOM, randomness).alias("tested"),
+            F.concat(*(_spans(whole, pattern, _untested, whole_matches) for pattern in PATTERNS)).alias("matched"),
+            _spans(whole, RANDOM, randomness, whole_matches).alias("tested"),
         )
     )
     dismissed_from = _dismissal_steps(scanned, false_discovery_rate)
@@ -145,13 +153,13 @@ def _untested(_: Column) -> Column:
     return F.lit(None).cast("struct<encoding: string, p_value: double>")
 
 
-def _spans(text: Column, pattern: SecretPattern, test: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, pattern: SecretPattern, test: Callable[[Column], Column], whole_matches: bool) -> Column:
     """The places of a pattern's secrets, which follow from the lengths of the matches and of the gaps between them."""
     regex = F.lit(pattern.regex)
 
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group)
-        start, kind = end - F.length(secret), F.lit(KINDS.index(pattern.kind))
+        start, kind = end - F.length(match if whole_matches else secret), F.lit(KINDS.index(pattern.kind))
         fields = bind(test(secret), lambda found: F.struct(start, kind, end, found.encoding, found.p_value))
         return F.when(F.length(secret) >= pattern.min_length, fields.cast(_SPAN))
 

@@ -28,11 +28,11 @@ ORDINARY = [
 KEY = "q7ZtB0xKf3LwNc9RuH2mVe8YsD5aJp1G"
 
 
-def by_pattern(text: str | None) -> list[tuple[str, int, int]]:
+def by_pattern(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,13 +57,22 @@ def test_pattern_spans_and_their_digest_match_a_plain_reading(spark, tmp_path):
     texts = [None, "", *("".join(random.choices(pieces, k=random.randrange(80))) for _ in range(500))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for number, row in by_key(queries.secret_spans(spark, str(tmp_path))).items():
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in by_pattern(texts[number])]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in by_pattern(texts[number], whole_matches=True)]
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in listed)
 
 
+def test_a_listed_assignment_starts_at_its_keyword_and_counts_by_the_length_of_its_value(spark, tmp_path):
+    texts = [f"😀 token = '{'3f' * 12}'", f"ApiKey:AKIA{'Z' * 16}", "password = short, passwd=enough"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:35,hex:11:35", "assign:0:27,access:7:27", "assign:18:31"]
+    assert values(queries.secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "spans", "base_sha256") == [
+        (number, 1, spans, hashlib.sha256(spans.encode()).hexdigest()) for number, spans in enumerate(listed)
+    ]
+
+
 @pytest.mark.parametrize("encoding", ["decimal", "upper_hex", "base32", "base62", "base64url"])
 def test_p_values_of_random_tokens_are_about_uniform(spark, encoding):
     tested = documents(spark, random_tokens(encoding, 300, 600)).select(randomness(F.col("text"))).collect()
