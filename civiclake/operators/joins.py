@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other, and a cheap filter to put in front of a large one."""
+"""Joins in which null is a key like any other, and cheap filters to put in front of a large one."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The most key hashes that `narrowed` sends to every executor: 16 MB of them.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The bitmap that `split_by_keys` sends to every executor has at most 2**21 words: 16 MB of bits.
+_WORD_INDEX_BITS = 21
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join on `keys` in which null matches null. The keys appear once.
@@ -29,3 +32,20 @@ def narrowed(rows: DataFrame, key: str, *, to: DataFrame, max_keys: int = MAX_BR
         return rows
     hashes = to.select(F.xxhash64(key).alias("_key_hash"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
+def split_by_keys(
+    rows: DataFrame, keys: Sequence[str], *, of: DataFrame, index_bits: int = _WORD_INDEX_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """At least the `rows` whose `keys` occur in `of`, and all the others. The rows of a key stay in one part.
+
+    Each part is a scan of `rows` without a shuffle, against a bitmap of key hashes. Its size is bounded, so more keys
+    only make the first part less tight: 10 million let in 7% of the other rows. Keys need the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(key_hash, 64 - index_bits)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    # If the bits could be null, Spark would filter them for one of the joins and so build the bitmap twice.
+    bitmap = F.broadcast(of.groupBy(word.alias("_word")).agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")

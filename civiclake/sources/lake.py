@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.functions.clock import month_of, next_month
-from civiclake.operators.joins import narrowed
+from civiclake.operators.joins import split_by_keys
 from civiclake.operators.ranking import latest_per_key
 from civiclake.schema import LAKE_SCHEMA, REQUEST_COLUMNS, STORED_RECORD_SCHEMA, TEXT, layout
-from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable, months_in, with_month_columns
+from civiclake.sources.monthly import MONTH_COLUMNS, MonthlyTable, months_in, rebalanced, with_month_columns
 from civiclake.sources.records import arrival_order, created_within
 
+KEY_IN_MONTH = ("unique_key", *MONTH_COLUMNS)
+
 # A daily load touches this many months at most. Its merged rows are written without a second shuffle.
 _MONTHS_OF_A_DAILY_LOAD = 2
 
+# Smaller files are combined whenever their month is rewritten, or every upsert would add to their number.
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 class Lake(MonthlyTable):
     """The stored lake. A key is unique within each month that a load has touched, but not across months."""
@@ -48,14 +53,24 @@ class Lake(MonthlyTable):
         The batch counts as later than everything stored. If batches can come `out_of_order`, `arrival_id` decides
         between stored and new rows too, so all ids must then be from one sequence. Repeating a batch changes nothing.
         A caller who knows all `months` of the batch saves a pass over it by naming them.
+
+        A batch over many months mostly changes few of their rows. The keys alone then tell which stored rows are at
+        stake, and the others are copied from file to file without a shuffle.
         """
         months = months_in(batch) if months is None else months
         if not months:
             return months
-        stored = self.read(months).drop(*MONTH_COLUMNS).withColumn("_is_new", F.lit(False))
-        candidates = stored.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-        recency = [*arrival_order(batch), "_is_new"] if out_of_order else ["_is_new", *arrival_order(batch)]
-        self.write(last_arrivals(candidates, recency), rebalance=len(months) > _MONTHS_OF_A_DAILY_LOAD)
+        stored, is_daily = self.read(months), len(months) <= _MONTHS_OF_A_DAILY_LOAD
+        if is_daily or stored.isEmpty():
+            self.write(_merged(stored, batch, out_of_order), rebalance=not is_daily)
+            return months
+
+        sized = with_month_columns(stored.withColumn("_file_bytes", F.col("_metadata.file_size")))
+        contested, settled = split_by_keys(sized, KEY_IN_MONTH, of=_contested_keys(stored, batch))
+        is_small = F.col("_file_bytes") < _SMALL_FILE_BYTES
+        loose, copied = (settled.where(part).select(*LAKE_SCHEMA.names) for part in (is_small, ~is_small))
+        gathered = rebalanced(with_month_columns(loose.union(_merged(contested, batch, out_of_order))))
+        self.write(copied.union(gathered.drop(*MONTH_COLUMNS)), rebalance=False)
         return months
 
 
@@ -66,12 +81,33 @@ def last_arrivals(rows: DataFrame, recency: Sequence[str] = ("arrival_id",)) ->
 
 def upsert_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """For each month and key of `batch`, whether an upsert into `stored` has it `inserted` or `updated`."""
+    delivered, _ = split_by_keys(with_month_columns(stored), KEY_IN_MONTH, of=with_month_columns(batch))
+    action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
+    by_key = _versions(delivered, batch).groupBy(*MONTH_COLUMNS, "unique_key")
+    return by_key.agg(action.alias("action")).dropna(subset="action")
+
+
+def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The month and key of every row, and whether it `is_new`."""
     old, new = (
-        with_month_columns(rows).select(*MONTH_COLUMNS, "unique_key", F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((narrowed(stored, "unique_key", to=batch), False), (batch, True))
+        with_month_columns(rows).select(*KEY_IN_MONTH, F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((stored, False), (batch, True))
     )
-    action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
-    return old.union(new).groupBy(*MONTH_COLUMNS, "unique_key").agg(action.alias("action")).dropna(subset="action")
+    return old.union(new)
+
+
+def _contested_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The months and keys in which a stored row meets another row, stored or new."""
+    is_contested = (F.count("*") > 1) & ~F.every("is_new")
+    return _versions(stored, batch).groupBy(*KEY_IN_MONTH).agg(is_contested.alias("is_contested")).where("is_contested")
+
+
+def _merged(stored: DataFrame, batch: DataFrame, out_of_order: bool) -> DataFrame:
+    """The rows of both that survive an upsert, in the layout of the lake."""
+    old = stored.select(*LAKE_SCHEMA.names).withColumn("_is_new", F.lit(False))
+    candidates = old.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    recency = [*arrival_order(batch), "_is_new"] if out_of_order else ["_is_new", *arrival_order(batch)]
+    return last_arrivals(candidates, recency).select(*LAKE_SCHEMA.names)
 
 
 def scan_layouts(spark: SparkSession, paths: Sequence[str], extra_columns: Sequence[str] | None = None) -> DataFrame:

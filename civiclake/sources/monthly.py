@@ -1,6 +1,7 @@
 """Parquet tables filed by month of creation, in folders `created_year=YYYY/created_month=MM`."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,13 @@ MONTH_COLUMNS = ("created_year", "created_month")
 # Enough that months rarely share one. Adaptive execution then merges the small and splits the large.
 _SHUFFLE_BUCKETS = 1_024
 
+# Rows take about ten times their stored size while they are sorted, so a task that reads much more would spill them.
+_MAX_SPLIT_BYTES = 32 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# A task writes one file for each of its months. Beyond so many, on average, fewer files are worth a shuffle.
+_MAX_MONTHS_PER_TASK = 12
+
 
 def with_month_columns(rows: DataFrame) -> DataFrame:
     """Add the calendar year and month of `created_date`."""
@@ -33,6 +41,33 @@ def months_in(rows: DataFrame) -> set[date]:
     return {row[0] for row in rows.select(month_of("created_date")).distinct().collect()}
 
 
+def rebalanced(filed: DataFrame) -> DataFrame:
+    """Rows with month columns, shuffled so that a small month lies in one task and a large one in many."""
+    return filed.hint("rebalance", _SHUFFLE_BUCKETS, *MONTH_COLUMNS)
+
+
+def is_scattered(rows: DataFrame) -> bool:
+    """Whether writing `rows` without rebalancing would give many small files. Takes a pass over `created_date`."""
+    files = rows.select(F.spark_partition_id().alias("task"), month_of("created_date")).distinct()
+    with _small_splits(rows.sparkSession):
+        n_files, n_tasks = files.agg(F.count("*"), F.count_distinct("task")).first()
+    return n_files > _MAX_MONTHS_PER_TASK * n_tasks
+
+
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, scans give a task no more rows than it can sort in memory. A smaller setting stays."""
+    usual = spark.conf.get(_SPLIT_SETTING)
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual) <= _MAX_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _MAX_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, usual)
+
+
 class MonthlyTable:
     """A table whose months can be read and replaced without touching the files of the others.
 
@@ -58,7 +93,7 @@ class MonthlyTable:
         """Replace each month that occurs in `rows`.
 
         Rebalancing gives a small month one file and splits a large one over many tasks. Turn it off if the rows
-        are already in evenly sized partitions and belong to very few months.
+        are already in evenly sized partitions, each with few months.
         """
         filed = rows.select(
             *self.schema.names,
@@ -66,13 +101,14 @@ class MonthlyTable:
             F.lpad(F.month("created_date").cast("string"), 2, "0").alias("created_month"),
         )
         if rebalance:
-            filed = filed.hint("rebalance", _SHUFFLE_BUCKETS, *MONTH_COLUMNS)
-        (
-            filed.sortWithinPartitions(*MONTH_COLUMNS, "created_date")
-            .write.partitionBy(*MONTH_COLUMNS)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root, mode="overwrite")
-        )
+            filed = rebalanced(filed)
+        with _small_splits(self.spark):
+            (
+                filed.sortWithinPartitions(*MONTH_COLUMNS, "created_date")
+                .write.partitionBy(*MONTH_COLUMNS)
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.root, mode="overwrite")
+            )
 
     def write_empty(self, months: Collection[date]) -> None:
         """Replace `months` by no rows, which `write` has no way to say."""

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.operators.joins import join_null_safe
+from civiclake.operators.joins import join_null_safe, split_by_keys
 from civiclake.sources import pages, records
-from civiclake.sources.lake import last_arrivals, scan_layouts, upsert_actions
+from civiclake.sources.lake import KEY_IN_MONTH, last_arrivals, scan_layouts, upsert_actions
 from civiclake.sources.monthly import MONTH_COLUMNS, with_month_columns
 from civiclake.sources.tables import read_feed, read_lake, read_mark, read_pages, table_path
 from civiclake.workspace import RUN_DATE, filed_lake
@@ -58,8 +58,10 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = records.feed_as_lake_rows(read_feed(spark, data_dir))
     touched = lake.read(lake.upsert(batch))
     actions = upsert_actions(read_lake(spark, data_dir), batch)
+    delivered, others = split_by_keys(touched, KEY_IN_MONTH, of=with_month_columns(batch))
     return (
-        join_null_safe(touched, actions, ["unique_key", *MONTH_COLUMNS], "left")
+        join_null_safe(delivered, actions, KEY_IN_MONTH, "left")
+        .unionByName(others, allowMissingColumns=True)
         .fillna("kept", ["action"])
         .select(*MONTH_COLUMNS, "unique_key", "action", *_UPSERT_DETAILS)
     )

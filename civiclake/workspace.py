@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from civiclake.sources.lake import Lake
+from civiclake.sources.monthly import is_scattered
 from civiclake.sources.progress import Progress
 from civiclake.sources.tables import read_lake, read_mark
 from civiclake.sources.warehouse import Warehouse
@@ -26,8 +27,8 @@ def empty_lake(spark: SparkSession) -> Lake:
 
 def filed_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The lake table of a data folder, filed by month."""
-    lake = empty_lake(spark)
-    lake.write(read_lake(spark, data_dir))
+    lake, rows = empty_lake(spark), read_lake(spark, data_dir)
+    lake.write(rows, rebalance=is_scattered(rows))
     return lake
 
 

@@ -5,14 +5,23 @@ from pyspark.sql import DataFrame
 
 def rows_scanned(rows: DataFrame) -> list[int]:
     """Compute `rows`, and return how many rows each of its file scans produced."""
+    return _measured(rows, "FileSourceScanExec", "numOutputRows")
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Compute `rows`, and return how many bytes its shuffles wrote."""
+    return sum(_measured(rows, "ShuffleExchangeExec", "shuffleBytesWritten"))
+
+
+def _measured(rows: DataFrame, step: str, metric: str) -> list[int]:
     rows.collect()
     counts, pending = [], [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            counts.append(node.metrics().apply("numOutputRows").value())
-        elif kind == "AdaptiveSparkPlanExec":
+        if kind == step:
+            counts.append(node.metrics().apply(metric).value())
+        if kind == "AdaptiveSparkPlanExec":
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.jobs.compaction import compact
 from civiclake.plans.staging import stage
 from civiclake.sources.lake import scan_layouts
+from civiclake.sources.monthly import is_scattered
 from tests.builders import ARCHIVE_SCHEMA, data_files, lake_of, stored, values, write_parquet
 from tests.comparing import assert_same_table
 
@@ -57,6 +58,24 @@ def test_a_batch_out_of_order_does_not_overwrite_a_later_arrival(spark, lake):
     assert values(lake.read(), "status") == ["Closed"]
 
 
+def test_upserts_over_many_months_respect_arrival_ids_and_pile_up_no_small_files(spark, lake):
+    days = ["2024-01-01", "2024-02-01", "2024-03-01"]
+    for key, arrival_id in [("a", 5), ("b", 6), ("a", 2), ("b", 7)]:
+        lake.upsert(lake_of(spark, *(stored(key, day, arrival_id=arrival_id) for day in days)), out_of_order=True)
+    assert values(lake.read(), "unique_key", "arrival_id") == [("a", 5)] * 3 + [("b", 7)] * 3
+    assert len(data_files(lake.root)) == 3
+
+
+def test_rows_are_scattered_only_if_their_tasks_hold_many_months(spark):
+    def dated(month: str):
+        return spark.range(0, 96, numPartitions=4).selectExpr(f"add_months(DATE'2023-01-01', {month}) AS created_date")
+
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert is_scattered(dated("id % 24"))
+    assert not is_scattered(dated("id DIV 4"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
 def test_a_write_that_fails_halfway_changes_nothing(spark, lake):
     lake.write(lake_of(spark, stored("1", "2024-01-01"), stored("not a number", "2024-02-01")))
     before = data_files(lake.root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.operators import distribution
 from civiclake.operators.clusters import linked_clusters
 from civiclake.operators.graphs import connected_components, follow_chains
-from civiclake.operators.joins import narrowed
+from civiclake.operators.joins import narrowed, split_by_keys
 from civiclake.operators.neighbours import latest_neighbours
 from civiclake.operators.ordered import consecutive_runs, running
 from civiclake.operators.proximity import Reach
@@ -114,6 +114,16 @@ def test_narrowing_only_broadcasts_few_keys(spark):
     assert narrowed(rows, "key", to=wanted, max_keys=2) is rows
 
 
+def test_a_split_by_keys_loses_no_row_and_misses_no_key_even_if_its_bitmap_is_crowded(spark):
+    keys = [None, *sorted(map(str, range(300)))]
+    rows, wanted = (small_table(spark, zip(part), layout(key=TEXT)) for part in (keys * 2, keys[:50]))
+    assert values(split_by_keys(rows, ["key"], of=wanted)[0].distinct(), "key") == keys[:50]
+
+    found, others = split_by_keys(rows, ["key"], of=wanted, index_bits=1)
+    assert values(found.union(others), "key") == values(rows, "key")
+    assert set(keys[:50]) < set(values(found, "key")) == set(keys) - set(values(others, "key"))
+
+
 @pytest.fixture(scope="module")
 def points() -> list[tuple]:
     """Scattered points, a busy address, a burst in one instant, and pairs of crowds about one reach apart."""

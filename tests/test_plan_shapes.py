@@ -2,15 +2,19 @@
 
 import re
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from civiclake.catalog import QUERIES
+from civiclake.definitions import sql_definitions
 from civiclake.jobs.ingest import fetch_range, trial_extract
 from civiclake.schema import FEED_SCHEMA, LAKE_SCHEMA
 from civiclake.sources.records import feed_source
-from tests.builders import delivery, lake_of, stored, values, write_parquet
-from tests.scans import rows_scanned
+from tests.builders import delivery, in_arrival_order, lake_of, stored, values, write_data_dir, write_parquet
+from tests.comparing import assert_same_table, run_sql
+from tests.scans import bytes_shuffled, rows_scanned
 
 
 @pytest.fixture
@@ -71,6 +75,26 @@ def test_a_capped_read_of_a_flat_table_takes_whole_rows_only_from_the_files_that
     assert rows_scanned(trial_extract(lambda *_: table, date(2024, 3, 1), date(2025, 1, 1), max_records=2)) == [2]
 
 
+def test_an_upsert_over_many_months_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatch):
+    random, days = Random(0), [f"2024-0{month}-10T10:00:00" for month in range(1, 5)]
+    # The statuses are made-up noise, so that the rows are wide and cannot be compressed.
+    keys = [*map(str, range(1_500)), "twice", "twice", None, None]
+    rows = [stored(key, day, status=random.randbytes(3_000).hex()) for day in days[:3] for key in keys]
+    feed = [delivery(number, *row) for number, row in enumerate(zip(["7", None, "new", "7"], days, strict=True))]
+    data_dir = write_data_dir(tmp_path, request_lake=in_arrival_order(rows), request_feed=feed)
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def measured_write(writer, *args, **options):
+        shuffled.append(bytes_shuffled(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    result = QUERIES["partition_upsert"](spark, data_dir)
+    assert len(shuffled) == 2
+    assert 0 < sum(shuffled) + bytes_shuffled(result) < (tmp_path / "request_lake.parquet").stat().st_size / 20
+    assert_same_table(result, run_sql(data_dir, sql_definitions()["partition_upsert"]))
+
+
 def test_all_checks_of_a_build_take_two_scans(spark, sample_dir, monkeypatch):
     frame_class, queries = type(spark.range(0)), []
     collect = frame_class.collect
