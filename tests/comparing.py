@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from civiclake.definitions import with_shared_relations
@@ -26,9 +27,15 @@ def select(data_dir: Path | str, statement: str) -> list[dict]:
     return run_sql(data_dir, with_shared_relations(statement)).to_pylist()
 
 
+def _sortable(column: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Arrow cannot sort by nested values, so their text stands in for them."""
+    return pa.array(map(repr, column.to_pylist()), pa.string()) if pa.types.is_nested(column.type) else column
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
+    keys = pa.table([_sortable(column) for column in table.columns], table.column_names)
+    ordered = table.take(pc.sort_indices(keys, [(field.name, "ascending") for field in exact_first]))
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 
 

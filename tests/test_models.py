@@ -195,7 +195,8 @@ def test_trends_match_a_regression_on_the_whole_calendar(spark, data_dir):
     rows = local(data_dir, "SELECT coalesce('type ' || complaint_type, 'none') AS kind, created_day FROM requests")
     days = pd.date_range(rows.created_day.min(), rows.created_day.max())
     counts = pd.crosstab(pd.to_datetime(rows.created_day), rows.kind).reindex(days, fill_value=0)
-    cycles = np.column_stack([pd.get_dummies(days.weekday), pd.get_dummies(days.month)]).astype(float)
+    # The first month follows from the other columns. With it, the inverse would depend on the machine's rounding.
+    cycles = np.column_stack([pd.get_dummies(days.weekday), pd.get_dummies(days.month, drop_first=True)]).astype(float)
     design = np.column_stack([cycles, np.arange(len(days)) / 365.25])
 
     def explained(columns):
