stream_address_episodes: stop refiling lone reports as episodes

Symptom: Each batch read its reports eight times or more, and recounted and rewrote every lone report as an episode of its own.
Evidence: On 1.44 million reports the stream read 17.85 million rows in 37 scans and 71 stages and shuffled 548 MB; it stored 1.19 million episode rows to return 40,645.
Fix: Find episodes from the filed reports and store only those with several reports. The merge also passes on the unchanged ones, which removes the anti-join, and one pass finds a batch's shelves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 572 s, shuffle 6.43 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 487 -> 134 MB; at 6 GB of input CPU 3691 -> 2511 s, shuffle 38.77 -> 20.27 GB, spill 0.00 -> 0.00 GB, read 21.29 -> 14.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 654 -> 604 MB; with hot keys, at 1 GB of input CPU 923 -> 650 s, shuffle 5.75 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 419 -> 168 MB.

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from civiclake.functions.clock import time_slot
 from civiclake.schema import LONG, TEXT, TIME, layout
@@ -13,6 +14,7 @@ from civiclake.streaming.job import StreamJob
 from civiclake.streaming.sinks import Shelves, shelves_in
 
 MAX_GAP = timedelta(hours=6)
+# A whole number of gaps, so that a slot as long as the gap lies on one shelf.
 SHELF_SPAN = timedelta(days=28)
 
 _PLACE = ["incident_address", "complaint_type"]
@@ -25,14 +27,14 @@ class AddressEpisodes(StreamJob):
 
     Spark's session windows would keep all keys of an address in one task's state. Here reports are filed on shelves
     of four weeks, and an episode on each shelf that it spans. A batch reads and rewrites only the shelves of the
-    episodes that it changes.
+    episodes that it changes. A lone report is not filed again as an episode; a later batch finds it among the reports.
     """
 
     input_schema = layout(unique_key=TEXT, created_date=TIME, incident_address=TEXT, complaint_type=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reports = Shelves(spark, f"{folder}/reports", self.input_schema)
+        self.reports = Shelves(spark, f"{folder}/reports", StructType([*self.input_schema, *layout(batch_id=LONG)]))
         self.episodes = Shelves(spark, f"{folder}/episodes", _COUNTED)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -40,21 +42,30 @@ class AddressEpisodes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """File a batch, and replace the episodes that it extends or joins."""
-        created, first, last = (F.col(name) for name in ("created_date", "first_created", "last_created"))
+        first, last, requests = (F.col(name) for name in ("first_created", "last_created", "requests"))
+        in_reach = self._file_reports(batch, batch_id)
+        known = self.episodes.read(in_reach, before=batch_id)
+        bursts = _bursts(self.reports.read(in_reach, before=batch_id + 1), batch_id)
+        with held(self.spark, _merge(known, bursts)) as merged:
+            changed, unchanged = merged.where(requests.isNull()), merged.where(requests.isNotNull())
+            spanned = shelves_in(changed, _each_shelf(first, last))
+            counted = _count_requests(changed, self.reports.read(spanned, before=batch_id + 1))
+
+            # A long episode also lies on shelves out of reach, whose other episodes stay as they are.
+            was_merged = F.exists(F.sequence(_shelf(first), _shelf(last)), lambda shelf: shelf.isin(in_reach))
+            others = self.episodes.read(spanned - in_reach, before=batch_id).where(~was_merged).distinct()
+            filed = counted.unionByName(unchanged).unionByName(others).withColumn("shelf", _each_shelf(first, last))
+            self.episodes.write(batch_id, filed.where(F.col("shelf").isin(spanned)), F.col("shelf"), spanned)
+
+    def _file_reports(self, batch: DataFrame, batch_id: int) -> set[int]:
+        """Add a batch to the stored reports. Returns the shelves that lie within a gap of any of its reports."""
+        created = F.col("created_date")
         with held(self.spark, batch) as arrived:
-            in_reach = shelves_in(arrived, _each_shelf(created - F.lit(MAX_GAP), created + F.lit(MAX_GAP)))
-            known = self.episodes.read(in_reach, before=batch_id).distinct()
-            with held(self.spark, _merge(known, _bursts(arrived))) as parts:
-                filled = shelves_in(arrived, _shelf(created))
-                reports = self.reports.read(filled, before=batch_id).union(arrived)
-                self.reports.write(batch_id, reports, _shelf(created), filled)
-
-                spanned = shelves_in(parts, _each_shelf(first, last))
-                reports = self.reports.read(spanned, before=batch_id + 1)
-                merged = _count_requests(parts.select(*_PLACE, "merged.*").distinct(), reports)
-                others = self.episodes.read(spanned, before=batch_id).join(parts, _EPISODE, "left_anti").distinct()
-                filed = others.unionByName(merged).withColumn("shelf", _each_shelf(first, last))
-                self.episodes.write(batch_id, filed.where(F.col("shelf").isin(spanned)), F.col("shelf"), spanned)
+            slots = shelves_in(arrived, time_slot(created, MAX_GAP))
+            filled = {_shelf_of_slot(slot) for slot in slots}
+            reports = self.reports.read(filled, before=batch_id).union(arrived.withColumn("batch_id", F.lit(batch_id)))
+            self.reports.write(batch_id, reports, _shelf(created), filled)
+        return {_shelf_of_slot(slot + step) for slot in slots for step in (-1, 0, 1)}
 
     def result(self) -> DataFrame:
         return self.episodes.read().where(F.col("requests") > 1).distinct()
@@ -64,35 +75,50 @@ def _shelf(moment: Column) -> Column:
     return time_slot(moment, SHELF_SPAN)
 
 
+def _shelf_of_slot(slot: int) -> int:
+    return int(slot * MAX_GAP / SHELF_SPAN)
+
+
 def _each_shelf(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(_shelf(first), _shelf(last)))
 
 
-def _bursts(reports: DataFrame) -> DataFrame:
+def _bursts(reports: DataFrame, batch_id: int) -> DataFrame:
     """One span per place and slot as long as the gap: all reports in such a slot are of one episode."""
     return (
         reports.groupBy(*_PLACE, time_slot("created_date", MAX_GAP))
-        .agg(F.min("created_date").alias("first_created"), F.max("created_date").alias("last_created"))
-        .select(*_EPISODE)
+        .agg(
+            F.min("created_date").alias("first_created"),
+            F.max("created_date").alias("last_created"),
+            (F.count("*") == 1).alias("is_single"),
+            F.some(F.col("batch_id") == batch_id).alias("is_new"),
+        )
+        .select(*_EPISODE, "is_single", "is_new")
     )
 
 
 def _merge(known: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The bursts and the known episodes that they touch, each with the bounds of the `merged` episode.
+    """The episodes of several reports that `known` ones and `bursts` make up. A new report leaves `requests` null.
 
     However busy a place is, it has at most four spans of either kind per day.
     """
-    in_order = Window.partitionBy(*_PLACE).orderBy("first_created")
-    reached = F.max("last_created").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = reached.isNull() | (F.col("first_created") > reached + F.lit(MAX_GAP))
+    first, last, gap = F.col("first_created"), F.col("last_created"), F.lit(MAX_GAP)
+    in_order = Window.partitionBy(*_PLACE).orderBy(first)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead(first).over(in_order)
+    starts = reached.isNull() | (first > reached + gap)
+    is_lone = F.col("is_single") & starts & (following.isNull() | (following > last + gap))
     episode = Window.partitionBy(*_PLACE, "start")
-    bounds = F.struct(F.col("start").alias("first_created"), F.max("last_created").over(episode).alias("last_created"))
+    requests = F.when(~F.some("is_new").over(episode), F.max("requests").over(episode))
     return (
         known.unionByName(bursts, allowMissingColumns=True)
-        .withColumn("start", F.when(starts, F.col("first_created")))
-        .withColumn("start", F.max("start").over(in_order))
-        .withColumns({"merged": bounds, "has_burst": F.some(F.col("requests").isNull()).over(episode)})
-        .where("has_burst")
+        .fillna(False, ["is_single", "is_new"])
+        .withColumns({"starts": starts, "is_lone": is_lone})
+        .where(~F.col("is_lone"))
+        .withColumn("start", F.max(F.when(F.col("starts"), first)).over(in_order))
+        .withColumns({"last_created": F.max(last).over(episode), "requests": requests})
+        .where("starts")
+        .select(*_COUNTED.names)
     )
 
 

@@ -1,6 +1,18 @@
 """What a plan really reads, which its description does not tell: a filter can be listed as pushed and skip nothing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action`, and return how many rows all its jobs read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def rows_scanned(rows: DataFrame) -> list[int]:

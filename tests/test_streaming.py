@@ -1,7 +1,7 @@
 """Each job is restarted from its folder between batches that come late, repeat rows, or are run twice."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,16 +11,29 @@ from civiclake.definitions import sql_definitions
 from civiclake.plans.staging import read_requests, typed
 from civiclake.storage import side_by_side
 from civiclake.streaming.closures import ClosureMatcher, new_matches
-from civiclake.streaming.episodes import AddressEpisodes
+from civiclake.streaming.episodes import SHELF_SPAN, AddressEpisodes
 from civiclake.streaming.ingest import PageIngest
 from civiclake.streaming.monitors import QualityMonitor, SlidingVolume, SlowClosureAlerts
 from civiclake.streaming.monthly_mart import MonthlyMart
 from civiclake.streaming.open_requests import OpenRequests
 from civiclake.streaming.sinks import Shelves, Snapshots
 from tests.awkward import awkward_tables
-from tests.builders import at, data_files, delivery, feed_of, page, record, requests_of, stored, values, write_parquet
+from tests.builders import (
+    at,
+    data_files,
+    delivery,
+    feed_of,
+    in_arrival_order,
+    page,
+    record,
+    requests_of,
+    stored,
+    values,
+    write_data_dir,
+    write_parquet,
+)
 from tests.comparing import assert_same_table, run_sql
-from tests.scans import rows_scanned
+from tests.scans import rows_read_by, rows_scanned
 
 JANUARY, FEBRUARY = "2025-01-10T10:00:00", "2025-02-10T10:00:00"
 
@@ -184,6 +197,40 @@ def test_a_late_report_joins_two_episodes(stream):
     ]
 
 
+def test_lone_reports_are_not_read_over_and_over_and_can_still_be_joined(spark, stream):
+    lone = [stored(str(n), JANUARY, incident_address=f"{n} ELM ROW") for n in range(1_000)]
+    passes = rows_read_by(spark, lambda: stream.run(AddressEpisodes, *lone).collect()) // len(lone)
+    assert 0 < passes <= 4
+    episodes = stream.run(AddressEpisodes, stored("late", "2025-01-10T04:00:00", incident_address="7 ELM ROW"))
+    assert values(episodes, "incident_address", "requests") == [("7 ELM ROW", 2)]
+
+
+def test_episodes_across_shelves_stay_right_among_nulls_and_repeats(stream, tmp_path):
+    edge, shelf_hours = datetime.min + 26_400 * SHELF_SPAN, SHELF_SPAN // timedelta(hours=1)
+
+    def reports(address, *hours, **fields):
+        return [stored(str(hour), edge + timedelta(hours=hour), incident_address=address, **fields) for hour in hours]
+
+    batches = [
+        [
+            *reports("LONG", *range(-6, shelf_hours + 25, 6)),
+            *reports("BYSTANDER", -50, -49, -1, 1, 99, shelf_hours - 1, shelf_hours + 1),
+            *reports("LONE", -6, 6),
+            *reports("ONE KEY", -2, -2, 3, unique_key="same"),
+        ],
+        [*reports(None, 1, 2), *reports("LONE", 0, unique_key=None), *reports("LONE", 0, 1, complaint_type=None)],
+        reports("LONG", shelf_hours + 30),
+        [*reports("LONE", 0, 0), *reports("ONE KEY", 9), *reports("BYSTANDER", 99, unique_key="same instant")],
+        [*reports("LONG", 300, 301), *reports("LONG", 302, unique_key="-6")],
+    ]
+    so_far = []
+    for batch in batches:
+        so_far += batch
+        data_dir = write_data_dir(tmp_path / str(len(so_far)), request_lake=in_arrival_order(so_far))
+        expected = run_sql(data_dir, sql_definitions()["stream_address_episodes"])
+        assert_same_table(stream.run(AddressEpisodes, *batch), expected)
+
+
 def test_a_closing_may_arrive_before_its_opening(stream):
     opened, week = at("2025-03-05"), timedelta(days=7)
     in_time = delivery(2, "a", JANUARY, FEBRUARY, fetched_at=opened + week)
