@@ -46,13 +46,19 @@ class Lake(MonthlyTable):
         return self.read(months)
 
     def upsert(
-        self, batch: DataFrame, *, out_of_order: bool = False, months: Collection[date] | None = None
+        self,
+        batch: DataFrame,
+        *,
+        out_of_order: bool = False,
+        months: Collection[date] | None = None,
+        keys: DataFrame | None = None,
     ) -> Collection[date]:
         """Merge lake-shaped rows into their months, keeping each key's last arrival. Returns those months.
 
         The batch counts as later than everything stored. If batches can come `out_of_order`, `arrival_id` decides
         between stored and new rows too, so all ids must then be from one sequence. Repeating a batch changes nothing.
-        A caller who knows all `months` of the batch saves a pass over it by naming them.
+        A caller who knows all `months` of the batch saves a pass over it by naming them. One who has the
+        `keys_at_stake` of the batch and those months saves a pass over both by giving them as `keys`.
 
         A batch over many months mostly changes few of their rows. The keys alone then tell which stored rows are at
         stake, and the others are copied from file to file without a shuffle.
@@ -61,12 +67,13 @@ class Lake(MonthlyTable):
         if not months:
             return months
         stored, is_daily = self.read(months), len(months) <= _MONTHS_OF_A_DAILY_LOAD
-        if is_daily or stored.isEmpty():
+        if is_daily or not stored.inputFiles():
             self.write(_merged(stored, batch, out_of_order), rebalance=not is_daily)
             return months
 
+        keys = keys_at_stake(stored, batch) if keys is None else keys
         sized = with_month_columns(stored.withColumn("_file_bytes", F.col("_metadata.file_size")))
-        contested, settled = split_by_keys(sized, KEY_IN_MONTH, of=_contested_keys(stored, batch))
+        contested, settled = split_by_keys(sized, KEY_IN_MONTH, of=_contested_keys(keys))
         is_small = F.col("_file_bytes") < _SMALL_FILE_BYTES
         loose, copied = (settled.where(part).select(*LAKE_SCHEMA.names) for part in (is_small, ~is_small))
         gathered = rebalanced(with_month_columns(loose.union(_merged(contested, batch, out_of_order))))
@@ -79,12 +86,26 @@ def last_arrivals(rows: DataFrame, recency: Sequence[str] = ("arrival_id",)) ->
     return latest_per_key(rows, ["unique_key", month_of("created_date")], recency)
 
 
-def upsert_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """For each month and key of `batch`, whether an upsert into `stored` has it `inserted` or `updated`."""
-    delivered, _ = split_by_keys(with_month_columns(stored), KEY_IN_MONTH, of=with_month_columns(batch))
-    action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated")
-    by_key = _versions(delivered, batch).groupBy(*MONTH_COLUMNS, "unique_key")
-    return by_key.agg(action.alias("action")).dropna(subset="action")
+def keys_at_stake(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each month and key that `batch` has or `stored` repeats, with its `stored_rows` and whether it `is_delivered`."""
+    return (
+        _versions(stored, batch)
+        .groupBy(*KEY_IN_MONTH)
+        .agg(F.count_if(~F.col("is_new")).alias("stored_rows"), F.some("is_new").alias("is_delivered"))
+        .where(F.col("is_delivered") | (F.col("stored_rows") > 1))
+    )
+
+
+def upsert_actions(stored: DataFrame, batch: DataFrame, *, keys: DataFrame | None = None) -> DataFrame:
+    """For each month and key of `batch`, whether an upsert into `stored` has it `inserted` or `updated`.
+
+    Neither is read if their `keys_at_stake` are given as `keys`.
+    """
+    if keys is None:
+        delivered, _ = split_by_keys(with_month_columns(stored), KEY_IN_MONTH, of=with_month_columns(batch))
+        keys = keys_at_stake(delivered, batch)
+    action = F.when(F.col("stored_rows") > 0, "updated").otherwise("inserted")
+    return keys.where("is_delivered").select(*MONTH_COLUMNS, "unique_key", action.alias("action"))
 
 
 def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -96,10 +117,9 @@ def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return old.union(new)
 
 
-def _contested_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The months and keys in which a stored row meets another row, stored or new."""
-    is_contested = (F.count("*") > 1) & ~F.every("is_new")
-    return _versions(stored, batch).groupBy(*KEY_IN_MONTH).agg(is_contested.alias("is_contested")).where("is_contested")
+def _contested_keys(keys: DataFrame) -> DataFrame:
+    """Those of the `keys_at_stake` in which a stored row meets another row, stored or new."""
+    return keys.where(F.col("stored_rows") > 0)
 
 
 def _merged(stored: DataFrame, batch: DataFrame, out_of_order: bool) -> DataFrame:

@@ -54,6 +54,12 @@ def is_scattered(rows: DataFrame) -> bool:
     return n_files > _MAX_MONTHS_PER_TASK * n_tasks
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """`rows` as a checkpoint. Their scans are split as for a write, so that a task holds no more than it does there."""
+    with _small_splits(rows.sparkSession):
+        return storage.checkpointed(rows)
+
+
 @contextmanager
 def _small_splits(spark: SparkSession) -> Iterator[None]:
     """Within the block, scans give a task no more rows than it can sort in memory. A smaller setting stays."""

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.functions.clock import calendar_date, month_of
 from civiclake.operators.joins import join_null_safe, split_by_keys
 from civiclake.sources import pages, records
-from civiclake.sources.lake import KEY_IN_MONTH, last_arrivals, scan_layouts, upsert_actions
-from civiclake.sources.monthly import MONTH_COLUMNS, with_month_columns
+from civiclake.sources.lake import KEY_IN_MONTH, keys_at_stake, last_arrivals, scan_layouts, upsert_actions
+from civiclake.sources.monthly import MONTH_COLUMNS, computed_once, months_in, with_month_columns
 from civiclake.sources.tables import read_feed, read_lake, read_mark, read_pages, table_path
 from civiclake.workspace import RUN_DATE, filed_lake
 
@@ -56,9 +57,12 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole feed into the lake. Returns the touched months as stored, with what happened to each key."""
     lake = filed_lake(spark, data_dir)
     batch = records.feed_as_lake_rows(read_feed(spark, data_dir))
-    touched = lake.read(lake.upsert(batch))
-    actions = upsert_actions(read_lake(spark, data_dir), batch)
-    delivered, others = split_by_keys(touched, KEY_IN_MONTH, of=with_month_columns(batch))
+    months = months_in(batch)
+    before = read_lake(spark, data_dir).where(month_of("created_date").isin([calendar_date(month) for month in months]))
+    keys = computed_once(keys_at_stake(before, batch))
+    touched = lake.read(lake.upsert(batch, months=months, keys=keys))
+    actions = upsert_actions(before, batch, keys=keys)
+    delivered, others = split_by_keys(touched, KEY_IN_MONTH, of=actions)
     return (
         join_null_safe(delivered, actions, KEY_IN_MONTH, "left")
         .unionByName(others, allowMissingColumns=True)

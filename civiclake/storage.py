@@ -113,6 +113,14 @@ def materialize(rows: DataFrame, *, replacing: DataFrame | None = None, **write_
     return result
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Spark checkpoint in the shared folder. Meant for narrow rows that are read whole."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def _noting_folders(folders: list[str] | None) -> Iterator[None]:
     token = _folders_of_step.set(folders)

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """Run `action`, and return how many rows all its jobs read from files."""
+    """Run `action`, and return how many rows all its jobs read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action`, and return how many bytes the shuffles of all its jobs wrote."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
+    first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
 
 
 def rows_scanned(rows: DataFrame) -> list[int]:

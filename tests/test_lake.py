@@ -5,12 +5,24 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from civiclake.definitions import sql_definitions
 from civiclake.jobs.compaction import compact
 from civiclake.plans.staging import stage
-from civiclake.sources.lake import scan_layouts
+from civiclake.sources.lake import keys_at_stake, scan_layouts, upsert_actions
 from civiclake.sources.monthly import is_scattered
-from tests.builders import ARCHIVE_SCHEMA, data_files, lake_of, stored, values, write_parquet
-from tests.comparing import assert_same_table
+from civiclake.sources.queries import partition_upsert
+from tests.builders import (
+    ARCHIVE_SCHEMA,
+    data_files,
+    delivery,
+    in_arrival_order,
+    lake_of,
+    stored,
+    values,
+    write_data_dir,
+    write_parquet,
+)
+from tests.comparing import assert_same_table, run_sql
 
 
 def month_folders(lake) -> set[str]:
@@ -66,6 +78,31 @@ def test_upserts_over_many_months_respect_arrival_ids_and_pile_up_no_small_files
     assert len(data_files(lake.root)) == 3
 
 
+def test_an_upsert_refills_months_that_were_emptied(spark, lake):
+    months = [date(2024, month, 1) for month in (1, 2, 3)]
+    lake.write_empty(months)
+    lake.upsert(lake_of(spark, *(stored("a", month.isoformat()) for month in months * 2)))
+    assert values(lake.read(), "created_month", "arrival_id") == [(1, 3), (2, 4), (3, 5)]
+
+
+def test_actions_name_only_the_keys_of_the_batch(spark):
+    old = lake_of(spark, *(stored(key, "2024-01-05") for key in ("once", "twice", "twice", None)))
+    batch = lake_of(spark, *(stored(key, "2024-01-09") for key in ("new", "new", None)))
+    for keys in (None, keys_at_stake(old, batch)):
+        actions = upsert_actions(old, batch, keys=keys)
+        assert values(actions, "unique_key", "action") == [(None, "updated"), ("new", "inserted")]
+
+
+@pytest.mark.parametrize("n_months", [0, 1, 4])
+def test_the_upsert_report_is_right_for_null_empty_and_repeated_keys(spark, tmp_path, n_months):
+    days = [f"{month}-01T00:00:00" for month in ("0987-11", "2024-01", "2024-02", "2024-03", "2024-04")]
+    rows = [stored(key, day) for day in days if day != days[3] for key in ("a", "b", "twice", "twice", "", None, None)]
+    delivered = [(key, day) for day in (*days[:n_months], None, "") for key in ("a", "new", "new", "", None)]
+    feed = [delivery(number, *row, status=str(number)) for number, row in enumerate(delivered)]
+    data_dir = write_data_dir(tmp_path, request_lake=in_arrival_order(rows), request_feed=feed + feed[::2])
+    assert_same_table(partition_upsert(spark, data_dir), run_sql(data_dir, sql_definitions()["partition_upsert"]))
+
+
 def test_rows_are_scattered_only_if_their_tasks_hold_many_months(spark):
     def dated(month: str):
         return spark.range(0, 96, numPartitions=4).selectExpr(f"add_months(DATE'2023-01-01', {month}) AS created_date")

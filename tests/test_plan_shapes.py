@@ -14,7 +14,7 @@ from civiclake.schema import FEED_SCHEMA, LAKE_SCHEMA
 from civiclake.sources.records import feed_source
 from tests.builders import delivery, in_arrival_order, lake_of, stored, values, write_data_dir, write_parquet
 from tests.comparing import assert_same_table, run_sql
-from tests.scans import bytes_shuffled, rows_scanned
+from tests.scans import bytes_shuffled, bytes_shuffled_by, rows_read_by, rows_scanned
 
 
 @pytest.fixture
@@ -94,6 +94,20 @@ def test_an_upsert_over_many_months_does_not_shuffle_the_rows_that_stay(spark, t
     assert 0 < sum(shuffled) + bytes_shuffled(result) < (tmp_path / "request_lake.parquet").stat().st_size / 20
     assert_same_table(result, run_sql(data_dir, sql_definitions()["partition_upsert"]))
 
+    monkeypatch.undo()
+    in_all_jobs = bytes_shuffled_by(spark, lambda: QUERIES["partition_upsert"](spark, data_dir).collect())
+    assert 0 < in_all_jobs < (tmp_path / "request_lake.parquet").stat().st_size / 20
+
+
+def test_an_upsert_and_its_report_share_one_pass_over_the_keys(spark, tmp_path):
+    days = [f"2024-0{month}-10T10:00:00" for month in range(1, 4)]
+    rows = [stored(str(key), day) for day in days for key in range(200)]
+    feed = [delivery(key, str(key), days[key % 3]) for key in range(50)]
+    data_dir = write_data_dir(tmp_path, request_lake=in_arrival_order(rows), request_feed=feed)
+    read = rows_read_by(spark, lambda: QUERIES["partition_upsert"](spark, data_dir).collect())
+    # Filing, rewriting and reporting read the lake twice each. The feed is read for its months, keys and rows.
+    assert 0 < read <= 7 * len(rows) + 3 * len(feed)
+
 
 def test_all_checks_of_a_build_take_two_scans(spark, sample_dir, monkeypatch):
     frame_class, queries = type(spark.range(0)), []
